@@ -1,0 +1,32 @@
+"""Fixtures for all tests."""
+
+import os
+
+import pytest
+
+from obslake.session import get_session
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    """A local session in a zone with daylight saving and a half-hour offset, which no result may depend on."""
+    session = get_session(
+        "obslake-tests",
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "8g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.ui.showConsoleProgress": "false",
+        },
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def data_dir():
+    """The folder that holds the test tables at each scale."""
+    return os.environ["TEST_DATA_DIR"]
