@@ -1,10 +1,14 @@
 """Fixtures for all tests."""
 
 import os
+import uuid
 
 import pytest
 
 from obslake.session import get_session
+from obslake.sources.catalog import create_database
+from obslake.sources.tables import SCHEMAS
+from tests.awkward_tables import awkward_rows, write_table
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +31,38 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    """The folder that holds the test tables at each scale."""
-    return os.environ["TEST_DATA_DIR"]
+def realistic_tables():
+    """The generated tables of a mid-sized lake."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(spark, tmp_path_factory):
+    """Hand-made tables full of edge cases."""
+    folder = tmp_path_factory.mktemp("awkward")
+    for name, rows in awkward_rows().items():
+        write_table(folder, name, rows)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_tables(spark, tmp_path_factory):
+    """Tables without rows, each a folder rather than a single file."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        write_table(folder, name, [], part="only")
+    return str(folder)
+
+
+@pytest.fixture(params=["realistic", "awkward", "empty"])
+def tables(request):
+    """Each set of tables in turn."""
+    return request.getfixturevalue(f"{request.param}_tables")
+
+
+@pytest.fixture
+def database(spark, tmp_path):
+    """An empty catalog database."""
+    name = f"test_{uuid.uuid4().hex}"
+    create_database(spark, name, str(tmp_path / "warehouse"))
+    return name

@@ -9,7 +9,7 @@ EARTH_RADIUS_KM = 6371.0
 
 # A cell number packs three signed cube indexes; these are the steps to the next cube along x, y and z.
 CELL_STRIDES = (1 << 42, 1 << 21, 1)
-_SMALLEST_CELL_KM = EARTH_RADIUS_KM / ((1 << 20) - 2)
+SMALLEST_CELL_KM = EARTH_RADIUS_KM / ((1 << 20) - 2)
 
 
 def on_globe() -> Column:
@@ -31,8 +31,8 @@ def cell(latitude: str, longitude: str, side_km: float, shift_km: float = 0.0) -
     Unlike squares of latitude and longitude, cubes have no seam at the date line and keep their size at the
     poles.
     """
-    if side_km < _SMALLEST_CELL_KM:
-        raise ValueError(f"cells must be at least {_SMALLEST_CELL_KM:.4f} km wide")
+    if side_km < SMALLEST_CELL_KM:
+        raise ValueError(f"cells must be at least {SMALLEST_CELL_KM:.4f} km wide")
     lat, lon = F.radians(latitude), F.radians(longitude)
     axes = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
     x, y, z = (

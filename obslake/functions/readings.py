@@ -12,6 +12,9 @@ PLAUSIBLE_RANGES = {
 
 STRONG_WIND_KMH = 50
 
+# An observation is stale once two hourly polls have failed to replace it.
+STALE_AFTER_SECONDS = 7_200
+
 
 def is_plausible(metric: str) -> Column:
     """Whether the metric lies within its limits; false for NaN and null for null."""

@@ -12,6 +12,9 @@ HOUR = 3_600
 DAY = 86_400
 MICROS = 1_000_000
 
+# The lake is refreshed at this minute of every hour, when the polls of the full hour have landed.
+REFRESH_MINUTE = 15
+
 # A readable time: full date and clock, up to six fraction digits, and an explicit offset.
 _ISO_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)\z"
 _ISO_MINUTE = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d\z"
@@ -32,6 +35,18 @@ def hour_start(hour: Column) -> Column:
     return F.timestamp_seconds(hour * HOUR)
 
 
+def next_run(time: Column | str, minute: int) -> Column:
+    """The first instant strictly after ``time`` at which the UTC clock shows ``minute`` past an hour."""
+    hours = F.floor((F.unix_seconds(time) - minute * MINUTE) / HOUR) + 1
+    return F.timestamp_seconds(hours * HOUR + minute * MINUTE)
+
+
+def hours_of_day_seen(time: Column | str) -> Column:
+    """Aggregate: how many different UTC hours of the day occur. A bit mask spares the shuffle of a distinct count."""
+    bit = F.call_function("shiftleft", F.lit(1), F.pmod(epoch_hour(time), 24).cast("int"))
+    return F.bit_count(F.bit_or(bit))
+
+
 def utc_date(time: Column | str) -> Column:
     """The UTC calendar date of an instant."""
     return F.date_from_unix_date(epoch_slot(time, DAY).cast("int"))

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from obslake.functions.times import day_fraction, epoch_hour, hour_start, utc_date
+from obslake.functions.times import day_fraction, hour_start, hours_of_day_seen, utc_date
 from obslake.models.linear import fit_linear, fit_logistic, solar_harmonics
 from obslake.operators.observations import hourly_temperatures, temperature_readings
 from obslake.schema import LOCATION
@@ -25,14 +25,14 @@ def fit_daily_cycle(observations: DataFrame, min_hours_of_day: int = 12) -> Data
     angle = day_fraction("ingested_at") * (2 * math.pi)
     points = temperature_readings(observations).select(
         *LOCATION,
-        epoch_hour("ingested_at").alias("hour"),
+        "ingested_at",
         F.cos(angle).alias("c"),
         F.sin(angle).alias("s"),
         F.col("temperature_c").alias("t"),
     )
     moments = points.groupBy(*LOCATION).agg(
         F.count("*").alias("readings"),
-        F.expr("bit_count(bit_or(shiftleft(1, int(pmod(hour, 24))))) AS hours_of_day"),
+        hours_of_day_seen("ingested_at").alias("hours_of_day"),
         *(F.avg(name).alias(f"mean_{name}") for name in "cst"),
         *(F.covar_pop(*pair).alias(pair) for pair in ("cc", "cs", "ss", "ct", "st", "tt")),
     )

@@ -56,10 +56,10 @@ def infer_json_schema(records: DataFrame) -> InferredSchema:
     return InferredSchema(_storable(T.DataType.fromDDL(ddl)), valid, skipped)
 
 
-def infer_parquet_schema(spark: SparkSession, path: str) -> T.StructType:
-    """Merge the footers of all Parquet files, on the executors. A folder without files has no columns."""
+def infer_parquet_schema(spark: SparkSession, folders: Collection[str]) -> T.StructType:
+    """Merge the footers of all Parquet files, on the executors. Without files there are no columns."""
     try:
-        merged = spark.read.option("mergeSchema", True).parquet(path).schema
+        merged = spark.read.option("mergeSchema", True).parquet(*folders).schema
     except AnalysisException as failure:
         if failure.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
@@ -114,25 +114,32 @@ def evolve_schema(old: T.StructType, found: T.StructType, widen: bool = False) -
     """The old fields in their order, none ever dropped, and then the new ones.
 
     A field takes the type found. With ``widen``, for a scan that saw only part of the files, it takes a type
-    that also holds the old values.
+    that also holds the old values. A field that the files spell in another case takes their spelling.
     """
-    before = {field.name: field.dataType for field in old}
+    spellings = {name.lower(): name for name in found.names}
+    before = {
+        field.name if field.name in found.names else spellings.get(field.name.lower(), field.name): field.dataType
+        for field in old
+    }
     after = {field.name: _evolve_type(before.get(field.name), field.dataType, widen) for field in found}
     return T.StructType([T.StructField(name, data_type) for name, data_type in (before | after).items()])
 
 
 def without_name_clashes(data_type: T.DataType, reserved: Collection[str] = ()) -> T.DataType:
-    """Leave out, and log, the fields that a catalog cannot tell from an earlier or ``reserved`` name."""
+    """Leave out, and log, the fields that a catalog cannot tell from another one or from a ``reserved`` name.
+
+    Catalogs ignore case. Of several spellings the one with the fewest capitals stays.
+    """
     if isinstance(data_type, T.ArrayType):
         return T.ArrayType(without_name_clashes(data_type.elementType))
     if not isinstance(data_type, T.StructType):
         return data_type
-    taken, kept = set(reserved), T.StructType()
+    preferred = {name.lower(): name for name in sorted(data_type.names, key=lambda name: -sum(map(str.isupper, name)))}
+    kept = T.StructType()
     for field in data_type:
-        if field.name.lower() in taken:
+        if field.name.lower() in reserved or field.name != preferred[field.name.lower()]:
             log.warning("field %r stays in the files but not in the table: its name is taken", field.name)
         else:
-            taken.add(field.name.lower())
             kept.add(field.name, without_name_clashes(field.dataType))
     return kept
 

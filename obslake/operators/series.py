@@ -69,31 +69,16 @@ def collapse_runs(
     A run has its keys and values, ``started_at``, ``ended_at`` and its ``length`` in rows. ``sequence`` orders
     runs that start at the same instant. ``time`` and ``tie_break`` must order a key's rows without ties.
     """
-    state = F.struct(*values)
-    inside = Window.partitionBy(*keys, _SLICE).orderBy(time, *tie_break)
-    pieces = (
-        _sliced(rows, time)
-        .withColumn("_starts", ~state.eqNullSafe(F.lag(state).over(inside)))
-        .withColumn("_piece", F.count_if("_starts").over(_so_far(inside)))
-        .groupBy(*keys, _SLICE, "_piece", *values)
-        .agg(F.min(time).alias("started_at"), F.max(time).alias("ended_at"), F.count("*").alias("length"))
-    )
-    opens_slice = F.col("_piece") == 1
-    closes_slice = _is_last(Window.partitionBy(*keys, _SLICE).orderBy("_piece"))
-    across = Window.partitionBy(*keys, _LANE).orderBy(_SLICE, "_piece")
-    return (
-        pieces.withColumn(_LANE, _lane(on_edge=opens_slice | closes_slice))
-        .withColumn("_starts", ~(opens_slice & state.eqNullSafe(F.lag(state).over(across))))
-        .withColumn("_run", F.count_if("_starts").over(_so_far(across)))
-        .groupBy(*keys, _LANE, "_run", *values)
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("length").alias("length"),
-            F.expr("max(_piece) FILTER (WHERE _starts)").alias("sequence"),
-        )
-        .drop(_LANE, "_run")
-    )
+    singles = _sliced(rows, time).withColumns({"started_at": F.col(time), "ended_at": F.col(time), "length": F.lit(1)})
+    inside = Window.partitionBy(*keys, _SLICE).orderBy("ended_at", *tie_break)
+    singles = singles.withColumns({"sequence": F.row_number().over(inside), "_closes": _is_last(inside)})
+    pieces = _join_equal_pieces(singles, inside, values, touches=F.lit(True))
+
+    opens_slice = F.col("sequence") == 1
+    pieces = pieces.withColumn(_LANE, _lane(on_edge=opens_slice | F.col("_closes")))
+    across = Window.partitionBy(*keys, _LANE).orderBy(_SLICE, "sequence")
+    runs = _join_equal_pieces(pieces, across, values, touches=opens_slice)
+    return runs.select(*keys, *values, "started_at", "ended_at", "length", "sequence")
 
 
 def as_of_join(
@@ -165,6 +150,34 @@ def rolling_statistics(rows: DataFrame, keys: Sequence[str], time: str, value: s
     )
 
 
+def _join_equal_pieces(pieces: DataFrame, order: WindowSpec, values: Sequence[str], touches: Column) -> DataFrame:
+    """Join each piece of a run to the one before it, if it ``touches`` that piece and has the same values."""
+    state = F.struct(*values)
+    origin = F.when(F.col("_starts"), F.expr("struct(started_at, sequence, _through - length AS before)"))
+    return (
+        pieces.withColumns(
+            {
+                "_starts": ~(touches & state.eqNullSafe(F.lag(state).over(order))),
+                "_through": F.sum("length").over(_so_far(order)),
+            }
+        )
+        .withColumns(
+            {
+                "_origin": F.last(origin, ignorenulls=True).over(_so_far(order)),
+                "_ends": F.lead("_starts", default=True).over(order),
+            }
+        )
+        .where("_ends")
+        .withColumns(
+            {
+                "started_at": F.col("_origin.started_at"),
+                "sequence": F.col("_origin.sequence"),
+                "length": F.expr("_through - _origin.before"),
+            }
+        )
+    )
+
+
 def _sliced(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumn(_SLICE, epoch_slot(time, SLICE_SECONDS))
 

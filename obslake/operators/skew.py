@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BUSIEST_KEYS = 10_000
+BUSIEST_KEYS = 1_000
 
 
 def attach_facts(

@@ -1,93 +1,85 @@
 """Exact distance searches on the globe, as equi-joins on cells.
 
-All inputs have ``latitude`` and ``longitude`` of real points. Searches that need only the nearest point or the
-existence of a link first condense the points into small *patches*. A region holds a bounded number of patches
-however crowded it is, and single points are compared only where their patches leave the answer open.
+All inputs have the ``latitude`` and ``longitude`` of real points. The searches first condense the points into
+small *patches*, of which a region holds a bounded number however crowded it is. They look inside a patch, at
+smaller patches and finally at single points, only where the patch as a whole leaves the answer open.
 """
 
 import itertools
 import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from obslake.functions.geo import CELL_STRIDES, EARTH_RADIUS_KM, cell, distance_km, side_within
+from obslake.functions.geo import CELL_STRIDES, EARTH_RADIUS_KM, SMALLEST_CELL_KM, cell, distance_km, side_within
 from obslake.operators.components import connected_components
 from obslake.schema import LOCATION
 from obslake.sources.scratch import materialize
 
 SITE = ("site_latitude", "site_longitude")
-PROBES_PER_LANE = 512
+CELL = "_cell"
+POINTS_PER_PATCH = 64
+PROBES_PER_LANE = 4_096
 
-# A patch is at most this share of the search radius across.
+# A patch is at most this share of the search radius across, and a smaller patch this share of its parent.
 _PATCH_SHARE = 1 / 8
 # Keeps bounds on the safe side of floating-point error.
 _MARGIN_KM = 1e-6
 _CUBE_CORNERS = [sum(corner) for corner in itertools.product(*((0, stride) for stride in CELL_STRIDES))]
 
 
-def as_sites(points: DataFrame, shared: Sequence[str] = ()) -> DataFrame:
-    """Prefix all but the ``shared`` columns with ``site_``, for use on the right of a spatial join."""
-    return points.toDF(*(name if name in shared else f"site_{name}" for name in points.columns))
+def in_own_cell(points: DataFrame, km: float) -> DataFrame:
+    """Add each point's cell for a search of radius ``km``."""
+    return points.withColumn(CELL, cell(*LOCATION, 2 * (km + _MARGIN_KM)))
 
 
-def radius_join(
-    probes: DataFrame,
-    sites: DataFrame,
-    km: float,
-    on: Sequence[str] = (),
-    probes_per_lane: int | None = PROBES_PER_LANE,
-) -> DataFrame:
-    """Pair each probe with the sites within ``km`` that agree with it in ``on``, and add ``distance_km``.
+def in_reached_cells(points: DataFrame, km: float, coordinates: Sequence[str]) -> DataFrame:
+    """Copy each point to the cells within ``km`` of it, so that it meets each point in reach exactly once.
 
-    Cells are twice the radius wide, so a site's reach touches at most eight. Sites are copied to those and
-    probes stay in their own, so that every pair meets once. A cell with more than ``probes_per_lane`` probes is
-    split into lanes, which are joined by different tasks. Pass ``None`` if the probes' density is bounded.
+    Cells are cubes twice the radius wide, so a point's reach touches at most eight.
     """
     reach = km + _MARGIN_KM
-    keys = ["_cell", *on]
-    probes = probes.withColumn("_cell", cell(*LOCATION, 2 * reach))
-    sites = (
-        sites.withColumn("_cell", cell(*SITE, 2 * reach, shift_km=-reach))
-        .withColumn("_corner", F.explode(F.lit(_CUBE_CORNERS)))
-        .withColumn("_cell", F.expr("_cell + _corner"))
-    )
-    if probes_per_lane:
-        crowded = probes.groupBy(*keys).agg(F.ceil(F.count("*") / probes_per_lane).alias("_lanes"))
-        crowded = crowded.where("_lanes > 1")
-        probes = probes.join(crowded, keys, "left")
-        probes = probes.withColumn("_lane", F.expr("pmod(xxhash64(latitude, longitude), coalesce(_lanes, 1))"))
-        sites = sites.join(crowded, keys, "left")
-        sites = sites.withColumn("_lane", F.expr("explode(sequence(0L, coalesce(_lanes, 1) - 1))"))
-        keys.append("_lane")
-    return (
-        probes.join(sites, keys)
-        .withColumn("distance_km", _apart())
-        .where(F.col("distance_km") <= km)
-        .drop("_cell", "_corner", "_lanes", "_lane")
-    )
+    corners = points.withColumn(CELL, cell(*coordinates, 2 * reach, shift_km=-reach))
+    corners = corners.withColumn("_corner", F.explode(F.lit(_CUBE_CORNERS)))
+    return corners.withColumn(CELL, F.col(CELL) + F.col("_corner")).drop("_corner")
 
 
-def nearest_site(probes: DataFrame, sites: DataFrame, km: float) -> DataFrame:
-    """For each distinct probe location with a site within ``km``: ``distance_km`` and the nearest site's columns.
+def nearest_site(
+    probes: DataFrame, sites: DataFrame, km: float, probes_per_lane: int = PROBES_PER_LANE
+) -> DataFrame:
+    """For each distinct probe location with a site within ``km``: ``distance_km`` and the nearest site.
 
-    Equal distances go to the smaller latitude, then longitude. ``sites`` is read twice.
+    The site's columns get the prefix ``site_``. Equal distances go to the smaller latitude, then longitude. A cell
+    with many probes is split into lanes, which different tasks search. ``sites`` is read several times.
     """
-    details = as_sites(sites.drop(*LOCATION)).columns
-    sites = sites.withColumn("patch", _patch(km))
-    near = radius_join(probes.select(*LOCATION).distinct(), as_sites(_condense(sites)), km * (1 + _PATCH_SHARE))
+    coarsest, *finer = _patch_levels(sites.withColumn("patch", F.lit("")), km)
+    reach = km * (1 + _PATCH_SHARE)
+    probes = in_own_cell(probes.select(*LOCATION).distinct(), reach)
+    lanes = probes.groupBy(CELL).agg(F.ceil(F.count("*") / probes_per_lane).alias("lanes"))
+    probes = probes.join(lanes, CELL).withColumn("lane", F.pmod(F.xxhash64(*LOCATION), "lanes"))
+    patches = in_reached_cells(_as_sites(coarsest), reach, SITE).join(lanes, CELL)
+    patches = patches.withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
+    candidates = probes.join(patches, [CELL, "lane", "lanes"])
+
     # The nearest site is no farther than the nearest patch's anchor, which rules out most other patches.
     bound = F.least(F.min("distance_km").over(Window.partitionBy(*LOCATION)), F.lit(km))
+    for level in finer:
+        open_patches = (
+            _with_distance(candidates)
+            .withColumn("bound_km", bound)
+            .where("distance_km - site_extent_km <= bound_km")
+            .selectExpr(*LOCATION, "site_patch AS site_parent")
+        )
+        candidates = open_patches.join(_as_sites(level), "site_parent")
+    details = _as_sites(sites.drop(*LOCATION)).columns
     return (
-        near.withColumn("bound_km", bound)
-        .where("distance_km - site_extent_km <= bound_km")
-        .select(*LOCATION, "site_patch")
-        .join(as_sites(sites), "site_patch")
+        _with_distance(candidates)
+        .where(F.col("distance_km") <= km)
         .groupBy(*LOCATION)
-        .agg(F.min(F.struct(_apart().alias("distance_km"), *SITE, *details)).alias("nearest"))
+        .agg(F.min(F.struct("distance_km", *SITE, *details)).alias("nearest"))
         .select(*LOCATION, "nearest.*")
-        .where(F.col("distance_km") <= km)
     )
 
 
@@ -135,16 +127,32 @@ def grid_points_within(points: DataFrame, km: float, spacing: float) -> DataFram
     )
 
 
-def _apart() -> Column:
-    return distance_km(*LOCATION, *SITE)
+def _as_sites(points: DataFrame, shared: Sequence[str] = ()) -> DataFrame:
+    return points.toDF(*(name if name in shared else f"site_{name}" for name in points.columns))
+
 
+def _with_distance(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("distance_km", distance_km(*LOCATION, *SITE))
 
-def _patch(km: float) -> Column:
-    return cell(*LOCATION, side_within(km * _PATCH_SHARE))
 
+def _patch_levels(points: DataFrame, km: float, keys: Sequence[str] = ()) -> list[DataFrame]:
+    """Split the points' ``patch`` into ever smaller ones until none is crowded, or a few metres wide.
+
+    Returns the patches of each level and last the points themselves, each with the ``parent`` patch it lies in.
+    """
+    levels, size_km = [], km * _PATCH_SHARE
+    while True:
+        inner = F.concat_ws("/", "patch", cell(*LOCATION, side_within(size_km)))
+        points = points.withColumns({"parent": F.col("patch"), "patch": inner})
+        levels.append(_condense(points, keys))
+        size_km *= _PATCH_SHARE
+        crowded = levels[-1].where(F.col("members") > POINTS_PER_PATCH)
+        if side_within(size_km) < SMALLEST_CELL_KM or crowded.isEmpty():
+            return [*levels, points.withColumn("parent", F.col("patch"))]
 
-def _condense(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """One row per ``patch``: a member as its anchor, and an ``extent_km`` within which all members lie.
+
+def _condense(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per patch: the coordinates of one member, its anchor, and an ``extent_km`` that holds all members.
 
     Any member can be reached from any other along a parallel and then a meridian, which bounds the extent. It
     is next to nothing for a lone point.
@@ -153,9 +161,13 @@ def _condense(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     span = "least(max(longitude) - min(longitude), max(pmod(longitude, 360)) - min(pmod(longitude, 360)))"
     extent = F.expr(f"radians({along_meridian} + {span} * cos(radians(min(abs(latitude)))))") * EARTH_RADIUS_KM
     return (
-        points.groupBy("patch", *keys)
-        .agg(F.min(F.struct(*LOCATION)).alias("anchor"), (extent + _MARGIN_KM).alias("extent_km"))
-        .select("patch", *keys, "anchor.*", "extent_km")
+        points.groupBy("patch", "parent", *keys)
+        .agg(
+            F.min(F.struct(*LOCATION)).alias("anchor"),
+            (extent + _MARGIN_KM).alias("extent_km"),
+            F.count("*").alias("members"),
+        )
+        .select("patch", "parent", *keys, "anchor.*", "extent_km", "members")
     )
 
 
@@ -163,28 +175,22 @@ def _clique_links(points: DataFrame, km: float, step: str | None) -> DataFrame:
     """The pairs of cliques, as ``left`` and ``right``, that hold at least one linked pair of points."""
     steps = [step] if step else []
     ends = ["clique", "site_clique"]
-    points = points.select("clique", *steps, *LOCATION).withColumn("patch", _patch(km))
-    patches = _condense(points, ["clique", *steps])
-    sites = as_sites(patches, steps)
+    points = points.select("clique", F.col("clique").alias("patch"), *steps, *LOCATION)
+    coarsest, *finer = _patch_levels(points, km, ["clique", *steps])
+    reach = km * (1 + 2 * _PATCH_SHARE)
+    sites = in_reached_cells(_as_sites(coarsest, steps), reach, SITE)
     if step:
         sites = sites.withColumn(step, F.expr(f"explode(sequence({step} - 1, {step} + 1))"))
+    pairs = in_own_cell(coarsest, reach).join(sites, [CELL, *steps]).where("clique < site_clique")
+
     # Anchors within reach prove a link. Anchors just beyond it leave a doubt about their patches.
-    doubt = F.when(F.col("distance_km") > km, F.struct("patch", "site_patch", *SITE, "site_extent_km"))
-    verdicts = materialize(
-        radius_join(patches, sites, km * (1 + 2 * _PATCH_SHARE), steps, probes_per_lane=None)
-        .where(f"clique < site_clique AND distance_km - extent_km - site_extent_km <= {km}")
-        .select(*ends, doubt.alias("doubt"))
-        .distinct(),
-        "links",
-    )
-    proven = verdicts.where("doubt IS NULL").select(*ends)
-    doubtful = verdicts.where("doubt IS NOT NULL").join(proven, ends, "left_anti").select(*ends, "doubt.*")
-    confirmed = (
-        doubtful.join(points, ["clique", "patch"])
-        .where(_apart() - F.col("site_extent_km") <= km)
-        .selectExpr("clique", *LOCATION, "site_clique AS other", "site_patch AS other_patch")
-        .join(as_sites(points), F.expr("other = site_clique AND other_patch = site_patch") & (_apart() <= km), "semi")
-        .select("clique", "other")
-        .distinct()
-    )
-    return proven.union(confirmed).toDF("left", "right")
+    doubt = F.when(F.col("distance_km") > km, F.expr("struct(patch AS parent, site_patch AS site_parent)"))
+    proven = []
+    for level in finer:
+        possible = _with_distance(pairs).where(f"distance_km - extent_km - site_extent_km <= {km}")
+        verdicts = materialize(possible.select(*ends, doubt.alias("doubt")).distinct(), "links")
+        proven.append(verdicts.where("doubt IS NULL").select(*ends))
+        doubts = verdicts.where("doubt IS NOT NULL").join(proven[-1], ends, "left_anti").select("doubt.*")
+        pairs = doubts.join(level, "parent").join(_as_sites(level), "site_parent")
+    proven.append(_with_distance(pairs).where(F.col("distance_km") <= km).select(*ends).distinct())
+    return reduce(DataFrame.union, proven).toDF("left", "right")

@@ -55,10 +55,20 @@ def crawl_raw(
     return crawl._replace(skipped_records=inferred.skipped)
 
 
-def crawl_processed(spark: SparkSession, database: str, path: str, by_day: bool | None = None) -> Crawl:
-    """Merge the schemas of all Parquet files of a zone, and catalog it. The folders decide ``by_day``."""
+def crawl_processed(
+    spark: SparkSession,
+    database: str,
+    path: str,
+    days: Collection[date] | None = None,
+    by_day: bool | None = None,
+) -> Crawl:
+    """Merge the schemas of a zone's Parquet files, or of those of ``days``, and catalog the zone.
+
+    Unless ``by_day`` is given, the table has date partitions if the zone has date folders.
+    """
+    found = infer_parquet_schema(spark, [path] if days is None else zones.day_folders(spark, path, days))
     by_day = zones.is_dated(spark, path) if by_day is None else by_day
-    return _update_table(spark, database, path, "parquet", infer_parquet_schema(spark, path), by_day)
+    return _update_table(spark, database, path, "parquet", found, by_day, partial=days is not None)
 
 
 def column_report(spark: SparkSession, crawl: Crawl) -> DataFrame:

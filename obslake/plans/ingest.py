@@ -10,7 +10,7 @@ from obslake.functions.times import iso_utc
 from obslake.operators.responses import distinct_polls, landed_envelopes, with_outcome, with_request_url
 from obslake.schema import DEFAULT_SOURCE
 from obslake.sources.fetch import fetch_urls
-from obslake.sources.scratch import cached
+from obslake.sources.scratch import stored
 from obslake.sources.zones import write_raw_bodies
 
 
@@ -49,7 +49,7 @@ def ingest(
 def _land(polls: DataFrame, root: str, prefix: str, source: str) -> DataFrame:
     log_folder = f"{root}/poll_log/run={uuid.uuid4().hex}"
     landed = F.col("outcome") == "landed"
-    with cached(with_outcome(polls)) as judged:
+    with stored(with_outcome(polls), "polls") as judged:
         write_raw_bodies(landed_envelopes(judged, source), f"{root}/{prefix}")
         log = judged.withColumns(
             {"body": F.when(~landed, F.col("body")), "ingested_at": F.when(landed, iso_utc("polled_at"))}

@@ -11,7 +11,7 @@ from obslake.operators.records import with_document
 from obslake.schema import DATE_PARTS, PROCESSED, dated
 from obslake.sources import catalog, zones
 from obslake.sources.listing import parquet_row_groups, read_row_groups
-from obslake.sources.scratch import cached, materialize
+from obslake.sources.scratch import materialize, stored
 
 
 def compact_objects(objects: DataFrame, zone_path: str, unreadable_path: str) -> DataFrame:
@@ -25,8 +25,8 @@ def compact_objects(objects: DataFrame, zone_path: str, unreadable_path: str) ->
     keyed = with_document(objects).select(
         *DATE_PARTS, "body", F.when(~is_object("document"), F.col("object_key")).alias("object_key")
     )
-    with cached(keyed.groupBy(*keyed.columns).agg(F.count("*").alias("copies"))) as bodies:
-        zones.write_raw_bodies(bodies.where("object_key IS NULL"), zone_path, "create")
+    with stored(keyed.groupBy(*keyed.columns).agg(F.count("*").alias("copies")), "bodies") as bodies:
+        zones.write_raw_bodies(bodies.where("object_key IS NULL"), zone_path, "create", gather=True)
         zones.set_aside(bodies.where("object_key IS NOT NULL").select("object_key", "body"), unreadable_path)
         expected = bodies.groupBy(*DATE_PARTS).agg(
             F.sum("copies").alias("objects"),
@@ -49,7 +49,7 @@ def dedupe_table(spark: SparkSession, table: str, clean_path: str) -> DataFrame:
     rows = catalog.open_table(spark, table)
     counted = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")), "copies")
     clean = counted.drop("copies")
-    zones.write_partitioned(clean.hint("rebalance"), clean_path, "create")
+    zones.write_partitioned(clean, clean_path, "create", gather=True)
     _expect_rows(spark.read.schema(clean.schema).parquet(clean_path), counted.count(), clean_path)
     catalog.repoint_table(spark, table, clean_path)
     return counted

@@ -25,8 +25,10 @@ def transform_bodies(
     """Parse raw records once, and write each to its day of either the processed zone or the quarantine."""
     with cached(without_valid_bodies(validate_and_flatten(records, mapping))) as judged:
         valid, rejects = split_invalid(judged)
-        zones.write_partitioned(rejects.select("source_file", "reason", "body", *DATE_PARTS), quarantine_path, mode)
-        zones.write_partitioned(valid.drop("source_file", "body"), processed_path, mode)
+        # Both outputs are a small fraction of the JSON, and would come out as many tiny files if not gathered.
+        rejects = rejects.select("source_file", "reason", "body", *DATE_PARTS)
+        zones.write_partitioned(rejects, quarantine_path, mode, gather=True)
+        zones.write_partitioned(valid.drop("source_file", "body"), processed_path, mode, gather=True)
 
 
 def refresh_lake(
@@ -48,7 +50,7 @@ def refresh_lake(
     crawl_raw(spark, database, raw, days, whole_files)
     records = zones.read_raw_bodies(spark, raw, days, whole_files)
     transform_bodies(records, processed, f"{root}/quarantine/raw", "replace_days", mapping)
-    return crawl_processed(spark, database, processed, by_day=True).table
+    return crawl_processed(spark, database, processed, days, by_day=True).table
 
 
 def ingest_and_serve(responses: DataFrame, root: str, database: str, source: str = DEFAULT_SOURCE) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from obslake.operators.schemas import field_types, without_name_clashes
 from obslake.plans import crawl
 from obslake.queries.workspace import Workspace
-from obslake.reports.zones import inventory, schema_drift
-from obslake.schema import DATE_PARTS
+from obslake.reports.zones import inventory, partition_sizes, refresh_worklist, schema_drift
+from obslake.schema import DATE_PARTS, RAW
 from obslake.sources import catalog, zones
+from obslake.sources.listing import list_objects
 from obslake.sources.tables import read_table, small_frame
 
 
@@ -55,6 +56,18 @@ def list_zone_objects(spark: SparkSession, tables: str) -> DataFrame:
     return inventory(read_table(spark, tables, "raw_objects").withColumn("size_bytes", F.octet_length("body")))
 
 
+def raw_partition_sizes(spark: SparkSession, tables: str) -> DataFrame:
+    """Files and bytes in each partition of the raw table, from a listing of the real folders."""
+    lake = Workspace(spark, tables)
+    table = catalog.register_table(spark, lake.database(), lake.unpack_raw_zone(), "json", RAW, by_day=True)
+    return partition_sizes(catalog.discover_partitions(spark, table), list_objects(spark, lake.root, "raw/"))
+
+
+def days_to_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    """For each hourly run, the days that gained objects since the run before, and that it must transform again."""
+    return refresh_worklist(read_table(spark, tables, "raw_objects"))
+
+
 def schema_drift_history(spark: SparkSession, tables: str) -> DataFrame:
     """When each field of the feed appeared, vanished or changed its JSON type, and how often it occurs."""
     return schema_drift(read_table(spark, tables, "raw_objects", spread=True))

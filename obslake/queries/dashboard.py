@@ -7,7 +7,7 @@ from obslake.operators.records import flatten
 from obslake.plans import serve
 from obslake.queries.workspace import Workspace
 from obslake.reports.places import nearest_conditions
-from obslake.reports.weather import conditions_as_of
+from obslake.reports.requests import conditions_as_of, daily_service
 from obslake.sources.tables import read_table
 
 
@@ -49,7 +49,13 @@ def export_observation_documents(spark: SparkSession, tables: str) -> DataFrame:
 def conditions_as_of_request(spark: SparkSession, tables: str) -> DataFrame:
     """For each logged request: the observation that was newest at its place and moment, and its age."""
     requests = read_table(spark, tables, "dashboard_requests")
-    return conditions_as_of(requests, read_table(spark, tables, "weather_observations"))
+    return conditions_as_of(requests, read_table(spark, tables, "weather_observations")).drop("requested_at")
+
+
+def dashboard_service_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day, how many requests could be shown a fresh observation, only a stale one, or none."""
+    requests = read_table(spark, tables, "dashboard_requests")
+    return daily_service(requests, read_table(spark, tables, "weather_observations"))
 
 
 def nearest_conditions_for_targets(spark: SparkSession, tables: str) -> DataFrame:

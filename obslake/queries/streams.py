@@ -90,5 +90,6 @@ def stream_endpoint_failure_rate(spark: SparkSession, tables: str) -> DataFrame:
 def stream_late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
     """Watch how long records take to land, and how many miss the transform run at minute 15."""
     folder, progress = map(Workspace(spark, tables).path, ("arrivals", "progress"))
-    health.maintain_arrival_lags(stream_table(spark, tables, "raw_objects"), folder, progress).awaitTermination()
+    objects = stream_table(spark, tables, "raw_objects", spread=True)
+    health.maintain_arrival_lags(objects, folder, progress).awaitTermination()
     return health.read_arrival_lags(spark, folder)

@@ -7,17 +7,10 @@ from obslake.functions.geo import on_globe
 from obslake.functions.readings import STRONG_WIND_KMH, is_strong_wind
 from obslake.functions.times import epoch_hour, hour_start
 from obslake.operators.latest import latest_per_key
+from obslake.operators.medians import neighbour_medians
 from obslake.operators.observations import daily_temperatures, located
 from obslake.operators.skew import attach_facts
-from obslake.operators.spatial import (
-    SITE,
-    as_sites,
-    grid_points_within,
-    nearest_site,
-    radius_join,
-    with_clique,
-    with_group,
-)
+from obslake.operators.spatial import SITE, grid_points_within, nearest_site, with_clique, with_group
 from obslake.schema import LOCATION, METRICS
 from obslake.sources.scratch import materialize
 
@@ -37,21 +30,14 @@ def nearest_conditions(targets: DataFrame, observations: DataFrame, km: float =
 def neighbour_deviations(observations: DataFrame, km: float = 25, min_neighbours: int = 2) -> DataFrame:
     """How far each location's daily mean lies from the median of the other locations within ``km``."""
     means = daily_temperatures(observations.where(on_globe())).select(*LOCATION, "obs_date", "mean_c")
-    means = materialize(means, "daily-means")
-    return (
-        radius_join(means, as_sites(means, shared=["obs_date"]), km, on=["obs_date"])
-        .where("latitude != site_latitude OR longitude != site_longitude")
-        .groupBy(*means.columns)
-        .agg(F.count("*").alias("neighbours"), F.median("site_mean_c").alias("neighbour_median_c"))
-        .where(F.col("neighbours") >= min_neighbours)
-        .selectExpr(
-            *LOCATION,
-            "obs_date",
-            "neighbours",
-            "mean_c",
-            "neighbour_median_c",
-            "mean_c - neighbour_median_c AS deviation_c",
-        )
+    medians = neighbour_medians(materialize(means, "daily-means"), "mean_c", km, on=["obs_date"])
+    return medians.where(F.col("neighbours") >= min_neighbours).selectExpr(
+        *LOCATION,
+        "obs_date",
+        "neighbours",
+        "mean_c",
+        "median AS neighbour_median_c",
+        "mean_c - median AS deviation_c",
     )
 
 

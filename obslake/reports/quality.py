@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from obslake.functions.geo import on_globe
-from obslake.functions.readings import is_plausible
+from obslake.functions.readings import STALE_AFTER_SECONDS, is_plausible
 from obslake.functions.times import HOUR, MICROS, epoch_hour, micros_between, seconds_between, utc_date
 from obslake.operators.latest import all_present, latest_per_key
 from obslake.operators.observations import located
@@ -41,7 +41,7 @@ def daily_quality(observations: DataFrame) -> DataFrame:
     )
 
 
-def freshness(observations: DataFrame, stale_after_seconds: int = 2 * HOUR) -> DataFrame:
+def freshness(observations: DataFrame, stale_after_seconds: int = STALE_AFTER_SECONDS) -> DataFrame:
     """When each location last reported, at all and completely. Age counts from the newest row, not the clock."""
     rows = located(observations)
     return (

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from obslake.functions.geo import on_globe
 from obslake.functions.readings import is_plausible, plausible
-from obslake.functions.times import epoch_hour, hour_start, seconds_between, utc_date
+from obslake.functions.times import hour_start, hours_of_day_seen, utc_date
 from obslake.operators.observations import daily_temperatures, hourly_temperatures, located, temperature_readings
-from obslake.operators.series import as_of_join, rolling_statistics
-from obslake.schema import LOCATION, OBSERVATION
+from obslake.operators.series import rolling_statistics
+from obslake.schema import LOCATION
 
 # Each ranking's metric, and the sign that puts the most extreme value first in ascending order.
 _EXTREMES = {"warmest": ("temperature_c", -1), "coldest": ("temperature_c", 1), "windiest": ("wind_speed_kmh", -1)}
@@ -16,16 +16,13 @@ _EXTREMES = {"warmest": ("temperature_c", -1), "coldest": ("temperature_c", 1),
 
 def daily_summary(observations: DataFrame) -> DataFrame:
     """One row of weather per location and day, from the plausible values of its different rows."""
-    # A mask of the hours seen counts them exactly, without the extra shuffle of a distinct count.
-    hours_covered = F.expr("bit_count(bit_or(shiftleft(1, int(pmod(hour, 24)))))")
     return (
         located(observations)
         .distinct()
-        .withColumn("hour", epoch_hour("ingested_at"))
         .groupBy(*LOCATION, utc_date("ingested_at").alias("obs_date"))
         .agg(
             F.count("*").alias("observations"),
-            hours_covered.alias("hours_covered"),
+            hours_of_day_seen("ingested_at").alias("hours_covered"),
             F.min(plausible("temperature_c")).alias("min_temperature_c"),
             F.max(plausible("temperature_c")).alias("max_temperature_c"),
             F.avg(plausible("temperature_c")).alias("mean_temperature_c"),
@@ -128,11 +125,3 @@ def hourly_anomalies(
         .where(F.abs("z_score") > max_z)
         .select(*LOCATION, hour_start(F.col("hour")).alias("hour_start"), "temperature_c", "normal_c", "z_score")
     )
-
-
-def conditions_as_of(requests: DataFrame, observations: DataFrame) -> DataFrame:
-    """What the dashboard should have shown for each logged request, and how old that observation was."""
-    asked = requests.dropDuplicates(["request_id"])
-    answered = as_of_join(asked, observations.select(*OBSERVATION), LOCATION, "requested_at", "ingested_at")
-    age = seconds_between("found.ingested_at", "requested_at")
-    return answered.select("request_id", "found.*", age.alias("age_seconds"))

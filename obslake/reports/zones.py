@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obslake.functions.documents import is_object
-from obslake.functions.layout import filed_under
-from obslake.functions.times import DAY, parse_instant, utc_date
-from obslake.operators.records import flatten, with_document
-from obslake.schema import LOCATION, OBSERVATION
+from obslake.functions.layout import filed_under, folder_parts
+from obslake.functions.times import DAY, REFRESH_MINUTE, next_run, parse_instant, utc_date
+from obslake.operators.records import dated_objects, flatten, with_document
+from obslake.schema import DATE_PARTS, LOCATION, OBSERVATION
 from obslake.sources.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -35,6 +35,28 @@ def inventory(listing: DataFrame) -> DataFrame:
     )
 
 
+def partition_sizes(partitions: DataFrame, listing: DataFrame) -> DataFrame:
+    """The files and bytes that a zone's listing shows for each of its table's partitions."""
+    sizes = (
+        listing.withColumns(folder_parts("object_key"))
+        .groupBy(*DATE_PARTS)
+        .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("total_bytes"))
+    )
+    return partitions.join(sizes, list(DATE_PARTS), "left").fillna(0)
+
+
+def refresh_worklist(listing: DataFrame, prefix: str = "raw", run_minute: int = REFRESH_MINUTE) -> DataFrame:
+    """For each hourly run, the day folders that gained objects since the run before, and how many.
+
+    These are the days that the run must refresh. Late objects make them reach far behind the run's own day.
+    """
+    return (
+        dated_objects(listing, prefix)
+        .groupBy(next_run("landed_at", run_minute).alias("run_at"), *DATE_PARTS)
+        .agg(F.count("*").alias("new_objects"))
+    )
+
+
 def schema_drift(objects: DataFrame) -> DataFrame:
     """For each field path and JSON type: how many objects have it, and the first and last day one landed.
 

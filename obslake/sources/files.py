@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,10 +19,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents, unless they exist."""
+def make_folders(spark: SparkSession, *paths: str) -> None:
+    """Create folders and their parents, unless they exist."""
+    for path in paths:
+        store, location = _resolve(spark, path)
+        store.mkdirs(location)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder with a random name inside ``parent``, and remove that folder when the block ends."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
     store, location = _resolve(spark, path)
     store.mkdirs(location)
+    try:
+        yield path
+    finally:
+        store.delete(location, True)
 
 
 def size_bytes(spark: SparkSession, path: str) -> int:

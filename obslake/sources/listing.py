@@ -5,6 +5,7 @@ from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute
 import pyarrow.fs
 import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
@@ -85,7 +86,7 @@ def _open_folders(
     store, root = _open_store(root_uri)
     root = root.rstrip("/") + "/"
     for batch in batches:
-        yield batch.filter([not is_folder for is_folder in batch["is_folder"].to_pylist()])
+        yield batch.filter(pa.compute.invert(batch["is_folder"])).cast(_ENTRY)
         for folder in batch.filter(batch["is_folder"])["object_key"].to_pylist():
             entries = []
             for info in store.get_file_info(pa.fs.FileSelector(root + folder, recursive=recursive)):

@@ -9,6 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from obslake.errors import LakeError
+from obslake.sources import files
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,9 +31,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back, cutting their lineage."""
-    folder = new_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, new_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def stored(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, so that a recurring job leaves nothing behind."""
+    with files.temporary_folder(rows.sparkSession, f"{shared_folder(rows.sparkSession)}/obslake") as folder:
+        yield _write_and_read(rows, f"{folder}/{label}")
 
 
 @contextmanager
@@ -43,3 +49,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -31,7 +31,11 @@ SCHEMAS = {
     "catalog_partitions": "table_name string, year string, month string, day string",
 }
 
-_SMALL_BYTES_PER_CORE = 16 << 20
+# Bounded batches, and no file is too old to be read, even one that was copied in with its original date.
+FILE_STREAM_OPTIONS = {"maxFilesPerTrigger": "10000", "maxFileAge": "36500d"}
+
+# Spark's smallest split. A table with less than this per core leaves cores idle.
+_SMALL_BYTES_PER_CORE = 4 << 20
 
 
 def table_path(folder: str, name: str) -> str:
@@ -42,23 +46,20 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """Read a table with its declared schema.
 
-    Pass ``spread`` before costly work on every row, such as parsing JSON. A table with too few row groups to
-    occupy all cores is then dealt out to them; a large table is never shuffled.
+    Pass ``spread`` before costly work on every row, such as parsing JSON. A table too small to occupy all cores
+    is then dealt out to them; a larger one is never shuffled.
     """
     path = table_path(folder, name)
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and files.size_bytes(spark, path) < cores * _SMALL_BYTES_PER_CORE:
-        return rows.repartition(cores)
-    return rows
+    return _spread_if_small(rows, path) if spread else rows
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
-    """Read a table as a stream of its files."""
+def stream_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """:func:`read_table` as a stream of the table's files."""
     # A file stream refuses the plain path of a single file, but takes a glob that matches just that path.
     pattern = table_path(folder, f"{{{name}}}")
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    rows = spark.readStream.schema(SCHEMAS[name]).options(**FILE_STREAM_OPTIONS).parquet(pattern)
+    return _spread_if_small(rows, table_path(folder, name)) if spread else rows
 
 
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: T.StructType | str) -> DataFrame:
@@ -72,3 +73,9 @@ def read_parquet(spark: SparkSession, folders: Iterable[str], schema: T.StructTy
     """Read those of ``folders`` that exist; no rows if none does."""
     present = [folder for folder in folders if files.exists(spark, folder)]
     return spark.read.schema(schema).parquet(*present) if present else small_frame(spark, [], schema)
+
+
+def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = files.size_bytes(rows.sparkSession, path) < cores * _SMALL_BYTES_PER_CORE
+    return rows.repartition(cores) if is_small else rows

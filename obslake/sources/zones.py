@@ -13,7 +13,7 @@ from obslake.functions.documents import one_line
 from obslake.functions.layout import DAY_FOLDER_GLOB, day_folder
 from obslake.schema import DATE_PARTS, PROCESSED, RAW, dated
 from obslake.sources import files
-from obslake.sources.tables import small_frame
+from obslake.sources.tables import FILE_STREAM_OPTIONS, small_frame
 
 WriteMode = Literal["append", "replace_days", "create"]
 
@@ -29,20 +29,22 @@ _TRACED_BODIES = T.StructType([*_BODIES, T.StructField("source_file", T.StringTy
 
 
 def write_partitioned(
-    rows: DataFrame, path: str, mode: WriteMode = "append", file_format: str = "parquet"
+    rows: DataFrame, path: str, mode: WriteMode = "append", file_format: str = "parquet", gather: bool = False
 ) -> None:
     """Write ``rows`` partitioned by whichever of ``year``, ``month`` and ``day`` they have.
 
     ``append`` adds files and touches none. ``replace_days`` replaces exactly the partitions that ``rows``
     hold, which makes a job safe to run again. ``create`` fails if the folder exists.
+
+    Each task writes a file for each of its days, which suits input that comes in time order. ``gather`` spends a
+    shuffle on evenly sized files instead: a small day gets one file, and a large day is split over many tasks.
     """
     parts = [part for part in DATE_PARTS if part in rows.columns]
     if mode == "replace_days" and not parts:
         raise ValueError("replacing days needs date columns; without them the whole folder would be replaced")
     if files.exists(rows.sparkSession, f"{path}/_spark_metadata"):
         raise LakeError(f"{path} belongs to a streaming file sink, whose readers would not see these rows")
-    if parts:
-        # Gathers a small day into one file and splits a large one over many tasks.
+    if gather:
         rows = rows.hint("rebalance", *parts)
     save_mode = {"append": "append", "replace_days": "overwrite", "create": "errorifexists"}[mode]
     writer = rows.write.format(file_format).mode(save_mode).option("partitionOverwriteMode", "dynamic")
@@ -64,16 +66,17 @@ def write_raw(records: DataFrame, path: str, mode: WriteMode = "append") -> None
     write_partitioned(records, path, mode, "json")
 
 
-def write_raw_bodies(records: DataFrame, path: str, mode: WriteMode = "append") -> None:
+def write_raw_bodies(records: DataFrame, path: str, mode: WriteMode = "append", gather: bool = False) -> None:
     """Write the text in ``body`` as JSON Lines without parsing it, so that no member or digit changes."""
-    write_partitioned(records.select(one_line(F.col("body")).alias("body"), *DATE_PARTS), path, mode, "text")
+    lines = records.select(one_line(F.col("body")).alias("body"), *DATE_PARTS)
+    write_partitioned(lines, path, mode, "text", gather)
 
 
 def read_raw(
     spark: SparkSession, path: str, days: Iterable[date] | None = None, schema: T.StructType = RAW
 ) -> DataFrame:
     """Read raw records with a declared schema. With ``days``, no other folder is even listed."""
-    folders = _day_folders(spark, path, days)
+    folders = day_folders(spark, path, days)
     if not folders:
         return small_frame(spark, [], dated(schema))
     return _raw_reader(spark, path, dated(schema)).json(folders)
@@ -91,19 +94,15 @@ def read_raw_bodies(
 
     A record is a line, or with ``whole_files`` a file, as collectors that write one file per poll leave them.
     """
-    folders = _day_folders(spark, path, days)
+    folders = day_folders(spark, path, days)
     if not folders:
         return small_frame(spark, [], _TRACED_BODIES)
     return _traced(_raw_reader(spark, path, _BODIES).text(folders, wholetext=whole_files))
 
 
-def stream_raw_bodies(
-    spark: SparkSession, path: str, whole_files: bool = False, files_per_batch: int = 10_000
-) -> DataFrame:
-    """:func:`read_raw_bodies` as a stream. The zone may still be empty, and no file is too old to be read."""
-    reader = spark.readStream.schema(_BODIES).options(
-        basePath=path, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", **RAW_FILE_OPTIONS
-    )
+def stream_raw_bodies(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
+    """:func:`read_raw_bodies` as a stream. The zone may still be empty."""
+    reader = spark.readStream.schema(_BODIES).options(basePath=path, **FILE_STREAM_OPTIONS, **RAW_FILE_OPTIONS)
     return _traced(reader.text(f"{path}/{DAY_FOLDER_GLOB}", wholetext=whole_files))
 
 
@@ -118,9 +117,10 @@ def scan_processed(spark: SparkSession, path: str, by_day: bool = False) -> Data
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def _day_folders(spark: SparkSession, path: str, days: Iterable[date] | None) -> list[str]:
+def day_folders(spark: SparkSession, path: str, days: Iterable[date] | None = None) -> list[str]:
+    """The folders that a zone has for ``days``, or a glob for all its days; nothing if there are none."""
     if not files.exists(spark, path):
-        raise FileNotFoundError(f"there is no raw zone at {path}")
+        raise FileNotFoundError(f"there is no zone at {path}")
     patterns = [DAY_FOLDER_GLOB] if days is None else [day_folder(day) for day in sorted(set(days))]
     return [f"{path}/{pattern}" for pattern in patterns if files.last_match(spark, f"{path}/{pattern}")]
 

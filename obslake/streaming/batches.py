@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from obslake.sources import files
-from obslake.sources.scratch import cached
+from obslake.sources.scratch import stored
 from obslake.sources.tables import read_parquet
 from obslake.sources.versioned import DAY_COLUMN, VersionedTable, by_utc_day, utc_days
 
@@ -52,7 +52,6 @@ def append_once(
     attempt = files.read_note(spark, note)
     for name, target in targets.items():
         staged = f"{progress}/staged/{attempt}/{name}"
-        files.make_folder(spark, target)
         for file in files.data_files(spark, staged):
             files.move(spark, f"{staged}/{file}", f"{target}/{file}")
 
@@ -68,7 +67,7 @@ def first_sightings(rows: DataFrame, progress: str, keys: Sequence[str], time: s
     days = [f"{ledger}/{DAY_COLUMN}={day}" for day in utc_days(rows, time)]
     seen = read_parquet(rows.sparkSession, days, rows.select(*keys).schema).withColumn("is_seen", F.lit(True))
     marked = rows.join(seen, same_values(rows, seen, keys), "left")
-    with cached(marked.select(rows["*"], F.col("is_seen").isNull().alias("is_new"))) as sightings:
+    with stored(marked.select(rows["*"], F.col("is_seen").isNull().alias("is_new")), "batch") as sightings:
         yield sightings
         new_keys = by_utc_day(sightings.where("is_new").select(*keys), time)
         new_keys.write.mode("append").partitionBy(DAY_COLUMN).parquet(ledger)
@@ -84,9 +83,8 @@ def accumulate(
     if table.version().tag == tag:
         return
     merged = [(F.max if name in maxima else F.sum)(name).alias(name) for name in changes.columns if name not in keys]
-    with cached(changes):
-        days = utc_days(changes, table.time)
-        table.replace(table.read(days).unionByName(changes).groupBy(*keys).agg(*merged), days, tag)
+    days = utc_days(changes, table.time)
+    table.replace(table.read(days).unionByName(changes).groupBy(*keys).agg(*merged), days, tag)
 
 
 def same_values(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from obslake.functions.documents import text_at
 from obslake.functions.polls import failed
-from obslake.functions.times import HOUR, MINUTE, epoch_hour, hour_start, parse_instant, seconds_between
+from obslake.functions.times import REFRESH_MINUTE, epoch_hour, hour_start, next_run, parse_instant, seconds_between
 from obslake.operators.records import with_document
 from obslake.operators.responses import distinct_polls
 from obslake.sources.scratch import cached
@@ -54,15 +54,14 @@ def read_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def maintain_arrival_lags(
-    objects: DataFrame, folder: str, progress: str, every: str | None = None, run_minute: int = 15
+    objects: DataFrame, folder: str, progress: str, every: str | None = None, run_minute: int = REFRESH_MINUTE
 ) -> StreamingQuery:
     """Per hour of stamping, count the records and those that landed after the hourly run due to take them.
 
     Objects are never delivered twice, so this is a plain streaming aggregation. Its state is a row per hour.
     """
     table = _arrival_table(objects.sparkSession, folder)
-    last_run = F.floor((F.unix_seconds("stamped_at") - run_minute * MINUTE) / HOUR)
-    due_at = F.timestamp_seconds((last_run + 1) * HOUR + run_minute * MINUTE)
+    due_at = next_run("stamped_at", run_minute)
     hours = (
         with_document(objects)
         .withColumn("stamp", text_at("document", "$.ingested_at"))

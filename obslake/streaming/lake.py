@@ -13,7 +13,7 @@ from obslake.plans.ingest import ingest
 from obslake.plans.refresh import transform_bodies
 from obslake.plans.serve import fold_latest
 from obslake.schema import DEFAULT_SOURCE, OBSERVATION, WEATHER, FieldMapping
-from obslake.sources import zones
+from obslake.sources import files, zones
 from obslake.sources.versioned import VersionedTable, utc_days
 from obslake.sources.warehouse import append_to_warehouse, create_warehouse, read_warehouse
 from obslake.streaming.batches import append_once, first_sightings, for_each_batch, same_values
@@ -44,6 +44,8 @@ def land_response_stream(
     source: str = DEFAULT_SOURCE,
 ) -> StreamingQuery:
     """Land each good poll once under ``root/prefix``, and keep each failed one under ``root/failed_polls``."""
+    targets = {"raw": f"{root}/{prefix}", "failed": f"{root}/failed_polls"}
+    files.make_folders(responses.sparkSession, *targets.values())
 
     def land(batch: DataFrame, tag: str) -> None:
         polls = with_outcome(distinct_polls(batch))
@@ -54,7 +56,6 @@ def land_response_stream(
                 zones.write_raw_bodies(landed_envelopes(new, source), raw)
                 zones.set_aside(new.where("outcome != 'landed'"), failed)
 
-            targets = {"raw": f"{root}/{prefix}", "failed": f"{root}/failed_polls"}
             append_once(batch.sparkSession, progress, tag, targets, write)
 
     return for_each_batch(responses, progress, land, every)
@@ -71,6 +72,7 @@ def transform_new_files(
     whole_files: bool = False,
 ) -> StreamingQuery:
     """Transform every raw file once, whichever day's folder it lands in, appending to the same day."""
+    files.make_folders(spark, output_path, quarantine_path)
 
     def transform(batch: DataFrame, tag: str) -> None:
         def write(output: str, quarantine: str) -> None:
@@ -91,6 +93,7 @@ def load_distinct(
     """
     spark = processed.sparkSession
     create_warehouse(spark, table, by_day=True)
+    files.make_folders(spark, set_aside_path)
 
     def load(batch: DataFrame, tag: str) -> None:
         untimed = batch.where(parse_instant(F.col("ingested_at")).isNull())

@@ -1,14 +1,18 @@
 """Building small inputs, and comparing results."""
 
+import json
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
-from obslake.sources.tables import SCHEMAS, table_path
+from obslake.sources.tables import SCHEMAS, small_frame, table_path
 
 START = datetime(2026, 1, 6, tzinfo=UTC)
 
@@ -18,6 +22,45 @@ def at(**offset) -> datetime:
     return START + timedelta(**offset)
 
 
+def table(spark, name: str, rows: list[tuple]) -> DataFrame:
+    """Rows with the schema of an exchange table."""
+    return small_frame(spark, rows, SCHEMAS[name])
+
+
+def record(stamp: str = "2026-01-06T10:00:00+00:00", temperature=1.5, **payload_members) -> str:
+    """The JSON text of a valid raw record at (10, 20), with wind 3 and humidity 40."""
+    current = {"temperature_2m": temperature, "wind_speed_10m": 3.0, "relative_humidity_2m": 40}
+    payload = {"latitude": 10.0, "longitude": 20.0, "current": current, **payload_members}
+    return json.dumps({"ingested_at": stamp, "source": "feed-main", "payload": payload})
+
+
+def land_file(zone: Path, day: int, name: str, *lines: str) -> None:
+    """Put a file into a raw zone, under a day of January 2026."""
+    folder = zone / f"year=2026/month=01/day={day:02d}"
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_text("\n".join(lines), encoding="utf-8")
+
+
+@contextmanager
+def crash_in(owner, name: str, call: int = 1):
+    """Expect the block to fail because the ``call``-th call of ``owner.name`` does, as if the job had died there."""
+    original, calls = getattr(owner, name), []
+
+    def dying(*args, **kwargs):
+        calls.append(args)
+        if len(calls) == call:
+            raise RuntimeError("simulated crash")
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, name, dying), pytest.raises(Exception, match="simulated crash"):
+        yield
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark starts from, as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(sql: str, tables: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a folder."""
     with duckdb.connect() as connection:

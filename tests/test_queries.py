@@ -1,4 +1,4 @@
-"""Every query that SQL can state, against DuckDB."""
+"""Every query that SQL can state, against DuckDB, on realistic, awkward and empty tables."""
 
 import pytest
 
@@ -10,6 +10,5 @@ TOLERANCES = {"fit_daily_temperature_cycle": 1e-6}
 
 
 @pytest.mark.parametrize("name", stated_in_sql())
-def test_query_matches_its_statement(spark, data_dir, name):
-    tables = f"{data_dir}/sf0.01"
+def test_query_matches_its_statement(spark, tables, name):
     assert_matches_sql(all_queries()[name](spark, tables), statement(name), tables, TOLERANCES.get(name, 1e-9))
