@@ -71,8 +71,8 @@ def iso_utc(time: Column | str) -> Column:
     """``YYYY-MM-DDTHH:MM:SS.ffffff+00:00``, without the fraction on a whole second. It sorts like time."""
     clock = F.timestamp_add("SECOND", F.unix_seconds(time), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
     micros = F.pmod(F.unix_micros(time), MICROS)
-    fraction = F.when(micros > 0, F.lpad(micros.cast("string"), 6, "0"))
-    return F.concat(F.concat_ws(".", F.translate(clock.cast("string"), " ", "T"), fraction), F.lit("+00:00"))
+    fraction = F.when(micros > 0, F.lpad(micros.cast("string"), 7, ".00000")).otherwise("")
+    return F.concat(F.overlay(clock.cast("string"), F.lit("T"), 11), fraction, F.lit("+00:00"))
 
 
 def parse_instant(text: Column) -> Column:

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from obslake.functions.documents import decode_json, is_object, member, number_at, text_at, value_at
 from obslake.functions.layout import folder_parts, in_dated_zone
@@ -35,8 +36,12 @@ def dated_objects(objects: DataFrame, prefix: str = "raw") -> DataFrame:
 
 
 def flatten(raw: DataFrame, mapping: FieldMapping = WEATHER, keep: Sequence[str] = ()) -> DataFrame:
-    """Typed raw records as observations, followed by the columns in ``keep``. Values are only renamed."""
-    return raw.select("ingested_at", *(_struct_field(field) for field in mapping), *keep)
+    """Typed raw records as observations, followed by the columns in ``keep``. Values are only renamed.
+
+    A field that the schema lacks, because a crawl has never seen it, is null.
+    """
+    payload_type = raw.schema["payload"].dataType
+    return raw.select("ingested_at", *(_struct_field(field, payload_type) for field in mapping), *keep)
 
 
 def flatten_lenient(records: DataFrame, mapping: FieldMapping = WEATHER, keep: Sequence[str] = ()) -> DataFrame:
@@ -145,10 +150,15 @@ def to_warehouse(processed: DataFrame) -> DataFrame:
     return processed.withColumn("ingested_at", parse_instant(F.col("ingested_at")))
 
 
-def _struct_field(field: Field) -> Column:
+def _struct_field(field: Field, data_type: T.DataType) -> Column:
     value = F.col("payload")
     for step in field.steps:
-        value = F.get(value, step) if isinstance(step, int) else value.getField(step)
+        if isinstance(data_type, T.ArrayType) and isinstance(step, int):
+            value, data_type = F.get(value, step), data_type.elementType
+        elif isinstance(data_type, T.StructType) and step in data_type.names:
+            value, data_type = value.getField(step), data_type[step].dataType
+        else:
+            value, data_type = F.lit(None), T.NullType()
     return value.try_cast(field.type).alias(field.name)
 
 

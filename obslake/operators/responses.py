@@ -13,6 +13,8 @@ from obslake.functions.times import iso_utc
 from obslake.operators.records import with_document
 from obslake.schema import DATE_PARTS, DEFAULT_SOURCE, WEATHER, FieldMapping
 
+_OWN_ENVELOPE = r'(?s)\A\{"ingested_at":"[^"\\]*","source":"[^"\\]*","payload":(.*)\}\z'
+
 
 def with_request_url(targets: DataFrame) -> DataFrame:
     """Add each target's ``url``, or the ``problem`` that keeps it from being polled."""
@@ -82,10 +84,16 @@ def landed_envelopes(judged: DataFrame, source: str) -> DataFrame:
 
 
 def open_envelopes(records: DataFrame) -> DataFrame:
-    """``ingested_at``, ``source`` and the whole ``payload`` as JSON text, with the records' date parts."""
+    """``ingested_at``, ``source`` and the whole ``payload`` as JSON text, with the records' date parts.
+
+    What :func:`envelope` wrapped comes back verbatim. Another collector's payload is spelled anew.
+    """
+    verbatim = F.nullif(F.regexp_extract("body", _OWN_ENVELOPE, 1), F.lit(""))
+    payload_is_last = F.size(F.json_object_keys("body")) == 3
+    payload = F.coalesce(F.when(payload_is_last, verbatim), F.to_json(member("document", "$.payload")))
     return with_document(records).select(
         text_at("document", "$.ingested_at").alias("ingested_at"),
         text_at("document", "$.source").alias("source"),
-        F.to_json(member("document", "$.payload")).alias("payload"),
+        payload.alias("payload"),
         *DATE_PARTS,
     )

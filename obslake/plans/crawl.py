@@ -140,7 +140,7 @@ def _update_table(
     if not schema.fields:
         schema = RAW if file_format == "json" else PROCESSED
     table = catalog.register_table(spark, database, path, file_format, schema, by_day)
-    changes = [change for change in schema_changes(old, found) if not (partial and change.change == "missing")]
+    changes = schema_changes(old, schema if partial else found)
     for change in changes:
         if change.change == "missing":
             log.warning("field %s of %s is in no file any more; it stays in the table", change.field_path, table)

@@ -72,7 +72,7 @@ def transform_new_files(
     whole_files: bool = False,
 ) -> StreamingQuery:
     """Transform every raw file once, whichever day's folder it lands in, appending to the same day."""
-    files.make_folders(spark, output_path, quarantine_path)
+    files.make_folders(spark, raw_path, output_path, quarantine_path)
 
     def transform(batch: DataFrame, tag: str) -> None:
         def write(output: str, quarantine: str) -> None:

@@ -95,12 +95,13 @@ def test_choosing_days_prunes_partitions(spark, tmp_path):
 def test_one_key_with_all_rows_is_spread_over_the_tasks(spark, fixed_plans):
     rows = spark.range(20_000).selectExpr("id DIV 20000 AS key", "timestamp_seconds(id) AS time", "id % 7 AS value")
     facts = rows.groupBy("key").agg(F.count("*").alias("rows"))
+    over_days = rows.withColumn("time", F.expr("timestamp_seconds(20 * unix_seconds(time))"))
     results = [
         series.with_neighbours(rows, ["key"], "time"),
         series.with_position(rows, ["key"], "time", "position"),
         series.collapse_runs(rows, ["key"], "time", ["value"]),
         series.as_of_join(rows.selectExpr("key", "time AS asked"), rows, ["key"], "asked", "time"),
-        series.rolling_statistics(rows.withColumn("time", F.expr("timestamp_seconds(20 * long(time))")), ["key"], "time", "value", 24),
+        series.rolling_statistics(over_days, ["key"], "time", "value", 24),
         attach_facts(rows, facts, ["key"], weight="rows"),
     ]
     for result in results:

@@ -73,6 +73,17 @@ def test_a_mapping_yields_its_own_read_schema(spark):
     assert_rows(records.flatten(typed(objects(spark, body), raw_schema(mapping)), mapping), [(None, 7.0, None, True)])
 
 
+def test_envelopes_of_any_layout_can_be_opened(spark):
+    payloads = {
+        '{"ingested_at":"t","source":"s","payload":{"b": 1.50, "a": 1e400}}': '{"b": 1.50, "a": 1e400}',
+        '{"ingested_at":"t","source":"s","payload":"text","collector":{}}': '"text"',
+        '{"payload": null, "ingested_at": "t", "source": "s"}': "null",
+    }
+    bodies = [(body, "2026", "01", "06") for body in payloads]
+    opened = responses.open_envelopes(small_frame(spark, bodies, "body string, year string, month string, day string"))
+    assert_rows(opened, [("t", "s", payload, "2026", "01", "06") for payload in payloads.values()])
+
+
 def test_an_envelope_keeps_the_payload_verbatim_and_is_stamped_now(spark):
     payload = '{"z": 55.0, "a": 1e400}'
     before = datetime.now(UTC)
