@@ -19,8 +19,10 @@ def attach_facts(
     """
     names = [name for name in facts.columns if name not in keys]
     heavy = facts.orderBy(F.desc(weight), *keys).limit(busiest).select(*keys, F.struct(*names).alias("_heavy"))
-    light = facts.select(*keys, F.lit(0).alias("_salt"), F.struct(*names).alias("_light"))
-    salt = F.when(F.col("_heavy").isNotNull(), F.hash(*rows.columns)).otherwise(0)
+    # Not a constant, which Spark would fold out of the join keys, and the salt with it.
+    no_salt = F.hash(*keys)
+    light = facts.select(*keys, no_salt.alias("_salt"), F.struct(*names).alias("_light"))
+    salt = F.when(F.col("_heavy").isNotNull(), F.hash(*rows.columns)).otherwise(no_salt)
     return (
         rows.join(F.broadcast(heavy), list(keys), "left")
         .withColumn("_salt", salt)
