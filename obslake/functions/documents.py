@@ -81,7 +81,9 @@ def one_line(text: Column) -> Column:
     Line breaks become tabs, which JSON likewise skips between tokens and forbids inside strings. A leading
     byte order mark gets a tab before it, because line readers drop one at the start of a file.
     """
-    return F.regexp_replace(text, r"[\r\n]|\A(?=\uFEFF)", "\t")
+    tab = F.lit("\t")
+    line = F.replace(F.replace(text, F.lit("\n"), tab), F.lit("\r"), tab)
+    return F.concat(F.when(text.startswith("\ufeff"), tab).otherwise(""), line)
 
 
 def to_json_document(schema: T.StructType) -> Column:

@@ -4,12 +4,13 @@ import itertools
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obslake.functions.readings import is_plausible
 from obslake.functions.times import utc_date
 from obslake.operators.observations import temperature_readings
+from obslake.operators.series import with_rank
 from obslake.operators.skew import attach_facts
 from obslake.schema import LOCATION, METRICS, OBSERVATION
 from obslake.sources.scratch import materialize
@@ -111,11 +112,14 @@ def score_observations(observations: DataFrame, min_readings: int = 48) -> DataF
     )
 
 
-def most_unusual(observations: DataFrame, n: int = 1_000, min_score: float = 4.0) -> DataFrame:
-    """A review list: the ``n`` highest scores above ``min_score``, which one normal reading in 900 exceeds."""
-    order = [F.desc("score"), *OBSERVATION]
-    top = score_observations(observations).where(F.col("score") > min_score).orderBy(*order).limit(n)
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias("review_rank"), "*")
+def most_unusual(observations: DataFrame, min_score: float = 4.0) -> DataFrame:
+    """A review list: every reading that scores above ``min_score``, ranked from the most unusual.
+
+    By chance alone, about one normally distributed reading in 900 scores above 4.
+    """
+    unusual = score_observations(observations).where(F.col("score") > min_score)
+    ranked = with_rank(unusual, [], F.floor(F.col("score") * -1_000), [F.desc("score"), *OBSERVATION], "review_rank")
+    return ranked.select("review_rank", *unusual.columns)
 
 
 def _complete_readings(observations: DataFrame) -> DataFrame:

@@ -114,8 +114,9 @@ def predict_frost(observations: DataFrame, learn_before: date) -> DataFrame:
         .withColumn("trend", _clip(F.zeroifnull(F.expr("closing - opening")), 2 * _ORDINARY_STEP_C))
     )
     inputs = ["low", "mean", "swing", "trend"]
+    by_day = Window.partitionBy(*LOCATION).orderBy("obs_date")
     cases = materialize(
-        days.withColumn("before", F.lag(F.struct("obs_date", *inputs)).over(Window.partitionBy(*LOCATION).orderBy("obs_date")))
+        days.withColumn("before", F.lag(F.struct("obs_date", *inputs)).over(by_day))
         .where("datediff(obs_date, before.obs_date) = 1")
         .selectExpr(*LOCATION, "obs_date", "low < 0 AS had_frost", *(f"before.{name}" for name in inputs)),
         "frost-cases",

@@ -53,8 +53,15 @@ def with_position(
     rows: DataFrame, keys: Sequence[str], time: str, name: str, tie_break: Sequence[str] = ()
 ) -> DataFrame:
     """Number each key's rows from 1 in the order of ``time`` and ``tie_break``."""
-    inside = Window.partitionBy(*keys, _SLICE).orderBy(time, *tie_break)
-    numbered = _sliced(rows, time).withColumns(
+    return with_rank(rows, keys, epoch_slot(time, SLICE_SECONDS), [time, *tie_break], name)
+
+
+def with_rank(
+    rows: DataFrame, keys: Sequence[str], coarse: Column, order: Sequence[Column | str], name: str
+) -> DataFrame:
+    """Number each key's rows from 1 in any ``order``. The integer ``coarse`` grows with it and cuts the slices."""
+    inside = Window.partitionBy(*keys, _SLICE).orderBy(*order)
+    numbered = rows.withColumn(_SLICE, coarse).withColumns(
         {name: F.row_number().over(inside), _LANE: _lane(on_edge=_is_last(inside))}
     )
     carried = _share(_from_earlier_slices(numbered, keys, {"_before": F.sum(name)}), keys, ["_before"])

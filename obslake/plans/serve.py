@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obslake.functions.documents import to_json_document
+from obslake.functions.layout import filed_under
 from obslake.functions.times import iso_utc
 from obslake.operators.latest import latest, latest_per_key
-from obslake.schema import LOCATION, OBSERVATION, PROCESSED
-from obslake.sources.catalog import open_table
+from obslake.schema import DATE_PARTS, LOCATION, OBSERVATION, PROCESSED
+from obslake.sources.catalog import describe_table, list_partitions, open_table
 from obslake.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -21,12 +22,14 @@ NO_DATA = "no data yet"
 def serve_latest(spark: SparkSession, database: str, table: str = "processed") -> DataFrame:
     """The newest row of a cataloged table with its JSON ``document``.
 
-    An empty table gives no row and a log entry, while a missing one raises ``TableNotReady``. This scans the
-    table; frequent readers should use a snapshot kept by :func:`fold_latest`.
+    An empty table gives no row and a log entry, while a missing one raises ``TableNotReady``. A table
+    without date partitions is scanned whole; its frequent readers should use a snapshot kept by :func:`fold_latest`.
     """
     observations = open_table(spark, f"{database}.{table}")
     if observations.isEmpty():
         log.warning("%s.%s: %s", database, table, NO_DATA)
+    elif describe_table(spark, f"{database}.{table}").get("partition_columns") == list(DATE_PARTS):
+        observations = _since_last_partition(observations, list_partitions(spark, f"{database}.{table}"))
     return latest(observations).withColumn("document", to_json_document(PROCESSED))
 
 
@@ -63,3 +66,13 @@ def upsert_latest(snapshot: VersionedTable, batch: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     return snapshot.read().join(before, list(LOCATION), "left").select(*OBSERVATION, action.alias("action"))
+
+
+def _since_last_partition(observations: DataFrame, partitions: DataFrame) -> DataFrame:
+    """Keep the rows no older than the newest one of the last day.
+
+    Parquet's statistics let the filter skip the rest of the history, while a misfiled newer row is still found.
+    """
+    last_day = partitions.where(F.col("year").rlike(r"\A\d")).agg(F.max(filed_under())).first()[0]
+    since = observations.where(filed_under() == last_day).agg(F.max("ingested_at")).first()[0]
+    return observations if since is None else observations.where(F.col("ingested_at") >= since)

@@ -64,9 +64,9 @@ def register_table(
         _create_table(spark, table, path, file_format, columns, by_day)
     elif not _is_current(spark, table, path, file_format, columns):
         # The catalog cannot alter nested fields or types. The new entry is complete before the old one goes.
-        spark.sql(f"DROP TABLE IF EXISTS {quote_name(_successor(table))}")
+        _drop_entry(spark, _successor(table))
         _create_table(spark, _successor(table), path, file_format, columns, by_day)
-        spark.sql(f"DROP TABLE {quote_name(table)}")
+        _drop_entry(spark, table)
         _finish_replacement(spark, table)
     elif by_day:
         spark.catalog.recoverPartitions(table)
@@ -93,6 +93,11 @@ def repoint_table(spark: SparkSession, table: str, path: str) -> None:
 def discover_partitions(spark: SparkSession, table: str) -> DataFrame:
     """Register the date folders that the table does not know yet, and return all its partitions."""
     spark.catalog.recoverPartitions(table)
+    return list_partitions(spark, table)
+
+
+def list_partitions(spark: SparkSession, table: str) -> DataFrame:
+    """The ``year``, ``month`` and ``day`` of each partition that the catalog knows."""
     values = F.str_to_map("partition", F.lit("/"), F.lit("="))
     partitions = spark.sql(f"SHOW PARTITIONS {quote_name(table)}")
     return partitions.select(*(values[part].alias(part) for part in DATE_PARTS))
@@ -129,6 +134,12 @@ def _external_entry(spark: SparkSession, table: str) -> dict:
     return entry
 
 
+def _drop_entry(spark: SparkSession, table: str) -> None:
+    if spark.catalog.tableExists(table):
+        _external_entry(spark, table)
+        spark.sql(f"DROP TABLE {quote_name(table)}")
+
+
 def _is_current(spark: SparkSession, table: str, path: str, file_format: str, columns: T.StructType) -> bool:
     entry = _external_entry(spark, table)
     return (

@@ -83,7 +83,8 @@ PAYLOAD_TEXTS = [
     '{"station": {"position": [13.4, 52.5, 34]}, "air": {"temp_c": -1.5, "rh_pct": "80"}, "wind": {"kmh": 4}}',
     '{"station": {"position": [13.4]}, "air": [], "wind": null}',
     '{"station": {"position": {"0": 1, "1": 2}}}',
-    '{"hourly": {"time": ["2026-01-06T01:00", "2026-02-30T01:00", null, 5, "2026-01-06T24:00"], "temperature_2m": [1]}}',
+    '{"hourly": {"time": ["2026-01-06T01:00", "2026-02-30T01:00", null, 5, "2026-01-06T24:00"], '
+    '"temperature_2m": [1]}}',
     '{"hourly": {"time": ["2026-01-06T01:00", "2026-01-06T02:00:00"], "temperature_2m": ["1", null, 3]}}',
     '{"hourly": {"time": ["2026-01-06T01:00"], "temperature_2m": 4}}',
     '{"hourly": {"time": [], "temperature_2m": [1]}}',
@@ -97,7 +98,7 @@ PAYLOAD_TEXTS = [
     "{},",
     "{}]",
     "1, 2",
-    "﻿{}",
+    "\ufeff{}",
     '{"latitude": NaN}',
     '{"latitude": -Infinity}',
     '{"latitude": 01}',
@@ -268,7 +269,7 @@ def _objects(rng: random.Random) -> list[tuple]:
     bodies = [f'{{{stamps[2]}{source}"payload": {text}}}' for text in PAYLOAD_TEXTS for source in sources]
     bodies += [f'{{{rng.choice(stamps[:2] + stamps[-2:])}"payload": {text}}}' for text in PAYLOAD_TEXTS * 2]
     bodies += [f'{{{stamp}"payload": {_weather_text(rng)}}}' for stamp in stamps * 3]
-    bodies += [*PAYLOAD_TEXTS, '{"ingested_at": "x", "Payload": {}}', '﻿{"ingested_at": "x", "payload": {}}']
+    bodies += [*PAYLOAD_TEXTS, '{"ingested_at": "x", "Payload": {}}', '\ufeff{"ingested_at": "x", "payload": {}}']
     landings = [at(hours=23), at(days=1, minutes=15), at(days=1, minutes=15, microseconds=1), at(days=3)]
     return [
         (f"{rng.choice(FOLDERS)}{index}{rng.choice(['.json', '.json.json', ''])}", rng.choice(landings), body)

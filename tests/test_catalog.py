@@ -107,6 +107,7 @@ def test_partition_sync_keeps_vanished_days_and_settles(spark, tmp_path, caplog)
     objects = table(spark, "raw_objects", [("raw/year=2026/month=1/day=06/a.json", at(), "")])
     assert_rows(crawl.sync_partitions(objects, known).select("year", "state"), [("2020", "vanished"), ("2026", "new")])
     settled = known.version()
-    assert_rows(crawl.sync_partitions(objects, known).select("year", "state"), [("2020", "vanished"), ("2026", "known")])
+    again = crawl.sync_partitions(objects, known)
+    assert_rows(again.select("year", "state"), [("2020", "vanished"), ("2026", "known")])
     assert known.version() == settled and "raw/year=2020" in caplog.text
     assert_rows(known.read(), [("raw", "2020", "01", "01"), ("raw", "2026", "1", "06")])

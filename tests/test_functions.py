@@ -50,7 +50,12 @@ def test_calendar_is_utc(apply):
 
 
 def test_offsets_are_applied(apply):
-    texts = ["2026-01-06T00:00:00Z", "2026-01-06T05:45:00+05:45", "2026-01-05T23:30:00-00:30", "2026-01-06T23:00:00+23:00"]
+    texts = [
+        "2026-01-06T00:00:00Z",
+        "2026-01-06T05:45:00+05:45",
+        "2026-01-05T23:30:00-00:30",
+        "2026-01-06T23:00:00+23:00",
+    ]
     assert apply(times.parse_instant, texts) == [at()] * len(texts)
 
 
@@ -88,7 +93,8 @@ def python_kind(text):
         value = json.loads(text, parse_constant=refuse)
     except ValueError:
         return None
-    return {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}.get(type(value), "number")
+    kinds = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+    return kinds.get(type(value), "number")
 
 
 def test_json_is_as_strict_as_the_standard(apply):

@@ -13,7 +13,7 @@ from obslake.plans import load, maintain, quarantine, refresh, serve, transform
 from obslake.schema import PROCESSED
 from obslake.sources import catalog, files, zones
 from obslake.sources.warehouse import read_warehouse
-from tests.support import assert_rows, at, crash_in, data_files, land_file, record, rows_of, table
+from tests.support import assert_rows, at, crash_in, data_files, land_file, physical_plan, record, rows_of, table
 
 
 def processed(spark, *rows):
@@ -69,7 +69,8 @@ def test_restaging_keeps_payloads_and_is_stable(spark, tmp_path):
     transform.restage(raw_records(spark, ("2026-01-06T22:00:00-08:00", "06"), ("soon", "06")), str(tmp_path))
     transform.restage(zones.read_raw(spark, str(tmp_path / "staging")), str(tmp_path), "again")
     for prefix in ("staging", "again"):
-        staged = zones.read_raw(spark, str(tmp_path / prefix)).select("ingested_at", "source", "payload.current.*", "day")
+        staged = zones.read_raw(spark, str(tmp_path / prefix))
+        staged = staged.select("ingested_at", "source", "payload.current.*", "day")
         assert_rows(staged, [("2026-01-07T06:00:00+00:00", "feed-main", 1.5, 3.0, 40.0, "07")])
     assert_rows(spark.read.parquet(str(tmp_path / "quarantine/staging")).select("ingested_at"), [("soon",)])
 
@@ -83,7 +84,8 @@ def test_a_refresh_stops_at_a_failure_and_the_next_run_makes_up_for_it(spark, tm
     name = refresh.refresh_lake(spark, str(tmp_path), database)
     assert_rows(spark.table(name).select("ingested_at", "month", "day"), [("six", "01", "06")] * 2)
     rejects = spark.read.parquet(str(tmp_path / "quarantine/raw"))
-    assert_rows(rejects.selectExpr("right(source_file, 6)", "reason", "body"), [("a.json", "malformed_json", "{cut off")])
+    rejects = rejects.selectExpr("right(source_file, 6)", "reason", "body")
+    assert_rows(rejects, [("a.json", "malformed_json", "{cut off")])
 
 
 def test_a_refresh_of_some_days_takes_their_late_files_only(spark, tmp_path, database):
@@ -162,6 +164,14 @@ def test_serving_tells_an_empty_table_from_a_missing_one(spark, tmp_path, databa
     assert serve.serve_latest(spark, database).isEmpty() and "no data yet" in caplog.text
 
 
+def test_serving_skips_old_days_but_finds_a_misfiled_newer_row(spark, tmp_path, database):
+    transform.write_days(raw_records(spark, ("a", "05"), ("z", "05"), ("m", "06")), str(tmp_path / "processed"))
+    catalog.register_table(spark, database, str(tmp_path / "processed"), "parquet", PROCESSED, by_day=True)
+    served = serve.serve_latest(spark, database)
+    assert "GreaterThanOrEqual(ingested_at,m)" in physical_plan(served)
+    assert_rows(served.select("ingested_at"), [("z",)])
+
+
 def test_exported_files_hold_one_document_per_line(spark, tmp_path):
     warehouse = table(spark, "weather_observations", [(at(), 1.0, 2.0, None, 4.0, 5.0), (None,) * 6])
     documents = serve.export_documents(warehouse, str(tmp_path / "out"))
@@ -193,15 +203,19 @@ def test_compaction_keeps_every_value_and_every_unreadable_text(spark, tmp_path)
     account = maintain.compact_objects(landed, str(tmp_path / "packed"), str(tmp_path / "unreadable"))
     assert_rows(account, [("2026", "01", "06", 5, 2, 1, 2)])
     [content] = data_files(tmp_path / "packed/year=2026/month=01/day=06").values()
-    assert [json.loads(line) for line in sorted(content.splitlines(), key=len)] == [*map(json.loads, [record(), indented])]
+    packed = [json.loads(line) for line in sorted(content.splitlines(), key=len)]
+    assert packed == [json.loads(record()), json.loads(indented)]
     assert_rows(spark.read.parquet(str(tmp_path / "unreadable")).select("body"), [("{cut\noff",)] * 2)
 
 
 def test_compaction_notices_a_lost_record(spark, tmp_path):
     write = zones.write_raw_bodies
-    lossy = mock.patch.object(zones, "write_raw_bodies", lambda rows, *rest, **named: write(rows.limit(1), *rest, **named))
+
+    def write_one(rows, *args, **kwargs):
+        write(rows.limit(1), *args, **kwargs)
+
     landed = dated_objects(objects(spark, record("a"), record("b")))
-    with lossy, pytest.raises(RowCountMismatch):
+    with mock.patch.object(zones, "write_raw_bodies", write_one), pytest.raises(RowCountMismatch):
         maintain.compact_objects(landed, str(tmp_path / "packed"), str(tmp_path / "unreadable"))
 
 

@@ -124,7 +124,8 @@ def test_climate_clusters_are_tight(spark, realistic_tables):
 
 
 def test_fewer_different_climates_give_fewer_clusters(spark):
-    rows = [(at(hours=hour), float(place), 0.0, 10.0 * (place % 2), 0.1, 50.0) for place in range(6) for hour in range(24)]
+    places = [(float(place), 0.0, 10.0 * (place % 2), 0.1, 50.0) for place in range(6)]
+    rows = [(at(hours=hour), *place) for place in places for hour in range(24)]
     clustered = climate.cluster_climates(table(spark, "weather_observations", rows))
     groups = rows_of(clustered.groupBy("cluster_id").agg(F.count_distinct("mean_temperature_c"), F.count("*")))
     assert groups == [(0, 1, 3), (1, 1, 3)]
@@ -147,4 +148,5 @@ def test_ordinary_values_that_do_not_go_together_rank_first(spark):
     scores = climate.score_observations(observations).select("ingested_at", "latitude", "score")
     assert_rows(scores, [(*row[:2], distance) for row, distance in zip(rows, distances)], tolerance=1e-6)
     first = climate.most_unusual(observations).where("review_rank = 1")
-    assert_rows(first.selectExpr("ingested_at", "season", "main_cause != 'wind_speed_kmh'"), [(at(hours=600), "DJF", True)])
+    first = first.selectExpr("ingested_at", "season", "main_cause != 'wind_speed_kmh'")
+    assert_rows(first, [(at(hours=600), "DJF", True)])

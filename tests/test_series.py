@@ -23,7 +23,8 @@ def points():
     """A busy key, a sparse one, a single row and a null key, with many ties and rows on the edges of slices."""
     rng = random.Random(1)
     offsets = [0, 0, 1e-6, 10, 30, 59.999999]
-    busy = [(1, at(minutes=rng.choice([0, 1, 2, 59, 60, 61, 180, 181]), seconds=rng.choice(offsets))) for _ in range(400)]
+    minutes = [0, 1, 2, 59, 60, 61, 180, 181]
+    busy = [(1, at(minutes=rng.choice(minutes), seconds=rng.choice(offsets))) for _ in range(400)]
     sparse = [(key, at(minutes=20 * rng.randrange(-30, 30))) for key in (2, None) for _ in range(40)]
     rows = [*busy, *sparse, (3, at())]
     return [(key, time, index, rng.choice([1, 1, 1, 2, None])) for index, (key, time) in enumerate(rows)]
@@ -68,7 +69,8 @@ def test_as_of_join(spark, points):
         return time, value or None
 
     history = small_frame(spark, points, SERIES).drop("id")
-    joined = series.as_of_join(small_frame(spark, probes, "key int, asked timestamp"), history, ["key"], "asked", "time")
+    questions = small_frame(spark, probes, "key int, asked timestamp")
+    joined = series.as_of_join(questions, history, ["key"], "asked", "time")
     assert_rows(joined.select("key", "asked", "found.*"), [(*probe, *newest(*probe)) for probe in probes])
 
 

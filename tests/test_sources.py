@@ -29,8 +29,8 @@ def test_replacing_days_leaves_other_days_and_keeps_the_padding(spark, tmp_path)
     untouched = data_files(tmp_path / "year=2026/month=01/day=06")
     zones.write_partitioned(by_day(spark, ("07", 4.0)), str(tmp_path), "replace_days")
     assert untouched and data_files(tmp_path / "year=2026/month=01/day=06") == untouched
-    stored = zones.scan_processed(spark, str(tmp_path), by_day=True)
-    assert_rows(stored.select("month", "day", "temperature_c"), [("01", "06", 1.0), ("01", "06", 3.0), ("01", "07", 4.0)])
+    stored = zones.scan_processed(spark, str(tmp_path), by_day=True).select("month", "day", "temperature_c")
+    assert_rows(stored, [("01", "06", 1.0), ("01", "06", 3.0), ("01", "07", 4.0)])
 
 
 def test_rows_are_partitioned_by_the_date_parts_they_have(spark, tmp_path):

@@ -57,7 +57,8 @@ def assert_landed_once(envelopes, tables):
 
     sql = expand_shared("SELECT ingested_at, text FROM ${decoded_polls} WHERE NOT failed AND payload IS NOT NULL")
     assert canonical(rows_of(envelopes.select("ingested_at", "payload"))) == canonical(rows_of(run_sql(sql, tables)))
-    assert envelopes.where("source != 'feed-main' OR left(ingested_at, 10) != concat_ws('-', year, month, day)").isEmpty()
+    assert envelopes.where("source != 'feed-main'").isEmpty()
+    assert envelopes.where("left(ingested_at, 10) != concat_ws('-', year, month, day)").isEmpty()
 
 
 def test_a_whole_table_of_responses_lands(spark, tables):
@@ -155,14 +156,18 @@ def test_failure_rates(spark, tmp_path, feed, awkward_tables):
 
 def test_arrival_lags(spark, tmp_path, feed, awkward_tables):
     folder = str(tmp_path / "lags")
-    feed("raw_objects", lambda stream, progress: health.maintain_arrival_lags(stream, folder, progress), BEFORE_PUBLISHING)
+
+    def start(stream, progress):
+        return health.maintain_arrival_lags(stream, folder, progress)
+
+    feed("raw_objects", start, BEFORE_PUBLISHING)
     assert_matches_sql(health.read_arrival_lags(spark, folder), statement("stream_late_arrivals"), awkward_tables)
 
 
 def test_scheduled_polling_lands_an_answer_at_every_tick(spark, tmp_path):
     targets = table(spark, "poll_targets", [(1, None, "data:,{}#", 1.0, 2.0, ["t"], True)])
-    progress = str(tmp_path / "progress")
-    query = lake.poll_on_schedule(spark, lambda: targets, str(tmp_path), progress, "1 second", schemes=["data"], tasks=1)
+    root, progress = str(tmp_path), str(tmp_path / "progress")
+    query = lake.poll_on_schedule(spark, lambda: targets, root, progress, "1 second", schemes=["data"], tasks=1)
     deadline = time.monotonic() + 120
     try:
         while len(query.recentProgress) < 2 and time.monotonic() < deadline:
