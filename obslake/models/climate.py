@@ -50,7 +50,8 @@ def cluster_climates(observations: DataFrame, clusters: int = 5, min_readings: i
     vectors = climates.withColumn("features", array_to_vector(F.array(*scaled)))
     wanted, attempts = min(clusters, points), []
     for seed in _SEEDS:
-        model = KMeans(k=wanted, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_id").fit(vectors)
+        kmeans = KMeans(k=wanted, seed=seed, initSteps=2 + seed, maxIter=100, tol=0.01, predictionCol="cluster_id")
+        model = kmeans.fit(vectors)
         empty_groups = wanted - sum(size > 0 for size in model.summary.clusterSizes)
         unexplained = model.summary.trainingCost / (count * len(scaled))
         attempts.append((empty_groups, unexplained, seed, model))

@@ -20,6 +20,8 @@ from obslake.functions.times import HOUR, MICROS, MINUTE, epoch_slot
 from obslake.operators.latest import all_present
 
 SLICE_SECONDS = MINUTE
+# Wider, because a rolling span is summed over its slices. It divides an hour.
+ROLLING_SLICE_SECONDS = 5 * MINUTE
 
 _SLICE = "_slice"
 _LANE = "_lane"
@@ -126,15 +128,16 @@ def rolling_statistics(rows: DataFrame, keys: Sequence[str], time: str, value: s
 
     The span excludes its start and includes its end. Spark would aggregate a sliding frame afresh for every
     row, which is quadratic for a busy key. Here the span is the sum of three parts that each take one pass: the
-    row's own clock hour so far, the whole hours before it, and the rest of the hour in which the span starts.
+    row's own slice so far, the whole slices before it, and the rest of the slice in which the span starts.
     """
+    span = hours * HOUR // ROLLING_SLICE_SECONDS
     merge = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
     points = rows.groupBy(*keys, time).agg(*(F.expr(f"{name}({value})").alias(name) for name in merge))
-    # Each point appears in its own hour, and again as a leaver in the hour in which it drops out of the span.
+    # Each point appears in its own slice, and again as a leaver in the slice in which it drops out of the span.
     paired = points.select("*", F.explode(F.lit([False, True])).alias("_leaver")).withColumns(
         {
-            _SLICE: epoch_slot(time, HOUR) + F.col("_leaver").cast("int") * hours,
-            "_offset": F.pmod(F.unix_micros(time), HOUR * MICROS),
+            _SLICE: epoch_slot(time, ROLLING_SLICE_SECONDS) + F.col("_leaver").cast("int") * span,
+            "_offset": F.pmod(F.unix_micros(time), ROLLING_SLICE_SECONDS * MICROS),
         }
     )
     # At equal offsets the leaver is exactly one span old. It sorts after the own row and so stays outside.
@@ -145,7 +148,7 @@ def rolling_statistics(rows: DataFrame, keys: Sequence[str], time: str, value: s
     heads = {f"head_{name}": how(name).over(_so_far(forwards)) for name, how in merge.items()}
     middles = {f"middle_{name}": how(f"head_{name}") for name, how in merge.items()}
     ends = paired.withColumns(tails).where(~leaver).withColumns({**heads, _LANE: _lane(on_edge=_is_last(forwards))})
-    parts = _share(_from_earlier_slices(ends, keys, middles, reach=hours - 1), keys, list(middles))
+    parts = _share(_from_earlier_slices(ends, keys, middles, reach=span - 1), keys, list(middles))
     count = "head_count + zeroifnull(middle_count) + zeroifnull(tail_count)"
     return parts.selectExpr(
         *keys,
@@ -206,8 +209,6 @@ def _from_earlier_slices(
     rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column], reach: int | None = None
 ) -> DataFrame:
     """Give each slice's edge row the aggregates over the edge rows of all, or ``reach``, slices before it."""
-    if reach == 0:
-        return rows.withColumns({name: F.lit(None).cast("int") for name in aggregates})
     start = Window.unboundedPreceding if reach is None else -reach
     earlier = Window.partitionBy(*keys, _LANE).orderBy(_SLICE).rangeBetween(start, -1)
     return rows.withColumns({name: aggregate.over(earlier) for name, aggregate in aggregates.items()})

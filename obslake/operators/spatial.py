@@ -64,12 +64,14 @@ def nearest_site(
     candidates = probes.join(patches, [CELL, "lane", "lanes"])
 
     # The nearest site is no farther than the nearest patch's anchor, which rules out most other patches.
-    bound = F.least(F.min("distance_km").over(Window.partitionBy(*LOCATION)), F.lit(km))
+    bound = F.min("distance_km").over(Window.partitionBy(*LOCATION))
+    closest_possible = F.expr("distance_km - site_extent_km")
     for level in finer:
         open_patches = (
             _with_distance(candidates)
+            .where(closest_possible <= km)
             .withColumn("bound_km", bound)
-            .where("distance_km - site_extent_km <= bound_km")
+            .where(closest_possible <= F.col("bound_km"))
             .selectExpr(*LOCATION, "site_patch AS site_parent")
         )
         candidates = open_patches.join(_as_sites(level), "site_parent")

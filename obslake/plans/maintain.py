@@ -43,14 +43,16 @@ def compact_objects(objects: DataFrame, zone_path: str, unreadable_path: str) ->
 def dedupe_table(spark: SparkSession, table: str, clean_path: str) -> DataFrame:
     """Rewrite a cataloged zone without its copies, and return its rows with how many ``copies`` each had.
 
-    The table is switched to ``clean_path`` only after the row count there is confirmed, so a run that stops
-    midway leaves readers with the old zone.
+    The table is switched to ``clean_path`` only after the row count there is confirmed, and if the old zone
+    has gained no rows meanwhile. A run that stops midway leaves readers with the old zone.
     """
     rows = catalog.open_table(spark, table)
     counted = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")), "copies")
     clean = counted.drop("copies")
     zones.write_partitioned(clean, clean_path, "create", gather=True)
-    _expect_rows(spark.read.schema(clean.schema).parquet(clean_path), counted.count(), clean_path)
+    different, accounted = counted.agg(F.count("*"), F.zeroifnull(F.sum("copies"))).first()
+    _expect_rows(spark.read.schema(clean.schema).parquet(clean_path), different, clean_path)
+    _expect_rows(catalog.open_table(spark, table), accounted, table)
     catalog.repoint_table(spark, table, clean_path)
     return counted
 
@@ -79,6 +81,6 @@ def unify_types(
     return unified
 
 
-def _expect_rows(written: DataFrame, expected: int, path: str) -> None:
+def _expect_rows(written: DataFrame, expected: int, name: str) -> None:
     if (found := written.count()) != expected:
-        raise RowCountMismatch(f"{path} holds {found} rows instead of {expected}")
+        raise RowCountMismatch(f"{name} holds {found} rows instead of {expected}")

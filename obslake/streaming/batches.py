@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import reduce
 from operator import and_
 
@@ -53,7 +53,9 @@ def append_once(
     for name, target in targets.items():
         staged = f"{progress}/staged/{attempt}/{name}"
         for file in files.data_files(spark, staged):
-            files.move(spark, f"{staged}/{file}", f"{target}/{file}")
+            # File names are unique. An object store moves by copying, so a replay may find both copies.
+            with suppress(FileExistsError):
+                files.move(spark, f"{staged}/{file}", f"{target}/{file}")
 
 
 @contextmanager

@@ -197,6 +197,20 @@ def test_dedupe_switches_the_table_only_after_its_check(spark, tmp_path, databas
     assert data_files(tmp_path / "processed") == old_files
 
 
+def test_dedupe_gives_up_if_rows_arrive_meanwhile(spark, tmp_path, database):
+    zone, write = str(tmp_path / "processed"), zones.write_partitioned
+    write(processed(spark, ("a", 1.0), ("a", 1.0)), zone)
+    name = catalog.register_table(spark, database, zone, "parquet", PROCESSED)
+
+    def write_while_a_row_arrives(*args, **kwargs):
+        write(processed(spark, ("b", 2.0)), zone)
+        write(*args, **kwargs)
+
+    with mock.patch.object(zones, "write_partitioned", write_while_a_row_arrives), pytest.raises(RowCountMismatch):
+        maintain.dedupe_table(spark, name, str(tmp_path / "clean"))
+    assert catalog.open_table(spark, name).count() == 3
+
+
 def test_compaction_keeps_every_value_and_every_unreadable_text(spark, tmp_path):
     indented = json.dumps(json.loads(record(notice="line\nbreak")), indent=2)
     landed = dated_objects(objects(spark, record(), record(), indented, "{cut\noff", "{cut\noff"))
