@@ -17,7 +17,7 @@ from obslake.session import get_session
 from obslake.sources import catalog, zones
 from obslake.sources.fetch import WEB_SCHEMES
 from obslake.sources.listing import list_objects
-from obslake.sources.tables import read_table, stream_table
+from obslake.sources.tables import read_table, stream_table, table_path
 from obslake.streaming import lake as streams
 
 EXIT_TABLE_NOT_READY = 3
@@ -37,6 +37,7 @@ _ARGUMENTS = {
     "quarantine": {"help": "folder for the records that cannot be used"},
     "warehouse": {"help": "full name of the warehouse table"},
     "--table": {"default": "processed", "help": "table in the database (default: %(default)s)"},
+    "--crawl-first": {"metavar": "ROOT", "help": "catalog this lake's processed zone first, for lack of a metastore"},
     "--prefix": {"default": "raw", "help": "zone under the root (default: %(default)s)"},
     "--source": {"default": DEFAULT_SOURCE, "help": "feed name for the envelopes (default: %(default)s)"},
     "--every": {"help": "keep running with this interval, such as '1 hour'"},
@@ -86,14 +87,9 @@ def _register(spark, root, project):
     print(*crawl.register_lake(spark, root, project), sep="\n")
 
 
-def _crawl(spark, root, database, zone, days, whole_files):
+def _crawl(spark, **options):
     """Infer a zone's schema and update its catalog table."""
-    catalog.create_database(spark, database, f"{root}/warehouse")
-    if zone == "raw":
-        result = crawl.crawl_raw(spark, database, f"{root}/raw", days, whole_files)
-    else:
-        result = crawl.crawl_processed(spark, database, f"{root}/processed", days)
-    for change in result.changes:
+    for change in _crawl_zone(spark, **options).changes:
         print(json.dumps(change._asdict()))
 
 
@@ -133,15 +129,24 @@ def _compact(spark, raw, output, quarantine, whole_files):
     _show(maintain.compact_objects(objects, output, quarantine))
 
 
-def _latest(spark, database, table):
+def _collect_objects(spark, root, tables, prefix):
+    """Copy a zone with one file per poll into the new exchange table raw_objects."""
+    zones.read_objects(spark, root, prefix).hint("rebalance").write.parquet(table_path(tables, "raw_objects"))
+
+
+def _latest(spark, database, table, crawl_first):
     """Print the latest observation as JSON."""
+    if crawl_first:
+        _crawl_zone(spark, crawl_first, database, "processed")
     newest = serve.serve_latest(spark, database, table).first()
     print(newest.document if newest else json.dumps({"error": serve.NO_DATA}))
     return 0 if newest else EXIT_NO_DATA
 
 
-def _preview(spark, database, table):
+def _preview(spark, database, table, crawl_first):
     """Show any ten rows of a table."""
+    if crawl_first:
+        _crawl_zone(spark, crawl_first, database, "processed")
     _show(serve.preview(spark, database, table))
 
 
@@ -159,6 +164,13 @@ def _query(spark, tables, name, output):
         _show(result)
 
 
+def _crawl_zone(spark, root, database, zone, days=None, whole_files=False) -> crawl.Crawl:
+    catalog.create_database(spark, database, f"{root}/warehouse")
+    if zone == "raw":
+        return crawl.crawl_raw(spark, database, f"{root}/raw", days, whole_files)
+    return crawl.crawl_processed(spark, database, f"{root}/processed", days)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)
 
@@ -191,8 +203,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_run_all, "tables", "root", "database", "--source")
     command(_load, "tables", "warehouse", "quarantine")
     command(_compact, "raw", "output", "quarantine", "--whole-files")
-    command(_latest, "database", "--table")
-    command(_preview, "database", "--table")
+    command(_collect_objects, "root", "tables", "--prefix")
+    command(_latest, "database", "--table", "--crawl-first")
+    command(_preview, "database", "--table", "--crawl-first")
     command(_inventory, "root", "--prefix")
     query = command(_query, "tables")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")

@@ -22,6 +22,7 @@ _NO_SPREAD = 1e-9
 
 # Added to each variance, so that a place whose readings hardly ever moved does not make every flicker extreme.
 _NOISE_VARIANCE = 1.0
+_INITIALS = dict(zip("twh", METRICS))
 _SEASONS = ("DJF", "MAM", "JJA", "SON")
 
 
@@ -70,46 +71,29 @@ def score_observations(observations: DataFrame, min_readings: int = 48) -> DataF
     """
     season = F.get(F.lit(list(_SEASONS)), (F.month(utc_date("ingested_at")) % 12 / 3).cast("int"))
     rows = materialize(_complete_readings(observations), "complete-readings").withColumn("season", season)
-    short = dict(zip("twh", METRICS))
-    habits = rows.groupBy(*LOCATION, "season").agg(
-        F.count("*").alias("readings"),
-        *(F.avg(metric).alias(f"mean_{name}") for name, metric in short.items()),
-        *(
-            (F.covar_pop(short[a], short[b]) + (_NOISE_VARIANCE if a == b else 0)).alias(a + b)
-            for a, b in itertools.combinations_with_replacement(short, 2)
-        ),
-    )
-    # The inverse of the covariance matrix is its cofactors divided by its determinant.
-    habits = habits.selectExpr(
-        *LOCATION,
-        "season",
-        "readings",
-        *(f"mean_{name}" for name in short),
-        "ww * hh - wh * wh AS c_tt",
-        "th * wh - tw * hh AS c_tw",
-        "tw * wh - th * ww AS c_th",
-        "tt * hh - th * th AS c_ww",
-        "tw * th - tt * wh AS c_wh",
-        "tt * ww - tw * tw AS c_hh",
-        "tt * c_tt + tw * c_tw + th * c_th AS determinant",
-    )
-    surprises = [F.struct(F.expr(f"p_{a} * p_{a} / c_{a}{a} AS size"), F.lit(short[a]).alias("metric")) for a in short]
-    is_known = F.col("readings") >= min_readings
-    return (
+    habits = _seasonal_habits(rows)
+    # t, w and h are the deviations from the means, and p_t, p_w and p_h those times the cofactor matrix.
+    weighted = (
         attach_facts(rows, habits, [*LOCATION, "season"], weight="readings")
-        .selectExpr("*", *(f"{metric} - mean_{name} AS {name}" for name, metric in short.items()))
+        .selectExpr("*", *(f"{metric} - mean_{name} AS {name}" for name, metric in _INITIALS.items()))
         .selectExpr(
             "*",
             "c_tt * t + c_tw * w + c_th * h AS p_t",
             "c_tw * t + c_ww * w + c_wh * h AS p_w",
             "c_th * t + c_wh * w + c_hh * h AS p_h",
         )
-        .select(
-            *OBSERVATION,
-            "season",
-            F.when(is_known, F.expr("sqrt(greatest((t * p_t + w * p_w + h * p_h) / determinant, 0))")).alias("score"),
-            F.when(is_known, F.greatest(*surprises)["metric"]).alias("main_cause"),
-        )
+    )
+    score = F.expr("sqrt(greatest((t * p_t + w * p_w + h * p_h) / determinant, 0))")
+    surprises = [
+        F.struct(F.expr(f"power(p_{name}, 2) / c_{name}{name} AS size"), F.lit(metric).alias("metric"))
+        for name, metric in _INITIALS.items()
+    ]
+    is_known = F.col("readings") >= min_readings
+    return weighted.select(
+        *OBSERVATION,
+        "season",
+        F.when(is_known, score).alias("score"),
+        F.when(is_known, F.greatest(*surprises)["metric"]).alias("main_cause"),
     )
 
 
@@ -125,3 +109,26 @@ def most_unusual(observations: DataFrame, min_score: float = 4.0) -> DataFrame:
 
 def _complete_readings(observations: DataFrame) -> DataFrame:
     return temperature_readings(observations.where(is_plausible("wind_speed_kmh") & is_plausible("humidity_pct")))
+
+
+def _seasonal_habits(rows: DataFrame) -> DataFrame:
+    """Per location and season: the metrics' means, and their inverse covariance as cofactors and determinant."""
+    covariances = [
+        (F.covar_pop(_INITIALS[a], _INITIALS[b]) + (_NOISE_VARIANCE if a == b else 0)).alias(a + b)
+        for a, b in itertools.combinations_with_replacement(_INITIALS, 2)
+    ]
+    means = [F.avg(metric).alias(f"mean_{name}") for name, metric in _INITIALS.items()]
+    moments = rows.groupBy(*LOCATION, "season").agg(F.count("*").alias("readings"), *means, *covariances)
+    return moments.selectExpr(
+        *LOCATION,
+        "season",
+        "readings",
+        *(f"mean_{name}" for name in _INITIALS),
+        "ww * hh - wh * wh AS c_tt",
+        "th * wh - tw * hh AS c_tw",
+        "tw * wh - th * ww AS c_th",
+        "tt * hh - th * th AS c_ww",
+        "tw * th - tt * wh AS c_wh",
+        "tt * ww - tw * tw AS c_hh",
+        "tt * c_tt + tw * c_tw + th * c_th AS determinant",
+    )

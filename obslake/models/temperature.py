@@ -14,6 +14,7 @@ from obslake.sources.scratch import materialize
 
 # Weather rarely moves faster than this in an hour. A larger step is mostly a faulty reading, soon undone.
 _ORDINARY_STEP_C = 4.0
+_HOURLY_FEATURES = ("last_step", "last_jolt", "jolt_before", "recent_step", "usual_step", "solar_sin", "solar_cos")
 
 
 def fit_daily_cycle(observations: DataFrame, min_hours_of_day: int = 12) -> DataFrame:
@@ -60,31 +61,10 @@ def forecast_next_hour(observations: DataFrame, learn_before: date) -> DataFrame
     The model estimates the coming change from the last one, from the mean of the last few, from the change at
     the same hour on earlier days, and from the solar time. Without anything to learn from, it predicts no change.
     """
-    by_hour = Window.partitionBy(*LOCATION).orderBy("hour")
-    earlier_days = Window.partitionBy(*LOCATION, F.pmod("hour", 24)).orderBy("hour").rowsBetween(-30, -1)
-    features = {
-        "last_step": F.max("step").over(by_hour.rangeBetween(-1, -1)),
-        "last_jolt": F.max(F.expr("change - step")).over(by_hour.rangeBetween(-1, -1)),
-        "jolt_before": F.max(F.expr("change - step")).over(by_hour.rangeBetween(-2, -2)),
-        "recent_step": F.avg("step").over(by_hour.rangeBetween(-6, -1)),
-        "usual_step": F.sum("step").over(earlier_days) / (F.count("*").over(earlier_days) + 1),
-    }
-    # A jolt that only undoes the one before it is already back to normal.
-    undone = F.expr("if(last_jolt * jolt_before < 0, 0, last_jolt)")
-    harmonics = solar_harmonics("hour_start")
-    cases = materialize(
-        hourly_temperatures(observations)
-        .withColumn("previous_c", F.max("temperature_c").over(by_hour.rangeBetween(-1, -1)))
-        .where("previous_c IS NOT NULL")
-        .withColumns({"change": F.expr("temperature_c - previous_c"), "hour_start": hour_start(F.col("hour"))})
-        .withColumn("step", _clip(F.col("change"), _ORDINARY_STEP_C))
-        .withColumns({name: F.zeroifnull(feature) for name, feature in features.items()} | harmonics)
-        .withColumn("last_jolt", undone),
-        "hourly-cases",
-    )
+    cases = materialize(_hourly_cases(observations), "hourly-cases")
     is_past = utc_date("hour_start") < F.lit(learn_before)
     examples = cases.where(is_past & F.expr("change = step OR last_jolt != 0"))
-    change = fit_linear(examples, [*features, *harmonics], "change", default=F.lit(0.0))
+    change = fit_linear(examples, _HOURLY_FEATURES, "change", default=F.lit(0.0))
     return cases.where(~is_past).select(
         *LOCATION,
         "hour_start",
@@ -126,5 +106,37 @@ def predict_frost(observations: DataFrame, learn_before: date) -> DataFrame:
     return cases.where(~is_past).select(*LOCATION, "obs_date", "had_frost", probability.alias("frost_probability"))
 
 
+def _hourly_cases(observations: DataFrame) -> DataFrame:
+    """Each hour that follows a known hour, with its ``change`` and with features of earlier hours only.
+
+    A change is split into an ordinary ``step`` and, beyond that, a jolt.
+    """
+    by_hour = Window.partitionBy(*LOCATION).orderBy("hour")
+    earlier_days = Window.partitionBy(*LOCATION, "hour_of_day").orderBy("hour").rowsBetween(-30, -1)
+
+    def hours_ago(hours: int, value: str) -> Column:
+        is_that_hour = F.lag("hour", hours).over(by_hour) == F.col("hour") - hours
+        return F.when(is_that_hour, F.lag(F.expr(value), hours).over(by_hour))
+
+    features = {
+        "last_step": hours_ago(1, "step"),
+        "last_jolt": hours_ago(1, "change - step"),
+        "jolt_before": hours_ago(2, "change - step"),
+        "recent_step": F.avg("step").over(by_hour.rangeBetween(-6, -1)),
+        "usual_step": F.sum("step").over(earlier_days) / (F.count("*").over(earlier_days) + 1),
+    }
+    return (
+        hourly_temperatures(observations)
+        .withColumn("previous_c", hours_ago(1, "temperature_c"))
+        .where("previous_c IS NOT NULL")
+        .withColumns({"change": F.expr("temperature_c - previous_c"), "hour_start": hour_start(F.col("hour"))})
+        .withColumns({"step": _clip(F.col("change"), _ORDINARY_STEP_C), "hour_of_day": F.pmod("hour", 24)})
+        .withColumns({name: F.zeroifnull(feature) for name, feature in features.items()})
+        .withColumns(solar_harmonics("hour_start"))
+        # A jolt that only undoes the one before it is already back to normal.
+        .withColumn("last_jolt", F.expr("if(last_jolt * jolt_before < 0, 0, last_jolt)"))
+    )
+
+
 def _clip(value: Column, limit: float) -> Column:
     return F.greatest(F.least(value, F.lit(limit)), F.lit(-limit))

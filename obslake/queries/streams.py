@@ -41,7 +41,7 @@ def stream_dedupe_to_warehouse(spark: SparkSession, tables: str) -> DataFrame:
     """Load arriving processed rows into the warehouse once each, however often they are appended."""
     lake = Workspace(spark, tables)
     table = f"{lake.database()}.weather_observations"
-    processed = stream_table(spark, tables, "processed_observations")
+    processed = stream_table(spark, tables, "processed_observations", spread=True)
     load_distinct(processed, table, lake.path("without_time"), lake.path("progress")).awaitTermination()
     return read_warehouse(spark, table)
 

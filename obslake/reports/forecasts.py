@@ -32,23 +32,9 @@ def forecast_errors(objects: DataFrame) -> DataFrame:
     A body's current reading is treated as its forecast with lead 0. Readings and forecasts of a place and hour
     then meet in one small window, and the bodies are parsed only once. Equal bodies count once.
     """
-    bodies = (
-        _with_forecast_arrays(objects)
-        .where(text_at("document", "$.payload.current_units.temperature_2m") == "°C")
-        .withColumn("issued", text_at("document", "$.payload.current.time"))
-        .select(
-            F.unhex(F.sha2("body", 256)).alias("digest"),
-            *LOCATION,
-            F.array_prepend(F.coalesce("times", F.array()), F.col("issued")).alias("times"),
-            F.array_prepend(
-                F.coalesce("temperatures", F.array()), number_at("document", "$.payload.current.temperature_2m")
-            ).alias("temperatures"),
-            epoch_hour(parse_utc_minute(F.col("issued"))).alias("issued_hour"),
-        )
-        .distinct()
-    )
     values = (
-        bodies.select("*", F.posexplode("times").alias("step", "time"))
+        _different_celsius_bodies(objects)
+        .select("*", F.posexplode("times").alias("step", "time"))
         .withColumns(
             {"hour": epoch_hour(parse_utc_minute(F.col("time"))), "temperature_c": F.get("temperatures", "step")}
         )
@@ -72,6 +58,24 @@ def forecast_errors(objects: DataFrame) -> DataFrame:
     )
 
 
+def _different_celsius_bodies(objects: DataFrame) -> DataFrame:
+    """Each body's times and temperatures, its current reading first. A digest stands in for the text."""
+    current = number_at("document", "$.payload.current.temperature_2m")
+    return (
+        _with_forecast_arrays(objects)
+        .where(text_at("document", "$.payload.current_units.temperature_2m") == "°C")
+        .withColumn("issued", text_at("document", "$.payload.current.time"))
+        .select(
+            F.unhex(F.sha2("body", 256)).alias("digest"),
+            *LOCATION,
+            F.array_prepend(F.coalesce("times", F.array()), F.col("issued")).alias("times"),
+            F.array_prepend(F.coalesce("temperatures", F.array()), current).alias("temperatures"),
+            epoch_hour(parse_utc_minute(F.col("issued"))).alias("issued_hour"),
+        )
+        .distinct()
+    )
+
+
 def _with_forecast_arrays(objects: DataFrame) -> DataFrame:
     return with_document(objects).withColumns(
         {

@@ -20,7 +20,8 @@ def database_name(project: str) -> str:
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create the database unless it exists. Its managed tables will lie under ``location``."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)} LOCATION {quote_text(location)}")
+    absolute = quote_text(files.qualify(spark, location))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)} LOCATION {absolute}")
 
 
 def open_table(spark: SparkSession, table: str) -> DataFrame:

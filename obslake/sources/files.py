@@ -44,17 +44,17 @@ def size_bytes(spark: SparkSession, path: str) -> int:
     return store.getContentSummary(location).getLength()
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names directly inside a small folder."""
-    store, location = _resolve(spark, folder)
-    return [status.getPath().getName() for status in store.listStatus(location)]
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob. Meant for the folders of a calendar, not for data files."""
+    store, location = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in store.globStatus(location) or []]
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """Name of the last path, in name order, that matches a glob."""
     store, location = _resolve(spark, pattern)
-    matches = store.globStatus(location)
-    return matches[len(matches) - 1].getPath().getName() if matches else None
+    found = store.globStatus(location)
+    return found[len(found) - 1].getPath().getName() if found else None
 
 
 def data_files(spark: SparkSession, folder: str) -> Iterator[str]:

@@ -1,7 +1,8 @@
 """Looking at a zone's files from the executors: their names and sizes, and their Parquet footers."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from pathlib import PurePosixPath
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -36,24 +37,25 @@ _ROW_GROUP = pa.schema(
     }
 )
 
-# Zone, year, month and day. Folders are dealt out anew at each level, so that days are listed in parallel.
-_SPREAD_LEVELS = 4
+# Zone, year, month, day. Down to this level folders are dealt out anew, so that days are listed in parallel.
+_DAY_LEVEL = 4
 _ROWS_PER_TASK = 2_000_000
 
 
-def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+def list_objects(spark: SparkSession, root: str, prefix: str = "", within: Sequence[str] = ("",)) -> DataFrame:
     """``object_key``, ``size_bytes`` and ``landed_at`` of the files whose key starts with ``prefix``.
 
-    Keys are relative to ``root``, and no file is opened. Spark's ``binaryFile`` source would leave out empty
-    files and hold the whole listing in one process. Hidden files, such as ``_SUCCESS``, are not listed.
+    Keys, and the folders to search ``within``, are relative to ``root``. No file is opened, and hidden files such
+    as ``_SUCCESS`` are left out. Spark's ``binaryFile`` source would miss empty files, and would hold the whole
+    listing in one process.
     """
     root_uri = quote(files.qualify(spark, root), safe="/:@")
     schema = from_arrow_schema(_ENTRY)
-    entries = small_frame(spark, [("", None, None, True)], schema)
-    for _ in range(_SPREAD_LEVELS):
-        entries = entries.mapInArrow(partial(_open_folders, root_uri, prefix, False), schema)
+    entries = small_frame(spark, [(folder, None, None, True) for folder in within], schema)
+    first_level = min(_DAY_LEVEL, *(len(PurePosixPath(folder).parts) for folder in within))
+    for level in range(first_level, _DAY_LEVEL + 1):
         entries = entries.repartition(spark.sparkContext.defaultParallelism, "object_key")
-    entries = entries.mapInArrow(partial(_open_folders, root_uri, prefix, True), schema)
+        entries = entries.mapInArrow(partial(_open_folders, root_uri, prefix, level == _DAY_LEVEL), schema)
     return entries.where(~F.col("is_folder")).drop("is_folder")
 
 

@@ -97,8 +97,8 @@ class VersionedTable:
             rows.write.parquet(path)
             return {_UNDATED: folder}
         by_utc_day(rows, self.time).write.partitionBy(DAY_COLUMN).parquet(path)
-        names = [name for name in files.child_names(self.spark, path) if name.startswith(f"{DAY_COLUMN}=")]
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+        days = (match.rpartition("=")[2] for match in files.matches(self.spark, f"{path}/{DAY_COLUMN}=*"))
+        return {day: f"{folder}/{DAY_COLUMN}={day}" for day in days}
 
 
 def _day_of(time: str) -> Column:

@@ -10,9 +10,10 @@ from pyspark.sql import types as T
 
 from obslake.errors import LakeError
 from obslake.functions.documents import one_line
-from obslake.functions.layout import DAY_FOLDER_GLOB, day_folder
+from obslake.functions.layout import DAY_FOLDER_GLOB, day_folder, folder_parts
 from obslake.schema import DATE_PARTS, PROCESSED, RAW, dated
 from obslake.sources import files
+from obslake.sources.listing import list_objects
 from obslake.sources.tables import FILE_STREAM_OPTIONS, small_frame
 
 WriteMode = Literal["append", "replace_days", "create"]
@@ -97,7 +98,20 @@ def read_raw_bodies(
     folders = day_folders(spark, path, days)
     if not folders:
         return small_frame(spark, [], _TRACED_BODIES)
-    return _traced(_raw_reader(spark, path, _BODIES).text(folders, wholetext=whole_files))
+    bodies = _traced(_raw_reader(spark, path, _BODIES).text(folders, wholetext=whole_files))
+    return bodies.unionByName(_empty_files(spark, path, folders)) if whole_files else bodies
+
+
+def read_objects(spark: SparkSession, root: str, zone: str = "raw") -> DataFrame:
+    """Every file of a zone with one file per poll as a row of the exchange table ``raw_objects``."""
+    contents = spark.read.format("binaryFile").options(recursiveFileLookup=True, **RAW_FILE_OPTIONS)
+    filled = contents.load(f"{root}/{zone}").select(
+        F.substr("path", F.lit(len(files.qualify(spark, root).rstrip("/")) + 2)).alias("object_key"),
+        F.col("modificationTime").alias("landed_at"),
+        F.col("content").cast("string").alias("body"),
+    )
+    empty = list_objects(spark, root, within=[zone]).where("size_bytes = 0")
+    return filled.unionByName(empty.select("object_key", "landed_at", F.lit("").alias("body")))
 
 
 def stream_raw_bodies(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
@@ -118,11 +132,11 @@ def scan_processed(spark: SparkSession, path: str, by_day: bool = False) -> Data
 
 
 def day_folders(spark: SparkSession, path: str, days: Iterable[date] | None = None) -> list[str]:
-    """The folders that a zone has for ``days``, or a glob for all its days; nothing if there are none."""
+    """The folders that a zone has for ``days``, or for all days. Stray and unpadded folders are not among them."""
     if not files.exists(spark, path):
         raise FileNotFoundError(f"there is no zone at {path}")
     patterns = [DAY_FOLDER_GLOB] if days is None else [day_folder(day) for day in sorted(set(days))]
-    return [f"{path}/{pattern}" for pattern in patterns if files.last_match(spark, f"{path}/{pattern}")]
+    return [folder for pattern in patterns for folder in files.matches(spark, f"{path}/{pattern}")]
 
 
 def _raw_reader(spark: SparkSession, path: str, schema: T.StructType) -> DataFrameReader:
@@ -131,3 +145,11 @@ def _raw_reader(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 def _traced(bodies: DataFrame) -> DataFrame:
     return bodies.select("*", F.col("_metadata.file_path").alias("source_file"))
+
+
+def _empty_files(spark: SparkSession, path: str, folders: list[str]) -> DataFrame:
+    """Spark's readers pass over files of zero bytes. As failed uploads, they belong in the quarantine."""
+    zone = files.qualify(spark, path) + "/"
+    listing = list_objects(spark, path, within=[folder.removeprefix(zone) for folder in folders])
+    columns = {"body": F.lit(""), **folder_parts("object_key"), "source_file": F.concat(F.lit(zone), "object_key")}
+    return listing.where("size_bytes = 0").withColumns(columns).select(*columns)

@@ -1,19 +1,20 @@
 """Streams that move data through the lake: into the raw zone, the processed zone and the warehouse."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from obslake.functions.times import parse_instant
-from obslake.operators.records import to_warehouse
 from obslake.operators.responses import distinct_polls, landed_envelopes, with_outcome
 from obslake.plans.ingest import ingest
 from obslake.plans.refresh import transform_bodies
 from obslake.plans.serve import fold_latest
 from obslake.schema import DEFAULT_SOURCE, OBSERVATION, WEATHER, FieldMapping
 from obslake.sources import files, zones
+from obslake.sources.scratch import cached
 from obslake.sources.versioned import VersionedTable, utc_days
 from obslake.sources.warehouse import append_to_warehouse, create_warehouse, read_warehouse
 from obslake.streaming.batches import append_once, first_sightings, for_each_batch, same_values
@@ -96,12 +97,13 @@ def load_distinct(
     files.make_folders(spark, set_aside_path)
 
     def load(batch: DataFrame, tag: str) -> None:
-        untimed = batch.where(parse_instant(F.col("ingested_at")).isNull())
-        append_once(spark, progress, tag, {"path": set_aside_path}, lambda path: zones.set_aside(untimed, path))
-        timed = to_warehouse(batch.select(*OBSERVATION)).where("ingested_at IS NOT NULL")
-        loaded = read_warehouse(batch.sparkSession, table, utc_days(timed, "ingested_at"))
-        arrived = timed.distinct()
-        append_to_warehouse(arrived.join(loaded, same_values(arrived, loaded, OBSERVATION), "left_anti"), table)
+        with cached(batch.withColumn("instant", parse_instant(F.col("ingested_at")))) as parsed:
+            set_aside = partial(zones.set_aside, parsed.where("instant IS NULL").drop("instant"))
+            append_once(spark, progress, tag, {"path": set_aside_path}, set_aside)
+            timed = parsed.where("instant IS NOT NULL").withColumn("ingested_at", F.col("instant"))
+            loaded = read_warehouse(batch.sparkSession, table, utc_days(timed, "ingested_at"))
+            arrived = timed.select(*OBSERVATION).distinct()
+            append_to_warehouse(arrived.join(loaded, same_values(arrived, loaded, OBSERVATION), "left_anti"), table)
 
     return for_each_batch(processed, progress, load, every)
 

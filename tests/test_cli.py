@@ -42,7 +42,7 @@ def test_from_nothing_to_the_latest_observation(run, tmp_path, database):
         "wind_speed_kmh": 3.0,
         "humidity_pct": 40.0,
     }
-    assert "1.5" in run("preview", database)
+    assert "1.5" in run("preview", f"{database}_elsewhere", "--crawl-first", lake)
     assert "raw/year=2026/month=01/day=06" in run("inventory", lake)
     assert run("register", lake, "cli-test").split() == ["cli_test_lake.raw", "cli_test_lake.processed"]
 
@@ -60,6 +60,8 @@ def test_the_single_steps(spark, run, tmp_path, database):
     run("compact", raw, lake / "packed", lake / "unreadable")
     assert [spark.read.parquet(str(lake / name)).count() for name in ("processed", "streamed", "rebuilt")] == [2, 2, 1]
     assert len(data_files(lake / "packed")) == 2
+    run("collect-objects", lake, lake / "tables")
+    assert "raw/year=2026/month=01/day=06" in run("query", lake / "tables", "list_zone_objects")
 
 
 def test_whole_jobs_and_queries(spark, run, tmp_path, database):

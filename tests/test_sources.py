@@ -56,6 +56,21 @@ def test_a_day_is_read_from_its_own_folder_only(spark, tmp_path):
     assert zones.read_raw(spark, str(tmp_path)).count() == 3
 
 
+def test_one_file_per_poll_is_read_whole_even_if_empty(spark, tmp_path):
+    root = tmp_path / "my lake"
+    land_file(root / "raw", 6, "2026-01-06T10:00:00+00:00.json", "{", '"unit": "°C"}')
+    land_file(root / "raw", 7, "failed upload.json")
+    bodies = zones.read_raw_bodies(spark, str(root / "raw"), whole_files=True)
+    assert_rows(bodies.select("day", "body"), [("06", '{\n"unit": "°C"}'), ("07", "")])
+    assert_rows(
+        zones.read_objects(spark, str(root)).where("landed_at IS NOT NULL").select("object_key", "body"),
+        [
+            ("raw/year=2026/month=01/day=06/2026-01-06T10:00:00+00:00.json", '{\n"unit": "°C"}'),
+            ("raw/year=2026/month=01/day=07/failed upload.json", ""),
+        ],
+    )
+
+
 def test_an_empty_zone_differs_from_a_missing_one(spark, tmp_path):
     assert zones.read_raw_bodies(spark, str(tmp_path)).isEmpty()
     with pytest.raises(FileNotFoundError):
