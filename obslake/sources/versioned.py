@@ -53,9 +53,7 @@ class VersionedTable:
     def version(self) -> Version:
         """The newest complete version."""
         note = files.last_match(self.spark, f"{self.root}/versions/*.json")
-        if note is None:
-            return Version(0, {}, None)
-        return Version(**json.loads(files.read_note(self.spark, f"{self.root}/versions/{note}")))
+        return self._load(int(note.removesuffix(".json"))) if note else Version(0, {}, None)
 
     def days(self) -> list[str]:
         """The days that hold rows."""
@@ -77,8 +75,7 @@ class VersionedTable:
         if strays := sorted(written.keys() & kept.keys()):
             raise LakeError(f"the rows reach into days that were not to be replaced: {strays}")
         after = Version(before.number + 1, kept | written, tag)
-        note = f"{self.root}/versions/{after.number:012d}.json"
-        files.write_note(self.spark, note, json.dumps(after._asdict()))
+        files.write_note(self.spark, self._note(after.number), json.dumps(after._asdict()))
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> list[str]:
         """Put ``changes`` in place of all stored rows with their keys, and return the days rewritten.
@@ -90,6 +87,20 @@ class VersionedTable:
         self.replace(untouched.unionByName(changes), days)
         return days
 
+    def superseded_folders(self, keep_versions: int = 24) -> list[str]:
+        """The folders that only versions before the last ``keep_versions`` use, for the store's expiry job."""
+        versions = [self._load(number) for number in range(self.version().number, 0, -1)]
+        kept = max(keep_versions, 1)
+        recent = {folder for version in versions[:kept] for folder in version.folders.values()}
+        older = {folder for version in versions[kept:] for folder in version.folders.values()}
+        return sorted(f"{self.root}/{folder}" for folder in older - recent)
+
+    def _note(self, number: int) -> str:
+        return f"{self.root}/versions/{number:012d}.json"
+
+    def _load(self, number: int) -> Version:
+        return Version(**json.loads(files.read_note(self.spark, self._note(number))))
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = f"data/{uuid.uuid4().hex}"
         path = f"{self.root}/{folder}"

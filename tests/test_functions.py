@@ -2,6 +2,8 @@
 
 import json
 import math
+import random
+import re
 from datetime import UTC, date, datetime
 
 import pytest
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from obslake.functions import documents, geo, layout, polls, times
 from obslake.schema import PROCESSED
 from obslake.sources.tables import small_frame
-from tests.awkward_tables import PAYLOAD_TEXTS
+from tests.awkward_tables import PAYLOAD_TEXTS, TIME_TEXTS
 from tests.support import at, rows_of
 
 INSTANTS = [
@@ -64,6 +66,30 @@ def test_incomplete_and_impossible_times_are_unreadable(apply):
     assert apply(times.parse_instant, texts) == [None] * len(texts)
 
 
+def mutations(texts, alphabet, count=20_000):
+    """Made-up damage: each text with up to two characters inserted, replaced or removed."""
+    rng = random.Random(0)
+    for text in rng.choices(texts, k=count):
+        for _ in range(rng.randrange(3)):
+            start = rng.randrange(len(text) + 1)
+            text = text[:start] + rng.choice(["", *alphabet]) + text[start + rng.randrange(2) :]
+        yield text
+
+
+def python_instant(text):
+    if not re.fullmatch(r"\d{4}-\d\d-\d\dT(?!24)\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:[0-5]\d)", text, re.ASCII):
+        return None
+    try:
+        return datetime.fromisoformat(text)
+    except ValueError:
+        return None
+
+
+def test_damaged_times_are_read_as_python_reads_them(apply):
+    texts = list(mutations([text for text in TIME_TEXTS if text], "0123456789+-:.TZ "))
+    assert dict(zip(texts, apply(times.parse_instant, texts))) == {text: python_instant(text) for text in texts}
+
+
 def test_seconds_are_rounded_down_on_both_sides_of_zero(apply):
     later = [at(seconds=1.999999), at(microseconds=-1), at(seconds=-1)]
     assert apply(lambda time: times.seconds_between(F.lit(at()), time), later, "timestamp") == [1, -1, -1]
@@ -98,8 +124,22 @@ def python_kind(text):
 
 
 def test_json_is_as_strict_as_the_standard(apply):
-    kinds = apply(lambda text: documents.json_kind(documents.decode_json(text)), PAYLOAD_TEXTS)
-    assert dict(zip(PAYLOAD_TEXTS, kinds)) == {text: python_kind(text) for text in PAYLOAD_TEXTS}
+    texts = [*PAYLOAD_TEXTS, *mutations(PAYLOAD_TEXTS, "{}[],:\"'\\/ \t\n\x00\x0c\x7f\xa0019.eE+-un")]
+    kinds = apply(lambda text: documents.json_kind(documents.decode_json(text)), texts)
+    assert dict(zip(texts, kinds)) == {text: python_kind(text) for text in texts}
+
+
+def test_json_numbers_become_the_nearest_double(apply):
+    rng = random.Random(1)
+    texts = [f"{rng.randrange(-999, 999)}.{rng.randrange(10 ** rng.randrange(1, 45))}" for _ in range(5_000)]
+    texts += ["9007199254740993", "1" + "0" * 60, "4.9e-324", "1e999"]
+    assert apply(lambda text: documents.number_at(documents.decode_json(text)), texts) == [*map(float, texts)]
+
+
+def test_a_long_notice_is_parsed_whole(apply):
+    text = json.dumps({"notice": "é" * 3_000_000, "last": 7})
+    last = apply(lambda text: documents.number_at(documents.decode_json(text), "$.last"), [text, text[:-1]])
+    assert last == [7, None]
 
 
 def test_fitting_json_on_one_line_keeps_value_and_validity(apply):

@@ -119,6 +119,13 @@ def test_an_upsert_rewrites_only_its_days_and_spares_open_readers(spark, version
     assert_rows(open_reader.select("value"), [(1,), (2,), (3,)])
 
 
+def test_only_replaced_days_are_superseded(spark, tmp_path, versioned):
+    first = versioned.version()
+    versioned.upsert(small_frame(spark, [(at(), 10)], versioned.schema), ["time"])
+    assert versioned.superseded_folders(keep_versions=2) == []
+    assert versioned.superseded_folders(keep_versions=0) == [f"{tmp_path}/{first.folders['2026-01-06']}"]
+
+
 def test_a_change_that_stops_before_its_note_is_invisible(spark, versioned):
     with crash_in(files, "move"):
         versioned.replace(small_frame(spark, [(at(), 10)], versioned.schema))
