@@ -1,4 +1,6 @@
-"""What counts as a believable reading. The feed marks errors with values such as -999 and 9999."""
+"""What counts as a usable reading. The feed marks errors with values such as -999 and 9999."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,3 +31,8 @@ def plausible(metric: str) -> Column:
 def is_strong_wind(threshold_kmh: float = STRONG_WIND_KMH) -> Column:
     """Whether the wind is plausible and at least ``threshold_kmh``."""
     return is_plausible("wind_speed_kmh") & (F.col("wind_speed_kmh") >= threshold_kmh)
+
+
+def all_present(columns: Sequence[str]) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this counts NaN as a value."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from obslake.functions.readings import all_present
 from obslake.schema import LOCATION, OBSERVATION
 
 # How many copies of each row the search for a cut-off time allows for. More copies only make it slower.
@@ -44,10 +45,5 @@ def latest_per_key(observations: DataFrame, keys: Sequence[str] = LOCATION) -> D
     return newest.select(*(name if name in keys else f"newest.{name}" for name in OBSERVATION))
 
 
-def all_present(columns: Sequence[str]) -> Column:
-    """Whether none of the columns is null. Unlike ``dropna``, this counts NaN as a value."""
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
-
-
 def _newest_first() -> list[Column]:
     return [F.desc_nulls_last(name) for name in OBSERVATION]

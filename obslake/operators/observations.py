@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obslake.functions.readings import is_plausible
+from obslake.functions.readings import all_present, is_plausible
 from obslake.functions.times import epoch_hour, utc_date
-from obslake.operators.latest import all_present
 from obslake.schema import LOCATION, OBSERVATION
 
 

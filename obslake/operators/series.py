@@ -16,8 +16,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from obslake.functions.readings import all_present
 from obslake.functions.times import HOUR, MICROS, MINUTE, epoch_slot
-from obslake.operators.latest import all_present
 
 SLICE_SECONDS = MINUTE
 # Wider, because a rolling span is summed over its slices. It divides an hour.

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from obslake.functions.readings import all_present
+
 BUSIEST_KEYS = 1_000
 
 
@@ -22,7 +24,9 @@ def attach_facts(
     # Not a constant, which Spark would fold out of the join keys, and the salt with it.
     no_salt = F.hash(*keys)
     light = facts.select(*keys, no_salt.alias("_salt"), F.struct(*names).alias("_light"))
-    salt = F.when(F.col("_heavy").isNotNull(), F.hash(*rows.columns)).otherwise(no_salt)
+    # The partition number tells exact copies apart. Rows with a null key match nothing, and may go anywhere too.
+    scattered = F.hash(*rows.columns, F.spark_partition_id())
+    salt = F.when(F.col("_heavy").isNull() & all_present(keys), no_salt).otherwise(scattered)
     return (
         rows.join(F.broadcast(heavy), list(keys), "left")
         .withColumn("_salt", salt)

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from obslake.functions.readings import all_present
 from obslake.functions.times import parse_instant
-from obslake.operators.latest import all_present, latest_per_key
 from obslake.operators.records import split_invalid, to_warehouse, validate_and_flatten, without_valid_bodies
+from obslake.operators.skew import attach_facts
 from obslake.plans.quarantine import add_to_quarantine
-from obslake.schema import LOCATION, OBSERVATION, WAREHOUSE
+from obslake.schema import LOCATION, METRICS, OBSERVATION, WAREHOUSE
 from obslake.sources import zones
 from obslake.sources.scratch import cached, materialize
-from obslake.sources.versioned import VersionedTable
+from obslake.sources.versioned import VersionedTable, utc_days
 from obslake.sources.warehouse import append_to_warehouse, create_warehouse
 
 MERGE_KEY = ["ingested_at", *LOCATION]
@@ -47,13 +48,31 @@ def merge_processed(processed: DataFrame, warehouse: VersionedTable, set_aside_p
     """
     has_key = parse_instant(F.col("ingested_at")).isNotNull() & all_present(LOCATION)
     zones.set_aside(processed.where(~has_key), set_aside_path)
-    winners = materialize(latest_per_key(to_warehouse(processed), MERGE_KEY), "merge")
-    before = warehouse.version()
-    days = warehouse.upsert(winners, MERGE_KEY)
-
-    stored_keys = warehouse.read(days, before).select(*MERGE_KEY, F.lit("replaced").alias("action")).distinct()
-    actions = winners.select(*MERGE_KEY).join(stored_keys, MERGE_KEY, "left").fillna({"action": "inserted"})
-    rewritten = warehouse.read(days).join(actions, MERGE_KEY, "left")
-    others = warehouse.read(set(warehouse.days()) - set(days))
-    merged = rewritten.unionByName(others, allowMissingColumns=True).fillna({"action": "kept"})
-    return merged.select(*OBSERVATION, "action")
+    source = to_warehouse(processed.where(has_key))
+    days = utc_days(source, "ingested_at")
+    changes = materialize(_changes_by_key(warehouse.read(days), source), "merge")
+
+    def with_action(rows: DataFrame) -> DataFrame:
+        labelled = attach_facts(rows, changes.drop("winner"), MERGE_KEY, weight="stored_rows")
+        return labelled.fillna({"action": "kept"}).select(*OBSERVATION, "action")
+
+    kept = with_action(warehouse.read(days)).where("action = 'kept'").drop("action")
+    warehouse.replace(kept.unionByName(changes.where("action != 'kept'").select(*MERGE_KEY, "winner.*")), days)
+    untouched = warehouse.read(set(warehouse.days()) - set(days)).withColumn("action", F.lit("kept"))
+    return with_action(warehouse.read(days)).unionByName(untouched)
+
+
+def _changes_by_key(stored: DataFrame, source: DataFrame) -> DataFrame:
+    """Per key: its ``stored_rows``, the source's ``winner`` and the ``action``.
+
+    Of the keys that stay as they are, only those with copies are listed, so that large groups can be scattered.
+    """
+    action = "CASE WHEN winner IS NULL THEN 'kept' WHEN stored_rows > 0 THEN 'replaced' ELSE 'inserted' END"
+    return (
+        source.select(*MERGE_KEY, F.struct(*METRICS).alias("offered"))
+        .unionByName(stored.select(*MERGE_KEY), allowMissingColumns=True)
+        .groupBy(*MERGE_KEY)
+        .agg(F.expr("count_if(offered IS NULL) AS stored_rows"), F.max("offered").alias("winner"))
+        .where("winner IS NOT NULL OR stored_rows > 1")
+        .withColumn("action", F.expr(action))
+    )

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from obslake.functions.documents import elements_at, number_at, text_at
-from obslake.functions.readings import is_plausible
+from obslake.functions.readings import all_present, is_plausible
 from obslake.functions.times import epoch_hour, parse_utc_minute
-from obslake.operators.latest import all_present
 from obslake.operators.records import with_document
 from obslake.schema import LOCATION
 

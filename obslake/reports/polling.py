@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from obslake.functions.polls import answered, failed
+from obslake.functions.readings import all_present
 from obslake.functions.times import epoch_hour, hour_start
-from obslake.operators.latest import all_present
 from obslake.operators.responses import decode_responses, distinct_polls
 from obslake.operators.series import collapse_runs, with_neighbours, with_position
 from obslake.schema import LOCATION

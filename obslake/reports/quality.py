@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from obslake.functions.geo import on_globe
-from obslake.functions.readings import STALE_AFTER_SECONDS, is_plausible
+from obslake.functions.readings import STALE_AFTER_SECONDS, all_present, is_plausible
 from obslake.functions.times import HOUR, MICROS, epoch_hour, micros_between, seconds_between, utc_date
-from obslake.operators.latest import all_present, latest_per_key
+from obslake.operators.latest import latest_per_key
 from obslake.operators.observations import located
 from obslake.operators.series import collapse_runs, with_neighbours
 from obslake.schema import LOCATION, METRICS, OBSERVATION

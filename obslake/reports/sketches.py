@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obslake.functions.readings import plausible
+from obslake.functions.readings import all_present, plausible
 from obslake.functions.times import utc_date
-from obslake.operators.latest import all_present
 from obslake.operators.observations import located
 from obslake.schema import LOCATION, METRICS
 

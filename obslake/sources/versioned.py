@@ -59,9 +59,9 @@ class VersionedTable:
         """The days that hold rows."""
         return sorted(self.version().folders)
 
-    def read(self, days: Collection[str] | None = None, version: Version | None = None) -> DataFrame:
-        """The rows of all or the given days, in the newest or the given version. Later changes leave them be."""
-        folders = (version or self.version()).folders
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all days or the given ones. Later changes do not affect the result."""
+        folders = self.version().folders
         paths = [f"{self.root}/{folder}" for day, folder in folders.items() if days is None or day in days]
         if not paths:
             return small_frame(self.spark, [], self.schema)

@@ -103,6 +103,7 @@ def test_one_key_with_all_rows_is_spread_over_the_tasks(spark, fixed_plans):
         series.as_of_join(rows.selectExpr("key", "time AS asked"), rows, ["key"], "asked", "time"),
         series.rolling_statistics(over_days, ["key"], "time", "value", 24),
         attach_facts(rows, facts, ["key"], weight="rows"),
+        attach_facts(spark.range(20_000, numPartitions=200).selectExpr("id DIV 20000 AS key"), facts, ["key"], "rows"),
     ]
     for result in results:
         # Hashing all columns keeps Spark from pruning the steps under test.
