@@ -77,9 +77,10 @@ def _land(spark, tables, root, prefix, source):
     _show(log.groupBy("outcome").count())
 
 
-def _land_stream(spark, tables, **options):
+def _land_stream(spark, tables, every, **options):
     """Land responses as their files arrive, each poll once."""
-    streams.land_response_stream(stream_table(spark, tables, "api_responses"), **options).awaitTermination()
+    responses = stream_table(spark, tables, "api_responses", scheduled=every is not None)
+    streams.land_response_stream(responses, every=every, **options).awaitTermination()
 
 
 def _register(spark, root, project):

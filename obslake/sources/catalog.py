@@ -1,7 +1,6 @@
 """External tables over the lake's folders. Registering or dropping one never touches its files."""
 
 import json
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ def database_name(project: str) -> str:
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
-    """Create the database unless it exists. Its managed tables will lie under ``location``."""
+    """Create the database unless it exists. Tables without a folder of their own will lie under ``location``."""
     absolute = quote_text(files.qualify(spark, location))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)} LOCATION {absolute}")
 
@@ -45,6 +44,11 @@ def describe_table(spark: SparkSession, table: str) -> dict:
     return json.loads(spark.sql(f"DESCRIBE EXTENDED {quote_name(table)} AS JSON").first()[0])
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder that holds the table's files."""
+    return describe_table(spark, table)["location"]
+
+
 def register_table(
     spark: SparkSession,
     database: str,
@@ -145,7 +149,7 @@ def _is_current(spark: SparkSession, table: str, path: str, file_format: str, co
     entry = _external_entry(spark, table)
     return (
         entry["provider"].lower() == file_format
-        and unquote(entry["location"]) == unquote(files.qualify(spark, path))
+        and entry["location"] == files.qualify(spark, path)
         and spark.table(table).schema.simpleString() == columns.simpleString()
     )
 

@@ -52,7 +52,7 @@ def list_objects(spark: SparkSession, root: str, prefix: str = "", within: Seque
     root_uri = quote(files.qualify(spark, root), safe="/:@")
     schema = from_arrow_schema(_ENTRY)
     entries = small_frame(spark, [(folder, None, None, True) for folder in within], schema)
-    first_level = min(_DAY_LEVEL, *(len(PurePosixPath(folder).parts) for folder in within))
+    first_level = min([_DAY_LEVEL, *(len(PurePosixPath(folder).parts) for folder in within)])
     for level in range(first_level, _DAY_LEVEL + 1):
         entries = entries.repartition(spark.sparkContext.defaultParallelism, "object_key")
         entries = entries.mapInArrow(partial(_open_folders, root_uri, prefix, level == _DAY_LEVEL), schema)

@@ -31,9 +31,6 @@ SCHEMAS = {
     "catalog_partitions": "table_name string, year string, month string, day string",
 }
 
-# Bounded batches, and no file is too old to be read, even one that was copied in with its original date.
-FILE_STREAM_OPTIONS = {"maxFilesPerTrigger": "10000", "maxFileAge": "36500d"}
-
 # Spark's smallest split. A table with less than this per core leaves cores idle.
 _SMALL_BYTES_PER_CORE = 4 << 20
 
@@ -54,11 +51,22 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     return _spread_if_small(rows, path) if spread else rows
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+def file_stream_options(scheduled: bool) -> dict[str, str]:
+    """Options under which no file is too old to be read, even one copied in with its original date.
+
+    A backlog is worked off in bounded batches. A ``scheduled`` stream gets one batch per tick, and so must take
+    all that has arrived or fall behind for good.
+    """
+    return {"maxFileAge": "36500d"} | ({} if scheduled else {"maxFilesPerTrigger": "10000"})
+
+
+def stream_table(
+    spark: SparkSession, folder: str, name: str, spread: bool = False, scheduled: bool = False
+) -> DataFrame:
     """:func:`read_table` as a stream of the table's files."""
     # A file stream refuses the plain path of a single file, but takes a glob that matches just that path.
     pattern = table_path(folder, f"{{{name}}}")
-    rows = spark.readStream.schema(SCHEMAS[name]).options(**FILE_STREAM_OPTIONS).parquet(pattern)
+    rows = spark.readStream.schema(SCHEMAS[name]).options(**file_stream_options(scheduled)).parquet(pattern)
     return _spread_if_small(rows, table_path(folder, name)) if spread else rows
 
 

@@ -6,15 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obslake.schema import OBSERVATION, WAREHOUSE
-from obslake.sources.catalog import open_table, quote_name
+from obslake.sources import files
+from obslake.sources.catalog import open_table, quote_name, quote_text
 from obslake.sources.versioned import DAY_COLUMN, by_utc_day
 
 
 def create_warehouse(spark: SparkSession, table: str, by_day: bool = False) -> None:
-    """Create the six-column table unless it exists. ``by_day`` also partitions it by UTC day."""
+    """Create the six-column table in its database's folder unless it exists, ``by_day`` in UTC day partitions.
+
+    The table is external, so a catalog that has forgotten it finds its rows again.
+    """
+    if spark.catalog.tableExists(table):
+        return
+    database, _, name = table.rpartition(".")
+    folder = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    location = f"{folder}/{name}"
+    files.make_folders(spark, location)
     partitioning = f"PARTITIONED BY ({DAY_COLUMN} string)" if by_day else ""
-    columns = WAREHOUSE.toDDL()
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote_name(table)} ({columns}) USING parquet {partitioning}")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {quote_name(table)} ({WAREHOUSE.toDDL()}) "
+        f"USING parquet {partitioning} LOCATION {quote_text(location)}"
+    )
+    notice_new_files(spark, table)
 
 
 def append_to_warehouse(observations: DataFrame, table: str) -> None:
@@ -26,6 +39,21 @@ def append_to_warehouse(observations: DataFrame, table: str) -> None:
     rows.select(*columns).write.insertInto(table)
 
 
+def write_warehouse_files(observations: DataFrame, table: str, path: str) -> None:
+    """Write observations to a new folder in the table's layout, ready to be moved into the table's own."""
+    rows = observations.select(*OBSERVATION)
+    if DAY_COLUMN in open_table(rows.sparkSession, table).columns:
+        by_utc_day(rows, "ingested_at").write.partitionBy(DAY_COLUMN).parquet(path)
+    else:
+        rows.write.parquet(path)
+
+
+def notice_new_files(spark: SparkSession, table: str) -> None:
+    """Make files that were moved into the table's folder visible under its name."""
+    if DAY_COLUMN in open_table(spark, table).columns:
+        spark.catalog.recoverPartitions(table)
+
+
 def read_warehouse(spark: SparkSession, table: str, days: Collection[str] | None = None) -> DataFrame:
     """The six columns. A table partitioned by day skips the files of all but the given ``days``."""
     rows = open_table(spark, table)

@@ -14,7 +14,7 @@ from obslake.functions.layout import DAY_FOLDER_GLOB, day_folder, folder_parts
 from obslake.schema import DATE_PARTS, PROCESSED, RAW, dated
 from obslake.sources import files
 from obslake.sources.listing import list_objects
-from obslake.sources.tables import FILE_STREAM_OPTIONS, small_frame
+from obslake.sources.tables import file_stream_options, small_frame
 
 WriteMode = Literal["append", "replace_days", "create"]
 
@@ -114,9 +114,10 @@ def read_objects(spark: SparkSession, root: str, zone: str = "raw") -> DataFrame
     return filled.unionByName(empty.select("object_key", "landed_at", F.lit("").alias("body")))
 
 
-def stream_raw_bodies(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
+def stream_raw_bodies(spark: SparkSession, path: str, whole_files: bool = False, scheduled: bool = False) -> DataFrame:
     """:func:`read_raw_bodies` as a stream. The zone may still be empty."""
-    reader = spark.readStream.schema(_BODIES).options(basePath=path, **FILE_STREAM_OPTIONS, **RAW_FILE_OPTIONS)
+    options = file_stream_options(scheduled) | RAW_FILE_OPTIONS
+    reader = spark.readStream.schema(_BODIES).options(basePath=path, **options)
     return _traced(reader.text(f"{path}/{DAY_FOLDER_GLOB}", wholetext=whole_files))
 
 

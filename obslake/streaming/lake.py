@@ -1,7 +1,6 @@
 """Streams that move data through the lake: into the raw zone, the processed zone and the warehouse."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +12,10 @@ from obslake.plans.ingest import ingest
 from obslake.plans.refresh import transform_bodies
 from obslake.plans.serve import fold_latest
 from obslake.schema import DEFAULT_SOURCE, OBSERVATION, WEATHER, FieldMapping
-from obslake.sources import files, zones
+from obslake.sources import files, warehouse, zones
+from obslake.sources.catalog import table_location
 from obslake.sources.scratch import cached
 from obslake.sources.versioned import VersionedTable, utc_days
-from obslake.sources.warehouse import append_to_warehouse, create_warehouse, read_warehouse
 from obslake.streaming.batches import append_once, first_sightings, for_each_batch, same_values
 
 
@@ -81,7 +80,8 @@ def transform_new_files(
 
         append_once(spark, progress, tag, {"output": output_path, "quarantine": quarantine_path}, write)
 
-    return for_each_batch(zones.stream_raw_bodies(spark, raw_path, whole_files), progress, transform, every)
+    records = zones.stream_raw_bodies(spark, raw_path, whole_files, scheduled=every is not None)
+    return for_each_batch(records, progress, transform, every)
 
 
 def load_distinct(
@@ -89,21 +89,26 @@ def load_distinct(
 ) -> StreamingQuery:
     """Append to the warehouse the arriving rows that it does not hold yet.
 
-    The table is its own record of what was loaded, so a replay adds just what an interrupted write left out.
-    Rows without a readable time go to ``set_aside_path``.
+    The table is its own record of what was loaded, and a batch reads only the days that it touches. Rows without
+    a readable time go to ``set_aside_path``.
     """
     spark = processed.sparkSession
-    create_warehouse(spark, table, by_day=True)
-    files.make_folders(spark, set_aside_path)
+    warehouse.create_warehouse(spark, table, by_day=True)
+    targets = {"new_rows": table_location(spark, table), "untimed": set_aside_path}
+    files.make_folders(spark, *targets.values())
 
     def load(batch: DataFrame, tag: str) -> None:
-        with cached(batch.withColumn("instant", parse_instant(F.col("ingested_at")))) as parsed:
-            set_aside = partial(zones.set_aside, parsed.where("instant IS NULL").drop("instant"))
-            append_once(spark, progress, tag, {"path": set_aside_path}, set_aside)
-            timed = parsed.where("instant IS NOT NULL").withColumn("ingested_at", F.col("instant"))
-            loaded = read_warehouse(batch.sparkSession, table, utc_days(timed, "ingested_at"))
-            arrived = timed.select(*OBSERVATION).distinct()
-            append_to_warehouse(arrived.join(loaded, same_values(arrived, loaded, OBSERVATION), "left_anti"), table)
+        def write(new_rows: str, untimed: str) -> None:
+            with cached(batch.withColumn("instant", parse_instant(F.col("ingested_at")))) as parsed:
+                zones.set_aside(parsed.where("instant IS NULL").drop("instant"), untimed)
+                timed = parsed.where("instant IS NOT NULL").withColumn("ingested_at", F.col("instant"))
+                loaded = warehouse.read_warehouse(batch.sparkSession, table, utc_days(timed, "ingested_at"))
+                arrived = timed.select(*OBSERVATION).distinct()
+                unseen = arrived.join(loaded, same_values(arrived, loaded, OBSERVATION), "left_anti")
+                warehouse.write_warehouse_files(unseen, table, new_rows)
+
+        append_once(spark, progress, tag, targets, write)
+        warehouse.notice_new_files(spark, table)
 
     return for_each_batch(processed, progress, load, every)
 

@@ -1,6 +1,7 @@
 """Streams fed in shuffled instalments, stopped between them, and killed in the middle of a batch."""
 
 import json
+import os
 import time
 
 import pytest
@@ -11,12 +12,12 @@ from obslake.plans.serve import latest_snapshot
 from obslake.queries import expand_shared, statement
 from obslake.queries.streams import ingest_responses_stream
 from obslake.schema import LOCATION
-from obslake.sources import files, zones
+from obslake.sources import files, warehouse, zones
+from obslake.sources.catalog import create_database
 from obslake.sources.tables import read_table, stream_table
-from obslake.sources.warehouse import read_warehouse
 from obslake.streaming import batches, health, lake, weather
 from tests.awkward_tables import awkward_rows, write_table
-from tests.support import assert_matches_sql, assert_rows, crash_in, land_file, record, rows_of, run_sql, table
+from tests.support import assert_matches_sql, assert_rows, at, crash_in, land_file, record, rows_of, run_sql, table
 
 BEFORE_PUBLISHING = (files, "write_note")
 BEFORE_RECORDING_KEYS = (batches, "by_utc_day")
@@ -94,15 +95,44 @@ def test_each_raw_file_is_transformed_once(spark, tmp_path):
     assert_rows(spark.read.parquet(rejects).select("reason", "body"), [("malformed_json", "[]")])
 
 
+def test_a_running_transform_finds_new_days_and_backdated_files(spark, tmp_path):
+    raw, output, rejects, progress = (str(tmp_path / name) for name in ("raw", "out", "rejects", "progress"))
+    land_file(tmp_path / "raw", 7, "first.json", record())
+    query = lake.transform_new_files(spark, raw, output, rejects, progress, every="1 second", whole_files=True)
+    try:
+        query.processAllAvailable()
+        for minute in range(40):
+            land_file(tmp_path / "upload", 2, f"2026-01-02T10:{minute:02d}:00+00:00.json", *record().split(" "))
+        for file in (tmp_path / "upload").rglob("*.json"):
+            os.utime(file, (1e9, 1e9))
+        (tmp_path / "upload/year=2026/month=01/day=02").rename(tmp_path / "raw/year=2026/month=01/day=02")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(zones.scan_processed(spark, output, by_day=True).groupBy("day").count(), [("02", 40), ("07", 1)])
+
+
 def test_the_warehouse_gets_each_row_once(spark, tmp_path, feed, awkward_tables, database):
     name, aside = f"{database}.weather_observations", str(tmp_path / "aside")
-    crash = (lake, "append_to_warehouse")
-    feed("processed_observations", lambda stream, progress: lake.load_distinct(stream, name, aside, progress), crash)
-    assert_matches_sql(read_warehouse(spark, name), statement("stream_dedupe_to_warehouse"), awkward_tables)
+    crashes = (BEFORE_PUBLISHING, WHILE_MOVING_FILES, (warehouse, "notice_new_files"))
+    feed("processed_observations", lambda stream, progress: lake.load_distinct(stream, name, aside, progress), *crashes)
+    assert_matches_sql(warehouse.read_warehouse(spark, name), statement("stream_dedupe_to_warehouse"), awkward_tables)
     untimed = expand_shared("SELECT * FROM processed_observations WHERE ${readable_instant} IS NULL")
     assert_matches_sql(spark.read.parquet(aside), untimed, awkward_tables)
 
 
+def test_an_existing_unpartitioned_warehouse_is_kept(spark, tmp_path):
+    create_database(spark, "with_history", str(tmp_path / "my warehouse"))
+    name = "with_history.weather_observations"
+    warehouse.create_warehouse(spark, name)
+    values = (1.0, 2.0, None, None, None)
+    warehouse.append_to_warehouse(table(spark, "weather_observations", [(at(), *values)]), name)
+    write_table(tmp_path, "processed_observations", [(at(hours=hour).isoformat(), *values) for hour in (0, 1)])
+    stream = stream_table(spark, str(tmp_path), "processed_observations")
+    lake.load_distinct(stream, name, str(tmp_path / "aside"), str(tmp_path / "progress")).awaitTermination()
+    assert_rows(spark.table(name), [(at(), *values), (at(hours=1), *values)])
+
+
 def test_the_latest_observation(spark, tmp_path, feed, awkward_tables):
     snapshot = latest_snapshot(spark, str(tmp_path / "latest"))
 
