@@ -1,10 +1,10 @@
 """Every job and report as a function of ``(spark, tables)``, where ``tables`` is a folder of exchange tables.
 
 The given tables are only read. A query whose job writes builds a fresh lake in the shared checkpoint folder,
-runs the job there and returns what it left behind.
+with a catalog database of its own, runs the job there and returns what it left behind.
 
 Where plain SQL can state a query's result, ``sql/<query>.sql`` does so in DuckDB's dialect, and the tests hold
-the query to it.
+the query to it. ``sql/partial`` states the fixed part of results that are otherwise open, such as estimates.
 """
 
 import importlib

@@ -1,0 +1,5 @@
+-- raw_partition_sizes without the number of files. Each record takes its text and a line break.
+SELECT year, month, day, sum(strlen(body) + 1)::BIGINT AS total_bytes
+FROM ${landed_objects}
+WHERE year <> ''
+GROUP BY ALL

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from obslake.errors import LakeError, RowCountMismatch, TableNotReady
 from obslake.operators.records import dated_objects
-from obslake.plans import load, maintain, quarantine, refresh, serve, transform
+from obslake.plans import crawl, load, maintain, quarantine, refresh, serve, transform
 from obslake.schema import PROCESSED
 from obslake.sources import catalog, files, zones
 from obslake.sources.warehouse import read_warehouse
@@ -39,7 +39,7 @@ def test_the_bulk_transform_appends_and_needs_its_table(spark, tmp_path, databas
     assert not target.exists()
 
     land_file(tmp_path / "raw", 6, "a.json", record("six"))
-    refresh.crawl_raw(spark, database, str(tmp_path / "raw"))
+    crawl.crawl_raw(spark, database, str(tmp_path / "raw"))
     transform.transform_table(spark, "job", database, "raw", str(target))
     first_run = data_files(target)
     transform.transform_table(spark, "job", database, "raw", str(target))
@@ -49,7 +49,7 @@ def test_the_bulk_transform_appends_and_needs_its_table(spark, tmp_path, databas
 
 def test_the_bulk_transform_takes_a_table_in_which_a_field_never_occurs(spark, tmp_path, database):
     land_file(tmp_path / "raw", 6, "a.json", record("six", current={}))
-    refresh.crawl_raw(spark, database, str(tmp_path / "raw"))
+    crawl.crawl_raw(spark, database, str(tmp_path / "raw"))
     transform.transform_table(spark, "job", database, "raw", str(tmp_path / "processed"))
     assert_rows(zones.scan_processed(spark, str(tmp_path / "processed")), [("six", 10.0, 20.0, None, None, None)])
 

@@ -8,18 +8,12 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from obslake.models import climate, humidity, temperature
-from obslake.queries import expand_shared, learning
+from obslake.queries import learning, statement
 from obslake.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_rows, at, rows_of, run_sql, table
 
 CUT = datetime(2026, 1, 1, tzinfo=UTC)
 
-FROST_CASES = expand_shared("""
-    WITH days AS (SELECT latitude, longitude, obs_date, min(temperature_c) < 0 AS had_frost
-                  FROM ${temperature_readings} GROUP BY ALL)
-    SELECT a.* FROM days AS a JOIN days AS b USING (latitude, longitude) WHERE b.obs_date = a.obs_date - 1
-""")
-
 
 def altered_since(observations, moment, metric):
     """The same rows with another, equally plausible value of the metric from ``moment`` on."""
@@ -39,12 +33,7 @@ def test_a_pure_wave_is_fitted_exactly(spark):
 
 
 def test_every_hour_after_a_known_hour_is_forecast(spark, tables):
-    sql = expand_shared("""
-        WITH hourly AS ${hourly_temperatures}
-        SELECT latitude, longitude, a.hour_start, b.temperature_c AS previous_c, a.temperature_c AS actual_c
-        FROM hourly AS a JOIN hourly AS b USING (latitude, longitude)
-        WHERE b.hour_start = a.hour_start - INTERVAL 1 HOUR AND a.hour_start >= '2026-01-01'
-    """)
+    sql = statement("partial/hours_to_forecast")
     forecast = learning.forecast_next_hour_temperature(spark, tables)
     assert_matches_sql(forecast.where("abs(predicted_c) < 1e3").drop("predicted_c"), sql, tables)
 
@@ -63,12 +52,14 @@ def test_the_forecast_beats_persistence_without_seeing_the_future(spark, realist
 
 def test_every_day_after_a_known_day_gets_a_frost_probability(spark, tables):
     predicted = learning.predict_next_day_frost(spark, tables).where("frost_probability BETWEEN 0 AND 1")
-    assert_matches_sql(predicted.drop("frost_probability"), f"{FROST_CASES} AND a.obs_date >= '2026-01-01'", tables)
+    cases = rows_of(run_sql(statement("partial/frost_cases"), tables))
+    assert_rows(predicted.drop("frost_probability"), [case for case in cases if case[2] >= CUT.date()])
 
 
 def test_frost_prediction_beats_the_base_rate_without_seeing_the_future(spark, realistic_tables):
     observations = read_table(spark, realistic_tables, "weather_observations")
-    share = np.mean(run_sql(f"{FROST_CASES} AND a.obs_date < '2026-01-01'", realistic_tables)["had_frost"].to_pylist())
+    cases = rows_of(run_sql(statement("partial/frost_cases"), realistic_tables))
+    share = np.mean([had_frost for *_, day, had_frost in cases if day < CUT.date()])
     predicted = temperature.predict_frost(observations, CUT.date())
     frost, probability = np.array(rows_of(predicted.select("had_frost", "frost_probability"))).T
     assert np.mean((probability - frost) ** 2) < 0.4 * np.mean((share - frost) ** 2)
@@ -80,10 +71,7 @@ def test_frost_prediction_beats_the_base_rate_without_seeing_the_future(spark, r
 
 
 def test_every_usable_row_gets_a_humidity(spark, tables):
-    sql = expand_shared("""
-        SELECT ${six_columns}, (humidity_pct BETWEEN 0 AND 100) IS NOT TRUE AS is_imputed
-        FROM ${temperature_readings} WHERE wind_speed_kmh BETWEEN 0 AND 400
-    """)
+    sql = statement("partial/rows_to_impute")
     sound = "estimate_pct BETWEEN 0 AND 100 AND filled_pct = if(is_imputed, estimate_pct, humidity_pct)"
     filled = learning.impute_missing_humidity(spark, tables).where(sound)
     assert_matches_sql(filled.drop("estimate_pct", "filled_pct"), sql, tables)
@@ -103,12 +91,7 @@ def test_humidity_estimates_beat_the_mean_without_using_later_humidity(spark, re
 
 
 def test_every_well_observed_location_is_clustered(spark, tables):
-    sql = expand_shared("""
-        SELECT latitude, longitude, avg(temperature_c) AS mean_temperature_c, avg(wind_speed_kmh) AS mean_wind_kmh,
-               avg(humidity_pct) AS mean_humidity_pct
-        FROM ${temperature_readings} WHERE wind_speed_kmh BETWEEN 0 AND 400 AND humidity_pct BETWEEN 0 AND 100
-        GROUP BY ALL HAVING count(*) >= 24
-    """)
+    sql = statement("partial/location_climates")
     clustered = learning.cluster_location_climates(spark, tables).where("cluster_id BETWEEN 0 AND 4")
     assert_matches_sql(clustered.drop("cluster_id"), sql, tables)
 

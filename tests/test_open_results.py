@@ -6,7 +6,7 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
-from obslake.queries import analysis, catalog, dashboard, expand_shared, statement
+from obslake.queries import analysis, catalog, dashboard, statement
 from obslake.reports import sketches
 from obslake.schema import OBSERVATION
 from tests.support import assert_matches_sql, at, rows_of, run_sql, table
@@ -26,8 +26,7 @@ def test_the_served_row_is_the_newest_and_its_document_agrees(spark, tables):
 
 def test_every_observation_is_exported(spark, tables):
     exported = dashboard.export_observation_documents(spark, tables)
-    stamp = "replace(strftime(ingested_at, '%Y-%m-%dT%H:%M:%S.%f'), '.000000', '') || '+00:00'"
-    sql = f"SELECT * REPLACE ({stamp} AS ingested_at) FROM weather_observations"
+    sql = statement("partial/observations_as_text")
     assert_matches_sql(exported.drop("document"), sql, tables)
     assert_documents_match_rows(exported)
 
@@ -40,21 +39,12 @@ def test_a_preview_is_ten_rows_of_the_table(spark, tables):
 
 def test_partition_sizes_add_up_to_the_landed_text(spark, realistic_tables):
     sizes = catalog.raw_partition_sizes(spark, realistic_tables)
-    sql = "SELECT year, month, day, sum(strlen(body) + 1)::BIGINT AS total_bytes FROM ${landed_objects}"
-    expected = expand_shared(f"{sql} WHERE year <> '' GROUP BY ALL")
+    expected = statement("partial/raw_bytes_by_day")
     assert_matches_sql(sizes.where("files > 0").drop("files"), expected, realistic_tables)
 
 
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, tables):
-    sql = """
-        SELECT ingested_at::DATE, metric, list_sort(list(value))
-        FROM (UNPIVOT weather_observations ON temperature_c, wind_speed_kmh, humidity_pct INTO NAME metric VALUE value)
-        WHERE ingested_at IS NOT NULL
-          AND CASE metric WHEN 'temperature_c' THEN value BETWEEN -90 AND 60
-                          WHEN 'wind_speed_kmh' THEN value BETWEEN 0 AND 400
-                          ELSE value BETWEEN 0 AND 100 END
-        GROUP BY ALL
-    """
+    sql = statement("partial/sorted_daily_values")
     exact = {(day, metric): values for day, metric, values in rows_of(run_sql(sql, tables))}
     estimates = rows_of(analysis.approx_metric_quantiles(spark, tables))
     assert [row[:3] for row in estimates] == [(*key, rank) for key in sorted(exact) for rank in (5, 25, 50, 75, 95, 99)]
@@ -67,20 +57,14 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, tables):
 
 
 def test_distinct_locations_are_within_five_percent(spark, tables):
-    sql = """
-        SELECT period, count(*), count(DISTINCT (latitude, longitude))
-        FROM (SELECT *, unnest([strftime(ingested_at, '%Y-%m-%d'), strftime(ingested_at, '%Y-%m'), 'all']) AS period
-              FROM weather_observations)
-        WHERE ingested_at IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
-        GROUP BY period
-    """
+    sql = statement("partial/exact_distinct_locations")
     estimates = rows_of(analysis.approx_distinct_locations(spark, tables))
     for (*counted, estimate), (*expected, exact) in zip(estimates, rows_of(run_sql(sql, tables)), strict=True):
         assert counted == expected and abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
 def test_busiest_locations_include_all_above_two_percent(spark, tables):
-    sql = "SELECT latitude, longitude FROM processed_observations WHERE latitude IS NOT NULL AND longitude IS NOT NULL"
+    sql = statement("partial/processed_places")
     assert_busiest(analysis.approx_busiest_locations(spark, tables), rows_of(run_sql(sql, tables)))
 
 

@@ -9,7 +9,7 @@ import pytest
 from obslake.operators.records import flatten
 from obslake.operators.responses import open_envelopes
 from obslake.plans.serve import latest_snapshot
-from obslake.queries import expand_shared, statement
+from obslake.queries import statement
 from obslake.queries.streams import ingest_responses_stream
 from obslake.schema import LOCATION
 from obslake.sources import files, warehouse, zones
@@ -56,7 +56,7 @@ def assert_landed_once(envelopes, tables):
     def canonical(rows):
         return sorted((stamp, json.dumps(json.loads(text, parse_int=float), sort_keys=True)) for stamp, text in rows)
 
-    sql = expand_shared("SELECT ingested_at, text FROM ${decoded_polls} WHERE NOT failed AND payload IS NOT NULL")
+    sql = statement("partial/landed_payloads")
     assert canonical(rows_of(envelopes.select("ingested_at", "payload"))) == canonical(rows_of(run_sql(sql, tables)))
     assert envelopes.where("source != 'feed-main'").isEmpty()
     assert envelopes.where("left(ingested_at, 10) != concat_ws('-', year, month, day)").isEmpty()
@@ -117,7 +117,7 @@ def test_the_warehouse_gets_each_row_once(spark, tmp_path, feed, awkward_tables,
     crashes = (BEFORE_PUBLISHING, WHILE_MOVING_FILES, (warehouse, "notice_new_files"))
     feed("processed_observations", lambda stream, progress: lake.load_distinct(stream, name, aside, progress), *crashes)
     assert_matches_sql(warehouse.read_warehouse(spark, name), statement("stream_dedupe_to_warehouse"), awkward_tables)
-    untimed = expand_shared("SELECT * FROM processed_observations WHERE ${readable_instant} IS NULL")
+    untimed = statement("partial/rows_without_time")
     assert_matches_sql(spark.read.parquet(aside), untimed, awkward_tables)
 
 
