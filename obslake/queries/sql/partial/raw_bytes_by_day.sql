@@ -1,5 +1,6 @@
--- raw_partition_sizes without the number of files. Each record takes its text and a line break.
-SELECT year, month, day, sum(strlen(body) + 1)::BIGINT AS total_bytes
+-- raw_partition_sizes without the number of files. A record takes its text, a line break, and a tab before a
+-- leading byte order mark.
+SELECT year, month, day, sum(strlen(body) + 1 + starts_with(body, chr(65279))::INTEGER)::BIGINT AS total_bytes
 FROM ${landed_objects}
 WHERE year <> ''
 GROUP BY ALL

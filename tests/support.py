@@ -82,7 +82,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in columns)), key=_row_order)
 
 
-def assert_rows(actual: DataFrame, expected: list[tuple], tolerance: float = 1e-9) -> None:
+def assert_rows(actual: DataFrame | pa.Table, expected: list[tuple], tolerance: float = 1e-9) -> None:
     """The same rows as often, in any order. NaN equals NaN, and doubles may differ by ``tolerance``."""
     got, wanted = rows_of(actual), sorted(map(tuple, expected), key=_row_order)
     for mine, theirs in zip(got, wanted):

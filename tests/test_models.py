@@ -1,5 +1,6 @@
 """The models: the right cases, accuracy on days they have not seen, and no peeking at those days."""
 
+import itertools
 import math
 import random
 from datetime import UTC, date, datetime
@@ -114,6 +115,25 @@ def test_fewer_different_climates_give_fewer_clusters(spark):
     assert groups == [(0, 1, 3), (1, 1, 3)]
 
 
+def mahalanobis(metrics):
+    centred = metrics - metrics.mean(axis=0)
+    precision = np.linalg.inv(np.cov(metrics.T, bias=True) + np.eye(3))
+    return np.sqrt((centred @ precision * centred).sum(axis=1)).tolist()
+
+
+def test_every_unusual_reading_is_listed_in_the_order_of_its_score(spark, tables):
+    expected = []
+    readings = rows_of(run_sql(statement("partial/seasonal_readings"), tables))
+    for _, members in itertools.groupby(readings, key=lambda reading: reading[0]):
+        rows = [reading[1:] for reading in members]
+        scores = mahalanobis(np.array([row[3:] for row in rows])) if len(rows) >= 48 else []
+        expected += [(*row, score) for row, score in zip(rows, scores) if score > 4]
+    listed = learning.score_unusual_observations(spark, tables).toArrow()
+    assert_rows(listed.drop_columns(["review_rank", "season", "main_cause"]), expected, tolerance=1e-6)
+    ranking = rows_of(listed.select(["review_rank", "score"]))
+    assert ranking == list(enumerate(sorted(listed["score"].to_pylist(), reverse=True), start=1))
+
+
 def test_ordinary_values_that_do_not_go_together_rank_first(spark):
     rng = np.random.default_rng(2)
     warmth = rng.normal(size=600)
@@ -125,9 +145,7 @@ def test_ordinary_values_that_do_not_go_together_rank_first(spark):
     rows += [(at(), 5.0, 5.0, 17.0, 30.0, 70.0)]
     observations = table(spark, "weather_observations", rows)
 
-    centred = winter - winter.mean(axis=0)
-    precision = np.linalg.inv(np.cov(winter.T, bias=True) + np.eye(3))
-    distances = [*np.sqrt((centred @ precision * centred).sum(axis=1)).tolist(), *[0.0] * 60, None]
+    distances = [*mahalanobis(winter), *[0.0] * 60, None]
     scores = climate.score_observations(observations).select("ingested_at", "latitude", "score")
     assert_rows(scores, [(*row[:2], distance) for row, distance in zip(rows, distances)], tolerance=1e-6)
     first = climate.most_unusual(observations).where("review_rank = 1")

@@ -37,10 +37,10 @@ def test_a_preview_is_ten_rows_of_the_table(spark, tables):
     assert shown <= stored and shown.total() == min(10, stored.total())
 
 
-def test_partition_sizes_add_up_to_the_landed_text(spark, realistic_tables):
-    sizes = catalog.raw_partition_sizes(spark, realistic_tables)
+def test_partition_sizes_add_up_to_the_landed_text(spark, tables):
+    sizes = catalog.raw_partition_sizes(spark, tables)
     expected = statement("partial/raw_bytes_by_day")
-    assert_matches_sql(sizes.where("files > 0").drop("files"), expected, realistic_tables)
+    assert_matches_sql(sizes.where("files > 0").drop("files"), expected, tables)
 
 
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, tables):
