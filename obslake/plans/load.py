@@ -46,11 +46,12 @@ def merge_processed(processed: DataFrame, warehouse: VersionedTable, set_aside_p
     stored rows are ``kept``. Only the days of the source are read and rewritten. Source rows without a usable
     key are appended to ``set_aside_path``.
     """
-    has_key = parse_instant(F.col("ingested_at")).isNotNull() & all_present(LOCATION)
-    zones.set_aside(processed.where(~has_key), set_aside_path)
-    source = to_warehouse(processed.where(has_key))
-    days = utc_days(source, "ingested_at")
-    changes = materialize(_changes_by_key(warehouse.read(days), source), "merge")
+    has_key = all_present(["instant", *LOCATION])
+    with cached(processed.withColumn("instant", parse_instant(F.col("ingested_at")))) as parsed:
+        zones.set_aside(parsed.where(~has_key).drop("instant"), set_aside_path)
+        source = parsed.where(has_key).withColumn("ingested_at", F.col("instant"))
+        days = utc_days(source, "ingested_at")
+        changes = materialize(_changes_by_key(warehouse.read(days), source), "merge")
 
     def with_action(rows: DataFrame) -> DataFrame:
         labelled = attach_facts(rows, changes.drop("winner"), MERGE_KEY, weight="stored_rows")

@@ -1,5 +1,6 @@
 """The hourly workflow, and the whole chain from responses to the latest observation."""
 
+import logging
 from collections.abc import Collection
 from datetime import date
 
@@ -10,9 +11,12 @@ from obslake.operators.records import split_invalid, validate_and_flatten, witho
 from obslake.plans.crawl import crawl_processed, crawl_raw
 from obslake.plans.ingest import land_responses
 from obslake.plans.serve import serve_latest
-from obslake.schema import DATE_PARTS, DEFAULT_SOURCE, OBSERVATION, WEATHER, FieldMapping
+from obslake.schema import DATE_PARTS, DEFAULT_SOURCE, OBSERVATION, PROCESSED, WEATHER, FieldMapping
 from obslake.sources import catalog, zones
 from obslake.sources.scratch import cached
+from obslake.sources.tables import read_parquet
+
+log = logging.getLogger(__name__)
 
 
 def transform_bodies(
@@ -21,14 +25,15 @@ def transform_bodies(
     quarantine_path: str,
     mode: zones.WriteMode,
     mapping: FieldMapping = WEATHER,
-) -> None:
-    """Parse raw records once, and write each to its day of either the processed zone or the quarantine."""
+) -> int:
+    """Parse raw records once, write each to its day of the processed zone or the quarantine, and count them."""
     with cached(without_valid_bodies(validate_and_flatten(records, mapping))) as judged:
         valid, rejects = split_invalid(judged)
         # Both outputs are a small fraction of the JSON, and would come out as many tiny files if not gathered.
         rejects = rejects.select("source_file", "reason", "body", *DATE_PARTS)
         zones.write_partitioned(rejects, quarantine_path, mode, gather=True)
         zones.write_partitioned(valid.drop("source_file", "body"), processed_path, mode, gather=True)
+        return judged.count()
 
 
 def refresh_lake(
@@ -45,11 +50,14 @@ def refresh_lake(
     an hourly run stays small. The first step that fails ends the run. Every step replaces what it wrote before,
     so the remedy for a failure is to run again.
     """
-    raw, processed = f"{root}/raw", f"{root}/processed"
+    raw, processed, quarantine = f"{root}/raw", f"{root}/processed", f"{root}/quarantine/raw"
     catalog.create_database(spark, database, f"{root}/warehouse")
     crawl_raw(spark, database, raw, days, whole_files)
     records = zones.read_raw_bodies(spark, raw, days, whole_files)
-    transform_bodies(records, processed, f"{root}/quarantine/raw", "replace_days", mapping)
+    transformed = transform_bodies(records, processed, quarantine, "replace_days", mapping)
+    outputs = zones.day_folders(spark, processed, days) + zones.day_folders(spark, quarantine, days)
+    if surplus := read_parquet(spark, outputs, PROCESSED).count() - transformed:
+        log.warning("%d processed or quarantined rows of %s have no raw record any more; they stay", surplus, root)
     return crawl_processed(spark, database, processed, days, by_day=True).table
 
 

@@ -88,6 +88,15 @@ def test_a_refresh_stops_at_a_failure_and_the_next_run_makes_up_for_it(spark, tm
     assert_rows(rejects, [("a.json", "malformed_json", "{cut off")])
 
 
+def test_a_refresh_reports_rows_whose_raw_records_are_gone(spark, tmp_path, database, caplog):
+    land_file(tmp_path / "raw", 6, "a.json", record(), "{cut off")
+    refresh.refresh_lake(spark, str(tmp_path), database)
+    assert "no raw record" not in caplog.text
+    land_file(tmp_path / "raw", 6, "a.json", record())
+    refresh.refresh_lake(spark, str(tmp_path), database)
+    assert "1 processed or quarantined rows" in caplog.text
+
+
 def test_a_refresh_of_some_days_takes_their_late_files_only(spark, tmp_path, database):
     indented = json.dumps(json.loads(record("six")), indent=2)
     land_file(tmp_path / "raw", 6, "2026-01-06T10:00:00+00:00.json", indented)
