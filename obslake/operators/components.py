@@ -1,5 +1,6 @@
 """Connected components by repeated local contraction."""
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -17,23 +18,27 @@ EDGES_PER_CHUNK = 1_000_000
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
-    """Give every ``node`` named in the string columns ``left`` and ``right`` its ``component``.
+    """Give every ``node`` named in the columns ``left`` and ``right``, strings or integers, its ``component``.
 
     A pass sorts the edges into chunks of bounded size and contracts each chunk's components to one node each.
     Nodes that occur in several chunks link those, and the links are the edges of the next pass. When near
     nodes have near names, few links are left after one pass, however long the chains are. Every pass is
     stored in the shared folder, so a lost executor costs only its running tasks.
     """
-    layers = []
-    while not layers or not edges.isEmpty():
-        chunks = edges.repartitionByRange("left", "right").sortWithinPartitions("left", "right")
-        contracted = chunks.mapInPandas(partial(_contract_chunks, edges_per_chunk), "node string, root string")
-        roots = materialize(contracted, "components")
+    node_type = edges.schema["left"].dataType.simpleString()
+    edges, layers = materialize(edges, "edges"), []
+    while count := edges.count():
+        # Fewer, fuller chunks leave fewer links, whatever the session's number of partitions.
+        chunks = edges.orderBy("left", "right").coalesce(math.ceil(count / edges_per_chunk))
+        contraction = partial(_contract_chunks, edges_per_chunk)
+        roots = materialize(chunks.mapInPandas(contraction, f"node {node_type}, root {node_type}"), "components")
         layers.append(roots.groupBy("node").agg(F.min("root").alias("component")))
+        if count <= edges_per_chunk:
+            break
         links = roots.join(layers[-1], "node").where("component != root")
-        edges = links.selectExpr("component AS left", "root AS right").distinct()
+        edges = materialize(links.selectExpr("component AS left", "root AS right").distinct(), "edges")
 
-    labels = layers.pop()
+    labels = layers.pop() if layers else edges.toDF("node", "component")
     for layer in reversed(layers):
         merged = labels.selectExpr("node AS component", "component AS merged")
         labels = layer.join(merged, "component", "left").selectExpr("node", "coalesce(merged, component) AS component")
@@ -47,14 +52,14 @@ def _contract_chunks(edges_per_chunk: int, batches: Iterator[pd.DataFrame]) -> I
             held.append(batch.iloc[start : start + edges_per_chunk])
             size += len(held[-1])
             if size >= edges_per_chunk:
-                yield _contract(pd.concat(held))
+                yield contract(pd.concat(held))
                 held, size = [], 0
     if held:
-        yield _contract(pd.concat(held))
+        yield contract(pd.concat(held))
 
 
-def _contract(edges: pd.DataFrame) -> pd.DataFrame:
-    """Each node with the root of its component in this chunk.
+def contract(edges: pd.DataFrame) -> pd.DataFrame:
+    """Each ``node`` of a chunk of edges with the ``root`` of its component in that chunk.
 
     The root is the member with the least hash. Hashes order the nodes at random but alike in every chunk, so a
     chain shrinks by a constant factor in each pass even where the chunks cut it badly.
