@@ -24,6 +24,12 @@ _NO_SPREAD = 1e-9
 _NOISE_VARIANCE = 1.0
 _INITIALS = dict(zip("twh", METRICS))
 _SEASONS = ("DJF", "MAM", "JJA", "SON")
+_PAIRS = ["".join(pair) for pair in itertools.combinations_with_replacement(_INITIALS, 2)]
+_AREA_DEGREES = 10
+# A location's habits take in those of its area with the weight of this many readings, and an area's those of all.
+_BORROWED_READINGS = 8
+
+MIN_SCORE = 4.0
 
 
 def cluster_climates(observations: DataFrame, clusters: int = 5, min_readings: int = 24) -> DataFrame:
@@ -61,13 +67,15 @@ def cluster_climates(observations: DataFrame, clusters: int = 5, min_readings: i
     return min(attempts)[-1].transform(vectors).drop("features")
 
 
-def score_observations(observations: DataFrame, min_readings: int = 48) -> DataFrame:
+def score_observations(observations: DataFrame) -> DataFrame:
     """Score each complete, plausible reading by how unusual it is for its location and ``season``.
 
     ``score`` is the Mahalanobis distance from the mean of the three metrics there. It is high for an extreme
     value, and also for ordinary values that do not go together, such as heat with saturated air. ``main_cause``
-    is the metric that is hardest to explain by the other two. Both are null where the season has fewer than
-    ``min_readings``.
+    is the metric that is hardest to explain by the other two.
+
+    Every reading gets a score. The fewer readings a location has, the more its mean and covariance lean on those of
+    its area in that season. A reading is left out of what it is compared with, so it cannot hide in a short series.
     """
     season = F.get(F.lit(list(_SEASONS)), (F.month(utc_date("ingested_at")) % 12 / 3).cast("int"))
     rows = materialize(_complete_readings(observations), "complete-readings").withColumn("season", season)
@@ -83,21 +91,18 @@ def score_observations(observations: DataFrame, min_readings: int = 48) -> DataF
             "c_th * t + c_wh * w + c_hh * h AS p_h",
         )
     )
-    score = F.expr("sqrt(greatest((t * p_t + w * p_w + h * p_h) / determinant, 0))")
+    squared, own = F.expr("greatest((t * p_t + w * p_w + h * p_h) / determinant, 0)"), F.col("own_weight")
+    # The Sherman-Morrison formula takes the reading's own share out of the mean and the covariance.
+    score = F.sqrt(squared / F.greatest(1 - own * (1 + squared), F.lit(_NO_SPREAD)))
     surprises = [
         F.struct(F.expr(f"power(p_{name}, 2) / c_{name}{name} AS size"), F.lit(metric).alias("metric"))
         for name, metric in _INITIALS.items()
     ]
-    is_known = F.col("readings") >= min_readings
-    return weighted.select(
-        *OBSERVATION,
-        "season",
-        F.when(is_known, score).alias("score"),
-        F.when(is_known, F.greatest(*surprises)["metric"]).alias("main_cause"),
-    )
+    cause = F.greatest(*surprises)["metric"]
+    return weighted.select(*OBSERVATION, "season", score.alias("score"), cause.alias("main_cause"))
 
 
-def most_unusual(observations: DataFrame, min_score: float = 4.0) -> DataFrame:
+def most_unusual(observations: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """A review list: every reading that scores above ``min_score``, ranked from the most unusual.
 
     By chance alone, about one normally distributed reading in 900 scores above 4.
@@ -113,17 +118,19 @@ def _complete_readings(observations: DataFrame) -> DataFrame:
 
 def _seasonal_habits(rows: DataFrame) -> DataFrame:
     """Per location and season: the metrics' means, and their inverse covariance as cofactors and determinant."""
-    covariances = [
-        (F.covar_pop(_INITIALS[a], _INITIALS[b]) + (_NOISE_VARIANCE if a == b else 0)).alias(a + b)
-        for a, b in itertools.combinations_with_replacement(_INITIALS, 2)
-    ]
-    means = [F.avg(metric).alias(f"mean_{name}") for name, metric in _INITIALS.items()]
-    moments = rows.groupBy(*LOCATION, "season").agg(F.count("*").alias("readings"), *means, *covariances)
-    return moments.selectExpr(
-        *LOCATION,
-        "season",
-        "readings",
-        *(f"mean_{name}" for name in _INITIALS),
+    moments = {name: F.col(metric) for name, metric in _INITIALS.items()}
+    moments |= {a + b: moments[a] * moments[b] for a, b in _PAIRS}
+    sums = rows.groupBy(*LOCATION, "season").agg(
+        F.count("*").alias("readings"), *(F.sum(value).alias(name) for name, value in moments.items())
+    )
+    area = F.struct(*(F.rint(F.col(name) / _AREA_DEGREES).alias(name) for name in LOCATION))
+    local = materialize(sums.withColumn("area", area), "habits")
+    covariances = [f"{a}{b} - {a} * {b} + {_NOISE_VARIANCE if a == b else 0} AS {a}{b}" for a, b in _PAIRS]
+    habits = _blended_means(local, list(moments)).selectExpr(
+        *LOCATION, "season", "readings", "own_weight", *(f"{name} AS mean_{name}" for name in _INITIALS), *covariances
+    )
+    return habits.selectExpr(
+        f"* EXCEPT ({', '.join(_PAIRS)})",
         "ww * hh - wh * wh AS c_tt",
         "th * wh - tw * hh AS c_tw",
         "tw * wh - th * ww AS c_th",
@@ -132,3 +139,24 @@ def _seasonal_habits(rows: DataFrame) -> DataFrame:
         "tt * ww - tw * tw AS c_hh",
         "tt * c_tt + tw * c_tw + th * c_th AS determinant",
     )
+
+
+def _blended_means(local: DataFrame, sums: list[str]) -> DataFrame:
+    """Turn each location's ``sums`` into means that lean on its area's, which lean on the whole season's.
+
+    ``own_weight`` is the share that one of the location's readings has in them.
+    """
+
+    def totals(*keys: str) -> DataFrame:
+        return local.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ["readings", *sums]))
+
+    def lean(narrow: DataFrame, wide: DataFrame, keys: list[str]) -> DataFrame:
+        joined = narrow.join(wide.select(*keys, F.struct(*own).alias("wide")), keys)
+        weight = F.col("readings") + _BORROWED_READINGS
+        means = {name: (value + F.col("wide")[name] * _BORROWED_READINGS) / weight for name, value in own.items()}
+        return joined.withColumns(means).drop("wide")
+
+    own = {name: F.col(name) for name in sums} | {"own_weight": F.lit(1.0)}
+    seasons = totals("season").withColumns({name: value / F.col("readings") for name, value in own.items()})
+    areas = lean(totals("season", "area"), F.broadcast(seasons), ["season"])
+    return lean(local, areas, ["season", "area"])

@@ -35,6 +35,6 @@ def cluster_location_climates(spark: SparkSession, tables: str) -> DataFrame:
     return climate.cluster_climates(read_table(spark, tables, "weather_observations"))
 
 
-def score_unusual_observations(spark: SparkSession, tables: str) -> DataFrame:
+def score_unusual_observations(spark: SparkSession, tables: str, min_score: float = climate.MIN_SCORE) -> DataFrame:
     """A ranked review list of the readings that fit the usual weather of their place and season least."""
-    return climate.most_unusual(read_table(spark, tables, "weather_observations"))
+    return climate.most_unusual(read_table(spark, tables, "weather_observations"), min_score)

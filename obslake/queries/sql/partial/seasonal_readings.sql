@@ -1,4 +1,4 @@
--- The readings that score_unusual_observations scores, numbered by their location and season.
-SELECT dense_rank() OVER (ORDER BY latitude, longitude, month(ingested_at) % 12 // 3) AS habit, ${six_columns}
+-- The readings that score_unusual_observations scores, with the number of their season.
+SELECT month(ingested_at) % 12 // 3 AS season, ${six_columns}
 FROM ${temperature_readings}
 WHERE wind_speed_kmh BETWEEN 0 AND 400 AND humidity_pct BETWEEN 0 AND 100

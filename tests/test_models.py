@@ -1,6 +1,5 @@
 """The models: the right cases, accuracy on days they have not seen, and no peeking at those days."""
 
-import itertools
 import math
 import random
 from datetime import UTC, date, datetime
@@ -115,19 +114,29 @@ def test_fewer_different_climates_give_fewer_clusters(spark):
     assert groups == [(0, 1, 3), (1, 1, 3)]
 
 
-def mahalanobis(metrics):
-    centred = metrics - metrics.mean(axis=0)
-    precision = np.linalg.inv(np.cov(metrics.T, bias=True) + np.eye(3))
-    return np.sqrt((centred @ precision * centred).sum(axis=1)).tolist()
+def borrowed_scores(readings):
+    """For rows of season, time, place and metrics: the distance from the weighted other readings of the season."""
+    seasons, places = np.array([row[0] for row in readings]), np.array([row[2:4] for row in readings])
+    metrics, scores = np.array([row[4:] for row in readings]), np.zeros(len(readings))
+    places = np.nan_to_num(places, nan=1e9)
+    for season, *place in {(season, *place) for season, place in zip(seasons, places)}:
+        weights = (seasons == season) / np.sum(seasons == season)
+        for near in (np.rint(places / 10) == np.rint(np.divide(place, 10)), places == place):
+            members = (seasons == season) & near.all(axis=1)
+            weights = (members + 8 * weights) / (members.sum() + 8)
+        rest = max(1 - weights[members][0], 1e-9)
+        first, second = weights @ metrics, (metrics.T * weights) @ metrics + np.eye(3)
+        for index in np.flatnonzero(members):
+            own = metrics[index]
+            mean = (first - (1 - rest) * own) / rest
+            covariance = (second - (1 - rest) * np.outer(own, own)) / rest - np.outer(mean, mean)
+            scores[index] = math.sqrt((own - mean) @ np.linalg.solve(covariance, own - mean))
+    return scores.tolist()
 
 
 def test_every_unusual_reading_is_listed_in_the_order_of_its_score(spark, tables):
-    expected = []
     readings = rows_of(run_sql(statement("partial/seasonal_readings"), tables))
-    for _, members in itertools.groupby(readings, key=lambda reading: reading[0]):
-        rows = [reading[1:] for reading in members]
-        scores = mahalanobis(np.array([row[3:] for row in rows])) if len(rows) >= 48 else []
-        expected += [(*row, score) for row, score in zip(rows, scores) if score > 4]
+    expected = [(*row[1:], score) for row, score in zip(readings, borrowed_scores(readings)) if score > 4]
     listed = learning.score_unusual_observations(spark, tables).toArrow()
     assert_rows(listed.drop_columns(["review_rank", "season", "main_cause"]), expected, tolerance=1e-6)
     ranking = rows_of(listed.select(["review_rank", "score"]))
@@ -140,14 +149,21 @@ def test_ordinary_values_that_do_not_go_together_rank_first(spark):
     usual = np.column_stack([10 + 5 * warmth, rng.normal(30, 5, 600), 55 - 10 * warmth + rng.normal(0, 1.5, 600)])
     winter = np.vstack([usual, [17.0, 30.0, 70.0]])
     rows = [(at(hours=hour), 1.0, 2.0, *metrics) for hour, metrics in enumerate(winter.tolist())]
-    # The same reading is normal for this place in summer, and unscored where there is too little to compare with.
+    # The same reading is normal for this place in summer, and is scored even where it is the only one.
     rows += [(at(days=180, hours=hour), 1.0, 2.0, 17.0, 30.0, 70.0) for hour in range(60)]
     rows += [(at(), 5.0, 5.0, 17.0, 30.0, 70.0)]
     observations = table(spark, "weather_observations", rows)
 
-    distances = [*mahalanobis(winter), *[0.0] * 60, None]
+    distances = borrowed_scores([(row[0].month == 7, *row) for row in rows])
     scores = climate.score_observations(observations).select("ingested_at", "latitude", "score")
     assert_rows(scores, [(*row[:2], distance) for row, distance in zip(rows, distances)], tolerance=1e-6)
-    first = climate.most_unusual(observations).where("review_rank = 1")
+    first = climate.most_unusual(observations).where("review_rank <= 2")
     first = first.selectExpr("ingested_at", "season", "main_cause != 'wind_speed_kmh'")
-    assert_rows(first, [(at(hours=600), "DJF", True)])
+    assert_rows(first, [(at(hours=600), "DJF", True), (at(), "DJF", True)])
+
+
+def test_a_fault_among_ten_readings_is_ranked(spark):
+    usual = np.random.default_rng(3).normal([10, 20, 60], [2, 3, 4], (9, 3)).tolist()
+    rows = [(at(hours=hour), 1.0, 2.0, *metrics) for hour, metrics in enumerate([*usual, [59.0, 390.0, 60.0]])]
+    ranked = climate.most_unusual(table(spark, "weather_observations", rows), min_score=10)
+    assert_rows(ranked.select("review_rank", "temperature_c"), [(1, 59.0)])
