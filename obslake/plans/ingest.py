@@ -9,8 +9,8 @@ from obslake.functions.layout import object_key
 from obslake.functions.times import iso_utc
 from obslake.operators.responses import distinct_polls, landed_envelopes, with_outcome, with_request_url
 from obslake.schema import DEFAULT_SOURCE
-from obslake.sources.fetch import fetch_urls
-from obslake.sources.scratch import stored
+from obslake.sources.fetch import pending_answers
+from obslake.sources.scratch import materialize, stored
 from obslake.sources.zones import write_raw_bodies
 
 
@@ -27,8 +27,19 @@ def land_responses(
 
 def poll_targets(targets: DataFrame, **fetch_options) -> DataFrame:
     """Poll every enabled target once. A target that cannot be polled has its problem as its ``error``."""
+    return materialize(_pending_polls(targets, **fetch_options), "polls")
+
+
+def ingest(
+    targets: DataFrame, root: str, prefix: str = "raw", source: str = DEFAULT_SOURCE, **fetch_options
+) -> DataFrame:
+    """Poll every enabled target now, land the answers stamped with their arrival, and return the poll log."""
+    return _land(_pending_polls(targets, **fetch_options), root, prefix, source)
+
+
+def _pending_polls(targets: DataFrame, **fetch_options) -> DataFrame:
     requests = with_request_url(targets.where("enabled")).select("target_id", "problem", "url")
-    return fetch_urls(requests, **fetch_options).select(
+    return pending_answers(requests, **fetch_options).select(
         F.xxhash64("target_id", "polled_at").alias("poll_id"),
         "target_id",
         "polled_at",
@@ -39,13 +50,6 @@ def poll_targets(targets: DataFrame, **fetch_options) -> DataFrame:
     )
 
 
-def ingest(
-    targets: DataFrame, root: str, prefix: str = "raw", source: str = DEFAULT_SOURCE, **fetch_options
-) -> DataFrame:
-    """Poll every enabled target now, land the answers stamped with their arrival, and return the poll log."""
-    return _land(poll_targets(targets, **fetch_options), root, prefix, source)
-
-
 def _land(polls: DataFrame, root: str, prefix: str, source: str) -> DataFrame:
     log_folder = f"{root}/poll_log/run={uuid.uuid4().hex}"
     landed = F.col("outcome") == "landed"

@@ -1,5 +1,6 @@
 """Fetching a table of URLs on the executors."""
 
+import threading
 import time
 from collections.abc import Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -38,7 +39,15 @@ _CHUNK_BYTES = 1 << 16
 _BODIES_PER_BATCH = 1_000
 
 
-def fetch_urls(
+def fetch_urls(requests: DataFrame, **options) -> DataFrame:
+    """:func:`pending_answers`, stored before they are returned, so that reading them again never fetches again.
+
+    Only a task that is lost before it finishes repeats its requests.
+    """
+    return materialize(pending_answers(requests, **options), "fetch")
+
+
+def pending_answers(
     requests: DataFrame,
     url_column: str = "url",
     timeout: float = TIME_LIMIT_SECONDS,
@@ -52,13 +61,12 @@ def fetch_urls(
     and stops nothing. URLs and redirects outside ``schemes`` are refused, so that a table of targets cannot
     read an executor's files. At most ``tasks * connections_per_task`` requests are open at a time.
 
-    The answers are stored before they are returned, so reading them again never fetches again. Only a task
-    that is lost before it finishes repeats its requests.
+    ``timeout`` limits the whole request, redirects included. Nothing is stored: every action fetches again.
     """
     tasks = tasks or requests.sparkSession.sparkContext.defaultParallelism
     schema = T.StructType([*requests.drop(url_column).schema, *from_arrow_schema(_ANSWER)])
     fetch = partial(_fetch_batches, url_column, timeout, tuple(schemes), connections_per_task)
-    return materialize(requests.repartition(tasks).mapInArrow(fetch, schema), "fetch")
+    return requests.repartition(tasks).mapInArrow(fetch, schema)
 
 
 def fetch_text(requests: DataFrame, **options) -> DataFrame:
@@ -80,8 +88,8 @@ def fetch_json(requests: DataFrame, **options) -> DataFrame:
     return fetch_text(requests, **options).withColumn("payload", decode_json(F.col("body_text")))
 
 
-class _SchemeGuard(request.BaseHandler):
-    """Sees every request before any other handler, redirects included."""
+class _Guard(request.BaseHandler):
+    """Sees every request before any other handler, redirects included, in the thread of its :class:`_Download`."""
 
     def __init__(self, schemes: Collection[str]):
         self.schemes = schemes
@@ -90,6 +98,40 @@ class _SchemeGuard(request.BaseHandler):
         scheme = urlsplit(call.full_url).scheme
         if scheme not in self.schemes:
             raise ValueError(f"the scheme {scheme!r} is not allowed")
+        call.timeout = threading.current_thread().seconds_left()
+
+
+class _Download(threading.Thread):
+    """One request with one deadline. A socket's timeout restarts with every packet and does not cover name lookups,
+    so the request has a thread of its own, which its caller can stop waiting for."""
+
+    def __init__(self, opener: request.OpenerDirector, url: str, timeout: float):
+        super().__init__(daemon=True)
+        self.opener, self.url, self.deadline = opener, url, time.monotonic() + timeout
+        self.answer = {"error": "TimeoutError: no answer within the time limit"}
+
+    def seconds_left(self) -> float:
+        if (left := self.deadline - time.monotonic()) <= 0:
+            raise TimeoutError("no answer within the time limit")
+        return left
+
+    def run(self) -> None:
+        try:
+            with self.opener.open(urldefrag(self.url).url) as response:
+                self.answer = {"body": self._read(response), "status": response.status or 200}
+        except HTTPError as refusal:
+            refusal.close()
+            self.answer = {"status": refusal.code, "error": str(refusal)}
+        except (OSError, ValueError, HTTPException) as failure:
+            self.answer = {"error": f"{type(failure).__name__}: {failure}"}
+
+    def _read(self, response) -> bytes:
+        body = bytearray()
+        while self.seconds_left() and (chunk := response.read1(_CHUNK_BYTES)):
+            body += chunk
+        if outstanding := getattr(response, "length", None):
+            raise IncompleteRead(bytes(body), outstanding)
+        return bytes(body)
 
 
 def _fetch_batches(
@@ -99,7 +141,7 @@ def _fetch_batches(
     connections: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    fetch_one = partial(_fetch_one, request.build_opener(_SchemeGuard(schemes)), timeout)
+    fetch_one = partial(_fetch_one, request.build_opener(_Guard(schemes)), timeout)
     with ThreadPoolExecutor(connections) as pool:
         for batch in batches:
             for start in range(0, batch.num_rows, _BODIES_PER_BATCH):
@@ -111,25 +153,7 @@ def _fetch_batches(
 
 
 def _fetch_one(opener: request.OpenerDirector, timeout: float, url: str | None) -> dict:
-    started = time.monotonic()
-    try:
-        with opener.open(urldefrag(url or "").url, timeout=timeout) as response:
-            answer = {"body": _read_until(response, started + timeout), "status": response.status or 200}
-    except HTTPError as refusal:
-        refusal.close()
-        answer = {"status": refusal.code, "error": str(refusal)}
-    except (OSError, ValueError, HTTPException) as failure:
-        answer = {"error": f"{type(failure).__name__}: {failure}"}
-    return {**answer, "polled_at": datetime.now(UTC), "elapsed_ms": int((time.monotonic() - started) * 1000)}
-
-
-def _read_until(response, deadline: float) -> bytes:
-    """Read the whole body. A socket's timeout restarts with every packet, so a trickle needs a deadline."""
-    body = bytearray()
-    while chunk := response.read1(_CHUNK_BYTES):
-        if time.monotonic() > deadline:
-            raise TimeoutError("the body did not arrive within the time limit")
-        body += chunk
-    if outstanding := getattr(response, "length", None):
-        raise IncompleteRead(bytes(body), outstanding)
-    return bytes(body)
+    started, download = time.monotonic(), _Download(opener, url or "", timeout)
+    download.start()
+    download.join(timeout)
+    return {**download.answer, "polled_at": datetime.now(UTC), "elapsed_ms": int((time.monotonic() - started) * 1000)}

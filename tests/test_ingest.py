@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from obslake.plans.ingest import ingest, land_responses
-from obslake.sources import fetch
+from obslake.sources import fetch, files, scratch
 from obslake.sources.tables import small_frame
 from tests.support import assert_rows, at, data_files, rows_of, table
 
@@ -79,12 +79,22 @@ class CannedHttp(request.HTTPHandler):
 )
 def test_http_answers_are_taken_as_they_come_without_retry(wire, delay, status, error):
     feed = CannedHttp(wire, delay)
-    opener = request.build_opener(fetch._SchemeGuard(fetch.WEB_SCHEMES), request.ProxyHandler({}), feed)
+    opener = request.build_opener(fetch._Guard(fetch.WEB_SCHEMES), request.ProxyHandler({}), feed)
     answer = fetch._fetch_one(opener, 1, "http://feed.example/v1")
     assert (answer.get("status"), feed.calls) == (status, 1)
     assert error in answer["error"] if error else answer["body"] == b"{}"
 
 
+@pytest.mark.parametrize("delay", [0.4, 3])
+def test_one_deadline_covers_slow_headers_and_all_redirects(delay):
+    feed = CannedHttp(b"HTTP/1.1 302 Moved\r\nLocation: further/\r\n\r\n", delay)
+    opener = request.build_opener(fetch._Guard(fetch.WEB_SCHEMES), request.ProxyHandler({}), feed)
+    answer = fetch._fetch_one(opener, 1, "http://feed.example/v1/")
+    assert "TimeoutError" in answer["error"] and answer["elapsed_ms"] < 2000
+    time.sleep(1)
+    assert feed.calls <= 3
+
+
 def test_landing_appends_one_record_per_poll(spark, tmp_path):
     last_instant = at(days=-5, microseconds=-1)
     first = [(1, 7, last_instant, 200, 9, b'{"a":\n1}'), (2, 7, last_instant, 200, 9, b'{"a":\n1}')]
@@ -112,7 +122,8 @@ def test_live_ingest_polls_enabled_targets_and_stamps_them_now(spark, tmp_path):
         (3, None, endpoint, 5.0, 5.0, ["t"], True),
         (4, None, endpoint, 99.0, 2.0, ["t"], True),
     ]
-    before = datetime.now(UTC)
+    before, working_space = datetime.now(UTC), f"{scratch.shared_folder(spark)}/obslake/*"
+    in_use = files.matches(spark, working_space)
     log = ingest(table(spark, "poll_targets", targets), str(tmp_path / "lake"), schemes=["file"], tasks=2)
 
     outcomes = log.selectExpr("target_id", "outcome", "split_part(error, ':', 1)")
@@ -120,3 +131,4 @@ def test_live_ingest_polls_enabled_targets_and_stamps_them_now(spark, tmp_path):
     [(_, envelope)] = landed(tmp_path / "lake/raw")
     assert envelope["payload"] == {"latitude": 1.02}
     assert before <= datetime.fromisoformat(envelope["ingested_at"]) <= datetime.now(UTC)
+    assert files.matches(spark, working_space) == in_use
