@@ -18,12 +18,14 @@ def decode_json(text: Column) -> Column:
     """A variant if ``text`` is exactly one RFC 8259 value, else null. JSON ``null`` is a non-null variant.
 
     ``try_parse_json`` stops after the first value and ignores whatever follows. To notice such a tail, the
-    text is also skimmed as the first element of ``[text, seal]``: the seal is the second element only if
+    text is parsed as the first element of ``[text, seal]``: the seal is the second element only if
     nothing else came between. It is a hash of the text, so that the text cannot bring its own.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-    return F.when(F.get_json_object(sealed, "$[1]") == seal, F.try_parse_json(text))
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    # Filtering a list of one uses the parsed value twice without parsing twice.
+    intact = F.filter(F.array(sealed), lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == seal)
+    return member(F.get(intact, 0), "$[0]")
 
 
 def member(document: Column | str, path: str) -> Column:

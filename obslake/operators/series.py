@@ -7,8 +7,8 @@ series into slices of time and work in up to three steps:
 2. only the rows on a slice's edges meet in one partition per key, while inner rows stay in a lane of their own;
 3. where needed, what an edge row has learned is handed to the rest of its slice.
 
-The largest partition is thus one slice of one key, or two rows per slice of the calendar. The plans are
-linear: the input is read once, and there is no join.
+The largest partition is thus one slice of one key, or two rows per slice of the calendar. The input is read
+once.
 """
 
 from collections.abc import Mapping, Sequence
@@ -128,30 +128,42 @@ def rolling_statistics(rows: DataFrame, keys: Sequence[str], time: str, value: s
 
     The span excludes its start and includes its end. Spark would aggregate a sliding frame afresh for every
     row, which is quadratic for a busy key. Here the span is the sum of three parts that each take one pass: the
-    row's own slice so far, the whole slices before it, and the rest of the slice in which the span starts.
+    row's own slice so far, the whole slices before it, and the rest of the slice in which the span starts. Rows are
+    shuffled once; the middle part is computed from the slices' totals.
     """
     span = hours * HOUR // ROLLING_SLICE_SECONDS
     merge = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
-    points = rows.groupBy(*keys, time).agg(*(F.expr(f"{name}({value})").alias(name) for name in merge))
-    # Each point appears in its own slice, and again as a leaver in the slice in which it drops out of the span.
-    paired = points.select("*", F.explode(F.lit([False, True])).alias("_leaver")).withColumns(
-        {
-            _SLICE: epoch_slot(time, ROLLING_SLICE_SECONDS) + F.col("_leaver").cast("int") * span,
-            "_offset": F.pmod(F.unix_micros(time), ROLLING_SLICE_SECONDS * MICROS),
-        }
+    # Spark rewrites floating-point keys for each operator, and would shuffle again. It leaves their hash alone.
+    place = ["_hash", _SLICE, "_key"]
+    # Each row appears in its own slice, and again as a leaver in the slice in which it drops out of the span.
+    paired = (
+        rows.select(F.struct(*keys).alias("_key"), time, value, F.explode(F.lit([False, True])).alias("_leaver"))
+        .withColumn(_SLICE, epoch_slot(time, ROLLING_SLICE_SECONDS) + F.col("_leaver").cast("int") * span)
+        .where(F.col(_SLICE).isNotNull())
+        .withColumn("_hash", F.xxhash64(_SLICE, "_key"))
+        .repartition("_hash")
+        .groupBy(*place, time, "_leaver")
+        .agg(*(F.expr(f"{name}({value})").alias(name) for name in merge))
+        .withColumn("_offset", F.pmod(F.unix_micros(time), ROLLING_SLICE_SECONDS * MICROS))
     )
     # At equal offsets the leaver is exactly one span old. It sorts after the own row and so stays outside.
-    backwards = Window.partitionBy(*keys, _SLICE).orderBy(F.desc("_offset"), "_leaver")
-    forwards = Window.partitionBy(*keys, _SLICE).orderBy("_offset")
+    backwards = Window.partitionBy(*place).orderBy(F.desc("_offset"), "_leaver")
+    forwards = Window.partitionBy(*place).orderBy("_offset")
     leaver = F.col("_leaver")
     tails = {f"tail_{name}": how(F.when(leaver, F.col(name))).over(_so_far(backwards)) for name, how in merge.items()}
     heads = {f"head_{name}": how(name).over(_so_far(forwards)) for name, how in merge.items()}
-    middles = {f"middle_{name}": how(f"head_{name}") for name, how in merge.items()}
-    ends = paired.withColumns(tails).where(~leaver).withColumns({**heads, _LANE: _lane(on_edge=_is_last(forwards))})
-    parts = _share(_from_earlier_slices(ends, keys, middles, reach=span - 1), keys, list(middles))
+    ends = paired.withColumns(tails).where(~leaver).withColumns(heads)
+    # Leavers are masked rather than filtered, so that both branches read the same shuffle.
+    own = [how(F.when(~leaver, F.col(name))).alias(name) for name, how in merge.items()]
+    totals = paired.groupBy(*place).agg(*own).where("count IS NOT NULL")
+    earlier = Window.partitionBy("_key").orderBy(_SLICE).rangeBetween(1 - span, -1)
+    middles = [how(name).over(earlier).alias(f"middle_{name}") for name, how in merge.items()]
+    # As a range, the exact comparison stays out of the join's keys.
+    same_place = F.struct(*place).between(F.col("_place"), F.col("_place"))
+    parts = ends.join(totals.select("_hash", F.struct(*place).alias("_place"), *middles), "_hash").where(same_place)
     count = "head_count + zeroifnull(middle_count) + zeroifnull(tail_count)"
     return parts.selectExpr(
-        *keys,
+        "_key.*",
         time,
         f"{count} AS count",
         "least(head_min, middle_min, tail_min) AS min",
