@@ -4,22 +4,25 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obslake.errors import TableNotReady
-from obslake.plans import crawl, ingest, load, maintain, refresh, serve, transform
+from obslake.errors import LakeError, TableNotReady
+from obslake.plans import archive, crawl, ingest, load, maintain, refresh, serve, transform
+from obslake.plans.snapshot import SNAPSHOT_TABLE, Snapshot
 from obslake.queries import all_queries
 from obslake.reports.zones import inventory
 from obslake.schema import DEFAULT_SOURCE
 from obslake.session import get_session
-from obslake.sources import catalog, zones
+from obslake.sources import catalog, files, zones
 from obslake.sources.fetch import WEB_SCHEMES
 from obslake.sources.listing import list_objects
 from obslake.sources.tables import read_table, stream_table, table_path
+from obslake.sources.warehouse import create_warehouse
 from obslake.streaming import lake as streams
 
+EXIT_REFUSED = 1
 EXIT_TABLE_NOT_READY = 3
 EXIT_NO_DATA = 4
 
@@ -33,6 +36,7 @@ _ARGUMENTS = {
     "project": {"help": "project name, from which the database is named"},
     "progress": {"help": "folder in which the stream keeps its progress"},
     "raw": {"help": "folder of the raw zone"},
+    "processed": {"help": "folder of the processed zone"},
     "output": {"help": "folder to write to"},
     "quarantine": {"help": "folder for the records that cannot be used"},
     "warehouse": {"help": "full name of the warehouse table"},
@@ -42,7 +46,6 @@ _ARGUMENTS = {
     "--source": {"default": DEFAULT_SOURCE, "help": "feed name for the envelopes (default: %(default)s)"},
     "--every": {"help": "keep running with this interval, such as '1 hour'"},
     "--days": {"nargs": "+", "type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "only these days"},
-    "--whole-files": {"action": "store_true", "help": "raw files hold one record each, on any number of lines"},
 }
 
 
@@ -57,6 +60,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except TableNotReady as failure:
         print(json.dumps({"error": "table not ready", "detail": str(failure)}))
         return EXIT_TABLE_NOT_READY
+    except LakeError as failure:
+        print(json.dumps({"error": "refused", "detail": str(failure)}))
+        return EXIT_REFUSED
 
 
 def _poll(spark, tables, root, every, **options):
@@ -94,6 +100,17 @@ def _crawl(spark, **options):
         print(json.dumps(change._asdict()))
 
 
+def _crawl_mixed(spark, root, database):
+    """Catalog a processed zone whose files store a column now as integers and now as doubles."""
+    catalog.create_database(spark, database, f"{root}/warehouse")
+    _show(maintain.crawl_mixed_zone(spark, database, f"{root}/processed"))
+
+
+def _crawl_transform(spark, root, database, output):
+    """Crawl the raw zone, then flatten the table that was cataloged and append all of it to a Parquet folder."""
+    transform.crawl_and_transform(spark, root, database, output)
+
+
 def _transform(spark, **options):
     """Flatten a cataloged raw table and append all of it to a Parquet folder."""
     transform.transform_table(spark, **options)
@@ -104,14 +121,14 @@ def _transform_stream(spark, raw, output, quarantine, progress, **options):
     streams.transform_new_files(spark, raw, output, quarantine, progress, **options).awaitTermination()
 
 
-def _backfill(spark, raw, output, days):
-    """Rebuild the given days of a processed zone from the raw zone."""
-    transform.backfill_days(zones.read_raw(spark, raw, days), output, days)
+def _backfill(spark, raw, output, quarantine, days):
+    """Rebuild the given days of a processed zone and its quarantine from the raw zone, as a refresh would."""
+    refresh.backfill_zone(spark, raw, output, quarantine, days)
 
 
 def _refresh(spark, **options):
-    """The hourly workflow: crawl raw, validate, transform, crawl processed."""
-    print(refresh.refresh_lake(spark, **options))
+    """The hourly workflow for the days that changed: crawl raw, validate, transform, crawl processed."""
+    print(json.dumps(refresh.refresh_lake(spark, **options)._asdict()))
 
 
 def _run_all(spark, tables, root, database, source):
@@ -121,12 +138,37 @@ def _run_all(spark, tables, root, database, source):
 
 def _load(spark, tables, warehouse, quarantine):
     """Append the valid landed objects to the typed warehouse table."""
-    load.load_objects(read_table(spark, tables, "raw_objects", spread=True), warehouse, quarantine)
+    load.load_objects(read_table(spark, tables, "raw_objects"), warehouse, quarantine)
+
+
+def _merge(spark, processed, warehouse, quarantine):
+    """Upsert a processed zone into the warehouse table by time and place."""
+    load.merge_processed(zones.scan_processed(spark, processed), warehouse, quarantine)
+
 
+def _load_stream(spark, processed, warehouse, quarantine, progress, every):
+    """Append the rows that a processed zone gains to the warehouse table, each once."""
+    arriving = zones.stream_processed(spark, processed, scheduled=every is not None)
+    streams.load_distinct(arriving, warehouse, quarantine, progress, every).awaitTermination()
 
-def _compact(spark, raw, output, quarantine, whole_files):
+
+def _archive(spark, warehouse, archive_table, before):
+    """Move old observations from the warehouse table to an archive table."""
+    create_warehouse(spark, warehouse)
+    print(json.dumps({"moved": archive.archive_before(spark, warehouse, archive_table, before)}))
+
+
+def _snapshot(spark, root, database, every):
+    """Fold the files that the processed zone gains into the snapshot from which `latest` answers."""
+    catalog.create_database(spark, database, f"{root}/warehouse")
+    arriving = zones.stream_processed(spark, f"{root}/processed", scheduled=every is not None)
+    snapshot = Snapshot(spark, f"{root}/{SNAPSHOT_TABLE}", database)
+    streams.maintain_latest(arriving, snapshot, f"{root}/progress/snapshot", every).awaitTermination()
+
+
+def _compact(spark, raw, output, quarantine):
     """Pack a raw zone's many small files into a new zone of few large ones."""
-    objects = zones.read_raw_bodies(spark, raw, whole_files=whole_files).withColumnRenamed("source_file", "object_key")
+    objects = zones.read_raw_bodies(spark, raw).withColumnRenamed("source_file", "object_key")
     _show(maintain.compact_objects(objects, output, quarantine))
 
 
@@ -135,11 +177,17 @@ def _collect_objects(spark, root, tables, prefix):
     zones.read_objects(spark, root, prefix).hint("rebalance").write.parquet(table_path(tables, "raw_objects"))
 
 
-def _latest(spark, database, table, crawl_first):
-    """Print the latest observation as JSON."""
-    if crawl_first:
+def _latest(spark, database, table, location, crawl_first):
+    """Print the latest observation as JSON, from the database's snapshot if it has one."""
+    if crawl_first and not table and files.exists(spark, f"{crawl_first}/{SNAPSHOT_TABLE}"):
+        catalog.create_database(spark, database, f"{crawl_first}/warehouse")
+        Snapshot(spark, f"{crawl_first}/{SNAPSHOT_TABLE}", database).publish()
+    elif crawl_first:
         _crawl_zone(spark, crawl_first, database, "processed")
-    newest = serve.serve_latest(spark, database, table).first()
+    if location or (not table and spark.catalog.tableExists(f"{database}.{SNAPSHOT_TABLE}")):
+        newest = serve.serve_from_snapshot(spark, database, location).first()
+    else:
+        newest = serve.serve_latest(spark, database, table or "processed").first()
     print(newest.document if newest else json.dumps({"error": serve.NO_DATA}))
     return 0 if newest else EXIT_NO_DATA
 
@@ -165,10 +213,10 @@ def _query(spark, tables, name, output):
         _show(result)
 
 
-def _crawl_zone(spark, root, database, zone, days=None, whole_files=False) -> crawl.Crawl:
+def _crawl_zone(spark, root, database, zone, days=None) -> crawl.Crawl:
     catalog.create_database(spark, database, f"{root}/warehouse")
     if zone == "raw":
-        return crawl.crawl_raw(spark, database, f"{root}/raw", days, whole_files)
+        return crawl.crawl_raw(spark, database, f"{root}/raw", days)
     return crawl.crawl_processed(spark, database, f"{root}/processed", days)
 
 
@@ -194,18 +242,28 @@ def _parser() -> argparse.ArgumentParser:
     command(_land, "tables", "root", "--prefix", "--source")
     command(_land_stream, "tables", "root", "progress", "--prefix", "--source", "--every")
     command(_register, "root", "project")
-    command(_crawl, "root", "database", "--days", "--whole-files").add_argument("zone", choices=["raw", "processed"])
+    command(_crawl, "root", "database", "--days").add_argument("zone", choices=["raw", "processed"])
+    command(_crawl_mixed, "root", "database")
+    command(_crawl_transform, "root", "database", "output")
     bulk = command(_transform)
     for option in ("--job-name", "--source-database", "--source-table", "--target-path"):
         bulk.add_argument(option, required=True)
-    command(_transform_stream, "raw", "output", "quarantine", "progress", "--every", "--whole-files")
-    command(_backfill, "raw", "output").add_argument("--days", required=True, **_ARGUMENTS["--days"])
-    command(_refresh, "root", "database", "--days", "--whole-files")
+    command(_transform_stream, "raw", "output", "quarantine", "progress", "--every")
+    command(_backfill, "raw", "output", "quarantine").add_argument("--days", required=True, **_ARGUMENTS["--days"])
+    command(_refresh, "root", "database", "--days")
     command(_run_all, "tables", "root", "database", "--source")
     command(_load, "tables", "warehouse", "quarantine")
-    command(_compact, "raw", "output", "quarantine", "--whole-files")
+    command(_merge, "processed", "warehouse", "quarantine")
+    command(_load_stream, "processed", "warehouse", "quarantine", "progress", "--every")
+    old = command(_archive, "warehouse")
+    old.add_argument("archive_table", help="full name of the archive table")
+    old.add_argument("--before", required=True, type=datetime.fromisoformat, help="such as 2026-01-01T00:00Z")
+    command(_snapshot, "root", "database", "--every")
+    command(_compact, "raw", "output", "quarantine")
     command(_collect_objects, "root", "tables", "--prefix")
-    command(_latest, "database", "--table", "--crawl-first")
+    latest = command(_latest, "database", "--crawl-first").add_mutually_exclusive_group()
+    latest.add_argument("--table", help="scan this table instead of reading the snapshot")
+    latest.add_argument("--location", nargs=2, type=float, metavar=("LATITUDE", "LONGITUDE"), help="only this place")
     command(_preview, "database", "--table", "--crawl-first")
     command(_inventory, "root", "--prefix")
     query = command(_query, "tables")

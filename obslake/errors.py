@@ -11,3 +11,7 @@ class TableNotReady(LakeError):
 
 class RowCountMismatch(LakeError):
     """A rewrite does not hold as many rows as went into it."""
+
+
+class TypeConflict(LakeError):
+    """The files of a zone store one column in types that cannot be read together."""

@@ -16,6 +16,11 @@ def day_folder(day: date) -> str:
     return f"year={day.year:04d}/month={day.month:02d}/day={day.day:02d}"
 
 
+def own_day_folder() -> Column:
+    """The folder that a row's partition values name, relative to its zone."""
+    return F.concat_ws("/", *(F.concat(F.lit(f"{part}="), part) for part in DATE_PARTS))
+
+
 def date_parts(time_text: Column | str) -> dict[str, Column]:
     """Zero-padded ``year``, ``month`` and ``day`` of text that starts ``YYYY-MM-DD``, else three nulls."""
     return _capture_parts(time_text, r"\A(\d{4})-(\d\d)-(\d\d)")

@@ -1,7 +1,7 @@
 """Landed records: parsing, validating, repairing and flattening them into observations.
 
 Functions here take either typed raw records, with a ``payload`` struct, or schemaless ones, whose JSON text
-is in ``body``. None of them shuffles, and none fails on a bad record.
+is in ``body``. None of them shuffles, and none fails on a bad body.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from obslake.functions.documents import decode_json, is_object, member, number_at, text_at, value_at
 from obslake.functions.layout import folder_parts, in_dated_zone
 from obslake.functions.times import parse_instant
-from obslake.schema import WEATHER, Field, FieldMapping
+from obslake.schema import DATE_PARTS, WEATHER, Field, FieldMapping
 
 # For each unit a payload may declare: its zero point and its size, relative to °C and km/h.
 TEMPERATURE_UNITS = {"°C": (0.0, 1.0), "°F": (32.0, 1 / 1.8)}
@@ -38,7 +38,8 @@ def dated_objects(objects: DataFrame, prefix: str = "raw") -> DataFrame:
 def flatten(raw: DataFrame, mapping: FieldMapping = WEATHER, keep: Sequence[str] = ()) -> DataFrame:
     """Typed raw records as observations, followed by the columns in ``keep``. Values are only renamed.
 
-    A field that the schema lacks, because a crawl has never seen it, is null.
+    A field that the schema lacks is null. Text where the mapping expects another type fails the job, because ``55``
+    and ``"55"`` can no longer be told apart: read JSON with the mapping's own schema rather than a crawled one.
     """
     payload_type = raw.schema["payload"].dataType
     return raw.select("ingested_at", *(_struct_field(field, payload_type) for field in mapping), *keep)
@@ -99,6 +100,17 @@ def without_valid_bodies(judged: DataFrame) -> DataFrame:
     return judged.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
 
 
+def observations_or_rejects(judged: DataFrame, mapping: FieldMapping = WEATHER) -> DataFrame:
+    """The result of :func:`with_reason`, flattened. Only rejects keep their ``body``."""
+    return without_valid_bodies(judged.select(*judged.drop("document").columns, *_observation(mapping)))
+
+
+def split_outputs(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split a raw zone's :func:`observations_or_rejects` into the rows of the processed zone and of the quarantine."""
+    valid, rejects = split_invalid(rows)
+    return valid.drop("source_file", "body"), rejects.select("source_file", "reason", "body", *DATE_PARTS)
+
+
 def repair(objects: DataFrame, mapping: FieldMapping = WEATHER) -> DataFrame:
     """Flatten the objects that mechanical repairs make valid, and name the ``repairs``.
 
@@ -159,6 +171,8 @@ def _struct_field(field: Field, data_type: T.DataType) -> Column:
             value, data_type = value.getField(step), data_type[step].dataType
         else:
             value, data_type = F.lit(None), T.NullType()
+    if isinstance(data_type, T.StringType) and field.type != "string":
+        value = F.when(value.isNotNull(), F.raise_error(f"payload.{field.path} was read as text, not {field.type}"))
     return value.try_cast(field.type).alias(field.name)
 
 

@@ -5,11 +5,13 @@ import re
 from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from obslake.errors import TypeConflict
 from obslake.operators.records import with_reason
 from obslake.schema import DATE_PARTS
 
@@ -41,15 +43,20 @@ def infer_json_schema(records: DataFrame) -> InferredSchema:
     Integers mixed with other numbers give ``double``. Any other mixture, and a member that is always null,
     gives ``string``, as which Spark's JSON reader accepts every value.
     """
-    shape, valid, skipped = (
-        with_reason(records)
-        .agg(
-            F.expr("schema_of_variant_agg(document) FILTER (WHERE reason IS NULL)"),
-            F.expr("count_if(reason IS NULL)"),
-            F.count("reason"),
-        )
-        .first()
-    )
+    return inferred_schema(*with_reason(records).agg(*shape_aggregates()).first())
+
+
+def shape_aggregates() -> list[Column]:
+    """What :func:`inferred_schema` needs to know of judged records. A job that parses them anyway can observe it."""
+    return [
+        F.expr("schema_of_variant_agg(if(reason IS NULL, document, NULL)) AS shape"),
+        F.expr("count_if(reason IS NULL) AS valid"),
+        F.count("reason").alias("skipped"),
+    ]
+
+
+def inferred_schema(shape: str, valid: int, skipped: int) -> InferredSchema:
+    """The schema that the values of :func:`shape_aggregates` stand for."""
     if not valid:
         return InferredSchema(T.StructType(), valid, skipped)
     ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", shape)
@@ -64,6 +71,10 @@ def infer_parquet_schema(spark: SparkSession, folders: Collection[str]) -> T.Str
         if failure.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return T.StructType()
+    except Py4JJavaError as failure:
+        if "CANNOT_MERGE_SCHEMAS" not in str(failure):
+            raise
+        raise TypeConflict("the files store a column in different types; `crawl-mixed` repairs that") from failure
     return T.StructType([field for field in merged if field.name not in DATE_PARTS])
 
 

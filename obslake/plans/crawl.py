@@ -1,8 +1,6 @@
 """Crawls: bring the catalog up to date with the files. What has vanished is logged and kept."""
 
 import logging
-from collections.abc import Collection
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,36 +37,48 @@ class Crawl(NamedTuple):
 
 
 def crawl_raw(
-    spark: SparkSession,
-    database: str,
-    path: str,
-    days: Collection[date] | None = None,
-    whole_files: bool = False,
+    spark: SparkSession, database: str, path: str, days: zones.Days | None = None, known: T.StructType | None = None
 ) -> Crawl:
     """Infer the nested schema of the raw zone's valid records, and catalog it with its date partitions.
 
-    With ``days`` only those are read. Types then only widen, and no field is reported missing.
+    With ``days`` only those are read. Types then only widen, and no field is reported missing. ``known`` is the schema
+    to compare with, if that is kept elsewhere. Unlike a table's, it may have names that differ only in case.
     """
-    inferred = infer_json_schema(zones.read_raw_bodies(spark, path, days, whole_files))
+    days = days if days is None else zones.existing_days(spark, path, days)
+    inferred = infer_json_schema(zones.read_raw_bodies(spark, path, days))
     log.info("crawled %d records of %s and skipped %d", inferred.records, path, inferred.skipped)
-    crawl = _update_table(spark, database, path, "json", inferred.schema, by_day=True, partial=days is not None)
-    return crawl._replace(skipped_records=inferred.skipped)
+    return catalog_raw(spark, database, path, inferred.schema, days, known)._replace(skipped_records=inferred.skipped)
+
+
+def catalog_raw(
+    spark: SparkSession,
+    database: str,
+    path: str,
+    found: T.StructType,
+    days: list[str] | None = None,
+    known: T.StructType | None = None,
+) -> Crawl:
+    """The second half of :func:`crawl_raw`, for a job that has ``found`` the schema of the day folders itself."""
+    return _update_table(spark, database, path, "json", found, True, days, known)
 
 
 def crawl_processed(
     spark: SparkSession,
     database: str,
     path: str,
-    days: Collection[date] | None = None,
+    days: zones.Days | None = None,
     by_day: bool | None = None,
+    known: T.StructType | None = None,
 ) -> Crawl:
-    """Merge the schemas of a zone's Parquet files, or of those of ``days``, and catalog the zone.
+    """Merge the schemas of a zone's Parquet files, and catalog the zone. See :func:`crawl_raw` for the options.
 
-    Unless ``by_day`` is given, the table has date partitions if the zone has date folders.
+    Unless ``by_day`` is given, the table has date partitions if the zone has date folders. Raises ``TypeConflict`` if
+    the files disagree about a column's type.
     """
-    found = infer_parquet_schema(spark, [path] if days is None else zones.day_folders(spark, path, days))
+    days = days if days is None else zones.existing_days(spark, path, days)
+    found = infer_parquet_schema(spark, [path] if days is None else [f"{path}/{day}" for day in days])
     by_day = zones.is_dated(spark, path) if by_day is None else by_day
-    return _update_table(spark, database, path, "parquet", found, by_day, partial=days is not None)
+    return _update_table(spark, database, path, "parquet", found, by_day, days, known)
 
 
 def column_report(spark: SparkSession, crawl: Crawl) -> DataFrame:
@@ -80,7 +90,7 @@ def column_report(spark: SparkSession, crawl: Crawl) -> DataFrame:
             F.lit(path).alias("field_path"),
             F.lit(new_type).alias("data_type"),
             F.lit(change).alias("change"),
-            F.count(F.col(f"`{path.replace('`', '``')}`") if path in in_files else F.lit(None)).alias("filled_rows"),
+            F.count(catalog.quote_column(path) if path in in_files else F.lit(None)).alias("filled_rows"),
         )
         for path, change, _, new_type in crawl.changes
     ]
@@ -133,13 +143,15 @@ def _update_table(
     file_format: str,
     found: T.StructType,
     by_day: bool,
-    partial: bool = False,
+    days: list[str] | None,
+    known: T.StructType | None,
 ) -> Crawl:
-    old = catalog.registered_schema(spark, catalog.table_name(database, path))
+    old = catalog.registered_schema(spark, catalog.table_name(database, path)) if known is None else known
+    partial = days is not None
     schema = without_name_clashes(evolve_schema(old, found, widen=partial), reserved=DATE_PARTS)
     if not schema.fields:
         schema = RAW if file_format == "json" else PROCESSED
-    table = catalog.register_table(spark, database, path, file_format, schema, by_day)
+    table = catalog.register_table(spark, database, path, file_format, schema, by_day, days=days)
     changes = schema_changes(old, schema if partial else found)
     for change in changes:
         if change.change == "missing":

@@ -1,4 +1,4 @@
-"""Loading the warehouse: appending to its catalog table, or merging into a versioned copy by key."""
+"""Loading the warehouse: appending to its catalog table, or merging into it by key."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +8,11 @@ from obslake.functions.times import parse_instant
 from obslake.operators.records import split_invalid, to_warehouse, validate_and_flatten, without_valid_bodies
 from obslake.operators.skew import attach_facts
 from obslake.plans.quarantine import add_to_quarantine
-from obslake.schema import LOCATION, METRICS, OBSERVATION, WAREHOUSE
+from obslake.schema import LOCATION, METRICS, OBSERVATION
 from obslake.sources import zones
-from obslake.sources.scratch import cached, materialize
-from obslake.sources.versioned import VersionedTable, utc_days
-from obslake.sources.warehouse import append_to_warehouse, create_warehouse
+from obslake.sources.scratch import cached, stored
+from obslake.sources.versioned import utc_day
+from obslake.sources.warehouse import append_to_warehouse, create_warehouse, days_of, read_warehouse, replace_days
 
 MERGE_KEY = ["ingested_at", *LOCATION]
 
@@ -34,36 +34,30 @@ def load_processed(spark: SparkSession, path: str, table: str) -> None:
     append_to_warehouse(to_warehouse(zones.scan_processed(spark, path)), table)
 
 
-def mergeable_warehouse(spark: SparkSession, folder: str) -> VersionedTable:
-    """The warehouse in the form that can be corrected in place. Fill it once with its ``replace``."""
-    return VersionedTable(spark, folder, WAREHOUSE, time="ingested_at")
-
-
-def merge_processed(processed: DataFrame, warehouse: VersionedTable, set_aside_path: str) -> DataFrame:
+def merge_processed(processed: DataFrame, table: str, set_aside_path: str) -> DataFrame:
     """Upsert processed rows by instant and location, and return the whole table with each row's ``action``.
 
     The top-ranking source row of a key is ``inserted``, or has ``replaced`` all stored rows of that key. Other
-    stored rows are ``kept``. Only the days of the source are read and rewritten. Source rows without a usable
-    key are appended to ``set_aside_path``.
+    stored rows are ``kept``. Only the days of the source are read and rewritten, and they change all at once. Source
+    rows without a usable key are appended to ``set_aside_path``.
     """
-    has_key = all_present(["instant", *LOCATION])
+    spark, has_key = processed.sparkSession, all_present(["instant", *LOCATION])
+    create_warehouse(spark, table)
     with cached(processed.withColumn("instant", parse_instant(F.col("ingested_at")))) as parsed:
         zones.set_aside(parsed.where(~has_key).drop("instant"), set_aside_path)
         source = parsed.where(has_key).withColumn("ingested_at", F.col("instant"))
-        days = utc_days(source, "ingested_at")
-        changes = materialize(_changes_by_key(warehouse.read(days), source), "merge")
-
-    def with_action(rows: DataFrame) -> DataFrame:
-        labelled = attach_facts(rows, changes.drop("winner"), MERGE_KEY, weight="stored_rows")
-        return labelled.fillna({"action": "kept"}).select(*OBSERVATION, "action")
-
-    kept = with_action(warehouse.read(days)).where("action = 'kept'").drop("action")
-    warehouse.replace(kept.unionByName(changes.where("action != 'kept'").select(*MERGE_KEY, "winner.*")), days)
-    untouched = warehouse.read(set(warehouse.days()) - set(days)).withColumn("action", F.lit("kept"))
-    return with_action(warehouse.read(days)).unionByName(untouched)
-
-
-def _changes_by_key(stored: DataFrame, source: DataFrame) -> DataFrame:
+        days = days_of(source)
+        current = read_warehouse(spark, table, days)
+        with stored(_changes_by_key(current, source), "merge") as changes:
+            labelled = attach_facts(current, changes.drop("winner"), MERGE_KEY, weight="stored_rows")
+            kept = labelled.fillna({"action": "kept"}).where("action = 'kept'").select(*OBSERVATION, "action")
+            winners = changes.where("action != 'kept'").select(*MERGE_KEY, "winner.*", "action")
+            merged = replace_days(kept.unionByName(winners), table, days)
+    untouched = read_warehouse(spark, table).where(~utc_day("ingested_at").isin(days))
+    return merged.unionByName(untouched.withColumn("action", F.lit("kept")))
+
+
+def _changes_by_key(current: DataFrame, source: DataFrame) -> DataFrame:
     """Per key: its ``stored_rows``, the source's ``winner`` and the ``action``.
 
     Of the keys that stay as they are, only those with copies are listed, so that large groups can be scattered.
@@ -71,7 +65,7 @@ def _changes_by_key(stored: DataFrame, source: DataFrame) -> DataFrame:
     action = "CASE WHEN winner IS NULL THEN 'kept' WHEN stored_rows > 0 THEN 'replaced' ELSE 'inserted' END"
     return (
         source.select(*MERGE_KEY, F.struct(*METRICS).alias("offered"))
-        .unionByName(stored.select(*MERGE_KEY), allowMissingColumns=True)
+        .unionByName(current.select(*MERGE_KEY), allowMissingColumns=True)
         .groupBy(*MERGE_KEY)
         .agg(F.expr("count_if(offered IS NULL) AS stored_rows"), F.max("offered").alias("winner"))
         .where("winner IS NOT NULL OR stored_rows > 1")

@@ -1,17 +1,37 @@
 """Upkeep of the zones. Each job writes to a new folder and checks it; the old files are never touched."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+import uuid
+from collections import defaultdict
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from obslake.errors import LakeError, RowCountMismatch
+from obslake.errors import LakeError, RowCountMismatch, TypeConflict
 from obslake.functions.documents import is_object
-from obslake.functions.layout import folder_parts
 from obslake.operators.records import with_document
-from obslake.schema import DATE_PARTS, PROCESSED, dated
-from obslake.sources import catalog, zones
-from obslake.sources.listing import parquet_row_groups, read_row_groups
+from obslake.schema import DATE_PARTS, LOCATION, METRICS, PROCESSED, dated
+from obslake.sources import catalog, files, zones
+from obslake.sources.listing import parquet_footers
 from obslake.sources.scratch import materialize, stored
+from obslake.sources.tables import small_frame
+
+log = logging.getLogger(__name__)
+
+_NUMBERS = {"tinyint", "smallint", "int", "bigint", "float", "double"}
+# Beyond this, not every integer is a double.
+_EXACT_INTEGERS = 2**53
+
+
+class _Footers(NamedTuple):
+    """A zone's files grouped by their columns and types, their number of ``rows``, and a ``digest`` of the listing."""
+
+    groups: dict[tuple[tuple[str, str], ...], list[str]]
+    rows: int
+    digest: str
 
 
 def compact_objects(objects: DataFrame, zone_path: str, unreadable_path: str) -> DataFrame:
@@ -64,21 +84,99 @@ def unify_types(
 
     The types come from each file's footer. ``stored_type`` records what ``column`` was in a row's old file.
     """
-    groups = materialize(parquet_row_groups(spark, path), "footers")
-    foreign = F.array_max(F.array_except(F.map_keys("stored_types"), F.lit([*schema.names, "stored_type"])))
-    total, stray = groups.agg(F.zeroifnull(F.sum("row_count")), F.max(foreign)).first()
-    if stray is not None:
-        raise LakeError(f"files in {path} have the column {stray!r}, which the rewrite would lose")
-
-    parts = folder_parts("source_file") if zones.is_dated(spark, path) else {}
-    labels = {"stored_type": F.try_element_at("stored_types", F.lit(column)), **parts}
-    rows = read_row_groups(groups.withColumns(labels).select("source_file", "row_group", *labels), schema, total)
-    zones.write_partitioned(rows.drop("source_file"), unified_path, "create")
-
-    stored = T.StructType(list(schema)).add("stored_type", "string")
-    unified = spark.read.schema(dated(stored) if parts else stored).parquet(unified_path)
-    _expect_rows(unified, total, unified_path)
-    return unified
+    footers = _read_footers(spark, path)
+    if strays := {name for types in footers.groups for name, _ in types} - {*schema.names, "stored_type"}:
+        raise LakeError(f"files in {path} have the columns {sorted(strays)}, which the rewrite would lose")
+    return _rewrite(spark, path, footers, unified_path, schema, traced=column)
+
+
+def crawl_mixed_zone(spark: SparkSession, database: str, path: str, name: str = "processed") -> DataFrame:
+    """Catalog a zone whose files may store a column now as integers and now as doubles, so that SQL reads every row.
+
+    If they do, the table lies over a copy below ``path/_unified`` in which such columns, like the observation's
+    metrics, are doubles. The copy is made again only when the zone's files have changed. Any other conflict raises
+    ``TypeConflict`` before anything is written. Returns each column's types and counts, taken through the table.
+    """
+    footers, found = _read_footers(spark, path), defaultdict(set)
+    for column, stored_type in (pair for types in sorted(footers.groups) for pair in types):
+        found[column].add(stored_type)
+    schema = T.StructType([T.StructField(column, _common_type(column, types)) for column, types in found.items()])
+
+    location = path
+    if any(found[field.name] != {field.dataType.simpleString()} for field in schema):
+        note = f"{path}/_unified/{footers.digest}.txt"
+        if not files.exists(spark, note):
+            attempt = uuid.uuid4().hex
+            _rewrite(spark, path, footers, f"{path}/_unified/{attempt}", schema)
+            files.write_note(spark, note, attempt)
+        location = f"{path}/_unified/{files.read_note(spark, note)}"
+    by_day = zones.is_dated(spark, path)
+    table = catalog.register_table(spark, database, location, "parquet", schema or PROCESSED, by_day, name)
+    return _describe_columns(catalog.open_table(spark, table), found)
+
+
+def _read_footers(spark: SparkSession, path: str) -> _Footers:
+    """Only the files' names come to the driver, which needs them to plan any scan of the zone."""
+    groups = defaultdict(list)
+    with stored(parquet_footers(spark, path), "footers") as footers:
+        for file, types in footers.select("source_file", F.map_entries("stored_types")).toLocalIterator():
+            groups[tuple(map(tuple, types))].append(file)
+        digest = F.hex(F.bit_xor(F.xxhash64("source_file", "written_at", "row_count")))
+        return _Footers(groups, *footers.agg(F.zeroifnull(F.sum("row_count")), digest).first())
+
+
+def _common_type(column: str, types: set[str]) -> T.DataType:
+    if len(types) > 1:
+        log.warning("column %s is stored as %s", column, " and ".join(sorted(types)))
+    if types <= _NUMBERS and (len(types) > 1 or column in (*LOCATION, *METRICS)):
+        return T.DoubleType()
+    if len(types) > 1:
+        raise TypeConflict(f"column {column} is stored as {' and '.join(sorted(types))}, which no one type can hold")
+    return T.DataType.fromDDL(*types)
+
+
+def _rewrite(
+    spark: SparkSession, path: str, footers: _Footers, target: str, schema: T.StructType, traced: str | None = None
+) -> DataFrame:
+    """Scan each group of files with its own types, and write all of them in ``schema``."""
+    by_day = zones.is_dated(spark, path)
+    columns = T.StructType([*schema, *([T.StructField("stored_type", T.StringType())] if traced else [])])
+    columns = dated(columns) if by_day else columns
+    scans = [small_frame(spark, [], columns)]
+    for pairs, paths in footers.groups.items():
+        own = T.StructType([T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in pairs])
+        scan = spark.read.schema(dated(own) if by_day else own).option("basePath", path).parquet(*paths)
+        values = [_converted(field, dict(pairs).get(field.name)) for field in schema]
+        trace = [F.lit(dict(pairs).get(traced)).cast("string")] if traced else []
+        scans.append(scan.select(*values, *trace, *(DATE_PARTS if by_day else ())))
+    zones.write_partitioned(reduce(DataFrame.union, scans), target, "create")
+    rewritten = spark.read.schema(columns).parquet(target)
+    _expect_rows(rewritten, footers.rows, target)
+    return rewritten
+
+
+def _converted(field: T.StructField, stored_type: str | None) -> Column:
+    """A column that the files lack is null, and a value that the cast could change fails the job."""
+    value = F.col(catalog.quote_column(field.name)) if stored_type else F.lit(None)
+    if stored_type == "bigint" and field.dataType == T.DoubleType():
+        too_large = ~value.between(-_EXACT_INTEGERS, _EXACT_INTEGERS)
+        value = F.when(too_large, F.raise_error(f"{field.name} holds an integer that no double can")).otherwise(value)
+    return value.cast(field.dataType)
+
+
+def _describe_columns(table: DataFrame, found: dict[str, set[str]]) -> DataFrame:
+    entries = [
+        F.struct(
+            F.lit(column).alias("field_path"),
+            F.lit(",".join(sorted(found.get(column, ())))).alias("stored_types"),
+            F.lit(data_type).alias("data_type"),
+            F.count("*").alias("table_rows"),
+            F.count(catalog.quote_column(column)).alias("filled_rows"),
+            F.count_distinct(catalog.quote_column(column)).alias("distinct_values"),
+        )
+        for column, data_type in table.drop(*DATE_PARTS).dtypes
+    ]
+    return table.agg(F.array(*entries).alias("columns")).select(F.inline("columns")).where("stored_types != ''")
 
 
 def _expect_rows(written: DataFrame, expected: int, name: str) -> None:

@@ -1,74 +1,146 @@
-"""The hourly workflow, and the whole chain from responses to the latest observation."""
+"""The hourly workflow, and the whole chain from responses to the latest observation.
 
+A refreshed day gets a hidden *receipt* in its processed folder. Its name holds a digest of the day's raw listing, and
+its content the raw schema that was found. Whatever replaces the day takes the receipt with it.
+"""
+
+import json
 import logging
 from collections.abc import Collection
 from datetime import date
+from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from obslake.operators.records import split_invalid, validate_and_flatten, without_valid_bodies
-from obslake.plans.crawl import crawl_processed, crawl_raw
+from obslake.functions.layout import DAY_FOLDER_GLOB, own_day_folder
+from obslake.operators.records import observations_or_rejects, split_outputs, with_reason
+from obslake.operators.schemas import evolve_schema, inferred_schema, shape_aggregates
+from obslake.plans.crawl import catalog_raw, crawl_processed
 from obslake.plans.ingest import land_responses
 from obslake.plans.serve import serve_latest
-from obslake.schema import DATE_PARTS, DEFAULT_SOURCE, OBSERVATION, PROCESSED, WEATHER, FieldMapping
-from obslake.sources import catalog, zones
-from obslake.sources.scratch import cached
+from obslake.schema import DATE_PARTS, DEFAULT_SOURCE, OBSERVATION, WEATHER, FieldMapping, dated
+from obslake.sources import catalog, files, zones
+from obslake.sources.scratch import cached, stored
 from obslake.sources.tables import read_parquet
 
 log = logging.getLogger(__name__)
 
+_RECEIPT = "/_refreshed-"
 
-def transform_bodies(
-    records: DataFrame,
-    processed_path: str,
-    quarantine_path: str,
-    mode: zones.WriteMode,
-    mapping: FieldMapping = WEATHER,
-) -> int:
-    """Parse raw records once, write each to its day of the processed zone or the quarantine, and count them."""
-    with cached(without_valid_bodies(validate_and_flatten(records, mapping))) as judged:
-        valid, rejects = split_invalid(judged)
-        # Both outputs are a small fraction of the JSON, and would come out as many tiny files if not gathered.
-        rejects = rejects.select("source_file", "reason", "body", *DATE_PARTS)
-        zones.write_partitioned(rejects, quarantine_path, mode, gather=True)
-        zones.write_partitioned(valid.drop("source_file", "body"), processed_path, mode, gather=True)
-        return judged.count()
+
+class Refresh(NamedTuple):
+    """The name of the processed ``table``, and the ``days`` that a run replaced, as folder names."""
+
+    table: str
+    days: list[str]
 
 
 def refresh_lake(
-    spark: SparkSession,
-    root: str,
-    database: str,
-    days: Collection[date] | None = None,
-    mapping: FieldMapping = WEATHER,
-    whole_files: bool = False,
-) -> str:
-    """Crawl ``root/raw``, transform it into ``root/processed``, crawl that, and return its table's name.
+    spark: SparkSession, root: str, database: str, days: Collection[date] | None = None, mapping: FieldMapping = WEATHER
+) -> Refresh:
+    """Crawl ``root/raw``, transform it into ``root/processed`` and ``root/quarantine/raw``, and crawl the result.
+
+    A run takes the given ``days``, or else those whose raw files were added, changed or removed since they were last
+    refreshed. It opens no file of another day, and parses each record once. Both outputs of a day are replaced whole.
+    A day that has no raw file left keeps its rows.
 
-    Invalid records go to ``root/quarantine/raw``. With ``days``, only those are read and replaced, which is how
-    an hourly run stays small. The first step that fails ends the run. Every step replaces what it wrote before,
-    so the remedy for a failure is to run again.
+    The first step that fails ends the run. Days count as refreshed only at its end, so the next run takes them up.
     """
-    raw, processed, quarantine = f"{root}/raw", f"{root}/processed", f"{root}/quarantine/raw"
+    raw, processed = f"{root}/raw", f"{root}/processed"
     catalog.create_database(spark, database, f"{root}/warehouse")
-    crawl_raw(spark, database, raw, days, whole_files)
-    records = zones.read_raw_bodies(spark, raw, days, whole_files)
-    transformed = transform_bodies(records, processed, quarantine, "replace_days", mapping)
-    outputs = zones.day_folders(spark, processed, days) + zones.day_folders(spark, quarantine, days)
-    if surplus := read_parquet(spark, outputs, PROCESSED).count() - transformed:
-        log.warning("%d processed or quarantined rows of %s have no raw record any more; they stay", surplus, root)
-    return crawl_processed(spark, database, processed, days, by_day=True).table
+    receipts = _receipts(spark, processed)
+    with cached(zones.list_days(spark, raw, days)) as listing:
+        digests = _digests(listing)
+        due = sorted(day for day, digest in digests.items() if days is not None or receipts.get(day) != digest)
+        for day in sorted(receipts.keys() - digests.keys()) if days is None else ():
+            log.warning("%s/%s has no files any more; its processed rows stay", raw, day)
+        if not spark.catalog.tableExists(catalog.table_name(database, raw)) and receipts:
+            catalog_raw(spark, database, raw, _recorded_schema(spark, processed, receipts))
+
+        scope = None if days is None and len(due) == len(digests) else due
+        shapes = Observation()
+        judged = with_reason(zones.read_raw_bodies(spark, raw, due, listing)).observe(shapes, *shape_aggregates())
+        found = T.StructType()
+        if due:
+            with stored(observations_or_rejects(judged, mapping), "records") as rows:
+                found = inferred_schema(**shapes.get).schema
+                catalog_raw(spark, database, raw, found, scope)
+                _replace_outputs(rows, processed, f"{root}/quarantine/raw", due)
+        else:
+            catalog_raw(spark, database, raw, found, days=[])
+
+    files.make_folders(spark, processed)
+    table = crawl_processed(spark, database, processed, scope, by_day=True).table
+    for day in due:
+        files.write_note(spark, f"{processed}/{day}{_RECEIPT}{digests[day]}", found.json())
+    log.info("refreshed %d of %d days of %s", len(due), len(digests), root)
+    return Refresh(table, due)
+
+
+def account_for(spark: SparkSession, root: str, run: Refresh) -> DataFrame:
+    """Per day of a run: its ``processed_rows``, its ``quarantined`` records and its ``newest_ingested_at``."""
+    rejects = read_parquet(spark, [f"{root}/quarantine/raw"], dated(T.StructType().add("reason", "string")))
+    both = catalog.open_table(spark, run.table).unionByName(rejects, allowMissingColumns=True)
+    refreshed = both.where(own_day_folder().isin(run.days))
+    return refreshed.groupBy(*DATE_PARTS).agg(
+        F.count_if(F.isnull("reason")).alias("processed_rows"),
+        F.count("reason").alias("quarantined"),
+        F.max("ingested_at").alias("newest_ingested_at"),
+    )
+
+
+def backfill_zone(
+    spark: SparkSession,
+    raw_path: str,
+    processed_path: str,
+    quarantine_path: str,
+    days: Collection[date],
+    mapping: FieldMapping = WEATHER,
+) -> None:
+    """Rebuild ``days`` of any processed zone and its quarantine exactly as a refresh would, without a catalog."""
+    with cached(zones.list_days(spark, raw_path, days)) as listing:
+        due = sorted(_digests(listing))
+        judged = with_reason(zones.read_raw_bodies(spark, raw_path, due, listing))
+        with stored(observations_or_rejects(judged, mapping), "records") as rows:
+            _replace_outputs(rows, processed_path, quarantine_path, due)
 
 
 def ingest_and_serve(responses: DataFrame, root: str, database: str, source: str = DEFAULT_SOURCE) -> DataFrame:
     """Land responses, refresh the lake, and return the latest observation with the size of both zones."""
     spark = responses.sparkSession
     land_responses(responses, root, source=source)
-    processed = catalog.open_table(spark, refresh_lake(spark, root, database))
+    processed = catalog.open_table(spark, refresh_lake(spark, root, database).table)
     landed = zones.read_raw_bodies(spark, f"{root}/raw")
     return serve_latest(spark, database).select(
         *OBSERVATION,
         landed.agg(F.count("*")).scalar().alias("landed_records"),
         processed.agg(F.count("*")).scalar().alias("processed_rows"),
     )
+
+
+def _replace_outputs(rows: DataFrame, processed_path: str, quarantine_path: str, days: list[str]) -> None:
+    """The processed zone goes first, so that a day that is only half replaced has lost its receipt."""
+    for output, path in zip(split_outputs(rows), (processed_path, quarantine_path)):
+        zones.replace_days(output, path, days)
+
+
+def _digests(listing: DataFrame) -> dict[str, str]:
+    """For each day folder with files, a value that changes with their names, sizes or times."""
+    combined = F.hex(F.bit_xor(F.xxhash64("object_key", "size_bytes", "landed_at")))
+    return dict(listing.groupBy("day_folder").agg(combined).collect())
+
+
+def _receipts(spark: SparkSession, processed: str) -> dict[str, str]:
+    zone = files.qualify(spark, processed)
+    paths = files.matches(spark, f"{zone}/{DAY_FOLDER_GLOB}{_RECEIPT}*")
+    return dict(path.removeprefix(f"{zone}/").split(_RECEIPT) for path in paths)
+
+
+def _recorded_schema(spark: SparkSession, processed: str, receipts: dict[str, str]) -> T.StructType:
+    """The raw schema of the days refreshed so far, for a catalog that has forgotten it."""
+    notes = (files.read_note(spark, f"{processed}/{day}{_RECEIPT}{digest}") for day, digest in receipts.items())
+    schemas = (T.StructType.fromJson(json.loads(note)) for note in notes)
+    return reduce(partial(evolve_schema, widen=True), schemas)

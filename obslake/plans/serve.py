@@ -1,7 +1,6 @@
-"""What the dashboard reads: the latest observation, current conditions, and JSON documents."""
+"""What the dashboard reads: the latest observation, and JSON documents."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +8,10 @@ from pyspark.sql import functions as F
 from obslake.functions.documents import to_json_document
 from obslake.functions.layout import filed_under
 from obslake.functions.times import iso_utc
-from obslake.operators.latest import latest, latest_per_key
-from obslake.schema import DATE_PARTS, LOCATION, OBSERVATION, PROCESSED
+from obslake.operators.latest import latest
+from obslake.plans.snapshot import OVERALL, PER_LOCATION, SNAPSHOT_TABLE
+from obslake.schema import DATE_PARTS, OBSERVATION, PROCESSED
 from obslake.sources.catalog import describe_table, list_partitions, open_table
-from obslake.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -22,8 +21,8 @@ NO_DATA = "no data yet"
 def serve_latest(spark: SparkSession, database: str, table: str = "processed") -> DataFrame:
     """The newest row of a cataloged table with its JSON ``document``.
 
-    An empty table gives no row and a log entry, while a missing one raises ``TableNotReady``. A table
-    without date partitions is scanned whole; its frequent readers should use a snapshot kept by :func:`fold_latest`.
+    An empty table gives no row and a log entry, while a missing one raises ``TableNotReady``. Every file of the
+    table is opened; frequent readers should use :func:`serve_from_snapshot`.
     """
     observations = open_table(spark, f"{database}.{table}")
     if observations.isEmpty():
@@ -33,6 +32,22 @@ def serve_latest(spark: SparkSession, database: str, table: str = "processed") -
     return latest(observations).withColumn("document", to_json_document(PROCESSED))
 
 
+def serve_from_snapshot(spark: SparkSession, database: str, location: tuple[float, float] | None = None) -> DataFrame:
+    """:func:`serve_latest` from the database's snapshot, overall or at a latitude and longitude.
+
+    No file of the history is opened. A location that has never reported gives no row, like an empty snapshot.
+    """
+    rows = open_table(spark, f"{database}.{SNAPSHOT_TABLE}")
+    if location is None:
+        rows = rows.where(rows.scope == OVERALL)
+    else:
+        latitude, longitude = location
+        rows = rows.where((rows.scope == PER_LOCATION) & (rows.latitude == latitude) & (rows.longitude == longitude))
+    if rows.isEmpty():
+        log.warning("%s.%s: %s", database, SNAPSHOT_TABLE, NO_DATA)
+    return rows.select(*OBSERVATION).withColumn("document", to_json_document(PROCESSED))
+
+
 def preview(spark: SparkSession, database: str, table: str = "processed", n: int = 10) -> DataFrame:
     """Any ``n`` rows of a cataloged table. Spark stops reading once it has them."""
     return open_table(spark, f"{database}.{table}").limit(n)
@@ -46,28 +61,6 @@ def export_documents(warehouse: DataFrame, path: str) -> DataFrame:
     return documents
 
 
-def latest_snapshot(spark: SparkSession, folder: str) -> VersionedTable:
-    """A stored table of newest observations."""
-    return VersionedTable(spark, folder, PROCESSED)
-
-
-def fold_latest(snapshot: VersionedTable, batch: DataFrame, keys: Sequence[str] = LOCATION) -> None:
-    """Publish the newest of the stored rows and ``batch`` for each key. Folding a batch twice changes nothing."""
-    snapshot.replace(latest_per_key(snapshot.read().unionByName(batch.select(*OBSERVATION)), keys))
-
-
-def upsert_latest(snapshot: VersionedTable, batch: DataFrame) -> DataFrame:
-    """Fold a batch into current conditions; return them, each ``inserted``, ``updated`` or ``kept``."""
-    before = snapshot.read().select(*LOCATION, F.struct(*OBSERVATION).alias("stored"))
-    fold_latest(snapshot, batch)
-    action = (
-        F.when(F.col("stored").isNull(), "inserted")
-        .when(F.col("stored") == F.struct(*OBSERVATION), "kept")
-        .otherwise("updated")
-    )
-    return snapshot.read().join(before, list(LOCATION), "left").select(*OBSERVATION, action.alias("action"))
-
-
 def _since_last_partition(observations: DataFrame, partitions: DataFrame) -> DataFrame:
     """Keep the rows no older than the newest one of the last day.
 

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from obslake.functions.documents import is_object
 from obslake.functions.layout import date_parts, filed_under
 from obslake.functions.times import iso_utc, parse_instant
-from obslake.operators.records import flatten
+from obslake.operators.records import flatten, observations_or_rejects, split_outputs, with_document
+from obslake.plans.crawl import crawl_raw
 from obslake.schema import DATE_PARTS, RAW, WEATHER, FieldMapping
 from obslake.sources import catalog, zones
+from obslake.sources.scratch import stored
 
 log = logging.getLogger(__name__)
 
@@ -27,17 +30,34 @@ def transform_table(
     target_path: str,
     mapping: FieldMapping = WEATHER,
 ) -> None:
-    """Flatten the whole cataloged raw table and append it to an unpartitioned zone, without a shuffle.
+    """Flatten the whole cataloged raw table and append it to a zone, in that zone's layout and without a shuffle.
+
+    Every JSON object gives a row, however incomplete. Its values are read by the mapping's types, whatever types a
+    crawl found. Records that are no JSON object are logged and listed in ``target_path/_skipped``.
 
     Every run appends every record. For a job that can be repeated, see :func:`write_days`.
     """
-    raw = catalog.open_table(spark, f"{source_database}.{source_table}")
+    source = f"{source_database}.{source_table}"
+    raw, entry = catalog.open_table(spark, source), catalog.describe_table(spark, source)
     spark.sparkContext.setJobDescription(job_name)
     try:
-        zones.append_parquet(flatten(raw, mapping), target_path)
+        if entry.get("provider", "").lower() == "json" and entry.get("partition_columns") == list(DATE_PARTS):
+            days = [day for (day,) in spark.sql(f"SHOW PARTITIONS {catalog.quote_name(source)}").collect()]
+            _append_objects(zones.read_raw_bodies(spark, entry["location"], days), target_path, mapping)
+        else:
+            _append(flatten(raw, mapping, keep=[part for part in DATE_PARTS if part in raw.columns]), target_path)
     finally:
         spark.sparkContext.setJobDescription(None)
-    log.info("%s appended %s.%s to %s", job_name, source_database, source_table, target_path)
+    catalog.notice_new_files(spark, source_database, target_path)
+    log.info("%s appended %s to %s", job_name, source, target_path)
+
+
+def crawl_and_transform(spark: SparkSession, root: str, database: str, target_path: str) -> DataFrame:
+    """Crawl ``root/raw``, run :func:`transform_table` on the table that was cataloged, and return the target zone."""
+    catalog.create_database(spark, database, f"{root}/warehouse")
+    crawl_raw(spark, database, f"{root}/raw")
+    transform_table(spark, "transform", database, "raw", target_path)
+    return zones.scan_processed(spark, target_path)
 
 
 def write_days(
@@ -66,3 +86,23 @@ def restage(raw: DataFrame, root: str, prefix: str = "staging") -> None:
     )
     zones.write_raw(staged.withColumns(date_parts("ingested_at")), f"{root}/{prefix}")
     zones.set_aside(raw.where(instant.isNull()), f"{root}/quarantine/{prefix}")
+
+
+def _append_objects(records: DataFrame, path: str, mapping: FieldMapping) -> None:
+    judged = with_document(records).withColumn("reason", F.when(~is_object("document"), "malformed_json"))
+    with stored(observations_or_rejects(judged, mapping), "records") as rows:
+        observations, skipped = split_outputs(rows)
+        _append(observations, path)
+        if count := skipped.count():
+            zones.set_aside(skipped, f"{path}/_skipped")
+            log.warning("%d records are no JSON object and gave no row; see %s/_skipped", count, path)
+
+
+def _append(observations: DataFrame, path: str) -> None:
+    """Rows that do not bring the day they were filed under go to the day of their time."""
+    if not zones.is_dated(observations.sparkSession, path):
+        zones.append_parquet(observations.drop(*DATE_PARTS), path)
+    elif set(DATE_PARTS) <= set(observations.columns):
+        zones.write_partitioned(observations, path)
+    else:
+        zones.write_partitioned(observations.withColumns(date_parts("ingested_at")), path)

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obslake.operators.schemas import field_types, without_name_clashes
+from obslake.operators.schemas import field_types
 from obslake.plans import crawl
 from obslake.queries.workspace import Workspace
 from obslake.reports.zones import inventory, partition_sizes, refresh_worklist, schema_drift
@@ -27,11 +27,9 @@ def crawl_raw_zone(spark: SparkSession, tables: str) -> DataFrame:
 def evolve_raw_schema(spark: SparkSession, tables: str) -> DataFrame:
     """Crawl a raw table whose catalog entry is out of date, and list what changed."""
     lake = Workspace(spark, tables)
-    database, raw = lake.database(), lake.unpack_raw_zone()
-    old = without_name_clashes(lake.cataloged_schema("raw"), reserved=DATE_PARTS)
-    if old.fields:
-        catalog.register_table(spark, database, raw, "json", old, by_day=True)
-    changes = crawl.crawl_raw(spark, database, raw).changes
+    database, raw, known = lake.database(), lake.unpack_raw_zone(), lake.cataloged_schema("raw")
+    crawl.catalog_raw(spark, database, raw, known)
+    changes = crawl.crawl_raw(spark, database, raw, known=known).changes
     return small_frame(spark, changes, "field_path string, change string, old_type string, new_type string")
 
 
@@ -57,9 +55,9 @@ def list_zone_objects(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def raw_partition_sizes(spark: SparkSession, tables: str) -> DataFrame:
-    """Files and bytes in each partition of the raw table, from a listing of the real folders."""
+    """Files and bytes in each partition of a raw zone with one file per poll, to decide which days to compact."""
     lake = Workspace(spark, tables)
-    table = catalog.register_table(spark, lake.database(), lake.unpack_raw_zone(), "json", RAW, by_day=True)
+    table = catalog.register_table(spark, lake.database(), lake.unpack_raw_zone(packed=False), "json", RAW, by_day=True)
     return partition_sizes(catalog.discover_partitions(spark, table), list_objects(spark, lake.root, "raw/"))
 
 
@@ -70,7 +68,7 @@ def days_to_refresh(spark: SparkSession, tables: str) -> DataFrame:
 
 def schema_drift_history(spark: SparkSession, tables: str) -> DataFrame:
     """When each field of the feed appeared, vanished or changed its JSON type, and how often it occurs."""
-    return schema_drift(read_table(spark, tables, "raw_objects", spread=True))
+    return schema_drift(read_table(spark, tables, "raw_objects"))
 
 
 def _table_summary(spark: SparkSession, table: str) -> DataFrame:

@@ -1,14 +1,21 @@
 """What the dashboard asks: the newest observations, here, nearby, and at an earlier moment."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from obslake.operators.latest import latest_distinct, latest_per_key
 from obslake.operators.records import flatten
 from obslake.plans import serve
+from obslake.plans.snapshot import PER_LOCATION, SNAPSHOT_TABLE, Snapshot, upsert_latest
 from obslake.queries.workspace import Workspace
 from obslake.reports.places import nearest_conditions
 from obslake.reports.requests import conditions_as_of, daily_service
+from obslake.sources import catalog, zones
+from obslake.sources.scratch import materialize
 from obslake.sources.tables import read_table
+from obslake.streaming.lake import maintain_latest
 
 
 def serve_latest_observation(spark: SparkSession, tables: str) -> DataFrame:
@@ -17,6 +24,22 @@ def serve_latest_observation(spark: SparkSession, tables: str) -> DataFrame:
     return serve.serve_latest(spark, database, "processed")
 
 
+def serve_latest_from_snapshot(spark: SparkSession, tables: str) -> DataFrame:
+    """What readers of the snapshot's catalog name get after each of three deliveries to the processed zone.
+
+    The deliveries are the processed rows, the flattened raw records, and the processed rows once more.
+    """
+    lake = Workspace(spark, tables)
+    zone, snapshot = lake.path("processed"), Snapshot(spark, lake.path("latest"), lake.database())
+    processed, answers = read_table(spark, tables, "processed_observations"), []
+    for number, delivery in enumerate([processed, flatten(read_table(spark, tables, "raw_records")), processed], 1):
+        zones.append_parquet(delivery, zone)
+        maintain_latest(zones.stream_processed(spark, zone), snapshot, lake.path("progress")).awaitTermination()
+        served = catalog.open_table(spark, f"{snapshot.database}.{SNAPSHOT_TABLE}")
+        answers.append(materialize(served.select(F.lit(number).alias("delivery"), "*"), "answers"))
+    return reduce(DataFrame.union, answers)
+
+
 def preview_processed(spark: SparkSession, tables: str) -> DataFrame:
     """A quick look at any ten rows of the processed table."""
     database = Workspace(spark, tables).register_in_place("processed_observations", "processed")
@@ -35,14 +58,14 @@ def latest_per_location(spark: SparkSession, tables: str) -> DataFrame:
 
 def upsert_latest_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     """Store current conditions, then fold the raw records into them without reading the history again."""
-    snapshot = serve.latest_snapshot(spark, Workspace(spark, tables).path("current_conditions"))
-    serve.fold_latest(snapshot, read_table(spark, tables, "processed_observations"))
-    return serve.upsert_latest(snapshot, flatten(read_table(spark, tables, "raw_records")))
+    snapshot = Snapshot(spark, Workspace(spark, tables).path("current_conditions"), scopes=[PER_LOCATION])
+    snapshot.fold(read_table(spark, tables, "processed_observations"))
+    return upsert_latest(snapshot, flatten(read_table(spark, tables, "raw_records")))
 
 
 def export_observation_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Export the warehouse as JSON Lines in the shape that the dashboard reads."""
-    observations = read_table(spark, tables, "weather_observations", spread=True)
+    observations = read_table(spark, tables, "weather_observations")
     return serve.export_documents(observations, Workspace(spark, tables).path("documents"))
 
 

@@ -16,7 +16,7 @@ def build_request_urls(spark: SparkSession, tables: str) -> DataFrame:
 
 def decode_response_bodies(spark: SparkSession, tables: str) -> DataFrame:
     """Each poll's body as typed fields, telling weather documents from error documents and junk."""
-    decoded = decode_responses(read_table(spark, tables, "api_responses", spread=True).select("poll_id", "body"))
+    decoded = decode_responses(read_table(spark, tables, "api_responses").select("poll_id", "body"))
     return distinct_polls(decoded)
 
 
@@ -44,7 +44,7 @@ def api_outage_periods(spark: SparkSession, tables: str) -> DataFrame:
 def target_grid_history(spark: SparkSession, tables: str) -> DataFrame:
     """Store which grid point answered each target when. Responses never echo the requested coordinates."""
     table = f"{Workspace(spark, tables).database()}.target_grid_history"
-    history = polling.grid_history(read_table(spark, tables, "api_responses", spread=True))
+    history = polling.grid_history(read_table(spark, tables, "api_responses"))
     history.write.saveAsTable(table, format="parquet")
     return spark.table(table)
 

@@ -1,14 +1,15 @@
 """The streaming jobs, each run until its table is used up."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from obslake.operators.records import dated_objects, flatten
+from obslake.operators.records import flatten
 from obslake.operators.responses import open_envelopes
-from obslake.plans.serve import latest_snapshot
+from obslake.plans.snapshot import OVERALL, PER_LOCATION, Snapshot
 from obslake.queries.workspace import Workspace
-from obslake.schema import LOCATION
 from obslake.sources import zones
 from obslake.sources.tables import read_table, stream_table
 from obslake.sources.warehouse import read_warehouse
@@ -30,9 +31,8 @@ def transform_incremental(spark: SparkSession, tables: str, restart_at: datetime
     """Transform the files that landed before ``restart_at``, stop, and resume when the others are there."""
     lake = Workspace(spark, tables)
     raw, output, quarantine, progress = map(lake.path, ("raw", "processed", "quarantine", "progress"))
-    objects = dated_objects(read_table(spark, tables, "raw_objects"))
-    for arrivals in (objects.landed_at < restart_at, objects.landed_at >= restart_at):
-        zones.write_raw_bodies(objects.where(arrivals), raw)
+    for arrivals in (F.col("landed_at") < restart_at, F.col("landed_at") >= restart_at):
+        lake.unpack_raw_zone(arrivals)
         transform_new_files(spark, raw, output, quarantine, progress).awaitTermination()
     return zones.scan_processed(spark, output, by_day=True)
 
@@ -41,7 +41,7 @@ def stream_dedupe_to_warehouse(spark: SparkSession, tables: str) -> DataFrame:
     """Load arriving processed rows into the warehouse once each, however often they are appended."""
     lake = Workspace(spark, tables)
     table = f"{lake.database()}.weather_observations"
-    processed = stream_table(spark, tables, "processed_observations", spread=True)
+    processed = stream_table(spark, tables, "processed_observations")
     load_distinct(processed, table, lake.path("without_time"), lake.path("progress")).awaitTermination()
     return read_warehouse(spark, table)
 
@@ -49,19 +49,19 @@ def stream_dedupe_to_warehouse(spark: SparkSession, tables: str) -> DataFrame:
 def stream_latest_observation(spark: SparkSession, tables: str) -> DataFrame:
     """Keep the one latest observation in a snapshot, so that the dashboard need not scan the history."""
     lake = Workspace(spark, tables)
-    snapshot = latest_snapshot(spark, lake.path("latest"))
+    snapshot = Snapshot(spark, lake.path("latest"), lake.database(), scopes=[OVERALL])
     processed = stream_table(spark, tables, "processed_observations")
     maintain_latest(processed, snapshot, lake.path("progress")).awaitTermination()
-    return snapshot.read()
+    return snapshot.read(OVERALL)
 
 
 def stream_latest_per_location(spark: SparkSession, tables: str) -> DataFrame:
     """Keep current conditions for every location straight from the arriving raw records."""
     lake = Workspace(spark, tables)
-    snapshot = latest_snapshot(spark, lake.path("current_conditions"))
+    snapshot = Snapshot(spark, lake.path("current_conditions"), lake.database(), scopes=[PER_LOCATION])
     observations = flatten(stream_table(spark, tables, "raw_records"))
-    maintain_latest(observations, snapshot, lake.path("progress"), keys=LOCATION).awaitTermination()
-    return snapshot.read()
+    maintain_latest(observations, snapshot, lake.path("progress")).awaitTermination()
+    return snapshot.read(PER_LOCATION)
 
 
 def stream_hourly_aggregates(spark: SparkSession, tables: str) -> DataFrame:
@@ -82,14 +82,15 @@ def stream_wind_alerts(spark: SparkSession, tables: str) -> DataFrame:
 def stream_endpoint_failure_rate(spark: SparkSession, tables: str) -> DataFrame:
     """Keep each endpoint's failure rate over sliding three-hour windows."""
     folder, progress = map(Workspace(spark, tables).path, ("failure_rates", "progress"))
-    responses, targets = stream_table(spark, tables, "api_responses"), read_table(spark, tables, "poll_targets")
-    health.maintain_failure_rates(responses, targets, folder, progress).awaitTermination()
+    responses = stream_table(spark, tables, "api_responses")
+    load_targets = partial(read_table, spark, tables, "poll_targets")
+    health.maintain_failure_rates(responses, load_targets, folder, progress).awaitTermination()
     return health.read_failure_rates(spark, folder)
 
 
 def stream_late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
     """Watch how long records take to land, and how many miss the transform run at minute 15."""
     folder, progress = map(Workspace(spark, tables).path, ("arrivals", "progress"))
-    objects = stream_table(spark, tables, "raw_objects", spread=True)
+    objects = stream_table(spark, tables, "raw_objects")
     health.maintain_arrival_lags(objects, folder, progress).awaitTermination()
     return health.read_arrival_lags(spark, folder)

@@ -1,8 +1,10 @@
 """From raw records to observations: flattening, validating, repairing, and the hourly workflow."""
 
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from obslake.functions.layout import object_key
 from obslake.operators import records
@@ -11,8 +13,11 @@ from obslake.queries.workspace import Workspace
 from obslake.reports import forecasts
 from obslake.schema import DATE_PARTS, OBSERVATION, load_feeds
 from obslake.sources import catalog, zones
+from obslake.sources.scratch import materialize
 from obslake.sources.tables import read_table
 
+FIRST_RUN_AT = datetime(2026, 1, 13, 0, 15, tzinfo=UTC)
+
 
 def flatten_lenient(spark: SparkSession, tables: str) -> DataFrame:
     """Every landed object as an observation, with nulls wherever it is broken."""
@@ -59,6 +64,13 @@ def transform_raw_to_processed(spark: SparkSession, tables: str) -> DataFrame:
     return zones.scan_processed(spark, processed)
 
 
+def transform_crawled_raw(spark: SparkSession, tables: str) -> DataFrame:
+    """Crawl a zone of single objects beside packed files, and transform the table that the crawl cataloged."""
+    lake = Workspace(spark, tables)
+    zones.write_raw(read_table(spark, tables, "raw_records"), lake.unpack_raw_zone(packed=False))
+    return transform.crawl_and_transform(spark, lake.root, lake.database(), lake.path("processed"))
+
+
 def write_processed_by_day(spark: SparkSession, tables: str) -> DataFrame:
     """Write the flattened raw table by day, and then again over the same days, which adds no row."""
     raw, processed = read_table(spark, tables, "raw_records"), Workspace(spark, tables).path("processed")
@@ -70,7 +82,7 @@ def write_processed_by_day(spark: SparkSession, tables: str) -> DataFrame:
 def restage_raw_records(spark: SparkSession, tables: str, prefix: str = "staging") -> DataFrame:
     """Copy the raw records under ``prefix`` with canonical UTC times, and return their times and keys."""
     lake = Workspace(spark, tables)
-    transform.restage(read_table(spark, tables, "raw_records", spread=True), lake.root, prefix)
+    transform.restage(read_table(spark, tables, "raw_records"), lake.root, prefix)
     staged = zones.read_raw(spark, lake.path(prefix), schema=transform.STAGED)
     key = object_key("ingested_at", prefix).alias("object_key")
     return staged.select("original_text", "ingested_at", *DATE_PARTS, key)
@@ -82,7 +94,25 @@ def refresh_lake(spark: SparkSession, tables: str) -> DataFrame:
     lake.unpack_raw_zone()
     database = lake.database()
     refresh.refresh_lake(spark, lake.root, database)
-    return catalog.open_table(spark, refresh.refresh_lake(spark, lake.root, database))
+    return catalog.open_table(spark, refresh.refresh_lake(spark, lake.root, database).table)
+
+
+def refresh_changed_days(spark: SparkSession, tables: str, first_run_at: datetime = FIRST_RUN_AT) -> DataFrame:
+    """Four unattended runs while objects land: the days that each found changed, and what those then held.
+
+    The runs see the objects that had landed by ``first_run_at``, by an hour later, and then twice all of them.
+    """
+    lake = Workspace(spark, tables)
+    later = [(F.col("landed_at") > first_run_at + timedelta(hours=hours)).cast("int") for hours in (0, 1)]
+    accounts = []
+    for run in (1, 2, 3, 4):
+        lake.unpack_raw_zone(1 + sum(later) == run)
+        account = refresh.account_for(spark, lake.root, refresh.refresh_lake(spark, lake.root, lake.database()))
+        accounts.append(materialize(account.withColumn("run", F.lit(run)), "account"))
+    objects = "processed_rows + quarantined"
+    gain = f"{objects} - lag({objects}, 1, 0) OVER (PARTITION BY year, month, day ORDER BY run) AS new_objects"
+    columns = ["run", *DATE_PARTS, gain, "processed_rows", "quarantined", "newest_ingested_at"]
+    return reduce(DataFrame.union, accounts).selectExpr(*columns)
 
 
 def responses_to_dashboard(spark: SparkSession, tables: str) -> DataFrame:
@@ -104,4 +134,4 @@ def forecast_error_by_lead(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _objects(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "raw_objects", spread=True)
+    return read_table(spark, tables, "raw_objects")

@@ -1,13 +1,15 @@
 """Keeping the zones and the warehouse in order: loads, merges, backfills, rewrites and audits."""
 
 from collections.abc import Collection
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from obslake.functions.layout import date_parts
 from obslake.operators.records import dated_objects
 from obslake.plans import load, maintain
+from obslake.plans.archive import archive_before
 from obslake.plans.transform import backfill_days
 from obslake.queries.workspace import Workspace
 from obslake.reports.zones import misfiled_records, reconcile
@@ -16,13 +18,14 @@ from obslake.sources.tables import read_table, table_path
 from obslake.sources.warehouse import read_warehouse
 
 BACKFILL_DAYS = (date(2026, 1, 6), date(2026, 1, 7), date(2026, 1, 8))
+ARCHIVE_BEFORE = datetime(2026, 1, 1, tzinfo=UTC)
 
 
 def load_warehouse_from_raw(spark: SparkSession, tables: str) -> DataFrame:
     """Validate, flatten and type the landed objects straight into a new warehouse table."""
     lake = Workspace(spark, tables)
     table = f"{lake.database()}.weather_observations"
-    load.load_objects(read_table(spark, tables, "raw_objects", spread=True), table, lake.path("quarantine"))
+    load.load_objects(read_table(spark, tables, "raw_objects"), table, lake.path("quarantine"))
     return read_warehouse(spark, table)
 
 
@@ -36,10 +39,18 @@ def type_processed_for_warehouse(spark: SparkSession, tables: str) -> DataFrame:
 def merge_processed_into_warehouse(spark: SparkSession, tables: str) -> DataFrame:
     """Upsert the processed zone into the warehouse, so that a reload corrects rows instead of repeating them."""
     lake = Workspace(spark, tables)
-    warehouse = load.mergeable_warehouse(spark, lake.path("weather_observations"))
-    warehouse.replace(read_table(spark, tables, "weather_observations"))
-    processed = read_table(spark, tables, "processed_observations", spread=True)
-    return load.merge_processed(processed, warehouse, lake.path("without_key"))
+    processed = read_table(spark, tables, "processed_observations")
+    return load.merge_processed(processed, lake.warehouse_table("weather_observations"), lake.path("without_key"))
+
+
+def archive_old_observations(spark: SparkSession, tables: str, cutoff: datetime = ARCHIVE_BEFORE) -> DataFrame:
+    """Move old observations to the archive, twice over, and return the rows of both tables with ``stored_in``."""
+    lake = Workspace(spark, tables)
+    warehouse, archive = map(lake.warehouse_table, ("weather_observations", "observation_archive"))
+    for _ in range(2):
+        archive_before(spark, warehouse, archive, cutoff)
+    recent = read_warehouse(spark, warehouse).withColumn("stored_in", F.lit("warehouse"))
+    return recent.union(read_warehouse(spark, archive).withColumn("stored_in", F.lit("archive")))
 
 
 def backfill_processed_days(spark: SparkSession, tables: str, days: Collection[date] = BACKFILL_DAYS) -> DataFrame:
@@ -61,7 +72,7 @@ def dedupe_processed_zone(spark: SparkSession, tables: str) -> DataFrame:
 def compact_raw_zone(spark: SparkSession, tables: str) -> DataFrame:
     """Pack the one-file-per-poll raw zone into few large files, and account for every object by day."""
     lake = Workspace(spark, tables)
-    objects = dated_objects(read_table(spark, tables, "raw_objects", spread=True))
+    objects = dated_objects(read_table(spark, tables, "raw_objects"))
     return maintain.compact_objects(objects, lake.path("raw"), lake.path("unreadable"))
 
 

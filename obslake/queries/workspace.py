@@ -1,13 +1,17 @@
 """The fresh lake in which a query runs its job."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from obslake.functions.documents import one_line
 from obslake.operators.records import dated_objects
 from obslake.operators.schemas import schema_from_field_types
-from obslake.sources import catalog, zones
+from obslake.sources import catalog, files, zones
+from obslake.sources.listing import write_objects
 from obslake.sources.scratch import new_folder
 from obslake.sources.tables import read_table, table_path
+from obslake.sources.warehouse import append_to_warehouse, create_warehouse
 
 
 class Workspace:
@@ -35,13 +39,37 @@ class Workspace:
         catalog.register_table(self.spark, database, table_path(self.tables, table), "parquet", schema, name=name)
         return database
 
-    def unpack_raw_zone(self) -> str:
-        """Lay out the dated objects of ``raw_objects`` as the raw zone, and return its path."""
-        zones.write_raw_bodies(dated_objects(read_table(self.spark, self.tables, "raw_objects")), self.path("raw"))
-        return self.path("raw")
+    def unpack_raw_zone(self, chosen: Column | None = None, packed: bool = True) -> str:
+        """Add the dated objects of ``raw_objects``, or the ``chosen`` ones, to the raw zone, and return its path.
+
+        No byte of a body changes. Each becomes a file of its own, but with ``packed`` those that are a plain line
+        share JSON Lines files, as the ingest would have landed them.
+        """
+        objects, zone = dated_objects(read_table(self.spark, self.tables, "raw_objects")), self.path("raw")
+        objects = objects if chosen is None else objects.where(chosen)
+        files.make_folders(self.spark, zone)
+        if packed:
+            is_line = (F.col("body") != "") & (one_line(F.col("body")) == F.col("body"))
+            zones.write_raw_bodies(objects.where(is_line), zone)
+            objects = objects.where(~is_line)
+        write_objects(_plainly_named(objects), self.root)
+        return zone
+
+    def warehouse_table(self, name: str) -> str:
+        """Load the exchange table ``name`` into a warehouse table of that name, and return the full name."""
+        table = f"{self.database()}.{name}"
+        create_warehouse(self.spark, table)
+        append_to_warehouse(read_table(self.spark, self.tables, name), table)
+        return table
 
     def cataloged_schema(self, table_name: str) -> T.StructType:
         """The schema that ``catalog_fields`` records for a table. That is metadata: one row per field."""
         fields = read_table(self.spark, self.tables, "catalog_fields")
         listed = fields.where(fields.table_name == table_name).select("field_path", "data_type").collect()
         return schema_from_field_types(dict(sorted(listed)))
+
+
+def _plainly_named(objects: DataFrame) -> DataFrame:
+    """Keys may hold anything below their day folder, so files are named after a digest of the key."""
+    name = F.concat(F.substring_index("object_key", "/", 4), F.lit("/"), F.md5("object_key"), F.lit(".json"))
+    return objects.withColumn("object_key", name)

@@ -1,6 +1,8 @@
 """External tables over the lake's folders. Registering or dropping one never touches its files."""
 
 import json
+import posixpath
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +35,7 @@ def open_table(spark: SparkSession, table: str) -> DataFrame:
 
 def registered_schema(spark: SparkSession, table: str) -> T.StructType:
     """The table's columns without its partition columns; none if it is not registered."""
-    _finish_replacement(spark, table)
+    finish_replacement(spark, table)
     if not spark.catalog.tableExists(table):
         return T.StructType()
     return T.StructType([field for field in spark.table(table).schema if field.name not in DATE_PARTS])
@@ -57,28 +59,63 @@ def register_table(
     schema: T.StructType,
     by_day: bool = False,
     name: str | None = None,
+    days: Collection[str] | None = None,
 ) -> str:
     """Make a folder queryable in place and return the table's full name, by default after the folder.
 
-    An entry that is up to date is left alone, apart from gaining new date partitions.
+    An entry that is up to date is left alone, apart from gaining new date partitions. If the caller names their
+    folders in ``days``, the zone is not searched for them.
     """
     table = table_name(database, path, name)
     columns = dated(schema) if by_day else schema
-    _finish_replacement(spark, table)
+    finish_replacement(spark, table)
     if not spark.catalog.tableExists(table):
         _create_table(spark, table, path, file_format, columns, by_day)
     elif not _is_current(spark, table, path, file_format, columns):
-        # The catalog cannot alter nested fields or types. The new entry is complete before the old one goes.
-        _drop_entry(spark, _successor(table))
-        _create_table(spark, _successor(table), path, file_format, columns, by_day)
-        _drop_entry(spark, table)
-        _finish_replacement(spark, table)
-    elif by_day:
+        # The catalog cannot alter nested fields or types.
+        replace_entry(spark, table, lambda new: _create_table(spark, new, path, file_format, columns, by_day))
+    elif by_day and days is None:
         spark.catalog.recoverPartitions(table)
+    elif by_day and days:
+        spark.sql(f"ALTER TABLE {quote_name(table)} ADD IF NOT EXISTS {' '.join(map(_partition_clause, days))}")
     open_table(spark, table)
     return table
 
 
+def register_view(spark: SparkSession, name: str, folders: Collection[str], schema: T.StructType) -> None:
+    """Make ``name`` stand for the Parquet files of some folders. An existing view is switched in one step."""
+    if folders:
+        paths = sorted(files.qualify(spark, folder) for folder in folders)
+        parent = posixpath.dirname(posixpath.commonprefix(paths))
+        pattern = f"{parent}/{{{','.join(path.removeprefix(f'{parent}/') for path in paths)}}}"
+        query = f"SELECT {', '.join(map(quote_column, schema.names))} FROM parquet.{quote_column(pattern)}"
+    else:
+        query = f"SELECT inline(CAST(array() AS array<{schema.simpleString()}>))"
+    spark.sql(f"{'ALTER' if spark.catalog.tableExists(name) else 'CREATE'} VIEW {quote_name(name)} AS {query}")
+
+
+def replace_entry(spark: SparkSession, table: str, create: Callable[[str], None]) -> None:
+    """Swap an external table's entry for the one that ``create(name)`` makes, which is complete before the old goes."""
+    _drop_entry(spark, _successor(table))
+    create(_successor(table))
+    _drop_entry(spark, table)
+    finish_replacement(spark, table)
+
+
+def finish_replacement(spark: SparkSession, table: str) -> None:
+    """Give a prepared entry its final name. This also repairs a replacement that stopped halfway."""
+    if not spark.catalog.tableExists(table) and spark.catalog.tableExists(_successor(table)):
+        spark.sql(f"ALTER TABLE {quote_name(_successor(table))} RENAME TO {quote_name(table)}")
+
+
+def external_entry(spark: SparkSession, table: str) -> dict:
+    """:func:`describe_table` for a table whose entry is about to be replaced. Refuses a managed table."""
+    entry = describe_table(spark, table)
+    if entry["type"] != "EXTERNAL":
+        raise LakeError(f"{table} is not an external table; replacing its entry could delete its data")
+    return entry
+
+
 def table_name(database: str, path: str, name: str | None = None) -> str:
     """The full name of a folder's table."""
     return f"{database}.{name or path.rstrip('/').rpartition('/')[2]}"
@@ -86,7 +123,7 @@ def table_name(database: str, path: str, name: str | None = None) -> str:
 
 def repoint_table(spark: SparkSession, table: str, path: str) -> None:
     """Switch an external table to another folder of the same layout. The old files stay where they are."""
-    entry = _external_entry(spark, table)
+    entry = external_entry(spark, table)
     if entry.get("partition_columns"):
         schema = registered_schema(spark, table)
         database, name = entry["schema_name"], entry["table_name"]
@@ -95,6 +132,16 @@ def repoint_table(spark: SparkSession, table: str, path: str) -> None:
         spark.sql(f"ALTER TABLE {quote_name(table)} SET LOCATION {quote_text(files.qualify(spark, path))}")
 
 
+def notice_new_files(spark: SparkSession, database: str, path: str) -> None:
+    """If the database has a table for the folder, make it show the files and partitions that the folder gained."""
+    table = table_name(database, path)
+    if table.removeprefix(f"{database}.").isidentifier() and spark.catalog.tableExists(table):
+        entry = describe_table(spark, table)
+        if entry.get("location") == files.qualify(spark, path) and entry.get("partition_columns"):
+            spark.catalog.recoverPartitions(table)
+        spark.catalog.refreshTable(table)
+
+
 def discover_partitions(spark: SparkSession, table: str) -> DataFrame:
     """Register the date folders that the table does not know yet, and return all its partitions."""
     spark.catalog.recoverPartitions(table)
@@ -110,7 +157,12 @@ def list_partitions(spark: SparkSession, table: str) -> DataFrame:
 
 def quote_name(name: str) -> str:
     """A dotted name as a SQL identifier."""
-    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+    return ".".join(map(quote_column, name.split(".")))
+
+
+def quote_column(name: str) -> str:
+    """One name, which may hold dots, as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def quote_text(text: str) -> str:
@@ -132,21 +184,14 @@ def _create_table(
         spark.catalog.recoverPartitions(table)
 
 
-def _external_entry(spark: SparkSession, table: str) -> dict:
-    entry = describe_table(spark, table)
-    if entry["type"] != "EXTERNAL":
-        raise LakeError(f"{table} is not an external table; replacing its entry could delete its data")
-    return entry
-
-
 def _drop_entry(spark: SparkSession, table: str) -> None:
     if spark.catalog.tableExists(table):
-        _external_entry(spark, table)
+        external_entry(spark, table)
         spark.sql(f"DROP TABLE {quote_name(table)}")
 
 
 def _is_current(spark: SparkSession, table: str, path: str, file_format: str, columns: T.StructType) -> bool:
-    entry = _external_entry(spark, table)
+    entry = external_entry(spark, table)
     return (
         entry["provider"].lower() == file_format
         and entry["location"] == files.qualify(spark, path)
@@ -158,7 +203,6 @@ def _successor(table: str) -> str:
     return f"{table}__next"
 
 
-def _finish_replacement(spark: SparkSession, table: str) -> None:
-    """Give a prepared entry its final name. This also repairs a replacement that stopped halfway."""
-    if not spark.catalog.tableExists(table) and spark.catalog.tableExists(_successor(table)):
-        spark.sql(f"ALTER TABLE {quote_name(_successor(table))} RENAME TO {quote_name(table)}")
+def _partition_clause(folder: str) -> str:
+    values = (level.partition("=")[2] for level in folder.split("/"))
+    return f"PARTITION ({', '.join(f'{part} = {quote_text(value)}' for part, value in zip(DATE_PARTS, values))})"

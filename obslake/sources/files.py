@@ -30,18 +30,23 @@ def make_folders(spark: SparkSession, *paths: str) -> None:
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder with a random name inside ``parent``, and remove that folder when the block ends."""
     path = f"{parent}/temporary-{uuid.uuid4().hex}"
-    store, location = _resolve(spark, path)
-    store.mkdirs(location)
+    make_folders(spark, path)
     try:
         yield path
     finally:
-        store.delete(location, True)
+        remove_own(spark, path)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller has itself made in this run. Never for a path that it was given."""
+    store, location = _resolve(spark, path)
+    store.delete(location, True)
 
 
-def size_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the file or folder at ``path``."""
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file was written, in milliseconds since the epoch by the store's clock."""
     store, location = _resolve(spark, path)
-    return store.getContentSummary(location).getLength()
+    return store.getFileStatus(location).getModificationTime()
 
 
 def matches(spark: SparkSession, pattern: str) -> list[str]:
@@ -57,19 +62,6 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return found[len(found) - 1].getPath().getName() if found else None
 
 
-def data_files(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Paths, relative to ``folder``, of the files below it that Spark would read."""
-    store, location = _resolve(spark, folder)
-    for status in store.listStatus(location):
-        name = status.getPath().getName()
-        if name.startswith(("_", ".")):
-            continue
-        if status.isDirectory():
-            yield from (f"{name}/{below}" for below in data_files(spark, f"{folder}/{name}"))
-        else:
-            yield name
-
-
 def read_note(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     store, location = _resolve(spark, path)

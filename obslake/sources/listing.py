@@ -1,4 +1,4 @@
-"""Looking at a zone's files from the executors: their names and sizes, and their Parquet footers."""
+"""Single files as seen from the executors: their names and sizes, their Parquet footers, and writing them."""
 
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -11,8 +11,7 @@ import pyarrow.fs
 import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type, to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from obslake.sources import files
 from obslake.sources.shipping import ship_with_tasks
@@ -28,10 +27,10 @@ _ENTRY = pa.schema(
         "is_folder": pa.bool_(),
     }
 )
-_ROW_GROUP = pa.schema(
+_FOOTER = pa.schema(
     {
         "source_file": pa.string(),
-        "row_group": pa.int32(),
+        "written_at": pa.int64(),
         "row_count": pa.int64(),
         "stored_types": pa.map_(pa.string(), pa.string()),
     }
@@ -39,7 +38,7 @@ _ROW_GROUP = pa.schema(
 
 # Zone, year, month, day. Down to this level folders are dealt out anew, so that days are listed in parallel.
 _DAY_LEVEL = 4
-_ROWS_PER_TASK = 2_000_000
+_ENTRIES_PER_BATCH = 10_000
 
 
 def list_objects(spark: SparkSession, root: str, prefix: str = "", within: Sequence[str] = ("",)) -> DataFrame:
@@ -49,7 +48,7 @@ def list_objects(spark: SparkSession, root: str, prefix: str = "", within: Seque
     as ``_SUCCESS`` are left out. Spark's ``binaryFile`` source would miss empty files, and would hold the whole
     listing in one process.
     """
-    root_uri = quote(files.qualify(spark, root), safe="/:@")
+    root_uri = _uri(spark, root)
     schema = from_arrow_schema(_ENTRY)
     entries = small_frame(spark, [(folder, None, None, True) for folder in within], schema)
     first_level = min([_DAY_LEVEL, *(len(PurePosixPath(folder).parts) for folder in within)])
@@ -59,22 +58,21 @@ def list_objects(spark: SparkSession, root: str, prefix: str = "", within: Seque
     return entries.where(~F.col("is_folder")).drop("is_folder")
 
 
-def parquet_row_groups(spark: SparkSession, path: str) -> DataFrame:
-    """One row per row group under ``path``, with its ``row_count`` and its file's ``stored_types``."""
-    names = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
-    return names.mapInArrow(_read_footers, from_arrow_schema(_ROW_GROUP))
+def parquet_footers(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``source_file`` under ``path``, with ``written_at``, its ``row_count`` and its columns' ``stored_types``."""
+    found = spark.read.format("binaryFile").load(path)
+    names = found.select("_metadata.file_path", "path", F.unix_millis("modificationTime"))
+    return names.mapInArrow(_read_footers, from_arrow_schema(_FOOTER))
 
 
-def read_row_groups(row_groups: DataFrame, schema: T.StructType, total_rows: int) -> DataFrame:
-    """The rows of the given row groups, cast to ``schema``, followed by the groups' other columns.
+def write_objects(objects: DataFrame, root: str) -> None:
+    """Write each ``body``, byte for byte, as the file ``root/object_key``. Spark's writers would add a line break."""
+    written = objects.select("object_key", F.col("body").cast("binary"))
+    written.mapInArrow(partial(_write_files, _uri(objects.sparkSession, root)), "files bigint").count()
 
-    Spark's own reader takes one physical type per column, and fails on a folder that mixes integers with
-    doubles. A value that the cast would change fails the job, and a column that a file lacks is null.
-    """
-    cores = row_groups.sparkSession.sparkContext.defaultParallelism
-    output = T.StructType([*schema, *row_groups.drop("row_group").schema])
-    tasks = row_groups.repartition(max(cores, total_rows // _ROWS_PER_TASK))
-    return tasks.mapInArrow(partial(_read_cast, to_arrow_schema(output)), output)
+
+def _uri(spark: SparkSession, path: str) -> str:
+    return quote(files.qualify(spark, path), safe="/:@")
 
 
 def _open_store(uri: str) -> tuple[pa.fs.FileSystem, str]:
@@ -96,34 +94,30 @@ def _open_folders(
                 wanted = key.startswith(prefix) or (not info.is_file and prefix.startswith(f"{key}/"))
                 if wanted and not any(name.startswith(("_", ".")) for name in key.split("/")):
                     entries.append(dict(zip(_ENTRY.names, (key, info.size, info.mtime, not info.is_file))))
+                if len(entries) == _ENTRIES_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(entries, _ENTRY)
+                    entries = []
             yield pa.RecordBatch.from_pylist(entries, _ENTRY)
 
 
-def _open_parquet(uri: str) -> pa.parquet.ParquetFile:
-    store, path = _open_store(uri)
-    return pa.parquet.ParquetFile(path, filesystem=store)
-
-
 def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for uri in batch["file_path"].to_pylist():
-            with _open_parquet(uri) as file:
+        footers = []
+        for uri, name, written_at in zip(*batch.to_pydict().values()):
+            store, path = _open_store(uri)
+            with pa.parquet.ParquetFile(path, filesystem=store) as file:
                 types = [(field.name, from_arrow_type(field.type).simpleString()) for field in file.schema_arrow]
-                groups = [
-                    dict(zip(_ROW_GROUP.names, (uri, index, file.metadata.row_group(index).num_rows, types)))
-                    for index in range(file.num_row_groups)
-                ]
-            yield pa.RecordBatch.from_pylist(groups, _ROW_GROUP)
-
-
-def _read_cast(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for group in (group for batch in batches for group in batch.to_pylist()):
-        with _open_parquet(group["source_file"]) as file:
-            for rows in file.iter_batches(row_groups=[group["row_group"]], use_threads=False):
-                columns = [
-                    rows[field.name].cast(field.type)
-                    if field.name in rows.schema.names and field.name not in group
-                    else pa.repeat(pa.scalar(group.get(field.name), field.type), rows.num_rows)
-                    for field in schema
-                ]
-                yield pa.record_batch(columns, schema=schema)
+                footers.append(dict(zip(_FOOTER.names, (name, written_at, file.metadata.num_rows, types))))
+        yield pa.RecordBatch.from_pylist(footers, _FOOTER)
+
+
+def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, root = _open_store(root_uri)
+    for batch in batches:
+        paths = [f"{root}/{key}" for key in batch["object_key"].to_pylist()]
+        for folder in {path.rpartition("/")[0] for path in paths}:
+            store.create_dir(folder)
+        for path, body in zip(paths, batch["body"].to_pylist()):
+            with store.open_output_stream(path, compression=None) as file:
+                file.write(body)
+        yield pa.record_batch({"files": [len(paths)]})

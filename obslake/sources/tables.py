@@ -3,7 +3,8 @@
 from collections.abc import Iterable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -26,29 +27,21 @@ SCHEMAS = {
     ),
     "processed_observations": PROCESSED,
     "weather_observations": WAREHOUSE,
+    "observation_archive": WAREHOUSE,
     "dashboard_requests": "request_id bigint, requested_at timestamp, latitude double, longitude double",
     "catalog_fields": "table_name string, field_path string, data_type string",
     "catalog_partitions": "table_name string, year string, month string, day string",
 }
 
-# Spark's smallest split. A table with less than this per core leaves cores idle.
-_SMALL_BYTES_PER_CORE = 4 << 20
-
 
 def table_path(folder: str, name: str) -> str:
     """Where the table ``name`` lies in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a table with its declared schema.
-
-    Pass ``spread`` before costly work on every row, such as parsing JSON. A table too small to occupy all cores
-    is then dealt out to them; a larger one is never shuffled.
-    """
-    path = table_path(folder, name)
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return _spread_if_small(rows, path) if spread else rows
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def file_stream_options(scheduled: bool) -> dict[str, str]:
@@ -60,14 +53,11 @@ def file_stream_options(scheduled: bool) -> dict[str, str]:
     return {"maxFileAge": "36500d"} | ({} if scheduled else {"maxFilesPerTrigger": "10000"})
 
 
-def stream_table(
-    spark: SparkSession, folder: str, name: str, spread: bool = False, scheduled: bool = False
-) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, scheduled: bool = False) -> DataFrame:
     """:func:`read_table` as a stream of the table's files."""
     # A file stream refuses the plain path of a single file, but takes a glob that matches just that path.
     pattern = table_path(folder, f"{{{name}}}")
-    rows = spark.readStream.schema(SCHEMAS[name]).options(**file_stream_options(scheduled)).parquet(pattern)
-    return _spread_if_small(rows, table_path(folder, name)) if spread else rows
+    return spark.readStream.schema(SCHEMAS[name]).options(**file_stream_options(scheduled)).parquet(pattern)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: T.StructType | str) -> DataFrame:
@@ -77,13 +67,16 @@ def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: T.StructType
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def read_parquet(spark: SparkSession, folders: Iterable[str], schema: T.StructType | str) -> DataFrame:
-    """Read those of ``folders`` that exist; no rows if none does."""
+def read_parquet(
+    spark: SparkSession, folders: Iterable[str], schema: T.StructType | str, since: int | None = None
+) -> DataFrame:
+    """Read those of ``folders`` that exist, or their files :func:`written_since` a moment; no rows if none does."""
     present = [folder for folder in folders if files.exists(spark, folder)]
-    return spark.read.schema(schema).parquet(*present) if present else small_frame(spark, [], schema)
+    if not present:
+        return small_frame(spark, [], schema)
+    return spark.read.schema(schema).parquet(*present).where(written_since(since))
 
 
-def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = files.size_bytes(rows.sparkSession, path) < cores * _SMALL_BYTES_PER_CORE
-    return rows.repartition(cores) if is_small else rows
+def written_since(milliseconds: int | None) -> Column:
+    """A filter on a scan under which older files are not opened. Without a moment, all are."""
+    return F.lit(True) if milliseconds is None else F.unix_millis("_metadata.file_modification_time") >= milliseconds

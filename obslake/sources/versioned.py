@@ -1,8 +1,9 @@
 """Parquet tables that are corrected in place, all at once or not at all.
 
-A change writes the days it touches to a new folder, and then a small note that names the current folder of
-every day. Readers follow the newest note, so they see the old table or the new one, never a mix, and a change
-costs as much as the days it touches however long the history is. A table has one writer at a time.
+A table is stored in parts, such as hours, days or hash buckets. A change writes the parts it touches to a new folder,
+and then a small note that names the current folder of every part. Readers follow the newest note, so they see the old
+table or the new one, never a mix, and a change costs as much as its parts however long the history is. A table has
+one writer at a time.
 """
 
 import json
@@ -15,26 +16,40 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from obslake.errors import LakeError
-from obslake.functions.times import utc_date
+from obslake.functions.times import epoch_hour, utc_date
 from obslake.sources import files
 from obslake.sources.tables import small_frame
 
-DAY_COLUMN = "utc_day"
+PART_COLUMN = "part"
+KEPT_VERSIONS = 3
+# The only part of a table that is stored whole.
+WHOLE = "whole"
+
 _UNDATED = "undated"
 
 
-def utc_days(rows: DataFrame, time: str) -> list[str]:
-    """The UTC days that ``rows`` touch, as partition values. The calendar bounds their number."""
-    return sorted(day for (day,) in rows.select(_day_of(time)).distinct().collect())
+def utc_day(time: str) -> Column:
+    """The UTC day of an instant as a part's name, such as ``2026-01-06``."""
+    return F.coalesce(utc_date(time).cast("string"), F.lit(_UNDATED))
+
+
+def utc_hour(time: str) -> Column:
+    """The UTC hour of an instant as a part's name, such as ``2026-01-06T09``."""
+    return F.concat_ws("T", utc_day(time), F.lpad(F.pmod(epoch_hour(time), 24).cast("string"), 2, "0"))
+
+
+def parts_of(rows: DataFrame, part: Column) -> list[str]:
+    """The names of the parts that ``rows`` touch. The calendar, or the number of buckets, bounds them."""
+    return sorted(name for (name,) in rows.select(part).distinct().collect())
 
 
-def by_utc_day(rows: DataFrame, time: str) -> DataFrame:
-    """Add the day partition column, and even out the days over the tasks that will write them."""
-    return rows.withColumn(DAY_COLUMN, _day_of(time)).hint("rebalance", DAY_COLUMN)
+def in_parts(rows: DataFrame, part: Column, name: str = PART_COLUMN) -> DataFrame:
+    """Add the partition column ``name``, and even out the parts over the tasks that will write them."""
+    return rows.withColumn(name, part).hint("rebalance", name)
 
 
 class Version(NamedTuple):
-    """One state of a table: the folder of each day, and the tag of the change that led to it."""
+    """One state of a table: the folder of each part, and the tag of the change that led to it."""
 
     number: int
     folders: dict[str, str]
@@ -42,58 +57,79 @@ class Version(NamedTuple):
 
 
 class VersionedTable:
-    """The table under ``root``, empty until first written. With ``time``, it is stored by that UTC day."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | str, time: str | None = None):
+    """The table under ``root``, empty until first written, and stored whole or by the text expression ``part``.
+
+    Readers can rely on the last ``kept_versions``. This object removes what it wrote itself for older ones, so a
+    running job's storage stays bounded. What earlier runs wrote is never removed; see :meth:`superseded_folders`.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType | str,
+        part: Column | None = None,
+        kept_versions: int = KEPT_VERSIONS,
+    ):
         self.spark = spark
         self.root = root
         self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.time = time
+        self.part = part
+        self.kept_versions = max(kept_versions, 1)
+        # For each version that this object wrote: its data folder, and the part folders in it that still exist.
+        self._written: dict[int, tuple[str, set[str]]] = {}
 
     def version(self) -> Version:
         """The newest complete version."""
         note = files.last_match(self.spark, f"{self.root}/versions/*.json")
         return self._load(int(note.removesuffix(".json"))) if note else Version(0, {}, None)
 
-    def days(self) -> list[str]:
-        """The days that hold rows."""
-        return sorted(self.version().folders)
+    def versions_after(self, number: int) -> list[Version]:
+        """The versions that followed the one with ``number``."""
+        return [self._load(later) for later in range(max(number, 0) + 1, self.version().number + 1)]
+
+    def folders(self) -> dict[str, str]:
+        """The current folder of each part."""
+        return {part: f"{self.root}/{folder}" for part, folder in self.version().folders.items()}
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all days or the given ones. Later changes do not affect the result."""
-        folders = self.version().folders
-        paths = [f"{self.root}/{folder}" for day, folder in folders.items() if days is None or day in days]
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all parts or the given ones. Later changes do not affect the result."""
+        folders = self.folders()
+        paths = [folders[part] for part in (folders if parts is None else set(parts)) if part in folders]
         if not paths:
             return small_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def replace(self, rows: DataFrame, days: Collection[str] | None = None, tag: str | None = None) -> None:
-        """Make ``rows`` the content of the given days, or of the whole table."""
+    def replace(self, rows: DataFrame, parts: Collection[str] | None = None, tag: str | None = None) -> None:
+        """Make ``rows`` the content of the given parts, or of the whole table. A part without rows becomes empty."""
         before = self.version()
-        kept = {day: folder for day, folder in before.folders.items() if days is not None and day not in days}
-        written = self._write(rows.select(*self.schema.names))
+        kept = {} if parts is None else {part: before.folders[part] for part in before.folders.keys() - set(parts)}
+        folder = f"data/{before.number + 1:012d}-{uuid.uuid4().hex}"
+        written = self._write(rows.select(*self.schema.names), folder, parts or ())
         if strays := sorted(written.keys() & kept.keys()):
-            raise LakeError(f"the rows reach into days that were not to be replaced: {strays}")
+            raise LakeError(f"the rows reach into parts that were not to be replaced: {strays}")
         after = Version(before.number + 1, kept | written, tag)
         files.write_note(self.spark, self._note(after.number), json.dumps(after._asdict()))
+        self._written[after.number] = folder, set(written.values())
+        self._remove_own_superseded(after.number - self.kept_versions)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> list[str]:
-        """Put ``changes`` in place of all stored rows with their keys, and return the days rewritten.
+        """Put ``changes`` in place of all stored rows with their keys, and return the parts rewritten.
 
-        The keys must include the table's time column. ``changes`` is read more than once.
+        The keys must decide a row's part. ``changes`` is read more than once.
         """
-        days = utc_days(changes, self.time)
-        untouched = self.read(days).join(changes.select(*keys), list(keys), "left_anti")
-        self.replace(untouched.unionByName(changes), days)
-        return days
-
-    def superseded_folders(self, keep_versions: int = 24) -> list[str]:
-        """The folders that only versions before the last ``keep_versions`` use, for the store's expiry job."""
-        versions = [self._load(number) for number in range(self.version().number, 0, -1)]
-        kept = max(keep_versions, 1)
-        recent = {folder for version in versions[:kept] for folder in version.folders.values()}
-        older = {folder for version in versions[kept:] for folder in version.folders.values()}
-        return sorted(f"{self.root}/{folder}" for folder in older - recent)
+        parts = parts_of(changes, self.part)
+        untouched = self.read(parts).join(changes.select(*keys), list(keys), "left_anti")
+        self.replace(untouched.unionByName(changes), parts)
+        return parts
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that earlier or failed runs left and no kept version uses, for the store's expiry job."""
+        expired = self.version().number - self.kept_versions
+        data = files.qualify(self.spark, f"{self.root}/data")
+        found = files.matches(self.spark, f"{data}/*" if self.part is None else f"{data}/*/{PART_COLUMN}=*")
+        older = {f"data{path.removeprefix(data)}" for path in found if path < f"{data}/{expired + 1:012d}"}
+        return sorted(f"{self.root}/{folder}" for folder in older - self._used_after(expired))
 
     def _note(self, number: int) -> str:
         return f"{self.root}/versions/{number:012d}.json"
@@ -101,16 +137,27 @@ class VersionedTable:
     def _load(self, number: int) -> Version:
         return Version(**json.loads(files.read_note(self.spark, self._note(number))))
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder = f"data/{uuid.uuid4().hex}"
+    def _used_after(self, number: int) -> set[str]:
+        return {folder for version in self.versions_after(number) for folder in version.folders.values()}
+
+    def _write(self, rows: DataFrame, folder: str, expected: Collection[str]) -> dict[str, str]:
         path = f"{self.root}/{folder}"
-        if self.time is None:
+        if self.part is None:
             rows.write.parquet(path)
-            return {_UNDATED: folder}
-        by_utc_day(rows, self.time).write.partitionBy(DAY_COLUMN).parquet(path)
-        days = (match.rpartition("=")[2] for match in files.matches(self.spark, f"{path}/{DAY_COLUMN}=*"))
-        return {day: f"{folder}/{DAY_COLUMN}={day}" for day in days}
-
-
-def _day_of(time: str) -> Column:
-    return F.coalesce(utc_date(time).cast("string"), F.lit(_UNDATED))
+            return {WHOLE: folder}
+        in_parts(rows, self.part).write.partitionBy(PART_COLUMN).parquet(path)
+        filled = {match.rpartition("=")[2] for match in files.matches(self.spark, f"{path}/{PART_COLUMN}=*")}
+        files.make_folders(self.spark, *(f"{path}/{PART_COLUMN}={part}" for part in set(expected) - filled))
+        return {part: f"{folder}/{PART_COLUMN}={part}" for part in filled.union(expected)}
+
+    def _remove_own_superseded(self, expired: int) -> None:
+        if expired not in self._written:
+            return
+        used = self._used_after(expired)
+        files.remove_own(self.spark, self._note(expired))
+        for number in [number for number in self._written if number <= expired]:
+            folder, parts = self._written.pop(number)
+            if parts & used:
+                self._written[number] = folder, parts & used
+            for unused in parts - used if parts & used else [folder]:
+                files.remove_own(self.spark, f"{self.root}/{unused}")

@@ -1,62 +1,117 @@
-"""The typed warehouse table: an instant and five doubles per observation."""
+"""The typed warehouse table: an instant and five doubles per observation, under one catalog name for all jobs.
+
+Loads append to the table. A correction writes its days anew below ``_rewrites`` in the table's folder and then
+switches the catalog entry, so the table must be read by name rather than by path.
+"""
 
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from obslake.schema import OBSERVATION, WAREHOUSE
-from obslake.sources import files
-from obslake.sources.catalog import open_table, quote_name, quote_text
-from obslake.sources.versioned import DAY_COLUMN, by_utc_day
+from obslake.sources import catalog, files
+from obslake.sources.catalog import quote_name, quote_text
+from obslake.sources.versioned import WHOLE, VersionedTable, in_parts, parts_of, utc_day
+from obslake.sources.zones import has_loose_files
+
+DAY_COLUMN = "utc_day"
+
+_REWRITES = "/_rewrites"
+_PUBLISHED = "obslake.rewrite"
 
 
-def create_warehouse(spark: SparkSession, table: str, by_day: bool = False) -> None:
+def create_warehouse(spark: SparkSession, table: str, by_day: bool = True) -> None:
     """Create the six-column table in its database's folder unless it exists, ``by_day`` in UTC day partitions.
 
-    The table is external, so a catalog that has forgotten it finds its rows again.
+    The table is external, so a catalog that has forgotten it finds its rows again, in the layout that they have.
     """
-    if spark.catalog.tableExists(table):
-        return
-    database, _, name = table.rpartition(".")
-    folder = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    location = f"{folder}/{name}"
-    files.make_folders(spark, location)
-    partitioning = f"PARTITIONED BY ({DAY_COLUMN} string)" if by_day else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {quote_name(table)} ({WAREHOUSE.toDDL()}) "
-        f"USING parquet {partitioning} LOCATION {quote_text(location)}"
-    )
-    notice_new_files(spark, table)
+    catalog.finish_replacement(spark, table)
+    if not spark.catalog.tableExists(table):
+        database, _, name = table.rpartition(".")
+        home = f"{spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri}/{name}"
+        files.make_folders(spark, home)
+        _create_entry(spark, table, home, by_day)
+
+
+def open_warehouse(spark: SparkSession, table: str, days: Collection[str] | None = None) -> DataFrame:
+    """The table's rows, of all or the given UTC ``days``. A switch that was interrupted is completed first."""
+    catalog.finish_replacement(spark, table)
+    by_day = DAY_COLUMN in catalog.open_table(spark, table).columns
+    _publish(spark, table, by_day)
+    day = F.col(DAY_COLUMN) if by_day else utc_day("ingested_at")
+    return spark.table(table) if days is None else spark.table(table).where(day.isin(*days))
+
+
+def read_warehouse(spark: SparkSession, table: str, days: Collection[str] | None = None) -> DataFrame:
+    """The six columns of :func:`open_warehouse`."""
+    return open_warehouse(spark, table, days).select(*OBSERVATION)
+
+
+def days_of(observations: DataFrame) -> list[str]:
+    """The UTC days that typed observations touch."""
+    return parts_of(observations, utc_day("ingested_at"))
 
 
 def append_to_warehouse(observations: DataFrame, table: str) -> None:
     """Append typed observations. The table has no key, so nothing is de-duplicated."""
     rows = observations.select(*OBSERVATION)
-    columns = open_table(rows.sparkSession, table).columns
+    columns = open_warehouse(rows.sparkSession, table).columns
     if DAY_COLUMN in columns:
-        rows = by_utc_day(rows, "ingested_at")
+        rows = in_parts(rows, utc_day("ingested_at"), DAY_COLUMN)
     rows.select(*columns).write.insertInto(table)
 
 
-def write_warehouse_files(observations: DataFrame, table: str, path: str) -> None:
-    """Write observations to a new folder in the table's layout, ready to be moved into the table's own."""
-    rows = observations.select(*OBSERVATION)
-    if DAY_COLUMN in open_table(rows.sparkSession, table).columns:
-        by_utc_day(rows, "ingested_at").write.partitionBy(DAY_COLUMN).parquet(path)
+def replace_days(rows: DataFrame, table: str, days: Collection[str], tag: str | None = None) -> DataFrame:
+    """Make ``rows`` the content of ``days``, all at once, and return them as read back from the table's files.
+
+    Further columns of ``rows`` are kept in those files but not shown by the table. A table without day partitions
+    is rewritten whole.
+    """
+    spark, day = rows.sparkSession, utc_day("ingested_at")
+    current = open_warehouse(spark, table)
+    by_day = DAY_COLUMN in current.columns
+    stored = rewrites(spark, table, rows.schema, by_day)
+    if by_day:
+        catalog.external_entry(spark, table)
+        stored.replace(rows, days, tag)
     else:
-        rows.write.parquet(path)
+        stored.replace(rows.unionByName(current.where(~day.isin(*days)), allowMissingColumns=True), tag=tag)
+    _publish(spark, table, by_day)
+    return stored.read(days) if by_day else stored.read().where(day.isin(*days))
 
 
-def notice_new_files(spark: SparkSession, table: str) -> None:
-    """Make files that were moved into the table's folder visible under its name."""
-    if DAY_COLUMN in open_table(spark, table).columns:
-        spark.catalog.recoverPartitions(table)
+def rewrites(spark: SparkSession, table: str, schema: T.StructType = WAREHOUSE, by_day: bool = True) -> VersionedTable:
+    """The days of the table that have been written anew."""
+    return VersionedTable(spark, _home(spark, table) + _REWRITES, schema, utc_day("ingested_at") if by_day else None)
 
 
-def read_warehouse(spark: SparkSession, table: str, days: Collection[str] | None = None) -> DataFrame:
-    """The six columns. A table partitioned by day skips the files of all but the given ``days``."""
-    rows = open_table(spark, table)
-    if days is not None and DAY_COLUMN in rows.columns:
-        rows = rows.where(F.col(DAY_COLUMN).isin(*days))
-    return rows.select(*OBSERVATION)
+def _home(spark: SparkSession, table: str) -> str:
+    return catalog.table_location(spark, table).partition(f"{_REWRITES}/")[0]
+
+
+def _publish(spark: SparkSession, table: str, by_day: bool) -> None:
+    """Point the catalog entry at the newest rewrite, unless it does."""
+    stored, entry = rewrites(spark, table), catalog.describe_table(spark, table)
+    if not by_day:
+        for folder in set(stored.folders().values()) - {entry["location"]}:
+            spark.sql(f"ALTER TABLE {quote_name(table)} SET LOCATION {quote_text(folder)}")
+    elif stored.version().number != int(entry.get("table_properties", {}).get(_PUBLISHED, 0)):
+        catalog.replace_entry(spark, table, lambda name: _create_entry(spark, name, entry["location"], by_day))
+
+
+def _create_entry(spark: SparkSession, table: str, home: str, by_day: bool) -> None:
+    name, stored = quote_name(table), VersionedTable(spark, home + _REWRITES, WAREHOUSE)
+    create, moved = f"CREATE TABLE {name} ({WAREHOUSE.toDDL()}) USING parquet", stored.folders()
+    if not by_day or WHOLE in moved or has_loose_files(spark, home):
+        spark.sql(f"{create} LOCATION {quote_text(moved.get(WHOLE, home))}")
+        return
+    # The entry counts as published only once it has all its partitions.
+    unpublished = f"TBLPROPERTIES ('{_PUBLISHED}' = '-1')"
+    spark.sql(f"{create} PARTITIONED BY ({DAY_COLUMN} string) {unpublished} LOCATION {quote_text(home)}")
+    spark.catalog.recoverPartitions(table)
+    if places := {f"PARTITION ({DAY_COLUMN} = {quote_text(day)})": quote_text(path) for day, path in moved.items()}:
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(places)}")
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(f'{day} LOCATION {path}' for day, path in places.items())}")
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_PUBLISHED}' = '{stored.version().number}')")

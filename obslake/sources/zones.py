@@ -1,22 +1,28 @@
-"""The raw (JSON) and processed (Parquet) zones, partitioned by ``year``, ``month`` and ``day``."""
+"""The raw (JSON) and processed (Parquet) zones, partitioned by ``year``, ``month`` and ``day``.
 
-from collections.abc import Iterable
+A raw file's name tells its framing. *Packed* files hold one record per line, and are named ``part-*``, as Spark
+names them, or ``*.jsonl`` or ``*.ndjson``. Any other file is one record, however many lines it has.
+"""
+
+from collections.abc import Collection, Iterable
 from datetime import date
 from typing import Literal
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from obslake.errors import LakeError
 from obslake.functions.documents import one_line
-from obslake.functions.layout import DAY_FOLDER_GLOB, day_folder, folder_parts
+from obslake.functions.layout import DAY_FOLDER_GLOB, day_folder, folder_parts, own_day_folder
 from obslake.schema import DATE_PARTS, PROCESSED, RAW, dated
 from obslake.sources import files
 from obslake.sources.listing import list_objects
-from obslake.sources.tables import file_stream_options, small_frame
+from obslake.sources.tables import file_stream_options, small_frame, written_since
 
 WriteMode = Literal["append", "replace_days", "create"]
+# Dates, or the names of their folders. Those need not be real dates.
+Days = Iterable[date | str]
 
 # Collectors that land one file per poll name it after its time. Hadoop's checksummed local file system
 # cannot open a name with a colon, so raw files are read without checksums. Other schemes are not affected.
@@ -25,6 +31,7 @@ RAW_FILE_OPTIONS = {
     "fs.file.impl.disable.cache": "true",
 }
 
+_PACKED_NAME = r"\Apart-|\.(jsonl|ndjson)(\.\w+)?\z"
 _BODIES = dated(T.StructType().add("body", "string"))
 _TRACED_BODIES = T.StructType([*_BODIES, T.StructField("source_file", T.StringType())])
 
@@ -35,7 +42,8 @@ def write_partitioned(
     """Write ``rows`` partitioned by whichever of ``year``, ``month`` and ``day`` they have.
 
     ``append`` adds files and touches none. ``replace_days`` replaces exactly the partitions that ``rows``
-    hold, which makes a job safe to run again. ``create`` fails if the folder exists.
+    hold, which makes a job safe to run again. ``create`` fails if the folder exists. Rows that the folder's readers
+    would not see, because it is laid out otherwise or belongs to a streaming file sink, are refused.
 
     Each task writes a file for each of its days, which suits input that comes in time order. ``gather`` spends a
     shuffle on evenly sized files instead: a small day gets one file, and a large day is split over many tasks.
@@ -43,8 +51,7 @@ def write_partitioned(
     parts = [part for part in DATE_PARTS if part in rows.columns]
     if mode == "replace_days" and not parts:
         raise ValueError("replacing days needs date columns; without them the whole folder would be replaced")
-    if files.exists(rows.sparkSession, f"{path}/_spark_metadata"):
-        raise LakeError(f"{path} belongs to a streaming file sink, whose readers would not see these rows")
+    _refuse_hidden_rows(rows.sparkSession, path, by_day=bool(parts))
     if gather:
         rows = rows.hint("rebalance", *parts)
     save_mode = {"append": "append", "replace_days": "overwrite", "create": "errorifexists"}[mode]
@@ -52,8 +59,17 @@ def write_partitioned(
     writer.partitionBy(*parts).save(path)
 
 
+def replace_days(rows: DataFrame, path: str, days: Collection[str]) -> None:
+    """Make ``rows``, which are read twice, the content of the day folders ``days``, also of those that get none."""
+    write_partitioned(rows, path, "replace_days", gather=True)
+    filled = {folder for (folder,) in rows.select(own_day_folder()).distinct().collect()}
+    for day in existing_days(rows.sparkSession, path, set(days) - filled):
+        rows.drop(*DATE_PARTS).limit(0).write.mode("overwrite").parquet(f"{path}/{day}")
+
+
 def append_parquet(rows: DataFrame, path: str) -> None:
     """Append ``rows`` to an unpartitioned Parquet folder as they are, without a shuffle."""
+    _refuse_hidden_rows(rows.sparkSession, path, by_day=False)
     rows.write.mode("append").parquet(path)
 
 
@@ -73,14 +89,10 @@ def write_raw_bodies(records: DataFrame, path: str, mode: WriteMode = "append",
     write_partitioned(lines, path, mode, "text", gather)
 
 
-def read_raw(
-    spark: SparkSession, path: str, days: Iterable[date] | None = None, schema: T.StructType = RAW
-) -> DataFrame:
+def read_raw(spark: SparkSession, path: str, days: Days | None = None, schema: T.StructType = RAW) -> DataFrame:
     """Read raw records with a declared schema. With ``days``, no other folder is even listed."""
-    folders = day_folders(spark, path, days)
-    if not folders:
-        return small_frame(spark, [], dated(schema))
-    return _raw_reader(spark, path, dated(schema)).json(folders)
+    parsed = read_filled_files(spark, path, days).withColumn("record", F.from_json("body", schema))
+    return parsed.select("record.*", *DATE_PARTS)
 
 
 def read_day(spark: SparkSession, path: str, day: date) -> DataFrame:
@@ -89,17 +101,38 @@ def read_day(spark: SparkSession, path: str, day: date) -> DataFrame:
 
 
 def read_raw_bodies(
-    spark: SparkSession, path: str, days: Iterable[date] | None = None, whole_files: bool = False
+    spark: SparkSession, path: str, days: Days | None = None, listing: DataFrame | None = None
 ) -> DataFrame:
-    """Read raw records unparsed: ``body``, the date parts and ``source_file``.
+    """Every raw record unparsed: ``body``, the date parts and ``source_file``. An empty file is an empty record.
 
-    A record is a line, or with ``whole_files`` a file, as collectors that write one file per poll leave them.
+    A caller that has the zone's :func:`list_days` can pass it as ``listing``.
     """
+    days = existing_days(spark, path, days)
+    listing = list_days(spark, path, days) if listing is None else listing.where(F.col("day_folder").isin(days))
+    return read_filled_files(spark, path, days).unionByName(empty_records(listing, path))
+
+
+def read_filled_files(spark: SparkSession, path: str, days: Days | None = None, since: int | None = None) -> DataFrame:
+    """:func:`read_raw_bodies` without the empty files, and with ``since`` without those written before that moment."""
     folders = day_folders(spark, path, days)
     if not folders:
         return small_frame(spark, [], _TRACED_BODIES)
-    bodies = _traced(_raw_reader(spark, path, _BODIES).text(folders, wholetext=whole_files))
-    return bodies.unionByName(_empty_files(spark, path, folders)) if whole_files else bodies
+    reader = spark.read.schema(_BODIES).options(basePath=path, **RAW_FILE_OPTIONS)
+    return _framed(*(reader.text(folders, wholetext=whole).where(written_since(since)) for whole in (False, True)))
+
+
+def empty_records(listing: DataFrame, path: str) -> DataFrame:
+    """Spark's readers pass over files of zero bytes. Unless packed, they are failed uploads and must be reported."""
+    source_file = F.concat(F.lit(files.qualify(listing.sparkSession, path) + "/"), "object_key")
+    columns = {"body": F.lit(""), **folder_parts("object_key"), "source_file": source_file}
+    single = ~F.substring_index("object_key", "/", -1).rlike(_PACKED_NAME)
+    return listing.where((F.col("size_bytes") == 0) & single).withColumns(columns).select(*columns)
+
+
+def list_days(spark: SparkSession, path: str, days: Days | None = None) -> DataFrame:
+    """:func:`list_objects` of a zone's day folders, with each file's ``day_folder``."""
+    listing = list_objects(spark, path, within=existing_days(spark, path, days))
+    return listing.withColumn("day_folder", F.substring_index("object_key", "/", len(DATE_PARTS)))
 
 
 def read_objects(spark: SparkSession, root: str, zone: str = "raw") -> DataFrame:
@@ -114,11 +147,18 @@ def read_objects(spark: SparkSession, root: str, zone: str = "raw") -> DataFrame
     return filled.unionByName(empty.select("object_key", "landed_at", F.lit("").alias("body")))
 
 
-def stream_raw_bodies(spark: SparkSession, path: str, whole_files: bool = False, scheduled: bool = False) -> DataFrame:
-    """:func:`read_raw_bodies` as a stream. The zone may still be empty."""
+def stream_raw_bodies(spark: SparkSession, path: str, scheduled: bool = False) -> DataFrame:
+    """:func:`read_filled_files` as a stream. The zone may still be empty."""
     options = file_stream_options(scheduled) | RAW_FILE_OPTIONS
     reader = spark.readStream.schema(_BODIES).options(basePath=path, **options)
-    return _traced(reader.text(f"{path}/{DAY_FOLDER_GLOB}", wholetext=whole_files))
+    return _framed(*(reader.text(f"{path}/{DAY_FOLDER_GLOB}", wholetext=whole) for whole in (False, True)))
+
+
+def stream_processed(spark: SparkSession, path: str, scheduled: bool = False) -> DataFrame:
+    """The rows of each file that a processed zone of either layout gains. Files replaced meanwhile are passed over."""
+    files.make_folders(spark, path)
+    reader = spark.readStream.schema(PROCESSED).options(recursiveFileLookup=True, ignoreMissingFiles=True)
+    return reader.options(**file_stream_options(scheduled)).parquet(path)
 
 
 def is_dated(spark: SparkSession, path: str) -> bool:
@@ -126,31 +166,39 @@ def is_dated(spark: SparkSession, path: str) -> bool:
     return files.last_match(spark, f"{path}/year=*") is not None
 
 
+def has_loose_files(spark: SparkSession, path: str) -> bool:
+    """Whether the folder holds Parquet files outside any partition."""
+    return files.last_match(spark, f"{path}/*.parquet") is not None
+
+
 def scan_processed(spark: SparkSession, path: str, by_day: bool = False) -> DataFrame:
     """Read the processed zone in place: the six columns, and with ``by_day`` the date parts too."""
     schema = dated(PROCESSED) if by_day else PROCESSED
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def day_folders(spark: SparkSession, path: str, days: Iterable[date] | None = None) -> list[str]:
+def day_folders(spark: SparkSession, path: str, days: Days | None = None) -> list[str]:
     """The folders that a zone has for ``days``, or for all days. Stray and unpadded folders are not among them."""
     if not files.exists(spark, path):
         raise FileNotFoundError(f"there is no zone at {path}")
-    patterns = [DAY_FOLDER_GLOB] if days is None else [day_folder(day) for day in sorted(set(days))]
-    return [folder for pattern in patterns for folder in files.matches(spark, f"{path}/{pattern}")]
+    names = [DAY_FOLDER_GLOB] if days is None else {day_folder(day) if isinstance(day, date) else day for day in days}
+    return [folder for name in sorted(names) for folder in files.matches(spark, f"{path}/{name}")]
 
 
-def _raw_reader(spark: SparkSession, path: str, schema: T.StructType) -> DataFrameReader:
-    return spark.read.schema(schema).options(basePath=path, **RAW_FILE_OPTIONS)
+def existing_days(spark: SparkSession, path: str, days: Days | None = None) -> list[str]:
+    """:func:`day_folders` relative to the zone."""
+    return ["/".join(folder.split("/")[-len(DATE_PARTS) :]) for folder in day_folders(spark, path, days)]
 
 
-def _traced(bodies: DataFrame) -> DataFrame:
-    return bodies.select("*", F.col("_metadata.file_path").alias("source_file"))
+def _refuse_hidden_rows(spark: SparkSession, path: str, by_day: bool) -> None:
+    if files.exists(spark, f"{path}/_spark_metadata"):
+        raise LakeError(f"{path} belongs to a streaming file sink, whose readers would not see these rows")
+    if has_loose_files(spark, path) if by_day else is_dated(spark, path):
+        raise LakeError(f"{path} is laid out {'without' if by_day else 'in'} date folders; mixing both would hide rows")
 
 
-def _empty_files(spark: SparkSession, path: str, folders: list[str]) -> DataFrame:
-    """Spark's readers pass over files of zero bytes. As failed uploads, they belong in the quarantine."""
-    zone = files.qualify(spark, path) + "/"
-    listing = list_objects(spark, path, within=[folder.removeprefix(zone) for folder in folders])
-    columns = {"body": F.lit(""), **folder_parts("object_key"), "source_file": F.concat(F.lit(zone), "object_key")}
-    return listing.where("size_bytes = 0").withColumns(columns).select(*columns)
+def _framed(by_line: DataFrame, by_file: DataFrame) -> DataFrame:
+    """Take each file from the scan that suits it. Spark applies these filters to the listing, so it is opened once."""
+    packed = F.col("_metadata.file_name").rlike(_PACKED_NAME)
+    columns = [*_BODIES.names, F.col("_metadata.file_path").alias("source_file")]
+    return by_line.where(packed).select(columns).union(by_file.where(~packed).select(columns))

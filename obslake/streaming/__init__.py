@@ -4,5 +4,5 @@ Every job returns its started query. By default it works off the input that is t
 such as ``"1 hour"``, it keeps running. Started again on the same ``progress`` folder, it resumes.
 
 Records may arrive days late and be delivered twice, so no job uses a watermark. What a job has seen is kept in
-Parquet by UTC day rather than in an ever-growing state store, and a batch reads only the days it touches.
+Parquet by UTC hour or day rather than in an ever-growing state store, and a batch reads only those it touches.
 """

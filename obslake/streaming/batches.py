@@ -1,78 +1,86 @@
 """Running a function on each micro-batch, and making its effects happen once although batches are replayed."""
 
-import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, suppress
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from obslake.sources import files
-from obslake.sources.scratch import stored
+from obslake.sources.scratch import cached
 from obslake.sources.tables import read_parquet
-from obslake.sources.versioned import DAY_COLUMN, VersionedTable, by_utc_day, utc_days
+from obslake.sources.versioned import PART_COLUMN, VersionedTable, in_parts, parts_of
+
+
+class Attempt(NamedTuple):
+    """One try at a batch. A replayed batch has the same rows and the same ``tag``.
+
+    ``replays_since`` is None on the first try. Later it tells when that began, in milliseconds of the store's clock.
+    """
+
+    tag: str
+    replays_since: int | None
+
+    def unwritten(self, rows: DataFrame, read_since: Callable[[int], DataFrame]) -> DataFrame:
+        """The ``rows`` that no earlier try has appended to a target, whose newer files ``read_since`` reads.
+
+        This makes a plain append happen exactly once, at no cost unless the batch is replayed. Spark's file sink would
+        allow only one output, and would hide the files of other writers from the folder's readers.
+        """
+        if self.replays_since is None:
+            return rows
+        return rows.exceptAll(read_since(self.replays_since).select(*rows.columns))
+
+    def unwritten_in(self, rows: DataFrame, folder: str) -> DataFrame:
+        """:meth:`unwritten` for a Parquet folder."""
+        return self.unwritten(rows, lambda since: read_parquet(rows.sparkSession, [folder], rows.schema, since))
 
 
 def for_each_batch(
     stream: DataFrame,
     progress: str,
-    handle: Callable[[DataFrame, str], None],
+    handle: Callable[[DataFrame, Attempt], None],
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a query that calls ``handle(batch, tag)``. A replayed batch has the same rows and the same tag."""
+    """Start a query that calls ``handle(batch, attempt)``. ``progress`` must lie in the same store as the outputs."""
+    # Spark logs a batch's offsets before it runs the batch, so only the last one logged can be replayed.
+    offsets = f"{progress}/checkpoint/offsets"
+    logged = (int(path.rpartition("/")[2]) for path in files.matches(stream.sparkSession, f"{offsets}/[0-9]*"))
+    last_logged = max(logged, default=None)
 
-    def tagged(batch: DataFrame, number: int) -> None:
+    def run(batch: DataFrame, number: int) -> None:
         query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{query}-{number}")
+        began = files.modified_at(batch.sparkSession, f"{offsets}/{number}") if number == last_logged else None
+        handle(batch, Attempt(f"{query}-{number}", began))
 
-    writer = stream.writeStream.foreachBatch(tagged).outputMode(output_mode)
+    writer = stream.writeStream.foreachBatch(run).outputMode(output_mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{progress}/checkpoint").start()
 
 
-def append_once(
-    spark: SparkSession, progress: str, tag: str, targets: Mapping[str, str], write: Callable[..., None]
-) -> None:
-    """Add a batch's files to several plain folders exactly once.
-
-    ``write`` gets a staging folder for each name in ``targets``. A note then marks the staged files as complete,
-    and they are moved into place. A replay that finds the note only moves the files that are left. Spark's file
-    sink would allow just one output, and would hide the files of other writers from the folder's readers.
-    ``progress`` must be on the same file system as the targets.
-    """
-    note = f"{progress}/staged/{tag}.ready"
-    if not files.exists(spark, note):
-        attempt = uuid.uuid4().hex
-        write(**{name: f"{progress}/staged/{attempt}/{name}" for name in targets})
-        files.write_note(spark, note, attempt)
-    attempt = files.read_note(spark, note)
-    for name, target in targets.items():
-        staged = f"{progress}/staged/{attempt}/{name}"
-        for file in files.data_files(spark, staged):
-            # File names are unique. An object store moves by copying, so a replay may find both copies.
-            with suppress(FileExistsError):
-                files.move(spark, f"{staged}/{file}", f"{target}/{file}")
-
-
 @contextmanager
-def first_sightings(rows: DataFrame, progress: str, keys: Sequence[str], time: str) -> Iterator[DataFrame]:
-    """Give ``rows``, unique by ``keys``, with ``is_new`` for keys that no earlier batch had.
+def first_sightings(rows: DataFrame, progress: str, tag: str, keys: Sequence[str], part: Column) -> Iterator[DataFrame]:
+    """Give ``rows``, unique by ``keys``, with ``is_new`` for keys that no other batch than ``tag`` had.
 
-    The keys are recorded when the block ends without error, so whatever the block does is complete before any
-    of them counts as seen. ``time`` is one of the keys, and only its days of the record are read.
+    Keys are recorded by ``part``, which follows from them. A batch reads only its own parts of the record, and cuts
+    them down to its keys first, so that a small batch never shuffles them.
     """
     ledger = f"{progress}/seen"
-    days = [f"{ledger}/{DAY_COLUMN}={day}" for day in utc_days(rows, time)]
-    seen = read_parquet(rows.sparkSession, days, rows.select(*keys).schema).withColumn("is_seen", F.lit(True))
+    folders = [f"{ledger}/{PART_COLUMN}={name}" for name in parts_of(rows, part)]
+    seen = read_parquet(rows.sparkSession, folders, rows.select(*keys, F.lit(tag).alias("batch")).schema)
+    seen = seen.where(F.col("batch") != tag)
+    # A replay may have recorded its keys twice.
+    seen = seen.join(rows, same_values(seen, rows, keys), "left_semi").distinct()
     marked = rows.join(seen, same_values(rows, seen, keys), "left")
-    with stored(marked.select(rows["*"], F.col("is_seen").isNull().alias("is_new")), "batch") as sightings:
+    with cached(marked.select(*(rows[name] for name in rows.columns), F.isnull("batch").alias("is_new"))) as sightings:
         yield sightings
-        new_keys = by_utc_day(sightings.where("is_new").select(*keys), time)
-        new_keys.write.mode("append").partitionBy(DAY_COLUMN).parquet(ledger)
+        new_keys = in_parts(sightings.where("is_new").select(*keys, F.lit(tag).alias("batch")), part)
+        new_keys.write.mode("append").partitionBy(PART_COLUMN).parquet(ledger)
 
 
 def accumulate(
@@ -80,13 +88,12 @@ def accumulate(
 ) -> None:
     """Add partial aggregates to the table's rows with the same keys, unless the batch ``tag`` is already in.
 
-    Columns in ``maxima`` keep the greater value; all others are summed.
+    Columns in ``maxima`` keep the greater value; all others are summed. Only the parts that change are rewritten.
     """
-    if table.version().tag == tag:
+    if table.version().tag == tag or not (parts := parts_of(changes, table.part)):
         return
     merged = [(F.max if name in maxima else F.sum)(name).alias(name) for name in changes.columns if name not in keys]
-    days = utc_days(changes, table.time)
-    table.replace(table.read(days).unionByName(changes).groupBy(*keys).agg(*merged), days, tag)
+    table.replace(table.read(parts).unionByName(changes).groupBy(*keys).agg(*merged), parts, tag)
 
 
 def same_values(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:

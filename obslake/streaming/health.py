@@ -1,5 +1,7 @@
 """Streams that watch the lake itself: how often endpoints fail, and how late records land."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,8 +12,8 @@ from obslake.functions.times import REFRESH_MINUTE, epoch_hour, hour_start, next
 from obslake.operators.records import with_document
 from obslake.operators.responses import distinct_polls
 from obslake.sources.scratch import cached
-from obslake.sources.versioned import VersionedTable
-from obslake.streaming.batches import accumulate, first_sightings, for_each_batch
+from obslake.sources.versioned import VersionedTable, utc_day, utc_hour
+from obslake.streaming.batches import Attempt, accumulate, first_sightings, for_each_batch
 
 _WINDOWS = "endpoint string, window_start timestamp, polls bigint, failures bigint"
 _ARRIVALS = "hour_start timestamp, records bigint, late_records bigint, max_lag_seconds bigint"
@@ -19,23 +21,27 @@ _ARRIVALS = "hour_start timestamp, records bigint, late_records bigint, max_lag_
 
 def maintain_failure_rates(
     responses: DataFrame,
-    targets: DataFrame,
+    load_targets: Callable[[], DataFrame],
     folder: str,
     progress: str,
     every: str | None = None,
     window_hours: int = 3,
 ) -> StreamingQuery:
-    """Count each endpoint's polls and failures in windows that start every hour. A poll counts once."""
+    """Count each endpoint's polls and failures in windows that start every hour. A poll counts once.
+
+    Targets are loaded afresh for every batch.
+    """
     table = _window_table(responses.sparkSession, folder)
 
-    def add(batch: DataFrame, tag: str) -> None:
+    def add(batch: DataFrame, attempt: Attempt) -> None:
         polls = distinct_polls(batch.select("poll_id", "target_id", "polled_at", failed().alias("failed")))
-        with first_sightings(polls, progress, ["poll_id", "polled_at"], "polled_at") as sightings:
+        keys = ["poll_id", "polled_at"]
+        with first_sightings(polls, progress, attempt.tag, keys, utc_hour("polled_at")) as sightings:
             windows = (
                 sightings.where("is_new")
                 .groupBy("target_id", epoch_hour("polled_at").alias("hour"))
                 .agg(F.count("*").alias("polls"), F.count_if("failed").alias("failures"))
-                .join(targets.select("target_id", "base_url"), "target_id", "left")
+                .join(load_targets().select("target_id", "base_url"), "target_id", "left")
                 .withColumn("first_hour", F.expr(f"explode(sequence(hour - {window_hours - 1}, hour))"))
                 .groupBy(
                     F.coalesce("base_url", F.lit("unknown")).alias("endpoint"),
@@ -43,7 +49,7 @@ def maintain_failure_rates(
                 )
                 .agg(F.sum("polls").alias("polls"), F.sum("failures").alias("failures"))
             )
-            accumulate(table, windows, ["endpoint", "window_start"], tag)
+            accumulate(table, windows, ["endpoint", "window_start"], attempt.tag)
 
     return for_each_batch(responses, progress, add, every)
 
@@ -75,7 +81,7 @@ def maintain_arrival_lags(
         )
     )
 
-    def store(changed: DataFrame, _: str) -> None:
+    def store(changed: DataFrame, _: Attempt) -> None:
         with cached(changed):
             table.upsert(changed, ["hour_start"])
 
@@ -88,8 +94,8 @@ def read_arrival_lags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _window_table(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, folder, _WINDOWS, time="window_start")
+    return VersionedTable(spark, folder, _WINDOWS, utc_hour("window_start"))
 
 
 def _arrival_table(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, folder, _ARRIVALS, time="hour_start")
+    return VersionedTable(spark, folder, _ARRIVALS, utc_day("hour_start"))

@@ -1,22 +1,24 @@
 """Streams that move data through the lake: into the raw zone, the processed zone and the warehouse."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from obslake.functions.documents import one_line
 from obslake.functions.times import parse_instant
+from obslake.operators.records import observations_or_rejects, split_outputs, with_reason
 from obslake.operators.responses import distinct_polls, landed_envelopes, with_outcome
 from obslake.plans.ingest import ingest
-from obslake.plans.refresh import transform_bodies
-from obslake.plans.serve import fold_latest
+from obslake.plans.snapshot import Snapshot
 from obslake.schema import DEFAULT_SOURCE, OBSERVATION, WEATHER, FieldMapping
 from obslake.sources import files, warehouse, zones
-from obslake.sources.catalog import table_location
 from obslake.sources.scratch import cached
-from obslake.sources.versioned import VersionedTable, utc_days
-from obslake.streaming.batches import append_once, first_sightings, for_each_batch, same_values
+from obslake.sources.tables import read_parquet
+from obslake.sources.versioned import utc_hour
+from obslake.streaming.batches import Attempt, first_sightings, for_each_batch, same_values
 
 
 def poll_on_schedule(
@@ -44,19 +46,16 @@ def land_response_stream(
     source: str = DEFAULT_SOURCE,
 ) -> StreamingQuery:
     """Land each good poll once under ``root/prefix``, and keep each failed one under ``root/failed_polls``."""
-    targets = {"raw": f"{root}/{prefix}", "failed": f"{root}/failed_polls"}
-    files.make_folders(responses.sparkSession, *targets.values())
+    spark, raw, failed = responses.sparkSession, f"{root}/{prefix}", f"{root}/failed_polls"
+    files.make_folders(spark, raw, failed)
 
-    def land(batch: DataFrame, tag: str) -> None:
-        polls = with_outcome(distinct_polls(batch))
-        with first_sightings(polls, progress, ["poll_id", "polled_at"], "polled_at") as sightings:
+    def land(batch: DataFrame, attempt: Attempt) -> None:
+        polls, keys = with_outcome(distinct_polls(batch)), ["poll_id", "polled_at"]
+        with first_sightings(polls, progress, attempt.tag, keys, utc_hour("polled_at")) as sightings:
             new = sightings.where("is_new").drop("is_new")
-
-            def write(raw: str, failed: str) -> None:
-                zones.write_raw_bodies(landed_envelopes(new, source), raw)
-                zones.set_aside(new.where("outcome != 'landed'"), failed)
-
-            append_once(batch.sparkSession, progress, tag, targets, write)
+            lines = landed_envelopes(new, source).withColumn("body", one_line(F.col("body")))
+            zones.write_raw_bodies(attempt.unwritten(lines, partial(zones.read_filled_files, spark, raw, None)), raw)
+            zones.set_aside(attempt.unwritten_in(new.where("outcome != 'landed'"), failed), failed)
 
     return for_each_batch(responses, progress, land, every)
 
@@ -69,19 +68,23 @@ def transform_new_files(
     progress: str,
     every: str | None = None,
     mapping: FieldMapping = WEATHER,
-    whole_files: bool = False,
 ) -> StreamingQuery:
-    """Transform every raw file once, whichever day's folder it lands in, appending to the same day."""
-    files.make_folders(spark, raw_path, output_path, quarantine_path)
+    """Transform every raw file once, whichever day's folder it lands in, appending to the same day.
 
-    def transform(batch: DataFrame, tag: str) -> None:
-        def write(output: str, quarantine: str) -> None:
-            transform_bodies(batch, output, quarantine, "append", mapping)
+    An empty file starts a batch but gives it no row, so each batch lists the zone for those not yet quarantined.
+    """
+    files.make_folders(spark, raw_path, output_path, quarantine_path)
 
-        append_once(spark, progress, tag, {"output": output_path, "quarantine": quarantine_path}, write)
+    def transform(batch: DataFrame, attempt: Attempt) -> None:
+        with cached(observations_or_rejects(with_reason(batch), mapping)) as rows:
+            valid, rejects = split_outputs(rows)
+            rejects = attempt.unwritten_in(rejects, quarantine_path)
+            rejects = rejects.unionByName(_new_empty_files(spark, raw_path, quarantine_path))
+            # Both outputs are a small fraction of the JSON, and would come out as many tiny files if not gathered.
+            zones.write_partitioned(rejects, quarantine_path, gather=True)
+            zones.write_partitioned(attempt.unwritten_in(valid, output_path), output_path, gather=True)
 
-    records = zones.stream_raw_bodies(spark, raw_path, whole_files, scheduled=every is not None)
-    return for_each_batch(records, progress, transform, every)
+    return for_each_batch(zones.stream_raw_bodies(spark, raw_path, every is not None), progress, transform, every)
 
 
 def load_distinct(
@@ -93,32 +96,32 @@ def load_distinct(
     a readable time go to ``set_aside_path``.
     """
     spark = processed.sparkSession
-    warehouse.create_warehouse(spark, table, by_day=True)
-    targets = {"new_rows": table_location(spark, table), "untimed": set_aside_path}
-    files.make_folders(spark, *targets.values())
-
-    def load(batch: DataFrame, tag: str) -> None:
-        def write(new_rows: str, untimed: str) -> None:
-            with cached(batch.withColumn("instant", parse_instant(F.col("ingested_at")))) as parsed:
-                zones.set_aside(parsed.where("instant IS NULL").drop("instant"), untimed)
-                timed = parsed.where("instant IS NOT NULL").withColumn("ingested_at", F.col("instant"))
-                loaded = warehouse.read_warehouse(batch.sparkSession, table, utc_days(timed, "ingested_at"))
-                arrived = timed.select(*OBSERVATION).distinct()
-                unseen = arrived.join(loaded, same_values(arrived, loaded, OBSERVATION), "left_anti")
-                warehouse.write_warehouse_files(unseen, table, new_rows)
-
-        append_once(spark, progress, tag, targets, write)
-        warehouse.notice_new_files(spark, table)
+    warehouse.create_warehouse(spark, table)
+
+    def load(batch: DataFrame, attempt: Attempt) -> None:
+        with cached(batch.withColumn("instant", parse_instant(F.col("ingested_at")))) as parsed:
+            untimed = parsed.where("instant IS NULL").drop("instant")
+            zones.set_aside(attempt.unwritten_in(untimed, set_aside_path), set_aside_path)
+            timed = parsed.where("instant IS NOT NULL").withColumn("ingested_at", F.col("instant"))
+            loaded = warehouse.read_warehouse(batch.sparkSession, table, warehouse.days_of(timed))
+            arrived = timed.select(*OBSERVATION).distinct()
+            unseen = arrived.join(loaded, same_values(arrived, loaded, OBSERVATION), "left_anti")
+            warehouse.append_to_warehouse(unseen, table)
+        spark.catalog.refreshTable(table)
 
     return for_each_batch(processed, progress, load, every)
 
 
 def maintain_latest(
-    observations: DataFrame,
-    snapshot: VersionedTable,
-    progress: str,
-    keys: Sequence[str] = (),
-    every: str | None = None,
+    observations: DataFrame, snapshot: Snapshot, progress: str, every: str | None = None
 ) -> StreamingQuery:
-    """After each batch, publish the newest observation overall or per key. An older late row never wins."""
-    return for_each_batch(observations, progress, lambda batch, _: fold_latest(snapshot, batch, keys), every)
+    """After each batch, publish the newest observations. An older late row never wins."""
+    snapshot.publish()
+    return for_each_batch(observations, progress, lambda batch, _: snapshot.fold(batch), every)
+
+
+def _new_empty_files(spark: SparkSession, raw_path: str, quarantine_path: str) -> DataFrame:
+    empty = zones.empty_records(zones.list_days(spark, raw_path), raw_path)
+    _, rejects = split_outputs(observations_or_rejects(with_reason(empty)))
+    reported = read_parquet(spark, [quarantine_path], rejects.schema).where("body = ''")
+    return rejects.join(reported, "source_file", "left_anti")

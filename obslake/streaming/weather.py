@@ -10,8 +10,9 @@ from obslake.functions.readings import STRONG_WIND_KMH, is_strong_wind, plausibl
 from obslake.functions.times import MICROS, MINUTE, epoch_hour, epoch_slot, hour_start, micros_between
 from obslake.operators.observations import located
 from obslake.schema import LOCATION, OBSERVATION
-from obslake.sources.versioned import VersionedTable, utc_days
-from obslake.streaming.batches import accumulate, first_sightings, for_each_batch
+from obslake.sources.scratch import cached
+from obslake.sources.versioned import VersionedTable, parts_of, utc_day, utc_hour
+from obslake.streaming.batches import Attempt, accumulate, first_sightings, for_each_batch
 
 _HOURLY_SUMS = (
     "latitude double, longitude double, hour_start timestamp, observations bigint, temperature_sum double, "
@@ -26,8 +27,9 @@ def maintain_hourly(observations: DataFrame, folder: str, progress: str, every:
     """Keep sums per location and UTC hour in ``folder``. Copies count once, and late rows correct their hour."""
     table = _hourly_table(observations.sparkSession, folder)
 
-    def add(batch: DataFrame, tag: str) -> None:
-        with first_sightings(located(batch).distinct(), progress, OBSERVATION, "ingested_at") as sightings:
+    def add(batch: DataFrame, attempt: Attempt) -> None:
+        rows = located(batch).distinct()
+        with first_sightings(rows, progress, attempt.tag, OBSERVATION, utc_hour("ingested_at")) as sightings:
             sums = (
                 sightings.where("is_new")
                 .groupBy(*LOCATION, hour_start(epoch_hour("ingested_at")).alias("hour_start"))
@@ -40,7 +42,7 @@ def maintain_hourly(observations: DataFrame, folder: str, progress: str, every:
                     F.count(plausible("humidity_pct")).alias("humidities"),
                 )
             )
-            accumulate(table, sums, [*LOCATION, "hour_start"], tag, maxima=["max_wind_kmh"])
+            accumulate(table, sums, [*LOCATION, "hour_start"], attempt.tag, maxima=["max_wind_kmh"])
 
     return for_each_batch(observations, progress, add, every)
 
@@ -68,23 +70,20 @@ def maintain_wind_alerts(
 ) -> StreamingQuery:
     """Keep one alert per spell of strong wind at a location, which a lull longer than ``lull_minutes`` ends.
 
-    A late reading extends an alert or joins two into one. Alerts are stored under the day they end, so a batch
-    leaves alone all that ended well before its earliest reading.
+    A late reading extends an alert or joins two into one. Alerts are stored under the day they end, and a batch
+    rewrites only the days on which one appears, changes or goes.
     """
     table = _alert_table(observations.sparkSession, folder)
     lull = timedelta(minutes=lull_minutes)
 
-    def update(batch: DataFrame, tag: str) -> None:
+    def update(batch: DataFrame, attempt: Attempt) -> None:
         strong = located(batch).where(is_strong_wind(threshold_kmh))
         moments = strong.groupBy(*LOCATION, "ingested_at").agg(F.max("wind_speed_kmh").alias("peak_kmh"))
-        with first_sightings(moments, progress, [*LOCATION, "ingested_at"], "ingested_at") as sightings:
-            touched = utc_days(sightings, "ingested_at")
-            if not touched or table.version().tag == tag:
-                return
-            since = date.fromisoformat(touched[0]) - timedelta(days=lull.days + 1)
-            days = [day for day in table.days() if day >= since.isoformat()]
-            spells = table.read(days).unionByName(_short_spells(sightings, lull_minutes))
-            table.replace(_join_spells(spells, lull_minutes), days, tag)
+        day = utc_day("ingested_at")
+        with first_sightings(moments, progress, attempt.tag, [*LOCATION, "ingested_at"], day) as sightings:
+            if table.version().tag != attempt.tag and (touched := parts_of(sightings, day)):
+                since = date.fromisoformat(touched[0]) - timedelta(days=lull.days + 1)
+                _add_spells(table, _short_spells(sightings, lull_minutes), since, lull_minutes, attempt.tag)
 
     return for_each_batch(observations, progress, update, every)
 
@@ -95,11 +94,22 @@ def read_wind_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _hourly_table(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, folder, _HOURLY_SUMS, time="hour_start")
+    return VersionedTable(spark, folder, _HOURLY_SUMS, utc_hour("hour_start"))
 
 
 def _alert_table(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, folder, _ALERTS, time="ended_at")
+    return VersionedTable(spark, folder, _ALERTS, utc_day("ended_at"))
+
+
+def _add_spells(table: VersionedTable, spells: DataFrame, since: date, lull_minutes: int, tag: str) -> None:
+    """Join new spells with their locations' alerts that ended on or after ``since``."""
+    places = spells.select(*LOCATION).distinct()
+    recent = table.read([day for day in table.folders() if day >= since.isoformat()])
+    before = recent.join(places, list(LOCATION), "left_semi")
+    with cached(_join_spells(before.unionByName(spells), lull_minutes).select(*before.columns)) as after:
+        if days := parts_of(after.subtract(before).union(before.subtract(after)), table.part):
+            elsewhere = table.read(days).join(places, list(LOCATION), "left_anti")
+            table.replace(elsewhere.unionByName(after.where(table.part.isin(days))), days, tag)
 
 
 def _short_spells(sightings: DataFrame, lull_minutes: int) -> DataFrame:

@@ -130,7 +130,10 @@ def write_table(folder: Path, name: str, rows: list[tuple], part: str | None = N
     if part:
         path.mkdir(parents=True, exist_ok=True)
         path /= f"{part}.parquet"
-    pa.parquet.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    # A running stream must not see the file before it is complete.
+    draft = path.with_name(f".{path.name}")
+    pa.parquet.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), draft)
+    draft.replace(path)
 
 
 def awkward_rows(seed: int = 0) -> dict[str, list[tuple]]:
@@ -146,7 +149,11 @@ def awkward_rows(seed: int = 0) -> dict[str, list[tuple]]:
         "processed_observations": _with_copies(rng, processed),
         "weather_observations": _with_copies(rng, warehouse),
         "dashboard_requests": _with_copies(rng, _requests(rng, warehouse)),
+        "observation_archive": warehouse[::7] * 2,
         "catalog_fields": [
+            ("raw", "source", "string"),
+            ("raw", "Source", "string"),
+            ("raw", "day", "bigint"),
             ("raw", "ingested_at", "string"),
             ("raw", "payload", "struct"),
             ("raw", "payload.whole", "bigint"),
@@ -157,6 +164,9 @@ def awkward_rows(seed: int = 0) -> dict[str, list[tuple]]:
             ("raw", "payload.FLAG", "boolean"),
             ("raw", "orphan.child", "double"),
             ("processed", "Latitude", "double"),
+            ("processed", "Longitude", "double"),
+            ("processed", "longitude", "double"),
+            ("processed", "day", "string"),
             ("processed", "humidity_pct", "bigint"),
             ("processed", "wind_kmh", "double"),
         ],

@@ -5,10 +5,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from obslake.errors import LakeError
-from obslake.plans import crawl
+from obslake.errors import LakeError, TypeConflict
+from obslake.plans import crawl, maintain
 from obslake.schema import PROCESSED
-from obslake.sources import catalog, zones
+from obslake.sources import catalog, files, zones
 from tests.support import assert_rows, at, crash_in, data_files, land_file, record, table
 
 
@@ -19,7 +19,7 @@ def changed(result):
 def test_a_crawl_makes_the_zone_queryable_and_a_second_changes_nothing(spark, tmp_path, database):
     raw = tmp_path / "raw"
     land_file(raw, 6, "2026-01-06T10:00:00+00:00.json", record(hourly={"time": ["t"]}))
-    land_file(raw, 7, "packed.json", record(), '{"only_in_rejects": 1}', "")
+    land_file(raw, 7, "packed.jsonl", record(), '{"only_in_rejects": 1}', "")
     first = crawl.crawl_raw(spark, database, str(raw))
     entry = catalog.describe_table(spark, first.table)
 
@@ -62,7 +62,7 @@ def test_a_replacement_that_stops_halfway_keeps_the_vanished_fields(spark, tmp_p
     land_file(raw, 6, "a.json", record(cached=True))
     crawl.crawl_raw(spark, database, str(raw))
     land_file(raw, 6, "a.json", record(elevation=38))
-    with crash_in(catalog, "_finish_replacement", call=3):
+    with crash_in(catalog, "finish_replacement", call=3):
         crawl.crawl_raw(spark, database, str(raw))
     assert not spark.catalog.tableExists(f"{database}.raw")
     crawl.crawl_raw(spark, database, str(raw))
@@ -77,6 +77,29 @@ def test_the_processed_crawl_merges_all_files(spark, tmp_path, database):
     assert_rows(report, [("latitude", "double", "added", 2), ("feed", "string", "added", 3)])
 
 
+def test_integers_beside_doubles_are_repaired_and_text_beside_them_is_refused(spark, tmp_path, database):
+    zone, name = str(tmp_path / "processed"), f"{database}.processed"
+    for value in ("55L", "0.5D"):
+        zones.append_parquet(spark.sql(f"SELECT {value} AS humidity_pct"), zone)
+    with pytest.raises(TypeConflict, match="crawl-mixed"):
+        crawl.crawl_processed(spark, database, zone)
+    with crash_in(files, "write_note"):
+        maintain.crawl_mixed_zone(spark, database, zone)
+
+    report = maintain.crawl_mixed_zone(spark, database, zone)
+    assert_rows(report, [("humidity_pct", "bigint,double", "double", 2, 2, 2)])
+    repaired = data_files(zone)
+    maintain.crawl_mixed_zone(spark, database, zone)
+    assert data_files(zone) == repaired
+    zones.append_parquet(spark.sql("SELECT 7L AS humidity_pct"), zone)
+    maintain.crawl_mixed_zone(spark, database, zone)
+
+    zones.append_parquet(spark.sql("SELECT 'damp' AS humidity_pct"), zone)
+    with pytest.raises(TypeConflict, match="humidity_pct"):
+        maintain.crawl_mixed_zone(spark, database, zone)
+    assert_rows(spark.table(name), [(55.0,), (0.5,), (7.0,)])
+
+
 def test_registering_twice_and_dropping_leave_the_files(spark, tmp_path):
     root = tmp_path / "it's a lake"
     land_file(root / "raw", 6, "a.json", record())

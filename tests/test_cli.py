@@ -42,6 +42,12 @@ def test_from_nothing_to_the_latest_observation(run, tmp_path, database):
         "wind_speed_kmh": 3.0,
         "humidity_pct": 40.0,
     }
+    newest = run("latest", database)
+    run("latest", database, "--location", 10, 20, code=cli.EXIT_TABLE_NOT_READY)
+    run("snapshot", lake, database)
+    assert run("latest", database, "--location", 10, 20) == newest
+    assert run("latest", f"{database}_2", "--crawl-first", lake) == newest
+    run("latest", database, "--location", 0, 0, code=cli.EXIT_NO_DATA)
     assert "1.5" in run("preview", f"{database}_elsewhere", "--crawl-first", lake)
     assert "raw/year=2026/month=01/day=06" in run("inventory", lake)
     assert run("register", lake, "cli-test").split() == ["cli_test_lake.raw", "cli_test_lake.processed"]
@@ -55,8 +61,10 @@ def test_the_single_steps(spark, run, tmp_path, database):
     source = ("--source-database", database, "--source-table", "raw")
     run("transform", "--job-name", "nightly", *source, "--target-path", lake / "processed")
     assert "temperature_c" in run("crawl", lake, database, "processed")
+    assert "humidity_pct" in run("crawl-mixed", lake, database)
+    run("crawl-transform", lake, database, lake / "all at once")
     run("transform-stream", raw, lake / "streamed", lake / "rejects", lake / "transforming")
-    run("backfill", raw, lake / "rebuilt", "--days", "2026-01-06")
+    run("backfill", raw, lake / "rebuilt", lake / "refused", "--days", "2026-01-06")
     run("compact", raw, lake / "packed", lake / "unreadable")
     assert [spark.read.parquet(str(lake / name)).count() for name in ("processed", "streamed", "rebuilt")] == [2, 2, 1]
     assert len(data_files(lake / "packed")) == 2
@@ -68,5 +76,10 @@ def test_whole_jobs_and_queries(spark, run, tmp_path, database):
     assert "2026-01-06T00:00:00+00:00" in run("run-all", tmp_path, tmp_path / "lake", database)
     run("load", tmp_path, f"{database}.weather_observations", tmp_path / "rejects")
     assert spark.table(f"{database}.weather_observations").count() == 1
+    processed, warehouse = tmp_path / "lake/processed", f"{database}.weather_observations"
+    run("merge", processed, warehouse, tmp_path / "without_key")
+    run("load-stream", processed, warehouse, tmp_path / "without_time", tmp_path / "loading")
+    assert json.loads(run("archive", warehouse, f"{database}.archive", "--before", "2026-01-06T05:00Z")) == {"moved": 1}
+    assert spark.table(warehouse).count() == 1
     run("query", tmp_path, "decode_response_bodies", "--output", tmp_path / "decoded")
     assert spark.read.parquet(str(tmp_path / "decoded")).count() == 2

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from obslake.errors import LakeError, RowCountMismatch, TableNotReady
 from obslake.operators.records import dated_objects
 from obslake.plans import crawl, load, maintain, quarantine, refresh, serve, transform
+from obslake.plans.archive import archive_before
+from obslake.plans.snapshot import PER_LOCATION, Snapshot, upsert_latest
 from obslake.schema import PROCESSED
-from obslake.sources import catalog, files, zones
+from obslake.sources import catalog, files, warehouse, zones
 from obslake.sources.warehouse import read_warehouse
 from tests.support import assert_rows, at, crash_in, data_files, land_file, physical_plan, record, rows_of, table
 
@@ -76,36 +78,54 @@ def test_restaging_keeps_payloads_and_is_stable(spark, tmp_path):
 
 
 def test_a_refresh_stops_at_a_failure_and_the_next_run_makes_up_for_it(spark, tmp_path, database):
-    land_file(tmp_path / "raw", 6, "a.json", record("six"), record("six"), "{cut off")
+    land_file(tmp_path / "raw", 6, "a.jsonl", record("six"), record("six"), "{cut off")
     with crash_in(zones, "write_partitioned", call=2):
         refresh.refresh_lake(spark, str(tmp_path), database)
     assert not spark.catalog.tableExists(f"{database}.processed")
 
-    name = refresh.refresh_lake(spark, str(tmp_path), database)
+    name = refresh.refresh_lake(spark, str(tmp_path), database).table
     assert_rows(spark.table(name).select("ingested_at", "month", "day"), [("six", "01", "06")] * 2)
     rejects = spark.read.parquet(str(tmp_path / "quarantine/raw"))
-    rejects = rejects.selectExpr("right(source_file, 6)", "reason", "body")
-    assert_rows(rejects, [("a.json", "malformed_json", "{cut off")])
+    rejects = rejects.selectExpr("right(source_file, 7)", "reason", "body")
+    assert_rows(rejects, [("a.jsonl", "malformed_json", "{cut off")])
 
 
-def test_a_refresh_reports_rows_whose_raw_records_are_gone(spark, tmp_path, database, caplog):
-    land_file(tmp_path / "raw", 6, "a.json", record(), "{cut off")
-    refresh.refresh_lake(spark, str(tmp_path), database)
-    assert "no raw record" not in caplog.text
-    land_file(tmp_path / "raw", 6, "a.json", record())
-    refresh.refresh_lake(spark, str(tmp_path), database)
-    assert "1 processed or quarantined rows" in caplog.text
+def test_a_refresh_replaces_both_outputs_of_a_day_even_with_nothing(spark, tmp_path, database):
+    for body, counts in ((record(), (1, 0)), ("{cut off", (0, 1)), (record(), (1, 0)), ("", (0, 1))):
+        land_file(tmp_path / "raw", 6, "a.json", body)
+        account = refresh.account_for(spark, str(tmp_path), refresh.refresh_lake(spark, str(tmp_path), database))
+        assert_rows(account.select("processed_rows", "quarantined"), [counts])
+
+
+def test_a_refresh_finds_its_days_and_opens_no_others(spark, tmp_path, database):
+    land_file(tmp_path / "raw", 6, "a.json", record("six", elevation=38))
+    land_file(tmp_path / "raw", 7, "b.json", record("seven"))
+    assert len(refresh.refresh_lake(spark, str(tmp_path), database).days) == 2
+    untouched = data_files(tmp_path / "processed/year=2026/month=01/day=06")
+    land_file(tmp_path / "raw", 7, "late.json", record("late"))
+    with crash_in(refresh, "crawl_processed"):
+        refresh.refresh_lake(spark, str(tmp_path), database)
+
+    # Another database stands for a catalog that has forgotten the tables.
+    with mock.patch.object(refresh, "with_reason", wraps=refresh.with_reason) as parse:
+        run = refresh.refresh_lake(spark, str(tmp_path), f"{database}_anew")
+    [((records,), _)] = parse.call_args_list
+    assert run.days == ["year=2026/month=01/day=07"] and all("day=07" in name for name in records.inputFiles())
+    assert data_files(tmp_path / "processed/year=2026/month=01/day=06") == untouched
+    assert_rows(spark.table(run.table).select("ingested_at"), [("six",), ("seven",), ("late",)])
+    assert_rows(spark.table(f"{database}_anew.raw").select("payload.elevation"), [(38,), (None,), (None,)])
+    assert refresh.refresh_lake(spark, str(tmp_path), database).days == []
 
 
 def test_a_refresh_of_some_days_takes_their_late_files_only(spark, tmp_path, database):
     indented = json.dumps(json.loads(record("six")), indent=2)
     land_file(tmp_path / "raw", 6, "2026-01-06T10:00:00+00:00.json", indented)
     land_file(tmp_path / "raw", 7, "b.json", record("seven"))
-    refresh.refresh_lake(spark, str(tmp_path), database, whole_files=True)
+    refresh.refresh_lake(spark, str(tmp_path), database)
     for day in (6, 7, 8):
         land_file(tmp_path / "raw", day, "late.json", record("late"))
     days = [date(2026, 1, 6), date(2026, 1, 8), date(2026, 1, 9)]
-    name = refresh.refresh_lake(spark, str(tmp_path), database, days, whole_files=True)
+    name = refresh.refresh_lake(spark, str(tmp_path), database, days).table
     expected = [("six", "06"), ("late", "06"), ("seven", "07"), ("late", "08")]
     assert_rows(spark.table(name).select("ingested_at", "day"), expected)
     refresh.refresh_lake(spark, str(tmp_path), database, days=[])
@@ -129,37 +149,66 @@ def test_loads_append_to_one_table_and_account_for_every_object(spark, tmp_path,
     load.load_objects(objects(spark, record(), record("soon"), "[]"), name, str(tmp_path / "quarantine"))
     zones.append_parquet(processed(spark, ("soon", 9.0)), str(tmp_path / "processed"))
     load.load_processed(spark, str(tmp_path / "processed"), name)
-    assert spark.table(name).columns == PROCESSED.names
+    assert spark.table(name).columns == [*PROCESSED.names, warehouse.DAY_COLUMN]
     assert_rows(read_warehouse(spark, name).select("ingested_at", "temperature_c"), [(at(hours=10), 1.5), (None, 9.0)])
     reasons = spark.read.parquet(str(tmp_path / "quarantine")).select("reason")
     assert_rows(reasons, [("unreadable_time",), ("malformed_json",)])
 
 
-def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, tmp_path):
-    warehouse = load.mergeable_warehouse(spark, str(tmp_path / "warehouse"))
+@pytest.mark.parametrize("by_day", [False, True])
+def test_a_merge_is_all_or_nothing_and_shares_its_table_with_the_loads(spark, tmp_path, database, by_day):
+    name = f"{database}.weather_observations"
     stored = [(at(), 10.0, 20.0, 1.0, 5.0, 5.0)] * 2 + [(at(days=-3), 10.0, 20.0, 2.0, 5.0, 5.0)]
-    warehouse.replace(table(spark, "weather_observations", stored))
+    warehouse.create_warehouse(spark, name, by_day)
+    warehouse.append_to_warehouse(table(spark, "weather_observations", stored), name)
     source = processed(spark, ("2026-01-06T01:00:00+01:00", 3.0), ("2026-01-07T00:00:00Z", 4.0), ("soon", 5.0))
     with crash_in(files, "write_note"):
-        load.merge_processed(source, warehouse, str(tmp_path / "stopped"))
-    assert_rows(warehouse.read(), stored)
+        load.merge_processed(source, name, str(tmp_path / "stopped"))
+    assert_rows(read_warehouse(spark, name), stored)
 
-    merged = load.merge_processed(source, warehouse, str(tmp_path / "aside"))
+    merged = load.merge_processed(source, name, str(tmp_path / "aside"))
     assert_rows(merged.select("temperature_c", "action"), [(2.0, "kept"), (3.0, "replaced"), (4.0, "inserted")])
     assert_rows(spark.read.parquet(str(tmp_path / "aside")).select("ingested_at"), [("soon",)])
-    again = load.merge_processed(source, warehouse, str(tmp_path / "again"))
+    assert "Join" not in physical_plan(merged)
+    again = load.merge_processed(source, name, str(tmp_path / "again"))
     assert_rows(again.drop("action"), rows_of(merged.drop("action")))
 
+    load.load_objects(objects(spark, record()), name, str(tmp_path / "quarantine"))
+    for _ in range(2):
+        assert_rows(spark.table(name).select("temperature_c"), [(1.5,), (2.0,), (3.0,), (4.0,)])
+        spark.sql(f"DROP TABLE {name}")
+        warehouse.create_warehouse(spark, name)
+
+
+@pytest.mark.parametrize(
+    "crash", [(warehouse, "append_to_warehouse"), (warehouse, "replace_days"), (catalog, "_drop_entry", 2)]
+)
+def test_archiving_after_a_stop_loses_and_repeats_nothing(spark, database, crash):
+    def rows(*days):
+        return [(None if day is None else at(days=day), 10.0, 20.0, 1.0, None, 5.0) for day in days]
+
+    recent, archive, cutoff = f"{database}.recent", f"{database}.archive", at(hours=12)
+    for name, content in ((recent, rows(-3, -3, 0, 0.5, 2, None)), (archive, rows(-3, 9))):
+        warehouse.create_warehouse(spark, name)
+        warehouse.append_to_warehouse(table(spark, "weather_observations", content), name)
+    with crash_in(*crash):
+        archive_before(spark, recent, archive, cutoff)
+    warehouse.append_to_warehouse(table(spark, "weather_observations", rows(-3)), recent)
+    archive_before(spark, recent, archive, cutoff)
+    assert archive_before(spark, recent, archive, cutoff) == 0
+    assert_rows(spark.table(recent).drop(warehouse.DAY_COLUMN), rows(0.5, 2, None))
+    assert_rows(spark.table(archive).drop(warehouse.DAY_COLUMN), rows(-3, -3, -3, -3, 0, 9))
+
 
 def test_a_snapshot_upsert_is_all_or_nothing_and_can_be_repeated(spark, tmp_path):
-    snapshot = serve.latest_snapshot(spark, str(tmp_path))
-    assert_rows(serve.upsert_latest(snapshot, processed(spark, ("b", 1.0))).select("action"), [("inserted",)])
+    snapshot = Snapshot(spark, str(tmp_path))
+    assert_rows(upsert_latest(snapshot, processed(spark, ("b", 1.0))).select("action"), [("inserted",)])
     batch = processed(spark, ("a", 9.0), ("c", None))
     with crash_in(files, "write_note"):
-        serve.upsert_latest(snapshot, batch)
-    assert_rows(snapshot.read().select("ingested_at"), [("b",)])
+        upsert_latest(snapshot, batch)
+    assert_rows(snapshot.read(PER_LOCATION).select("ingested_at"), [("b",)])
     for action in ("updated", "kept"):
-        after = serve.upsert_latest(snapshot, batch)
+        after = upsert_latest(snapshot, batch)
         assert_rows(after.select("ingested_at", "temperature_c", "action"), [("c", None, action)])
 
 
@@ -173,6 +222,26 @@ def test_serving_tells_an_empty_table_from_a_missing_one(spark, tmp_path, databa
     assert serve.serve_latest(spark, database).isEmpty() and "no data yet" in caplog.text
 
 
+def test_the_snapshot_answers_by_name_and_stays_small(spark, tmp_path, database, caplog):
+    with pytest.raises(TableNotReady):
+        serve.serve_from_snapshot(spark, database)
+    snapshot = Snapshot(spark, str(tmp_path / "the latest"), database)
+    snapshot.publish()
+    assert serve.serve_from_snapshot(spark, database).isEmpty() and "no data yet" in caplog.text
+
+    elsewhere = [("0", float(latitude), 0.0, 1.0, None, None) for latitude in range(50)] + [("z", *[None] * 5)]
+    snapshot.fold(table(spark, "processed_observations", elsewhere))
+    counts = []
+    for number in range(6):
+        before = snapshot.table.folders()
+        snapshot.fold(processed(spark, (str(number), 2.0)))
+        assert len(snapshot.table.folders().items() - before.items()) == 1
+        counts.append(len(data_files(tmp_path)))
+    assert len(set(counts[2:])) == 1
+    assert json.loads(serve.serve_from_snapshot(spark, database).first().document)["ingested_at"] == "z"
+    assert_rows(serve.serve_from_snapshot(spark, database, (10.0, 20.0)).select("ingested_at"), [("5",)])
+
+
 def test_serving_skips_old_days_but_finds_a_misfiled_newer_row(spark, tmp_path, database):
     transform.write_days(raw_records(spark, ("a", "05"), ("z", "05"), ("m", "06")), str(tmp_path / "processed"))
     catalog.register_table(spark, database, str(tmp_path / "processed"), "parquet", PROCESSED, by_day=True)

@@ -6,7 +6,7 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
-from obslake.queries import analysis, catalog, dashboard, statement
+from obslake.queries import analysis, dashboard, statement
 from obslake.reports import sketches
 from obslake.schema import OBSERVATION
 from tests.support import assert_matches_sql, at, rows_of, run_sql, table
@@ -37,12 +37,6 @@ def test_a_preview_is_ten_rows_of_the_table(spark, tables):
     assert shown <= stored and shown.total() == min(10, stored.total())
 
 
-def test_partition_sizes_add_up_to_the_landed_text(spark, tables):
-    sizes = catalog.raw_partition_sizes(spark, tables)
-    expected = statement("partial/raw_bytes_by_day")
-    assert_matches_sql(sizes.where("files > 0").drop("files"), expected, tables)
-
-
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, tables):
     sql = statement("partial/sorted_daily_values")
     exact = {(day, metric): values for day, metric, values in rows_of(run_sql(sql, tables))}

@@ -14,7 +14,7 @@ from obslake.sources import zones
 from obslake.sources.tables import read_table
 from tests.support import land_file, physical_plan, record, rows_of
 
-# The most shuffles that each query may take, not counting the one that spreads a small table over the cores.
+# The most shuffles that each query may take.
 SHUFFLES = {
     "build_request_urls": 0,
     "flatten_lenient": 0,
@@ -38,7 +38,6 @@ SHUFFLES = {
     "interpolate_temperature_grid": 3,
     "forecast_error_by_lead": 4,
     "conditions_as_of_request": 5,
-    "rolling_24h_statistics": 5,
 }
 
 
@@ -62,7 +61,12 @@ def fixed_plans(spark):
 def test_queries_stay_in_the_jvm_and_shuffle_sparingly(plan_of, name):
     plan = plan_of(name)
     assert not re.search("Python|InPandas|InArrow|Cartesian|NestedLoop|SinglePartition", plan)
-    assert len(re.findall("Exchange (?!RoundRobin)", plan)) <= SHUFFLES[name]
+    assert len(re.findall("Exchange ", plan)) <= SHUFFLES[name]
+
+
+def test_rolling_statistics_shuffle_rows_twice_and_slice_totals_twice(fixed_plans, plan_of):
+    plan = plan_of("rolling_24h_statistics")
+    assert (plan.count("- Exchange "), plan.count("ReusedExchange"), plan.count("FileScan")) == (4, 1, 1)
 
 
 def test_the_latest_observation_needs_no_sort(plan_of):
@@ -83,7 +87,7 @@ def test_scans_are_pruned_and_filtered(plan_of):
 def test_each_body_is_parsed_once(spark, realistic_tables, plan_of):
     valid, _ = records.split_invalid(records.validate_and_flatten(read_table(spark, realistic_tables, "raw_objects")))
     for plan in (physical_plan(valid), plan_of("forecast_error_by_lead"), plan_of("flatten_by_source_mapping")):
-        assert plan.count("parseJson") == 1
+        assert plan.count("parseJson") == 1 and "get_json_object" not in plan
 
 
 def test_choosing_days_prunes_partitions(spark, tmp_path):

@@ -1,6 +1,7 @@
 """Zones, versioned tables, listings and working space."""
 
 from datetime import date
+from itertools import permutations
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
@@ -13,7 +14,7 @@ from obslake.schema import PROCESSED, dated
 from obslake.sources import files, scratch, zones
 from obslake.sources.listing import list_objects
 from obslake.sources.tables import small_frame
-from obslake.sources.versioned import VersionedTable
+from obslake.sources.versioned import VersionedTable, utc_day
 from tests.support import assert_rows, at, crash_in, data_files, land_file, record
 
 
@@ -42,13 +43,21 @@ def test_writes_that_would_lose_rows_are_refused(spark, tmp_path):
     with pytest.raises(ValueError):
         zones.write_partitioned(by_day(spark).select("latitude"), str(tmp_path), "replace_days")
     (tmp_path / "_spark_metadata").mkdir()
-    with pytest.raises(LakeError):
-        zones.write_partitioned(by_day(spark), str(tmp_path))
+    for write in (zones.write_partitioned, zones.append_parquet):
+        with pytest.raises(LakeError, match="file sink"):
+            write(by_day(spark), str(tmp_path))
+
+
+def test_dated_and_loose_files_are_never_mixed(spark, tmp_path):
+    for first, second in permutations([zones.write_partitioned, zones.append_parquet]):
+        first(by_day(spark, ("06", 1.0)), str(tmp_path / first.__name__))
+        with pytest.raises(LakeError, match="date folders"):
+            second(by_day(spark, ("06", 2.0)), str(tmp_path / first.__name__))
 
 
 def test_a_day_is_read_from_its_own_folder_only(spark, tmp_path):
     land_file(tmp_path, 6, "2026-01-06T10:00:00+00:00.json", record("six"))
-    land_file(tmp_path, 7, "packed.json", record("seven"), record("seven"))
+    land_file(tmp_path, 7, "packed.jsonl", record("seven"), record("seven"))
     day = zones.read_day(spark, str(tmp_path), date(2026, 1, 6))
     assert all("day=06" in name for name in day.inputFiles())
     assert_rows(day.select("ingested_at", "month", "day"), [("six", "01", "06")])
@@ -60,7 +69,7 @@ def test_one_file_per_poll_is_read_whole_even_if_empty(spark, tmp_path):
     root = tmp_path / "my lake"
     land_file(root / "raw", 6, "2026-01-06T10:00:00+00:00.json", "{", '"unit": "°C"}')
     land_file(root / "raw", 7, "failed upload.json")
-    bodies = zones.read_raw_bodies(spark, str(root / "raw"), whole_files=True)
+    bodies = zones.read_raw_bodies(spark, str(root / "raw"))
     assert_rows(bodies.select("day", "body"), [("06", '{\n"unit": "°C"}'), ("07", "")])
     assert_rows(
         zones.read_objects(spark, str(root)).where("landed_at IS NOT NULL").select("object_key", "body"),
@@ -104,7 +113,7 @@ def test_inventory_of_a_real_folder(spark, tmp_path):
 
 @pytest.fixture
 def versioned(spark, tmp_path):
-    stored = VersionedTable(spark, str(tmp_path), "time timestamp, value int", time="time")
+    stored = VersionedTable(spark, str(tmp_path), "time timestamp, value int", utc_day("time"))
     assert stored.read().isEmpty()
     stored.replace(small_frame(spark, [(at(), 1), (at(days=1), 2), (None, 3)], stored.schema))
     return stored
@@ -119,11 +128,16 @@ def test_an_upsert_rewrites_only_its_days_and_spares_open_readers(spark, version
     assert_rows(open_reader.select("value"), [(1,), (2,), (3,)])
 
 
-def test_only_replaced_days_are_superseded(spark, tmp_path, versioned):
-    first = versioned.version()
-    versioned.upsert(small_frame(spark, [(at(), 10)], versioned.schema), ["time"])
-    assert versioned.superseded_folders(keep_versions=2) == []
-    assert versioned.superseded_folders(keep_versions=0) == [f"{tmp_path}/{first.folders['2026-01-06']}"]
+def test_a_writer_removes_its_own_superseded_folders_and_only_lists_others(spark, tmp_path, versioned):
+    first = versioned.folders()
+    next_run = VersionedTable(spark, versioned.root, versioned.schema, versioned.part, kept_versions=2)
+    counts = []
+    for value in range(5):
+        next_run.upsert(small_frame(spark, [(at(), value)], versioned.schema), ["time"])
+        counts.append(len(data_files(tmp_path)))
+        assert next_run.superseded_folders() == ([first["2026-01-06"]] if value else [])
+    assert len(set(counts[1:])) == 1 and all(map(data_files, first.values()))
+    assert_rows(next_run.read().select("value"), [(4,), (2,), (3,)])
 
 
 def test_a_change_that_stops_before_its_note_is_invisible(spark, versioned):
@@ -134,7 +148,7 @@ def test_a_change_that_stops_before_its_note_is_invisible(spark, versioned):
 
 def test_a_change_cannot_hide_a_day_it_did_not_name(spark, versioned):
     with pytest.raises(LakeError):
-        versioned.replace(small_frame(spark, [(at(), 10)], versioned.schema), days=["2026-01-07"])
+        versioned.replace(small_frame(spark, [(at(), 10)], versioned.schema), parts=["2026-01-07"])
 
 
 def test_working_space_is_in_the_shared_folder_and_is_given_back(spark):

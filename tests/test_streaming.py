@@ -8,20 +8,30 @@ import pytest
 
 from obslake.operators.records import flatten
 from obslake.operators.responses import open_envelopes
-from obslake.plans.serve import latest_snapshot
+from obslake.plans.snapshot import OVERALL, PER_LOCATION, Snapshot
 from obslake.queries import statement
 from obslake.queries.streams import ingest_responses_stream
-from obslake.schema import LOCATION
 from obslake.sources import files, warehouse, zones
 from obslake.sources.catalog import create_database
 from obslake.sources.tables import read_table, stream_table
 from obslake.streaming import batches, health, lake, weather
 from tests.awkward_tables import awkward_rows, write_table
-from tests.support import assert_matches_sql, assert_rows, at, crash_in, land_file, record, rows_of, run_sql, table
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    crash_in,
+    data_files,
+    land_file,
+    record,
+    rows_of,
+    run_sql,
+    table,
+)
 
 BEFORE_PUBLISHING = (files, "write_note")
-BEFORE_RECORDING_KEYS = (batches, "by_utc_day")
-WHILE_MOVING_FILES = (files, "move", 3)
+BEFORE_RECORDING_KEYS = (batches, "in_parts")
+BEFORE_SETTING_ASIDE = (zones, "set_aside")
 
 
 @pytest.fixture
@@ -68,7 +78,7 @@ def test_a_whole_table_of_responses_lands(spark, tables):
 
 def test_each_poll_lands_or_fails_once(spark, tmp_path, feed, awkward_tables):
     root = str(tmp_path / "lake")
-    crashes = (BEFORE_PUBLISHING, WHILE_MOVING_FILES, BEFORE_RECORDING_KEYS)
+    crashes = ((zones, "write_raw_bodies"), BEFORE_SETTING_ASIDE, BEFORE_RECORDING_KEYS)
     feed("api_responses", lambda stream, progress: lake.land_response_stream(stream, root, progress), *crashes)
     landed = zones.read_raw_bodies(spark, f"{root}/raw")
     assert_landed_once(open_envelopes(landed), awkward_tables)
@@ -86,19 +96,25 @@ def test_each_raw_file_is_transformed_once(spark, tmp_path):
     assert_rows(run(), [])
     land_file(tmp_path / "raw", 7, "2026-01-07T10:00:00+00:00.json", record("first"))
     assert_rows(run(), [("first", "01", "07")])
-    land_file(tmp_path / "raw", 2, "late.json", record("late"), "[]")
+    land_file(tmp_path / "raw", 2, "late.jsonl", record("late"), "[]")
     land_file(tmp_path / "raw", 8, "next.json", record("next"))
-    with crash_in(*WHILE_MOVING_FILES):
+    with crash_in(zones, "write_partitioned", call=2):
         run()
+    run()
+    # As if the job had died with only some of its files in place.
+    for lost in [*(tmp_path / "out").rglob("day=08/*"), *(tmp_path / "progress/checkpoint/commits").glob("*1*")]:
+        lost.unlink()
+    land_file(tmp_path / "raw", 9, "failed upload.json")
     for _ in range(2):
         assert_rows(run(), [("first", "01", "07"), ("late", "01", "02"), ("next", "01", "08")])
-    assert_rows(spark.read.parquet(rejects).select("reason", "body"), [("malformed_json", "[]")])
+    reasons = spark.read.parquet(rejects).select("reason", "body")
+    assert_rows(reasons, [("malformed_json", "[]"), ("malformed_json", "")])
 
 
 def test_a_running_transform_finds_new_days_and_backdated_files(spark, tmp_path):
     raw, output, rejects, progress = (str(tmp_path / name) for name in ("raw", "out", "rejects", "progress"))
     land_file(tmp_path / "raw", 7, "first.json", record())
-    query = lake.transform_new_files(spark, raw, output, rejects, progress, every="1 second", whole_files=True)
+    query = lake.transform_new_files(spark, raw, output, rejects, progress, every="1 second")
     try:
         query.processAllAvailable()
         for minute in range(40):
@@ -114,7 +130,7 @@ def test_a_running_transform_finds_new_days_and_backdated_files(spark, tmp_path)
 
 def test_the_warehouse_gets_each_row_once(spark, tmp_path, feed, awkward_tables, database):
     name, aside = f"{database}.weather_observations", str(tmp_path / "aside")
-    crashes = (BEFORE_PUBLISHING, WHILE_MOVING_FILES, (warehouse, "notice_new_files"))
+    crashes = (BEFORE_SETTING_ASIDE, (warehouse, "append_to_warehouse"))
     feed("processed_observations", lambda stream, progress: lake.load_distinct(stream, name, aside, progress), *crashes)
     assert_matches_sql(warehouse.read_warehouse(spark, name), statement("stream_dedupe_to_warehouse"), awkward_tables)
     untimed = statement("partial/rows_without_time")
@@ -124,7 +140,7 @@ def test_the_warehouse_gets_each_row_once(spark, tmp_path, feed, awkward_tables,
 def test_an_existing_unpartitioned_warehouse_is_kept(spark, tmp_path):
     create_database(spark, "with_history", str(tmp_path / "my warehouse"))
     name = "with_history.weather_observations"
-    warehouse.create_warehouse(spark, name)
+    warehouse.create_warehouse(spark, name, by_day=False)
     values = (1.0, 2.0, None, None, None)
     warehouse.append_to_warehouse(table(spark, "weather_observations", [(at(), *values)]), name)
     write_table(tmp_path, "processed_observations", [(at(hours=hour).isoformat(), *values) for hour in (0, 1)])
@@ -134,23 +150,23 @@ def test_an_existing_unpartitioned_warehouse_is_kept(spark, tmp_path):
 
 
 def test_the_latest_observation(spark, tmp_path, feed, awkward_tables):
-    snapshot = latest_snapshot(spark, str(tmp_path / "latest"))
+    snapshot = Snapshot(spark, str(tmp_path / "latest"))
 
     def start(stream, progress):
         return lake.maintain_latest(stream, snapshot, progress)
 
     feed("processed_observations", start, BEFORE_PUBLISHING)
-    assert_matches_sql(snapshot.read(), statement("stream_latest_observation"), awkward_tables)
+    assert_matches_sql(snapshot.read(OVERALL), statement("stream_latest_observation"), awkward_tables)
 
 
 def test_the_latest_per_location(spark, tmp_path, feed, awkward_tables):
-    snapshot = latest_snapshot(spark, str(tmp_path / "latest"))
+    snapshot = Snapshot(spark, str(tmp_path / "latest"))
 
     def start(stream, progress):
-        return lake.maintain_latest(flatten(stream), snapshot, progress, LOCATION)
+        return lake.maintain_latest(flatten(stream), snapshot, progress)
 
     feed("raw_records", start, BEFORE_PUBLISHING)
-    assert_matches_sql(snapshot.read(), statement("stream_latest_per_location"), awkward_tables)
+    assert_matches_sql(snapshot.read(PER_LOCATION), statement("stream_latest_per_location"), awkward_tables)
 
 
 def test_hourly_aggregates(spark, tmp_path, feed, awkward_tables):
@@ -173,11 +189,35 @@ def test_wind_alerts(spark, tmp_path, feed, awkward_tables):
     assert_matches_sql(weather.read_wind_alerts(spark, folder), statement("stream_wind_alerts"), awkward_tables)
 
 
+@pytest.mark.parametrize(
+    ("maintain", "part"), [(weather.maintain_hourly, "2026-01-07T12"), (weather.maintain_wind_alerts, "2026-01-07")]
+)
+def test_a_late_row_rewrites_one_part_and_the_table_stays_bounded(spark, tmp_path, maintain, part):
+    def deliver(name, *times):
+        write_table(tmp_path, "weather_observations", [(time, 1.0, 2.0, 3.0, 70.0, 5.0) for time in times], part=name)
+
+    deliver("history", *(at(hours=6 * quarter) for quarter in range(20)))
+    folder, counts = tmp_path / "table", []
+    observations = stream_table(spark, str(tmp_path), "weather_observations")
+    query = maintain(observations, str(folder), str(tmp_path / "progress"), every="0 seconds")
+    try:
+        query.processAllAvailable()
+        for minute in range(1, 6):
+            before = data_files(folder / "data")
+            deliver(f"late-{minute}", at(days=1, hours=12, minutes=minute))
+            query.processAllAvailable()
+            assert {name.split("/")[1] for name in data_files(folder / "data").keys() - before} == {f"part={part}"}
+            counts.append(len(data_files(folder)))
+    finally:
+        query.stop()
+    assert len(set(counts[2:])) == 1
+
+
 def test_failure_rates(spark, tmp_path, feed, awkward_tables):
     folder, targets = str(tmp_path / "rates"), read_table(spark, awkward_tables, "poll_targets")
 
     def start(stream, progress):
-        return health.maintain_failure_rates(stream, targets, folder, progress)
+        return health.maintain_failure_rates(stream, lambda: targets, folder, progress)
 
     feed("api_responses", start, BEFORE_RECORDING_KEYS)
     rates = health.read_failure_rates(spark, folder)
