@@ -86,8 +86,8 @@ def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
 def _histogram(cells: np.ndarray, shape: list[int], labels: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
     """The slope and the curvature of the log likelihood, summed per cell and stacked along a last axis."""
     predicted = _logistic(log_odds)
-    sums = (np.bincount(cells, weights, np.prod(shape)) for weights in (labels - predicted, predicted * (1 - predicted)))
-    return np.stack([total.reshape(shape) for total in sums], axis=-1)
+    derivatives = (labels - predicted, predicted * (1 - predicted))
+    return np.stack([np.bincount(cells, weights, np.prod(shape)).reshape(shape) for weights in derivatives], axis=-1)
 
 
 def _tree(histogram: np.ndarray) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Formatting conversations as training texts with a loss mask, and auditing the result."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from hashlib import sha256
 from itertools import groupby
@@ -61,7 +61,7 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = INSTRUCT,
     return _map_conversations(ordered, partial(_audit, template), _AUDITED)
 
 
-def _map_conversations(ordered: DataFrame, convert, columns: str) -> DataFrame:
+def _map_conversations(ordered: DataFrame, convert: Callable, columns: str) -> DataFrame:
     """Stream each run of rows with one ``conv_id`` through ``convert``, which yields tuples of ``columns``."""
     schema = T.StructType([T.StructField("conv_id", ordered.schema[0].dataType), *T.StructType.fromDDL(columns)])
     row_type = pa.struct(to_arrow_schema(schema))
@@ -89,7 +89,9 @@ def _bounded(rows: Iterable[tuple], max_chars: int) -> Iterator[list[tuple]]:
         yield held
 
 
-def _format(template: ChatTemplate, loss_roles: Sequence[str], max_chars: int, rows: Iterable[tuple]) -> Iterator[tuple]:
+def _format(
+    template: ChatTemplate, loss_roles: Sequence[str], max_chars: int, rows: Iterable[tuple]
+) -> Iterator[tuple]:
     rendered = ((role, text, template.render_turn(role, text)) for _, _, role, text in rows)
     for part, turns in enumerate(_bounded(rendered, max_chars)):
         formatted = template.begin + "".join(rendering for _, _, rendering in turns)

@@ -36,7 +36,8 @@ class ChatTemplate:
         self.begin, self._roles, self._named = begin, dict(roles), named
         self._openings = {opening: role for role, (opening, _) in roles.items()}
         controls = sorted({*named, *(marker for pair in roles.values() for marker in pair), *filter(None, [begin])})
-        if len({named[0], *self._openings}) <= len(roles) or any(one in other for one, other in permutations(controls, 2)):
+        nested = any(one in other for one, other in permutations(controls, 2))
+        if nested or len({named[0], *self._openings}) <= len(roles):
             raise ValueError("openings must differ, and no control string may contain another")
         if any(control[:1] in "&#;0123456789" for control in controls):
             raise ValueError("a control string must not be empty or start with a character that escapes use")

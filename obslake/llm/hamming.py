@@ -67,9 +67,9 @@ def close_pairs(
         partial(_route, nodes, trees, radius), "shard bigint, mask bigint, blocks bigint, fingerprint bigint"
     )
     # A shard that no vantage point can split is cut into blocks, and every two of them are searched together.
-    own = F.pmod(F.xxhash64("fingerprint", "shard"), "blocks")
-    paired = shards.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where(own != F.col("other"))
-    tiles = paired.select("shard", F.array_sort(F.array(own, "other")).alias("tile"), "mask", "fingerprint")
+    own, other = F.pmod(F.xxhash64("fingerprint", "shard"), "blocks"), F.col("other")
+    paired = shards.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where(own != other)
+    tiles = paired.select("shard", F.array_sort(F.array(own, other)).alias("tile"), "mask", "fingerprint")
 
     def search(tile: pd.DataFrame) -> pd.DataFrame:
         points = np.sort(tile["fingerprint"].to_numpy()).view(np.uint64)

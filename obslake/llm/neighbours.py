@@ -34,7 +34,11 @@ class _Branch(NamedTuple):
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int = 10, relaxation: float = RELAXATION, shard_values: int = SHARD_VALUES
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    relaxation: float = RELAXATION,
+    shard_values: int = SHARD_VALUES,
 ) -> DataFrame:
     """The ``k`` nearest ``vectors`` of each of ``queries``: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -104,7 +108,8 @@ class VantageTree:
                 return scan(branch, asking[home[asking] != branch.start])
             from_vantage = _distances(queries[asking], branch.vantage)
             for nearest, farthest, child in branch.children:
-                least = np.maximum(nearest - from_vantage, from_vantage - farthest) - _ROUNDING * (farthest + from_vantage)
+                least = np.maximum(nearest - from_vantage, from_vantage - farthest)
+                least -= _ROUNDING * (farthest + from_vantage)
                 theirs = asking[~(relaxation * least > distances[asking, -1])]
                 if len(theirs):
                     visit(child, theirs)
@@ -124,8 +129,10 @@ class VantageTree:
         members[:] = members[np.argsort(distances, kind="stable")]
         distances.sort()
         halves = ((0, len(members) // 2), (len(members) // 2, len(members)))
-        children = [(distances[low], distances[high - 1], self._grow(start + low, start + high)) for low, high in halves]
-        return _Branch(start, stop, vantage, tuple(children))
+        children = tuple(
+            (distances[low], distances[high - 1], self._grow(start + low, start + high)) for low, high in halves
+        )
+        return _Branch(start, stop, vantage, children)
 
     def _merge_leaf(
         self, leaf: _Branch, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, distances: np.ndarray

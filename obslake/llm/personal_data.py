@@ -105,8 +105,8 @@ def _bootstrap(
 
 def _score_patterns(edges: DataFrame, labelled: DataFrame) -> DataFrame:
     """Each pattern's best supported ``kind``, and that support's share of all evidence about the pattern."""
-    votes = attach_facts(edges, labelled, ["instance"], "mentions")
-    by_kind = votes.groupBy("pattern", "kind").agg(F.count("*").alias("instances"), F.sum("confidence").alias("support"))
+    votes = attach_facts(edges, labelled, ["instance"], "mentions").groupBy("pattern", "kind")
+    by_kind = votes.agg(F.count("*").alias("instances"), F.sum("confidence").alias("support"))
     best = F.max(F.struct("support", "kind"))
     evidence = F.sum(F.coalesce("support", F.col("instances") * _UNKNOWN_WEIGHT)) + _DOUBT
     return by_kind.groupBy("pattern").agg(

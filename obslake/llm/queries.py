@@ -66,7 +66,8 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """The main language of every document and its number of languages, learned from two thirds of the documents."""
     documents, unseen = read(spark, tables, "documents"), held_out(3, 1)
     identified = identify_languages(documents, learn_profiles(documents.where(~unseen)))
-    return identified.select("doc_id", unseen.alias("held_out"), "lang_pred", "score", F.size("languages").alias("n_langs"))
+    n_languages = F.size("languages").alias("n_languages")
+    return identified.select("doc_id", unseen.alias("held_out"), "lang_pred", "score", n_languages)
 
 
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
@@ -104,7 +105,8 @@ def language_model_scores(spark: SparkSession, tables: str, vocabulary: str | No
     counts = count_words(documents, training=~unseen)
     model = adapt(load_vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)), counts)
     scores = add_one_scores(with_lattice_score(documents, model), counts, keep=["doc_id", "score"])
-    return scores.select("doc_id", unseen.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    figures = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return scores.select("doc_id", unseen.alias("held_out"), *figures)
 
 
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:

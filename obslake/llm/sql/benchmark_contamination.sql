@@ -3,14 +3,21 @@ WITH texts AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
     ) AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
 ), widths AS (
     SELECT DISTINCT least(len(words), 10) AS width FROM texts WHERE is_item AND len(words) > 0
-), windows AS (
-    SELECT is_item, id, text_number, width, unnest(range(1, len(words) - width + 2)) AS first_word,
-           unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS passage
+), placed AS (
+    SELECT is_item, id, text_number, width, len(words) AS n_words, unnest(words) AS word,
+           unnest(range(len(words))) AS first_word
     FROM texts, widths
     WHERE NOT is_item OR width = least(len(words), 10)
+), windows AS (
+    SELECT is_item, id, text_number, width, first_word, string_agg(word, ' ') OVER (
+        PARTITION BY text_number, width ORDER BY first_word ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING
+    ) AS passage
+    FROM placed
+    QUALIFY first_word + width <= n_words
 ), hits AS (
     SELECT found.text_number, item.id::VARCHAR AS item_id,
            unnest(range(found.first_word, found.first_word + found.width)) AS word

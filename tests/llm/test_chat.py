@@ -57,12 +57,14 @@ def test_order_nulls_repeats_and_the_loss_mask(spark):
 def test_a_long_conversation_is_streamed_in_parts(spark):
     turns = [(("user", "assistant")[number % 2], f"[INST] {number}") for number in range(25_000)]
     turns[3] = ("assistant", "long " * 500_000)
-    formatted = format_conversations(turns_table(spark, [(1, n, *turn) for n, turn in enumerate(turns)]), max_part_chars=9999)
+    rows = turns_table(spark, [(1, number, *turn) for number, turn in enumerate(turns)])
+    formatted = format_conversations(rows, max_part_chars=9999)
     assert formatted.count() > 50 and formatted.where("length(formatted) > 10002").count() == 1
 
     spoken = "".join(f"{role}\n{text}\n" for role, text in turns)
     answers = "".join(text for role, text in turns if role == "assistant")
-    expected = [(1, len(turns), sha256(spoken.encode()).hexdigest(), len(answers), sha256(answers.encode()).hexdigest())]
+    turns_digest, loss_digest = (sha256(text.encode()).hexdigest() for text in (spoken, answers))
+    expected = [(1, len(turns), turns_digest, len(answers), loss_digest)]
     straight = audit_conversations(formatted, in_order=True)
     assert physical_plan(straight).count("Exchange") == 1
     assert_rows(straight.drop("formatted_chars"), expected)

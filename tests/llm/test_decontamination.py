@@ -46,4 +46,5 @@ def test_clean_rows_stay_unchanged_and_are_not_shuffled(spark):
     kept = drop_contaminated(documents, items(spark, (1, "Secret answer."), (1, "Secret answer.")))
     assert kept.columns == documents.columns and "Exchange" not in physical_plan(kept)
     assert_rows(kept.select("doc_id", "n_hit"), [(1, "extra"), (1, "extra"), (None, "extra")])
-    assert_rows(find_benchmark_text(documents, items(spark)).select("n_words", "n_hit"), [(1, 0), (1, 0), (0, 0), (3, 0)])
+    without_items = find_benchmark_text(documents, items(spark))
+    assert_rows(without_items.select("n_words", "n_hit"), [(1, 0), (1, 0), (0, 0), (3, 0)])

@@ -66,6 +66,7 @@ def test_a_result_depends_on_its_own_text_only(spark, profiles):
 
 def test_too_few_and_too_many_labels(spark):
     labelled = small_frame(spark, [("aa", "ka"), ("bb", "sch")], "lang string, text string")
-    assert_rows(identify_languages(labelled, learn_profiles(labelled.limit(0)))[["lang_pred", "score"]], [("und", 0)] * 2)
+    untaught = identify_languages(labelled, learn_profiles(labelled.limit(0)))
+    assert_rows(untaught.select("lang_pred", "score"), [("und", 0)] * 2)
     with pytest.raises(ValueError, match="distinct values"):
         learn_profiles(labelled, max_languages=1)

@@ -63,8 +63,8 @@ def test_relaxation_trades_comparisons_for_bounded_error():
 
 
 def test_odd_rows(spark):
-    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [4.0, 4.0]), (1, [9.0, 9.0]), (None, [1.0, 0.0]), (2, [1.0]), (3, None)]
-    vectors = with_clashes(vectors_table(spark, rows))
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [4.0, 4.0]), (1, [9.0, 9.0]), (None, [1.0, 0.0])]
+    vectors = with_clashes(vectors_table(spark, [*rows, (2, [1.0]), (3, None)]))
     assert_rows(nearest_neighbours(vectors, vectors), [(0, 1, 1, 5.0), (1, 1, 0, 5.0)])
     with pytest.raises(ValueError, match="at least 1"):
         nearest_neighbours(vectors, vectors, relaxation=0.5)

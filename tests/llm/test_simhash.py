@@ -52,7 +52,9 @@ def test_the_query_matches_brute_force(spark, corpus):
     assert_rows(queries.near_duplicate_groups(spark, corpus), expected)
 
 
-@pytest.mark.parametrize(("max_distance", "trees", "shard_rows"), [(4, 3, 10**6), (4, 3, 150), (4, 1, 10**6), (6, 2, 900)])
+@pytest.mark.parametrize(
+    ("max_distance", "trees", "shard_rows"), [(4, 3, 10**6), (4, 3, 150), (4, 1, 10**6), (6, 2, 900)]
+)
 def test_no_pair_is_lost_at_a_boundary(spark, max_distance, trees, shard_rows):
     values = scattered_and_crowded()
     table = small_frame(spark, zip(values.tolist()), "fingerprint bigint")
@@ -74,8 +76,8 @@ def test_a_very_long_text_is_hashed_whole(spark):
 
 def test_repeated_and_missing_ids(spark):
     one, two, three, four = (prose(seed, 400) for seed in range(4))
-    rows = [(5, one), (5, one), (None, one), (6, one + " More."), (7, two), (7, three), (None, four), (9, ""), (8, None)]
-    documents = with_clashes(small_frame(spark, rows, "doc_id bigint, text string"))
+    rows = [(5, one), (5, one), (None, one), (6, one + " More."), (7, two), (7, three), (None, four)]
+    documents = with_clashes(small_frame(spark, [*rows, (9, ""), (8, None)], "doc_id bigint, text string"))
     groups = [(5, 5), (5, 5), (None, 5), (6, 5), (7, 7), (7, 7), (None, None), (9, 8), (8, 8)]
     assert_rows(group_near_duplicates(documents).drop("fingerprint"), groups)
     kept = drop_near_duplicates(documents)
