@@ -30,7 +30,7 @@ ADAPTATION_PASSES = 2
 
 # Words up to this length are scored side by side. Longer ones would keep the others waiting, and go alone.
 _LONG_WORD_BYTES = 128
-_LATTICE_BYTES = 1 << 19
+_LATTICE_BYTES = 1 << 18
 _WORD_START, _WORD_END = b" \n"
 
 

@@ -52,7 +52,10 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of rows, each holding less than ``slice_bytes`` besides its first text."""
     blocks = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + 1) // slice_bytes
     starts = np.flatnonzero(np.diff(blocks, prepend=-1)).tolist()
-    return (slice(*bounds) for bounds in pairwise([*starts, len(texts)]))
+    for bounds in pairwise([*starts, len(texts)]):
+        yield slice(*bounds)
+        # Arrow's allocator would otherwise hold on to what the work on the slice has freed.
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -19,9 +19,11 @@ ship_with_tasks(__name__)
 # The token that ends every text. No word is empty.
 END = ""
 # Large enough for most words of a slice to repeat within it.
-WORD_SLICE_BYTES = 6 << 20
+WORD_SLICE_BYTES = 2 << 20
 FREQUENT_WORDS = 500_000
 
+# Counting holds less per word, and larger slices hand fewer rows back to Spark.
+_COUNTING_SLICE_BYTES = 4 << 20
 _MAX_FREQUENT_BYTES = 128
 _LOOKED_UP = "n_tokens bigint, n_known bigint, log_counts double, rare array<string>"
 
@@ -77,7 +79,7 @@ def add_one_scores(
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in (batch[rows] for batch in batches for rows in slices(batch["text"], WORD_SLICE_BYTES)):
+    for part in (batch[rows] for batch in batches for rows in slices(batch["text"], _COUNTING_SLICE_BYTES)):
         words, owners = split_words(part["text"])
         training = part["training"].to_numpy(zero_copy_only=False)
         encoded = words.dictionary_encode()
