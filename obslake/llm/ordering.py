@@ -30,6 +30,15 @@ def make_ledger(documents: DataFrame, key: Column, **facts: Column) -> DataFrame
     return materialize(narrow.groupBy(*narrow.columns).agg(F.count("*").alias("repeats")), "ledger")
 
 
+def with_key_like(documents: DataFrame, key: Column, stored: DataFrame, name: str) -> DataFrame:
+    """Add ``key`` as the column ``name``, in the very type that it has in a ``stored`` table.
+
+    Storing makes a struct's fields nullable. A join would cast the key for that, and so not share its shuffle of the
+    texts with a window on the same key.
+    """
+    return documents.withColumn(name, key.cast(stored.schema[name].dataType))
+
+
 def with_total_before(
     rows: DataFrame, amount: Column, order: Sequence[Column | str], within: Sequence[str] = ()
 ) -> DataFrame:
@@ -61,5 +70,5 @@ def attach_ledger(
     key_name, entry_name = unused_name(), unused_name()
     entries = ledger.select(F.col("key").alias(key_name), F.struct(*ledger.drop("key").columns).alias(entry_name))
     repeat = F.row_number().over(Window.partitionBy(key_name).orderBy(key_name)) - 1
-    joined = documents.withColumn(key_name, key).join(entries, key_name)
+    joined = with_key_like(documents, key, entries, key_name).join(entries, key_name)
     return joined.withColumns(results(F.col(entry_name), repeat)).drop(key_name, entry_name)

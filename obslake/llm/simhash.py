@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from obslake.llm.hamming import close_pairs
-from obslake.llm.ordering import identity, unused_name
+from obslake.llm.ordering import identity, unused_name, with_key_like
 from obslake.llm.texts import with_kernel
 from obslake.operators.components import connected_components
 from obslake.operators.skew import attach_facts
@@ -60,7 +60,7 @@ def drop_near_duplicates(
     prints = _stored_fingerprints(documents, shingle_words)
     name, rank = unused_name(), unused_name()
     kept = _groups(_linked_fingerprints(prints, max_distance)).select(F.col("first.key").alias(name))
-    numbered = documents.withColumn(name, identity())
+    numbered = with_key_like(documents, identity(), kept, name)
     numbered = numbered.withColumn(rank, F.row_number().over(Window.partitionBy(name).orderBy(name)))
     return numbered.where(F.col(rank) == 1).join(kept, name, "left_semi").drop(name, rank)
 

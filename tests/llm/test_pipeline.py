@@ -1,5 +1,6 @@
 """Each stage's decisions take effect on what the stage before it kept."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -10,6 +11,7 @@ from obslake.llm.queries import read
 from obslake.sources.scratch import materialize
 from obslake.sources.tables import small_frame
 from tests.llm.corpus import stored, with_clashes
+from tests.support import physical_plan
 
 
 def test_planted_cases_go_at_their_stage_and_clean_documents_stay(spark, realistic_tables):
@@ -49,3 +51,14 @@ def test_each_stage_takes_repeats_null_ids_and_clashing_names(spark, odd_corpus,
     result = stage(spark, docs, odd_corpus)
     assert result.columns[: len(docs.columns)] == docs.columns
     assert {(row.key, row.size, row.row) for row in result.collect()} == {("extra",) * 3}
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.deduplicate, corpus_pipeline.mix, corpus_pipeline.shard])
+def test_texts_are_shuffled_once(spark, odd_corpus, stage):
+    result = stage(spark, read(spark, odd_corpus, "documents"), odd_corpus)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        by_document = re.findall(r"Exchange hashpartitioning\((?:cast\()?_[0-9a-f]{32}", physical_plan(result))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(by_document) == 2, "one for the texts, and one for the decisions about them"
