@@ -14,14 +14,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from obslake.llm.chat_grammar import INSTRUCT, ChatTemplate
 from obslake.llm.texts import whole_text
+from obslake.operators.skew import BUSIEST_KEYS
 from obslake.sources.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+SECTION_TURNS = 10_000
 MAX_PART_CHARS = 4_000_000
 
 _BATCH_CHARS = 4_000_000
-_FORMATTED = "part bigint, formatted string, loss_spans array<struct<start: bigint, end: bigint>>"
+_FORMATTED = "section bigint, part bigint, formatted string, loss_spans array<struct<start: bigint, end: bigint>>"
 _AUDITED = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 
 
@@ -29,9 +31,10 @@ def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = INSTRUCT,
     loss_roles: Sequence[str] = ("assistant",),
+    section_turns: int = SECTION_TURNS,
     max_part_chars: int = MAX_PART_CHARS,
 ) -> DataFrame:
-    """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``conv_id``, ``part`` and ``formatted``.
+    """Render rows of ``conv_id``, a numeric ``turn``, ``role`` and ``text`` as ``formatted`` conversations.
 
     ``loss_spans`` are the code points of ``formatted`` that hold the texts of ``loss_roles``. Every turn is escaped
     until it parses back unchanged, and every rendering is parsed once more as a whole and compared with its source.
@@ -39,28 +42,43 @@ def format_conversations(
     Rows follow each other by ``turn``, null last, and then by role and text. A repeated row is a repeated turn. A null
     role or text is an empty one, and rows without a ``conv_id`` make one conversation. Other columns are dropped.
 
-    Turns are shuffled once and streamed in order. A conversation of more than ``max_part_chars`` continues in further
-    parts, cut between turns, so no conversation is ever held whole.
+    Turns are shuffled once and streamed in order. Most conversations give one row, whose ``section`` and ``part`` are
+    0. The longest are split over tasks in sections of about ``section_turns``, and a section of more than
+    ``max_part_chars`` continues in further parts. Both are cut between turns, and nothing is left out.
     """
     rows = turns.select("conv_id", "turn", whole_text("role").alias("role"), whole_text().alias("text"))
-    ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
+    sections = _with_section(rows, section_turns).repartition("conv_id", "section")
+    ordered = sections.sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
     return _map_conversations(ordered, partial(_format, template, loss_roles, max_part_chars), _FORMATTED)
 
 
-def audit_conversations(formatted: DataFrame, template: ChatTemplate = INSTRUCT, in_order: bool = False) -> DataFrame:
+def audit_conversations(formatted: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
     """Digests of what a trainer would read from the result of :func:`format_conversations`, one row per ``conv_id``.
 
     - ``n_turns`` and ``turns_sha256``: the parsed turns, hashed as role and text, each followed by a line feed.
     - ``loss_chars`` and ``loss_sha256``: the unescaped text under the loss mask.
     - ``formatted_chars``: the length of all parts.
 
-    ``in_order`` spares a shuffle where the rows come straight from :func:`format_conversations`.
+    A SHA-256 cannot be computed in pieces, so a conversation's parts stream through one task, one at a time.
     """
-    parts = formatted.select("conv_id", "part", "formatted", "loss_spans")
-    ordered = parts if in_order else parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    parts = formatted.select("conv_id", "section", "part", "formatted", "loss_spans")
+    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
     return _map_conversations(ordered, partial(_audit, template), _AUDITED)
 
 
+def _with_section(rows: DataFrame, section_turns: int) -> DataFrame:
+    """Cut the longest conversations into even ranges of ``turn``. Their number bounds the broadcast, and every other
+    conversation holds less than one in as many rows."""
+    sizes = rows.groupBy(F.col("conv_id").alias("long_id")).agg(
+        F.count("*").alias("turns"), F.min("turn").cast("double").alias("first"), F.max("turn").alias("last")
+    )
+    longest = sizes.where(F.col("turns") > section_turns).orderBy(F.desc("turns"), "long_id").limit(BUSIEST_KEYS)
+    progress = F.nvl((F.col("turn") - F.col("first")) / (F.col("last") - F.col("first") + 1), F.lit(1.0))
+    section = F.zeroifnull(F.floor(progress * F.ceil(F.col("turns") / section_turns)))
+    sized = rows.join(F.broadcast(longest), F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
+    return sized.select(*rows.columns, section.alias("section"))
+
+
 def _map_conversations(ordered: DataFrame, convert: Callable, columns: str) -> DataFrame:
     """Stream each run of rows with one ``conv_id`` through ``convert``, which yields tuples of ``columns``."""
     schema = T.StructType([T.StructField("conv_id", ordered.schema[0].dataType), *T.StructType.fromDDL(columns)])
@@ -92,19 +110,20 @@ def _bounded(rows: Iterable[tuple], max_chars: int) -> Iterator[list[tuple]]:
 def _format(
     template: ChatTemplate, loss_roles: Sequence[str], max_chars: int, rows: Iterable[tuple]
 ) -> Iterator[tuple]:
-    rendered = ((role, text, template.render_turn(role, text)) for _, _, role, text in rows)
-    for part, turns in enumerate(_bounded(rendered, max_chars)):
-        formatted = template.begin + "".join(rendering for _, _, rendering in turns)
-        parsed = list(template.parse(formatted))
-        if [(turn.role, turn.text) for turn in parsed] != [(role, text) for role, text, _ in turns]:
-            raise ValueError("a rendered conversation does not parse back to its turns")
-        yield part, formatted, [(turn.start, turn.end) for turn in parsed if turn.role in loss_roles]
+    for section, its_rows in groupby(rows, itemgetter(-1)):
+        rendered = ((role, text, template.render_turn(role, text)) for _, _, role, text, _ in its_rows)
+        for part, turns in enumerate(_bounded(rendered, max_chars)):
+            formatted = template.begin + "".join(rendering for _, _, rendering in turns)
+            parsed = list(template.parse(formatted))
+            if [(turn.role, turn.text) for turn in parsed] != [(role, text) for role, text, _ in turns]:
+                raise ValueError("a rendered conversation does not parse back to its turns")
+            yield section, part, formatted, [(turn.start, turn.end) for turn in parsed if turn.role in loss_roles]
 
 
 def _audit(template: ChatTemplate, parts: Iterable[tuple]) -> Iterator[tuple]:
     turns_digest, loss_digest = sha256(), sha256()
     n_turns = loss_chars = formatted_chars = 0
-    for _, _, formatted, loss_spans in parts:
+    for *_, formatted, loss_spans in parts:
         formatted_chars += len(formatted)
         for turn in template.parse(formatted):
             turns_digest.update(f"{turn.role}\n{turn.text}\n".encode())

@@ -5,12 +5,13 @@ from hashlib import sha256
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from obslake.llm.chat import audit_conversations, format_conversations
 from obslake.llm.chat_grammar import CHATML, INSTRUCT, ChatTemplate
 from obslake.sources.tables import small_frame
 from tests.llm.corpus import by_id, with_clashes
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows
 
 # Its closing overlaps with itself, so that the end of a text can form one with the real closing's start.
 OVERLAPPING = ChatTemplate("", {"user": ("Q:", "**")}, ("R:", "T:", "**"))
@@ -54,20 +55,18 @@ def test_order_nulls_repeats_and_the_loss_mask(spark):
     assert [formatted[span["start"] : span["end"]] for span in found[1]["loss_spans"]] == ["😀&#60;/s>"]
 
 
-def test_a_long_conversation_is_streamed_in_parts(spark):
+def test_a_long_conversation_is_spread_over_tasks_in_parts(spark, small_partitions):
     turns = [(("user", "assistant")[number % 2], f"[INST] {number}") for number in range(25_000)]
     turns[3] = ("assistant", "long " * 500_000)
     rows = turns_table(spark, [(1, number, *turn) for number, turn in enumerate(turns)])
-    formatted = format_conversations(rows, max_part_chars=9999)
+    formatted = format_conversations(rows, section_turns=500, max_part_chars=9999)
     assert formatted.count() > 50 and formatted.where("length(formatted) > 10002").count() == 1
 
     spoken = "".join(f"{role}\n{text}\n" for role, text in turns)
     answers = "".join(text for role, text in turns if role == "assistant")
     turns_digest, loss_digest = (sha256(text.encode()).hexdigest() for text in (spoken, answers))
     expected = [(1, len(turns), turns_digest, len(answers), loss_digest)]
-    straight = audit_conversations(formatted, in_order=True)
-    assert physical_plan(straight).count("Exchange") == 1
-    assert_rows(straight.drop("formatted_chars"), expected)
+    assert formatted.select(F.spark_partition_id()).distinct().count() > 4
     assert_rows(audit_conversations(formatted.repartition(5)).drop("formatted_chars"), expected)
 
 
