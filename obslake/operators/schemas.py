@@ -66,7 +66,7 @@ def inferred_schema(shape: str, valid: int, skipped: int) -> InferredSchema:
 def infer_parquet_schema(spark: SparkSession, folders: Collection[str]) -> T.StructType:
     """Merge the footers of all Parquet files, on the executors. Without files there are no columns."""
     try:
-        merged = spark.read.option("mergeSchema", True).parquet(*folders).schema
+        merged = spark.read.option("mergeSchema", True).parquet(*folders).schema if folders else []
     except AnalysisException as failure:
         if failure.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise

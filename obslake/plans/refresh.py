@@ -6,7 +6,8 @@ its content the raw schema that was found. Whatever replaces the day takes the r
 
 import json
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from datetime import date
 from functools import partial, reduce
 from typing import NamedTuple
@@ -54,23 +55,15 @@ def refresh_lake(
     receipts = _receipts(spark, processed)
     with cached(zones.list_days(spark, raw, days)) as listing:
         digests = _digests(listing)
-        due = sorted(day for day, digest in digests.items() if days is not None or receipts.get(day) != digest)
-        for day in sorted(receipts.keys() - digests.keys()) if days is None else ():
-            log.warning("%s/%s has no files any more; its processed rows stay", raw, day)
-        if not spark.catalog.tableExists(catalog.table_name(database, raw)) and receipts:
-            catalog_raw(spark, database, raw, _recorded_schema(spark, processed, receipts))
-
+        due = sorted(digests) if days is not None else _changed_days(digests, receipts)
+        # A crawl of everything may narrow types and report vanished fields. One of some days must not.
         scope = None if days is None and len(due) == len(digests) else due
-        shapes = Observation()
-        judged = with_reason(zones.read_raw_bodies(spark, raw, due, listing)).observe(shapes, *shape_aggregates())
-        found = T.StructType()
+        if (receipts or not due) and not spark.catalog.tableExists(catalog.table_name(database, raw)):
+            catalog_raw(spark, database, raw, _recorded_schema(spark, processed, receipts))
         if due:
-            with stored(observations_or_rejects(judged, mapping), "records") as rows:
-                found = inferred_schema(**shapes.get).schema
+            with _parsed_once(zones.read_raw_bodies(spark, raw, due, listing), mapping) as (rows, found):
                 catalog_raw(spark, database, raw, found, scope)
                 _replace_outputs(rows, processed, f"{root}/quarantine/raw", due)
-        else:
-            catalog_raw(spark, database, raw, found, days=[])
 
     files.make_folders(spark, processed)
     table = crawl_processed(spark, database, processed, scope, by_day=True).table
@@ -102,10 +95,9 @@ def backfill_zone(
 ) -> None:
     """Rebuild ``days`` of any processed zone and its quarantine exactly as a refresh would, without a catalog."""
     with cached(zones.list_days(spark, raw_path, days)) as listing:
-        due = sorted(_digests(listing))
-        judged = with_reason(zones.read_raw_bodies(spark, raw_path, due, listing))
-        with stored(observations_or_rejects(judged, mapping), "records") as rows:
-            _replace_outputs(rows, processed_path, quarantine_path, due)
+        if due := sorted(_digests(listing)):
+            with _parsed_once(zones.read_raw_bodies(spark, raw_path, due, listing), mapping) as (rows, _):
+                _replace_outputs(rows, processed_path, quarantine_path, due)
 
 
 def ingest_and_serve(responses: DataFrame, root: str, database: str, source: str = DEFAULT_SOURCE) -> DataFrame:
@@ -121,6 +113,21 @@ def ingest_and_serve(responses: DataFrame, root: str, database: str, source: str
     )
 
 
+@contextmanager
+def _parsed_once(records: DataFrame, mapping: FieldMapping) -> Iterator[tuple[DataFrame, T.StructType]]:
+    """The judged and flattened records, stored for the block, and the schema that was observed on the way."""
+    shapes = Observation()
+    judged = with_reason(records).observe(shapes, *shape_aggregates())
+    with stored(observations_or_rejects(judged, mapping), "records") as rows:
+        yield rows, inferred_schema(**shapes.get).schema
+
+
+def _changed_days(digests: dict[str, str], receipts: dict[str, str]) -> list[str]:
+    for day in sorted(receipts.keys() - digests.keys()):
+        log.warning("%s has no raw files any more; its processed rows stay", day)
+    return sorted(day for day, digest in digests.items() if receipts.get(day) != digest)
+
+
 def _replace_outputs(rows: DataFrame, processed_path: str, quarantine_path: str, days: list[str]) -> None:
     """The processed zone goes first, so that a day that is only half replaced has lost its receipt."""
     for output, path in zip(split_outputs(rows), (processed_path, quarantine_path)):
@@ -143,4 +150,4 @@ def _recorded_schema(spark: SparkSession, processed: str, receipts: dict[str, st
     """The raw schema of the days refreshed so far, for a catalog that has forgotten it."""
     notes = (files.read_note(spark, f"{processed}/{day}{_RECEIPT}{digest}") for day, digest in receipts.items())
     schemas = (T.StructType.fromJson(json.loads(note)) for note in notes)
-    return reduce(partial(evolve_schema, widen=True), schemas)
+    return reduce(partial(evolve_schema, widen=True), schemas, T.StructType())
