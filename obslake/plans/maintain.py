@@ -116,7 +116,7 @@ def crawl_mixed_zone(spark: SparkSession, database: str, path: str, name: str =
 
 
 def _read_footers(spark: SparkSession, path: str) -> _Footers:
-    """Only the files' names come to the driver, which needs them to plan any scan of the zone."""
+    """Only the files' names are collected, as Spark needs them to plan any scan of the zone."""
     groups = defaultdict(list)
     with stored(parquet_footers(spark, path), "footers") as footers:
         for file, types in footers.select("source_file", F.map_entries("stored_types")).toLocalIterator():

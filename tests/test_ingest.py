@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from obslake.plans.ingest import ingest, land_responses
-from obslake.sources import fetch, files, scratch
+from obslake.sources import fetch, scratch
 from obslake.sources.tables import small_frame
 from tests.support import assert_rows, at, data_files, rows_of, table
 
@@ -113,7 +113,8 @@ def test_landing_appends_one_record_per_poll(spark, tmp_path):
     assert_rows(log.select("poll_id", "outcome", "body"), [(3, "landed", None), (4, "http_error", b"busy")])
 
 
-def test_live_ingest_polls_enabled_targets_and_stamps_them_now(spark, tmp_path):
+def test_live_ingest_polls_enabled_targets_and_stamps_them_now(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path / "shared"))
     endpoint = (tmp_path / "feed").as_uri()
     (tmp_path / "feed?latitude=1.0000&longitude=2.0000&current=t").write_text('{"latitude": 1.02}')
     targets = [
@@ -122,8 +123,7 @@ def test_live_ingest_polls_enabled_targets_and_stamps_them_now(spark, tmp_path):
         (3, None, endpoint, 5.0, 5.0, ["t"], True),
         (4, None, endpoint, 99.0, 2.0, ["t"], True),
     ]
-    before, working_space = datetime.now(UTC), f"{scratch.shared_folder(spark)}/obslake/*"
-    in_use = files.matches(spark, working_space)
+    before = datetime.now(UTC)
     log = ingest(table(spark, "poll_targets", targets), str(tmp_path / "lake"), schemes=["file"], tasks=2)
 
     outcomes = log.selectExpr("target_id", "outcome", "split_part(error, ':', 1)")
@@ -131,4 +131,4 @@ def test_live_ingest_polls_enabled_targets_and_stamps_them_now(spark, tmp_path):
     [(_, envelope)] = landed(tmp_path / "lake/raw")
     assert envelope["payload"] == {"latitude": 1.02}
     assert before <= datetime.fromisoformat(envelope["ingested_at"]) <= datetime.now(UTC)
-    assert files.matches(spark, working_space) == in_use
+    assert not any((tmp_path / "shared/obslake").iterdir())

@@ -169,7 +169,7 @@ def test_the_latest_per_location(spark, tmp_path, feed, awkward_tables):
     assert_matches_sql(snapshot.read(PER_LOCATION), statement("stream_latest_per_location"), awkward_tables)
 
 
-def test_hourly_aggregates(spark, tmp_path, feed, awkward_tables):
+def test_hourly_aggregates(spark, tmp_path, feed, awkward_tables, small_partitions):
     folder = str(tmp_path / "hourly")
 
     def start(stream, progress):
