@@ -20,7 +20,7 @@ from obslake.sources.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 WINDOW_WORDS = 10
-# A state takes some 60 bytes, on the driver and in every Python worker.
+# A state takes some 60 bytes, in every Python process of the job.
 MAX_STATES = 3_000_000
 
 _SPANS = "array<struct<start: bigint, end: bigint, first_word: bigint, words: bigint>>"

@@ -44,14 +44,10 @@ def assign_shards(
     order = ["curve_index", "key"]
     ranked = with_total_before(located, F.col("repeats"), order).withColumnRenamed("before", "rank")
     ranked = with_total_before(ranked, load, order) if by_bytes else ranked.withColumn("before", F.col("rank"))
-
-    def shard_at(offset: Column) -> Column:
-        return _scaled(offset, shards, total).cast("int")
-
-    first_ranks = _first_ranks(ranked, shard_at, shards, total) if by_bytes else None
+    first_ranks = _first_ranks(ranked, shards, total) if by_bytes else None
 
     def results(entry: Column, repeat: Column) -> dict[str, Column]:
-        shard = shard_at(entry["before"] + entry["weight"] * repeat)
+        shard = _shard_at(entry["before"] + entry["weight"] * repeat, shards, total)
         first_rank = F.get(F.lit(first_ranks), shard) if by_bytes else _shard_start(shard, shards, total)
         return {"curve_index": entry["curve_index"], "shard": shard, "slot": entry["rank"] + repeat - first_rank}
 
@@ -136,15 +132,20 @@ def _scaled(value: Column, numerator: int, denominator: int, extra: int = 0) ->
     return F.call_function("div", value.cast("decimal(19, 0)") * numerator + extra, F.lit(denominator))
 
 
+def _shard_at(offset: Column, shards: int, total: int) -> Column:
+    return _scaled(offset, shards, total).cast("int")
+
+
 def _shard_start(shard: Column, shards: int, total: int) -> Column:
     """The least offset that falls into ``shard``."""
     return _scaled(shard, total, shards, extra=shards - 1)
 
 
-def _first_ranks(ranked: DataFrame, shard_at, shards: int, total: int) -> list[int]:
+def _first_ranks(ranked: DataFrame, shards: int, total: int) -> list[int]:
     """The rank of each shard's first row. The repeats of one entry may reach into several shards."""
     last_offset = F.col("before") + F.col("weight") * (F.col("repeats") - 1)
-    reached = ranked.withColumn("shard", F.explode(F.sequence(shard_at(F.col("before")), shard_at(last_offset))))
+    first, last = (_shard_at(offset, shards, total) for offset in (F.col("before"), last_offset))
+    reached = ranked.withColumn("shard", F.explode(F.sequence(first, last)))
     short_of_shard = F.greatest(_shard_start(F.col("shard"), shards, total) - F.col("before"), F.lit(0))
     first_rank = F.col("rank") + F.ceil(short_of_shard / F.col("weight"))
     firsts = dict(reached.groupBy("shard").agg(F.min(first_rank)).collect())

@@ -62,12 +62,3 @@ def empty_corpus(tmp_path_factory):
 def corpus(request):
     """Each folder in turn."""
     return request.getfixturevalue(request.param)
-
-
-@pytest.fixture
-def small_partitions(spark):
-    """Keep Spark from merging small partitions, so that a few rows take the way that many would."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
