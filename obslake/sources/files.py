@@ -6,6 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_STAGING_NUMBER = "mapreduce.job.application.attempt.id"
+
 
 def qualify(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with its scheme."""
@@ -37,6 +39,19 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         remove_own(spark, path)
 
 
+@contextmanager
+def own_staging(spark: SparkSession) -> Iterator[None]:
+    """Give the block's writes a staging folder of their own.
+
+    By default every job stages in ``_temporary/0``, so an append would also publish what a killed job left there.
+    """
+    spark.conf.set(_STAGING_NUMBER, 1 + uuid.uuid4().int % 2**30)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STAGING_NUMBER)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a file or folder that the caller has itself made in this run. Never for a path that it was given."""
     store, location = _resolve(spark, path)

@@ -60,7 +60,8 @@ def append_to_warehouse(observations: DataFrame, table: str) -> None:
     columns = open_warehouse(rows.sparkSession, table).columns
     if DAY_COLUMN in columns:
         rows = in_parts(rows, utc_day("ingested_at"), DAY_COLUMN)
-    rows.select(*columns).write.insertInto(table)
+    with files.own_staging(rows.sparkSession):
+        rows.select(*columns).write.insertInto(table)
 
 
 def replace_days(rows: DataFrame, table: str, days: Collection[str], tag: str | None = None) -> DataFrame:

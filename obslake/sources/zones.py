@@ -56,7 +56,8 @@ def write_partitioned(
         rows = rows.hint("rebalance", *parts)
     save_mode = {"append": "append", "replace_days": "overwrite", "create": "errorifexists"}[mode]
     writer = rows.write.format(file_format).mode(save_mode).option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*parts).save(path)
+    with files.own_staging(rows.sparkSession):
+        writer.partitionBy(*parts).save(path)
 
 
 def replace_days(rows: DataFrame, path: str, days: Collection[str]) -> None:
@@ -70,7 +71,8 @@ def replace_days(rows: DataFrame, path: str, days: Collection[str]) -> None:
 def append_parquet(rows: DataFrame, path: str) -> None:
     """Append ``rows`` to an unpartitioned Parquet folder as they are, without a shuffle."""
     _refuse_hidden_rows(rows.sparkSession, path, by_day=False)
-    rows.write.mode("append").parquet(path)
+    with files.own_staging(rows.sparkSession):
+        rows.write.mode("append").parquet(path)
 
 
 def set_aside(rows: DataFrame, path: str) -> None:

@@ -3,6 +3,7 @@
 import json
 from datetime import UTC, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from obslake.operators import records, responses
@@ -73,6 +74,12 @@ def test_a_mapping_yields_its_own_read_schema(spark):
     assert_rows(records.flatten(typed(objects(spark, body), raw_schema(mapping)), mapping), [(None, 7.0, None, True)])
 
 
+def test_numbers_that_were_read_as_text_are_not_guessed(spark):
+    as_crawled = raw_schema([Field("latitude", "latitude", "string")])
+    with pytest.raises(Exception, match="payload.latitude was read as text"):
+        records.flatten(typed(objects(spark, record(latitude="55")), as_crawled)).collect()
+
+
 def test_envelopes_of_any_layout_can_be_opened(spark):
     payloads = {
         '{"ingested_at":"t","source":"s","payload":{"b": 1.50, "a": 1e400}}': '{"b": 1.50, "a": 1e400}',

@@ -11,11 +11,11 @@ import pytest
 from obslake.errors import LakeError
 from obslake.reports.zones import inventory
 from obslake.schema import PROCESSED, dated
-from obslake.sources import files, scratch, zones
+from obslake.sources import files, scratch, warehouse, zones
 from obslake.sources.listing import list_objects
 from obslake.sources.tables import small_frame
 from obslake.sources.versioned import VersionedTable, utc_day
-from tests.support import assert_rows, at, crash_in, data_files, land_file, record
+from tests.support import assert_rows, at, crash_in, data_files, land_file, record, table
 
 
 def by_day(spark, *rows):
@@ -55,6 +55,17 @@ def test_dated_and_loose_files_are_never_mixed(spark, tmp_path):
             second(by_day(spark, ("06", 2.0)), str(tmp_path / first.__name__))
 
 
+def test_an_append_does_not_publish_what_a_killed_job_had_staged(spark, tmp_path, database):
+    rows, name = table(spark, "weather_observations", [(at(), 1.0, 2.0, 3.0, 4.0, 5.0)]), f"{database}.typed"
+    folder = tmp_path / "warehouse/typed"
+    warehouse.create_warehouse(spark, name, by_day=False)
+    appends = [(zones.append_parquet, folder), (zones.write_partitioned, folder), (warehouse.append_to_warehouse, name)]
+    for count, (append, target) in enumerate(appends, start=1):
+        rows.write.parquet(str(folder / "_temporary/0/task_202601060000_0001_m_000000"))
+        append(rows, str(target))
+        assert warehouse.read_warehouse(spark, name).count() == count
+
+
 def test_a_day_is_read_from_its_own_folder_only(spark, tmp_path):
     land_file(tmp_path, 6, "2026-01-06T10:00:00+00:00.json", record("six"))
     land_file(tmp_path, 7, "packed.jsonl", record("seven"), record("seven"))
