@@ -7,6 +7,7 @@ characters. So changes of case, punctuation or spacing do not hide a passage.
 import re
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import islice
 
 import ahocorasick
 import pyarrow as pa
@@ -111,11 +112,14 @@ def _scan(automaton: ahocorasick.Automaton, text: str, earlier_ids: list[str], e
         position = end
         marks[words_passed - length : words_passed] = b"\1" * length
         item_ids |= ids
-    return len(marks), marks.count(1), sorted(item_ids), _spans(text, marks)
+    return len(marks), marks.count(1), sorted(item_ids), list(_spans(text, marks)) if 1 in marks else []
 
 
-def _spans(text: str, marks: bytearray) -> list[tuple[int, int, int, int]]:
+def _spans(text: str, marks: bytearray) -> Iterator[tuple[int, int, int, int]]:
     """Runs of marked words, located in the original text. Its n-th word is the normalised text's n-th word."""
-    runs = [run.span() for run in re.finditer(b"\1+", marks)] if 1 in marks else []
-    words = [word.span() for word in _WORD.finditer(text)] if runs else []
-    return [(words[first][0], words[stop - 1][1], first, stop - first) for first, stop in runs]
+    words, passed = _WORD.finditer(text), 0
+    for run in re.finditer(b"\1+", marks):
+        first = next(islice(words, run.start() - passed, None))
+        last = next(islice(words, len(run[0]) - 2, None)) if len(run[0]) > 1 else first
+        passed = run.end()
+        yield first.start(), last.end(), run.start(), len(run[0])
