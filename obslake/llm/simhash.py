@@ -1,8 +1,9 @@
 """Near-duplicate detection with SimHash fingerprints (Charikar, 2002)."""
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import islice, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,8 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 
 _SEED = 42
-# Few enough for a bit's votes to fit in 16 bits.
-_SHINGLES_PER_STEP = 65_535
+# A stretch of text up to the end of a word. It has few enough words for a bit's votes to fit in 16 bits.
+_STRETCH = re.compile(rb".{1,100000}\S*", re.DOTALL)
 
 
 def with_fingerprint(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -94,11 +95,20 @@ def _groups(linked: DataFrame) -> DataFrame:
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> Iterator[tuple[int]]:
     for text in texts.cast(pa.large_binary()).to_pylist():
-        words = text.lower().split()
-        shingles = zip(*(islice(words, start, None) for start in range(min(shingle_words, len(words)))))
-        hashes = map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED))
         votes, total = np.zeros(64, np.int64), 0
-        while len(some := np.fromiter(islice(hashes, _SHINGLES_PER_STEP), np.uint64)):
-            votes += np.unpackbits(some.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-            total += len(some)
+        for shingles in _shingles(text, shingle_words):
+            hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), np.uint64)
+            votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+            total += len(hashes)
         yield (np.packbits(2 * votes > total).view(np.int64).item(),)
+
+
+def _shingles(text: bytes, length: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """All shingles of a text, one stretch after the other."""
+    words, is_short = [], True
+    for stretch in _STRETCH.finditer(text):
+        words = words[max(len(words) - length + 1, 0) :] + stretch[0].lower().split()
+        is_short = is_short and len(words) < length
+        yield zip(*(words[start:] for start in range(length)))
+    if words and is_short:
+        yield [words]
