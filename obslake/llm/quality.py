@@ -2,11 +2,8 @@
 
 import math
 import string
-from collections import Counter
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
-from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obslake.llm.additive import AdditiveModel, fit_additive_model
-from obslake.llm.texts import with_kernel
+from obslake.llm.texts import split_words, with_kernel
 from obslake.sources.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -87,22 +84,25 @@ def _score(model: AdditiveModel, texts: pa.Array) -> Iterator[tuple[float]]:
 
 
 def _features(texts: pa.Array) -> np.ndarray:
-    return np.array([_describe(text) for text in texts.cast(pa.large_binary()).to_pylist()])
+    words, owners = split_words(texts)
+    numbered = words.dictionary_encode().indices.to_numpy().astype(np.int64)
+    by_text = np.split(numbered, np.searchsorted(owners, np.arange(1, len(texts))))
+    return np.array(list(map(_describe, texts.cast(pa.large_binary()).to_pylist(), by_text)))
 
 
-def _describe(text: bytes) -> list[float]:
-    """The :data:`FEATURES` of one text."""
-    words, lines = text.lower().split(), [line for line in text.splitlines() if line.strip()]
-    frequencies = Counter(words)
-    n_words, n_pairs, n_lines = max(len(words), 1), max(len(words) - 1, 0), max(len(lines), 1)
+def _describe(text: bytes, words: np.ndarray) -> list[float]:
+    """The :data:`FEATURES` of one text, whose ``words`` are given as numbers."""
+    lines = [line for line in text.splitlines() if line.strip()]
+    frequencies, pair_frequencies = (np.unique_counts(items).counts for items in (words, words[:-1] << 32 | words[1:]))
+    n_words, n_lines = max(len(words), 1), max(len(lines), 1)
     return [
         *np.bincount(np.frombuffer(text, np.uint8), minlength=256) @ _IN_CLASS / max(len(text), 1),
         math.log1p(len(words)),
         len(text) / n_words,
         len(words) / n_lines,
         math.log1p(len(frequencies)) / math.log1p(n_words),
-        (max(frequencies.values(), default=1) - 1) / n_words,
-        sum(map(eq, words, words[1:])) / n_words,
-        (n_pairs - len(set(pairwise(words)))) / n_words,
+        (frequencies.max(initial=1) - 1) / n_words,
+        np.count_nonzero(words[:-1] == words[1:]) / n_words,
+        (pair_frequencies - 1).sum() / n_words,
         (len(lines) - len(set(lines))) / n_lines,
     ]
