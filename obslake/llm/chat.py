@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from hashlib import sha256
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -23,8 +23,9 @@ SECTION_TURNS = 10_000
 MAX_PART_CHARS = 4_000_000
 
 _BATCH_CHARS = 4_000_000
-_FORMATTED = "section bigint, part bigint, formatted string, loss_spans array<struct<start: bigint, end: bigint>>"
-_AUDITED = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
+_PART = "section bigint, part bigint, formatted string, loss_spans array<struct<start: bigint, end: bigint>>"
+_DIGESTS = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
+_NO_DIGESTS = (None,) * 5
 
 
 def format_conversations(
@@ -42,14 +43,16 @@ def format_conversations(
     Rows follow each other by ``turn``, null last, and then by role and text. A repeated row is a repeated turn. A null
     role or text is an empty one, and rows without a ``conv_id`` make one conversation. Other columns are dropped.
 
-    Turns are shuffled once and streamed in order. Most conversations give one row, whose ``section`` and ``part`` are
-    0. The longest are split over tasks in sections of about ``section_turns``, and a section of more than
-    ``max_part_chars`` continues in further parts. Both are cut between turns, and nothing is left out.
+    Turns are shuffled once and streamed in order. Most conversations give one row, which ``is_whole`` and whose
+    ``section`` and ``part`` are 0. The longest are split over tasks in sections of about ``section_turns``, and a
+    section of more than ``max_part_chars`` continues in further parts. Both are cut between turns, and nothing is
+    left out.
     """
     rows = turns.select("conv_id", "turn", whole_text("role").alias("role"), whole_text().alias("text"))
     sections = _with_section(rows, section_turns).repartition("conv_id", "section")
     ordered = sections.sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
-    return _map_conversations(ordered, partial(_format, template, loss_roles, max_part_chars), _FORMATTED)
+    render = partial(_format, template, loss_roles, max_part_chars)
+    return _map_conversations(ordered, render, f"is_whole boolean, {_PART}")
 
 
 def audit_conversations(formatted: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
@@ -59,22 +62,24 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = INSTRUCT)
     - ``loss_chars`` and ``loss_sha256``: the unescaped text under the loss mask.
     - ``formatted_chars``: the length of all parts.
 
-    A SHA-256 cannot be computed in pieces, so a conversation's parts stream through one task, one at a time.
+    A whole conversation is read where it lies, and its text is not shuffled. A SHA-256 cannot be computed in pieces,
+    so the parts of a split one stream through one task, one at a time.
     """
-    parts = formatted.select("conv_id", "section", "part", "formatted", "loss_spans")
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
-    return _map_conversations(ordered, partial(_audit, template), _AUDITED)
+    parts = formatted.select("conv_id", "is_whole", "section", "part", "formatted", "loss_spans")
+    reduced = _map_conversations(parts, partial(_audit_whole, template), f"{_DIGESTS}, {_PART}")
+    ordered = reduced.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
+    return _map_conversations(ordered, partial(_audit_split, template), _DIGESTS)
 
 
 def _with_section(rows: DataFrame, section_turns: int) -> DataFrame:
     """Cut the longest conversations into even ranges of ``turn``. Their number bounds the broadcast, and every other
-    conversation holds less than one in as many rows."""
+    conversation, whose ``section`` is null, holds less than one in as many rows."""
     sizes = rows.groupBy(F.col("conv_id").alias("long_id")).agg(
         F.count("*").alias("turns"), F.min("turn").cast("double").alias("first"), F.max("turn").alias("last")
     )
     longest = sizes.where(F.col("turns") > section_turns).orderBy(F.desc("turns"), "long_id").limit(BUSIEST_KEYS)
     progress = F.nvl((F.col("turn") - F.col("first")) / (F.col("last") - F.col("first") + 1), F.lit(1.0))
-    section = F.zeroifnull(F.floor(progress * F.ceil(F.col("turns") / section_turns)))
+    section = F.floor(progress * F.ceil(F.col("turns") / section_turns))
     sized = rows.join(F.broadcast(longest), F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
     return sized.select(*rows.columns, section.alias("section"))
 
@@ -112,15 +117,33 @@ def _format(
 ) -> Iterator[tuple]:
     for section, its_rows in groupby(rows, itemgetter(-1)):
         rendered = ((role, text, template.render_turn(role, text)) for _, _, role, text, _ in its_rows)
-        for part, turns in enumerate(_bounded(rendered, max_chars)):
+        for part, (turns, following) in enumerate(pairwise(chain(_bounded(rendered, max_chars), [None]))):
             formatted = template.begin + "".join(rendering for _, _, rendering in turns)
             parsed = list(template.parse(formatted))
             if [(turn.role, turn.text) for turn in parsed] != [(role, text) for role, text, _ in turns]:
                 raise ValueError("a rendered conversation does not parse back to its turns")
-            yield section, part, formatted, [(turn.start, turn.end) for turn in parsed if turn.role in loss_roles]
+            is_whole = section is None and part == 0 and following is None
+            loss_spans = [(turn.start, turn.end) for turn in parsed if turn.role in loss_roles]
+            yield is_whole, section or 0, part, formatted, loss_spans
 
 
-def _audit(template: ChatTemplate, parts: Iterable[tuple]) -> Iterator[tuple]:
+def _audit_whole(template: ChatTemplate, rows: Iterable[tuple]) -> Iterator[tuple]:
+    """Replace the text of a whole conversation with its digests. Parts of a split one pass through."""
+    for _, is_whole, section, part, *content in rows:
+        if is_whole:
+            yield *_digests(template, [content]), section, part, None, None
+        else:
+            yield *_NO_DIGESTS, section, part, *content
+
+
+def _audit_split(template: ChatTemplate, rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Compute the digests that :func:`_audit_whole` had to leave open."""
+    first = next(rows)
+    _, *digests, _, _, formatted, _ = first
+    yield tuple(digests) if formatted is None else _digests(template, chain([first], rows))
+
+
+def _digests(template: ChatTemplate, parts: Iterable[Sequence]) -> tuple:
     turns_digest, loss_digest = sha256(), sha256()
     n_turns = loss_chars = formatted_chars = 0
     for *_, formatted, loss_spans in parts:
@@ -132,4 +155,4 @@ def _audit(template: ChatTemplate, parts: Iterable[tuple]) -> Iterator[tuple]:
             text = template.unescape(formatted[span["start"] : span["end"]])
             loss_digest.update(text.encode())
             loss_chars += len(text)
-    yield n_turns, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), formatted_chars
+    return n_turns, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), formatted_chars

@@ -11,7 +11,7 @@ from obslake.llm.chat import audit_conversations, format_conversations
 from obslake.llm.chat_grammar import CHATML, INSTRUCT, ChatTemplate
 from obslake.sources.tables import small_frame
 from tests.llm.corpus import by_id, with_clashes
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 
 # Its closing overlaps with itself, so that the end of a text can form one with the real closing's start.
 OVERLAPPING = ChatTemplate("", {"user": ("Q:", "**")}, ("R:", "T:", "**"))
@@ -70,5 +70,17 @@ def test_a_long_conversation_is_spread_over_tasks_in_parts(spark, small_partitio
     assert_rows(audit_conversations(formatted.repartition(5)).drop("formatted_chars"), expected)
 
 
+def test_whole_and_split_conversations_get_the_same_digests(spark):
+    lengths = {1: (2, 1), 2: (3, 50), 3: (12, 1), None: (1, 200)}
+    rows = [(key, turn, "assistant", "x" * chars) for key, (turns, chars) in lengths.items() for turn in range(turns)]
+    whole = format_conversations(turns_table(spark, rows))
+    split = format_conversations(turns_table(spark, rows), section_turns=4, max_part_chars=100)
+    assert_rows(whole.select("conv_id", "is_whole"), [(key, True) for key in lengths])
+    parts = [(1, True, 1), (2, False, 3), (3, False, 3), (None, True, 1)]
+    assert_rows(split.groupBy("conv_id", "is_whole").count(), parts)
+    expected = rows_of(audit_conversations(whole).drop("formatted_chars"))
+    assert_rows(audit_conversations(split).drop("formatted_chars"), expected)
+
+
 def test_no_turns_give_no_rows(spark):
     assert_rows(audit_conversations(format_conversations(turns_table(spark, []))), [])
