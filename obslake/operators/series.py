@@ -7,8 +7,10 @@ series into slices of time and work in up to three steps:
 2. only the rows on a slice's edges meet in one partition per key, while inner rows stay in a lane of their own;
 3. where needed, what an edge row has learned is handed to the rest of its slice.
 
-The largest partition is thus one slice of one key, or two rows per slice of the calendar. The input is read
-once.
+Slices end with the clock's minutes and at the ``cuts`` of :func:`~obslake.operators.bursts.burst_cuts`, which
+split a burst, even one at a single instant. The largest partition is thus one slice of one key, with about a
+thousandth of the rows at most, or two rows per slice. Given its ``cuts``, an operator reads its input once; otherwise
+it first looks for bursts in it. Columns named in ``tie_break`` hold integers.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,17 +20,23 @@ from pyspark.sql import functions as F
 
 from obslake.functions.readings import all_present
 from obslake.functions.times import HOUR, MICROS, MINUTE, epoch_slot
+from obslake.operators.bursts import BURST_SECONDS, Cuts, burst_cuts, cuts_reached
 
 SLICE_SECONDS = MINUTE
 # Wider, because a rolling span is summed over its slices. It divides an hour.
-ROLLING_SLICE_SECONDS = 5 * MINUTE
+ROLLING_SLICE_SECONDS = BURST_SECONDS
 
 _SLICE = "_slice"
 _LANE = "_lane"
 
 
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str] = (), tie_break: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    values: Sequence[str] = (),
+    tie_break: Sequence[str] = (),
+    cuts: Cuts | None = None,
 ) -> DataFrame:
     """Add the structs ``previous`` and ``next``, with the time and ``values`` of the adjacent rows of the key.
 
@@ -38,7 +46,7 @@ def with_neighbours(
     inside = Window.partitionBy(*keys, _SLICE).orderBy(time, *tie_break)
     across = Window.partitionBy(*keys, _LANE).orderBy(time, *tie_break)
     return (
-        _sliced(rows, time)
+        rows.withColumn(_SLICE, _slice(rows, keys, time, tie_break, cuts))
         .withColumns({"previous": F.lag(point).over(inside), "next": F.lead(point).over(inside)})
         .withColumn(_LANE, _lane(on_edge=F.expr("previous IS NULL OR next IS NULL")))
         .withColumns(
@@ -52,10 +60,10 @@ def with_neighbours(
 
 
 def with_position(
-    rows: DataFrame, keys: Sequence[str], time: str, name: str, tie_break: Sequence[str] = ()
+    rows: DataFrame, keys: Sequence[str], time: str, name: str, tie_break: Sequence[str] = (), cuts: Cuts | None = None
 ) -> DataFrame:
     """Number each key's rows from 1 in the order of ``time`` and ``tie_break``."""
-    return with_rank(rows, keys, epoch_slot(time, SLICE_SECONDS), [time, *tie_break], name)
+    return with_rank(rows, keys, _slice(rows, keys, time, tie_break, cuts), [time, *tie_break], name)
 
 
 def with_rank(
@@ -71,33 +79,49 @@ def with_rank(
 
 
 def collapse_runs(
-    rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str], tie_break: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    values: Sequence[str],
+    tie_break: Sequence[str] = (),
+    cuts: Cuts | None = None,
 ) -> DataFrame:
     """One row per maximal run of a key's consecutive rows with equal ``values``.
 
-    A run has its keys and values, ``started_at``, ``ended_at`` and its ``length`` in rows. ``sequence`` orders
-    runs that start at the same instant. ``time`` and ``tie_break`` must order a key's rows without ties.
+    A run has its keys and values, ``started_at``, ``ended_at``, its ``length`` in rows and the ``tie_break`` of its
+    first row. ``time`` and ``tie_break`` must order a key's rows without ties.
     """
-    singles = _sliced(rows, time).withColumns({"started_at": F.col(time), "ended_at": F.col(time), "length": F.lit(1)})
+    singles = rows.withColumn(_SLICE, _slice(rows, keys, time, tie_break, cuts))
+    singles = singles.withColumns({"started_at": F.col(time), "ended_at": F.col(time), "length": F.lit(1)})
+    start = ["started_at", "sequence", *tie_break]
     inside = Window.partitionBy(*keys, _SLICE).orderBy("ended_at", *tie_break)
     singles = singles.withColumns({"sequence": F.row_number().over(inside), "_closes": _is_last(inside)})
-    pieces = _join_equal_pieces(singles, inside, values, touches=F.lit(True))
+    pieces = _join_equal_pieces(singles, inside, values, start, touches=F.lit(True))
 
     opens_slice = F.col("sequence") == 1
     pieces = pieces.withColumn(_LANE, _lane(on_edge=opens_slice | F.col("_closes")))
     across = Window.partitionBy(*keys, _LANE).orderBy(_SLICE, "sequence")
-    runs = _join_equal_pieces(pieces, across, values, touches=opens_slice)
-    return runs.select(*keys, *values, "started_at", "ended_at", "length", "sequence")
+    runs = _join_equal_pieces(pieces, across, values, start, touches=opens_slice)
+    return runs.select(*keys, *values, "started_at", "ended_at", "length", *tie_break)
 
 
 def as_of_join(
-    probes: DataFrame, history: DataFrame, keys: Sequence[str], probe_time: str, history_time: str
+    probes: DataFrame,
+    history: DataFrame,
+    keys: Sequence[str],
+    probe_time: str,
+    history_time: str,
+    tie_break: Sequence[str] = (),
+    cuts: Cuts | None = None,
 ) -> DataFrame:
     """Give each probe the struct ``found``: the newest history row of its key at or before the probe's time.
 
     Ties go to the greatest of the history's other columns, in order, with null lowest. Null keys and null
-    times match nothing, and a probe without a match has a null ``found``.
+    times match nothing, and a probe without a match has a null ``found``. ``tie_break`` names columns of the probes
+    by which those of one instant can be spread over tasks.
     """
+    if cuts is None:
+        cuts = burst_cuts(probes, keys, probe_time, tie_break) | burst_cuts(history, keys, history_time)
     values = [name for name in history.columns if name not in (*keys, history_time)]
     events = (
         history.where(all_present([*keys, history_time]))
@@ -107,8 +131,9 @@ def as_of_join(
     questions = probes.withColumns({"_at": F.col(probe_time), "_asks": F.lit(True)})
     # At one instant history comes first, because its null in _asks sorts before true.
     inside = Window.partitionBy(*keys, _SLICE).orderBy("_at", "_asks")
+    both = events.unionByName(questions, allowMissingColumns=True)
     timeline = (
-        _sliced(events.unionByName(questions, allowMissingColumns=True), "_at")
+        both.withColumn(_SLICE, _slice(both, keys, "_at", tie_break, cuts))
         .withColumns(
             {
                 "found": F.max("found").over(_so_far(inside)),
@@ -123,7 +148,9 @@ def as_of_join(
     return answers.select(*probes.columns, F.coalesce("found", "_earlier").alias("found"))
 
 
-def rolling_statistics(rows: DataFrame, keys: Sequence[str], time: str, value: str, hours: int) -> DataFrame:
+def rolling_statistics(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, hours: int, cuts: Cuts | None = None
+) -> DataFrame:
     """``count``, ``min``, ``max`` and ``mean`` of ``value`` over the ``hours`` up to each key's distinct times.
 
     The span excludes its start and includes its end. Spark would aggregate a sliding frame afresh for every
@@ -131,14 +158,14 @@ def rolling_statistics(rows: DataFrame, keys: Sequence[str], time: str, value: s
     row's own slice so far, the whole slices before it, and the rest of the slice in which the span starts. Rows are
     shuffled once; the middle part is computed from the slices' totals.
     """
-    span = hours * HOUR // ROLLING_SLICE_SECONDS
+    own_slice, span = _repeating_slice(time, hours * HOUR, burst_cuts(rows, keys, time) if cuts is None else cuts)
     merge = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
     # Spark rewrites floating-point keys for each operator, and would shuffle again. It leaves their hash alone.
     place = ["_hash", _SLICE, "_key"]
     # Each row appears in its own slice, and again as a leaver in the slice in which it drops out of the span.
     paired = (
         rows.select(F.struct(*keys).alias("_key"), time, value, F.explode(F.lit([False, True])).alias("_leaver"))
-        .withColumn(_SLICE, epoch_slot(time, ROLLING_SLICE_SECONDS) + F.col("_leaver").cast("int") * span)
+        .withColumn(_SLICE, own_slice + F.col("_leaver").cast("int") * span)
         .where(F.col(_SLICE).isNotNull())
         .withColumn("_hash", F.xxhash64(_SLICE, "_key"))
         .repartition("_hash")
@@ -172,10 +199,15 @@ def rolling_statistics(rows: DataFrame, keys: Sequence[str], time: str, value: s
     )
 
 
-def _join_equal_pieces(pieces: DataFrame, order: WindowSpec, values: Sequence[str], touches: Column) -> DataFrame:
-    """Join each piece of a run to the one before it, if it ``touches`` that piece and has the same values."""
+def _join_equal_pieces(
+    pieces: DataFrame, order: WindowSpec, values: Sequence[str], start: Sequence[str], touches: Column
+) -> DataFrame:
+    """Join each piece of a run to the one before it, if it ``touches`` that piece and has the same values.
+
+    The columns ``start`` are taken from the first piece, and the others from the last.
+    """
     state = F.struct(*values)
-    origin = F.when(F.col("_starts"), F.expr("struct(started_at, sequence, _through - length AS before)"))
+    origin = F.when(F.col("_starts"), F.struct(*start, F.expr("_through - length AS before")))
     return (
         pieces.withColumns(
             {
@@ -190,18 +222,24 @@ def _join_equal_pieces(pieces: DataFrame, order: WindowSpec, values: Sequence[st
             }
         )
         .where("_ends")
-        .withColumns(
-            {
-                "started_at": F.col("_origin.started_at"),
-                "sequence": F.col("_origin.sequence"),
-                "length": F.expr("_through - _origin.before"),
-            }
-        )
+        .withColumns({name: F.col("_origin")[name] for name in start})
+        .withColumn("length", F.expr("_through - _origin.before"))
     )
 
 
-def _sliced(rows: DataFrame, time: str) -> DataFrame:
-    return rows.withColumn(_SLICE, epoch_slot(time, SLICE_SECONDS))
+def _slice(rows: DataFrame, keys: Sequence[str], time: str, tie_break: Sequence[str], cuts: Cuts | None) -> Column:
+    """A number that grows with every minute and at every cut."""
+    cuts = burst_cuts(rows, keys, time, tie_break) if cuts is None else cuts
+    return epoch_slot(time, SLICE_SECONDS) + cuts_reached(cuts, F.unix_micros(time), *tie_break)
+
+
+def _repeating_slice(time: str, period_seconds: int, cuts: Cuts) -> tuple[Column, int]:
+    """The number of a row's slice when every cut recurs in each period, and the slices that a period has."""
+    period = period_seconds * MICROS
+    phases = frozenset((cut[0] % period,) for cut in cuts)
+    in_earlier_periods = epoch_slot(time, period_seconds) * len(phases)
+    reached = in_earlier_periods + cuts_reached(phases, F.pmod(F.unix_micros(time), period))
+    return epoch_slot(time, ROLLING_SLICE_SECONDS) + reached, period_seconds // ROLLING_SLICE_SECONDS + len(phases)
 
 
 def _lane(on_edge: Column) -> Column:
@@ -217,12 +255,9 @@ def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _from_earlier_slices(
-    rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column], reach: int | None = None
-) -> DataFrame:
-    """Give each slice's edge row the aggregates over the edge rows of all, or ``reach``, slices before it."""
-    start = Window.unboundedPreceding if reach is None else -reach
-    earlier = Window.partitionBy(*keys, _LANE).orderBy(_SLICE).rangeBetween(start, -1)
+def _from_earlier_slices(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
+    """Give each slice's edge row the aggregates over the edge rows of all slices before it."""
+    earlier = Window.partitionBy(*keys, _LANE).orderBy(_SLICE).rangeBetween(Window.unboundedPreceding, -1)
     return rows.withColumns({name: aggregate.over(earlier) for name, aggregate in aggregates.items()})
 
 

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from obslake.functions.polls import answered, failed
 from obslake.functions.readings import all_present
 from obslake.functions.times import epoch_hour, hour_start
+from obslake.operators.bursts import burst_cuts
 from obslake.operators.responses import decode_responses, distinct_polls
 from obslake.operators.series import collapse_runs, with_neighbours, with_position
 from obslake.schema import LOCATION
 
 TARGET = ["target_id"]
+POLL = ["poll_id"]
 
 
 def target_health(targets: DataFrame, responses: DataFrame) -> DataFrame:
@@ -37,8 +39,9 @@ def target_health(targets: DataFrame, responses: DataFrame) -> DataFrame:
             F.max("last_success_at").alias("last_success_at"),
         )
     )
+    cuts = burst_cuts(responses, TARGET, "polled_at", POLL)
     streaks = (
-        collapse_runs(polls, TARGET, "polled_at", ["failed"], tie_break=["poll_id"])
+        collapse_runs(polls, TARGET, "polled_at", ["failed"], tie_break=POLL, cuts=cuts)
         .where("failed")
         .groupBy("target_id")
         .agg(F.max("length").alias("longest_failure_streak"))
@@ -106,9 +109,10 @@ def grid_history(responses: DataFrame) -> DataFrame:
     """Numbered, dated versions of the grid point that answered each target."""
     answers = decode_responses(responses.where(answered())).select("poll_id", "target_id", "polled_at", *LOCATION)
     polls = distinct_polls(answers).where(all_present(LOCATION))
-    runs = collapse_runs(polls, TARGET, "polled_at", LOCATION, tie_break=["poll_id"])
-    numbered = with_position(runs, TARGET, "started_at", "version", tie_break=["sequence"])
-    return with_neighbours(numbered, TARGET, "started_at", tie_break=["version"]).selectExpr(
+    cuts = burst_cuts(responses, TARGET, "polled_at", POLL)
+    runs = collapse_runs(polls, TARGET, "polled_at", LOCATION, tie_break=POLL, cuts=cuts)
+    numbered = with_position(runs, TARGET, "started_at", "version", tie_break=POLL, cuts=cuts)
+    return with_neighbours(numbered, TARGET, "started_at", tie_break=POLL, cuts=cuts).selectExpr(
         "target_id",
         "int(version) AS version",
         *LOCATION,

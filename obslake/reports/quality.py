@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from obslake.functions.geo import on_globe
 from obslake.functions.readings import STALE_AFTER_SECONDS, all_present, is_plausible
 from obslake.functions.times import HOUR, MICROS, epoch_hour, micros_between, seconds_between, utc_date
+from obslake.operators.bursts import burst_cuts
 from obslake.operators.latest import latest_per_key
 from obslake.operators.observations import located
 from obslake.operators.series import collapse_runs, with_neighbours
@@ -75,8 +76,9 @@ def gaps(observations: DataFrame) -> DataFrame:
 def stuck_runs(observations: DataFrame, min_readings: int = 3, min_hours: float = 6) -> DataFrame:
     """Long runs of complete readings in which none of a location's three metrics moved."""
     readings = latest_per_key(observations.where(all_present(METRICS)), ["ingested_at", *LOCATION])
+    cuts = burst_cuts(observations, LOCATION, "ingested_at")
     return (
-        collapse_runs(readings, LOCATION, "ingested_at", METRICS)
+        collapse_runs(readings, LOCATION, "ingested_at", METRICS, cuts=cuts)
         .where(F.col("length") >= min_readings)
         .where(micros_between("started_at", "ended_at") >= min_hours * HOUR * MICROS)
         .selectExpr(*LOCATION, "started_at", "ended_at", "length AS readings", *METRICS)
@@ -92,8 +94,9 @@ def spikes(observations: DataFrame, jump_c: float = 9.95, max_gap_hours: float =
         .agg(F.max("temperature_c").alias("temperature_c"))
     )
     max_gap = max_gap_hours * HOUR * MICROS
+    cuts = burst_cuts(observations, LOCATION, "ingested_at")
     return (
-        with_neighbours(readings, LOCATION, "ingested_at", ["temperature_c"])
+        with_neighbours(readings, LOCATION, "ingested_at", ["temperature_c"], cuts=cuts)
         .where(micros_between("previous.ingested_at", "ingested_at") <= max_gap)
         .where(micros_between("ingested_at", "next.ingested_at") <= max_gap)
         .selectExpr(*readings.columns, "previous.temperature_c AS previous_c", "next.temperature_c AS next_c")

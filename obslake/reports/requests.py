@@ -5,14 +5,18 @@ from pyspark.sql import functions as F
 
 from obslake.functions.readings import STALE_AFTER_SECONDS
 from obslake.functions.times import seconds_between, utc_date
+from obslake.operators.bursts import burst_cuts
 from obslake.operators.series import as_of_join
 from obslake.schema import LOCATION, OBSERVATION
 
+REQUEST = ["request_id"]
+
 
 def conditions_as_of(requests: DataFrame, observations: DataFrame) -> DataFrame:
     """What the dashboard should have shown for each logged request, and how old that observation was."""
-    asked = requests.dropDuplicates(["request_id"])
-    answered = as_of_join(asked, observations.select(*OBSERVATION), LOCATION, "requested_at", "ingested_at")
+    asked, history = requests.dropDuplicates(REQUEST), observations.select(*OBSERVATION)
+    cuts = burst_cuts(requests, LOCATION, "requested_at", REQUEST) | burst_cuts(history, LOCATION, "ingested_at")
+    answered = as_of_join(asked, history, LOCATION, "requested_at", "ingested_at", tie_break=REQUEST, cuts=cuts)
     age = seconds_between("found.ingested_at", "requested_at")
     return answered.select("request_id", "requested_at", "found.*", age.alias("age_seconds"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from obslake.functions.geo import on_globe
 from obslake.functions.readings import is_plausible, plausible
 from obslake.functions.times import hour_start, hours_of_day_seen, utc_date
+from obslake.operators.bursts import burst_cuts
 from obslake.operators.observations import daily_temperatures, hourly_temperatures, located, temperature_readings
 from obslake.operators.series import rolling_statistics
 from obslake.schema import LOCATION
@@ -56,7 +57,8 @@ def filled_hourly_series(observations: DataFrame, max_gap_hours: int = 6) -> Dat
 
 def rolling_temperatures(observations: DataFrame, hours: int = 24) -> DataFrame:
     """At each observation time, the location's low, high and mean temperature of the last ``hours``."""
-    rolling = rolling_statistics(temperature_readings(observations), LOCATION, "ingested_at", "temperature_c", hours)
+    readings, cuts = temperature_readings(observations), burst_cuts(observations, LOCATION, "ingested_at")
+    rolling = rolling_statistics(readings, LOCATION, "ingested_at", "temperature_c", hours, cuts)
     return rolling.toDF(*LOCATION, "ingested_at", "readings", "min_c", "max_c", "mean_c")
 
 

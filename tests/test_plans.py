@@ -109,8 +109,29 @@ def test_one_key_with_all_rows_is_spread_over_the_tasks(spark, fixed_plans):
         attach_facts(rows, facts, ["key"], weight="rows"),
         attach_facts(spark.range(20_000, numPartitions=200).selectExpr("id DIV 20000 AS key"), facts, ["key"], "rows"),
     ]
-    for result in results:
-        # Hashing all columns keeps Spark from pruning the steps under test.
-        tasks = result.select(F.spark_partition_id().alias("task"), F.hash(*result.columns).alias("hash"))
-        sizes = [size for _, size, _ in rows_of(tasks.groupBy("task").agg(F.count("*"), F.max("hash")))]
-        assert max(sizes) < sum(sizes) / 4
+    assert max(map(share_of_busiest_task, results)) < 1 / 4
+
+
+def test_a_burst_is_spread_over_the_tasks(spark, fixed_plans):
+    instant = spark.range(20_000).selectExpr("id DIV 20000 AS key", "timestamp_seconds(id DIV 20000) AS time", "id")
+    instant = instant.withColumn("value", F.col("id") % 7)
+    second = instant.withColumn("time", F.timestamp_micros("id"))
+
+    def shares(cuts):
+        results = [
+            series.with_neighbours(instant, ["key"], "time", tie_break=["id"], cuts=cuts),
+            series.with_position(instant, ["key"], "time", "position", ["id"], cuts),
+            series.collapse_runs(instant, ["key"], "time", ["value"], ["id"], cuts),
+            series.as_of_join(instant, second, ["key"], "time", "time", ["id"], cuts),
+            series.rolling_statistics(second, ["key"], "time", "value", 24, cuts),
+        ]
+        return list(map(share_of_busiest_task, results))
+
+    assert min(shares(frozenset())) > 0.99 and max(shares(None)) < 1 / 4
+
+
+def share_of_busiest_task(result):
+    # Hashing all columns keeps Spark from pruning the steps under test.
+    tasks = result.select(F.spark_partition_id().alias("task"), F.hash(*result.columns).alias("hash"))
+    sizes = [size for _, size, _ in rows_of(tasks.groupBy("task").agg(F.count("*"), F.max("hash")))]
+    return max(sizes) / sum(sizes)

@@ -1,5 +1,6 @@
 """The sliced series operators and the other skew-proof building blocks, against plain Python."""
 
+import bisect
 import itertools
 import random
 from datetime import timedelta
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from obslake.operators import series
+from obslake.operators.bursts import burst_cuts, cuts_reached
 from obslake.operators.latest import latest_distinct
 from obslake.operators.skew import attach_facts
 from obslake.schema import PROCESSED
@@ -30,13 +32,36 @@ def points():
     return [(key, time, index, rng.choice([1, 1, 1, 2, None])) for index, (key, time) in enumerate(rows)]
 
 
+@pytest.fixture(params=["no cuts", "cuts found", "a cut at every row"])
+def cuts(request, points):
+    """No result may depend on where slices are cut."""
+    everywhere = frozenset((round(time.timestamp() * 1e6), index) for _, time, index, _ in points)
+    return {"no cuts": frozenset(), "cuts found": None, "a cut at every row": everywhere}[request.param]
+
+
 def by_key(points):
     for key in {point[0] for point in points}:
         yield sorted((point for point in points if point[0] == key), key=lambda point: point[1:3])
 
 
-def test_neighbours(spark, points):
-    rows = series.with_neighbours(small_frame(spark, points, SERIES), ["key"], "time", ["id"], tie_break=["id"])
+@pytest.mark.parametrize("number", [0, 1, 2, 7, 8, 9])
+def test_the_search_among_cuts(spark, number):
+    ordered = [(index // 2, index % 2 * 2) for index in range(number)]
+    grid = list(itertools.product(range(-1, 6), range(-1, 4)))
+    reached = small_frame(spark, grid, "a int, b int").withColumn("cuts", cuts_reached(frozenset(ordered), "a", "b"))
+    assert_rows(reached, [(*point, bisect.bisect_right(ordered, point)) for point in grid])
+
+
+def test_only_bursts_are_cut(spark):
+    steady = spark.range(60_000).selectExpr("id % 3 AS key", "timestamp_seconds(1000 + 60 * id) AS time")
+    burst = spark.range(30_000).selectExpr("0L AS key", "timestamp_micros(id) AS time")
+    assert not burst_cuts(steady, ["key"], "time") and not burst_cuts(steady.limit(0), ["key"], "time")
+    bounds = [0, *sorted(micros for [micros] in burst_cuts(steady.union(burst), ["key"], "time")), 30_000]
+    assert all(0 < end - start < 300 for start, end in itertools.pairwise(bounds))
+
+
+def test_neighbours(spark, points, cuts):
+    rows = series.with_neighbours(small_frame(spark, points, SERIES), ["key"], "time", ["id"], ["id"], cuts)
     expected = []
     for ordered in by_key(points):
         ids = [point[2] for point in ordered]
@@ -44,22 +69,22 @@ def test_neighbours(spark, points):
     assert_rows(rows.selectExpr("id", "previous.id AS before", "next.id AS after"), expected)
 
 
-def test_positions(spark, points):
-    rows = series.with_position(small_frame(spark, points, SERIES), ["key"], "time", "position", tie_break=["id"])
+def test_positions(spark, points, cuts):
+    rows = series.with_position(small_frame(spark, points, SERIES), ["key"], "time", "position", ["id"], cuts)
     assert_rows(rows, [(*point, place) for ordered in by_key(points) for place, point in enumerate(ordered, 1)])
 
 
-def test_runs(spark, points):
-    runs = series.collapse_runs(small_frame(spark, points, SERIES), ["key"], "time", ["value"], tie_break=["id"])
+def test_runs(spark, points, cuts):
+    runs = series.collapse_runs(small_frame(spark, points, SERIES), ["key"], "time", ["value"], ["id"], cuts)
     expected = []
     for ordered in by_key(points):
         for number, (value, members) in enumerate(itertools.groupby(ordered, key=lambda point: point[3]), 1):
             run = list(members)
             expected.append((run[0][0], value, run[0][1], run[-1][1], len(run), number))
-    assert_rows(series.with_position(runs, ["key"], "started_at", "number", ["sequence"]).drop("sequence"), expected)
+    assert_rows(series.with_position(runs, ["key"], "started_at", "number", ["id"]).drop("id"), expected)
 
 
-def test_as_of_join(spark, points):
+def test_as_of_join(spark, points, cuts):
     shifts = [timedelta(0), timedelta(microseconds=-1), timedelta(minutes=7), timedelta(days=-2)]
     probes = [(key, time + shift) for key, time, *_ in points[::3] for shift in shifts] + [(9, at()), (1, None)]
 
@@ -69,20 +94,21 @@ def test_as_of_join(spark, points):
         return time, value or None
 
     history = small_frame(spark, points, SERIES).drop("id")
-    questions = small_frame(spark, probes, "key int, asked timestamp")
-    joined = series.as_of_join(questions, history, ["key"], "asked", "time")
+    numbered = [(*probe, number % 50 or None) for number, probe in enumerate(probes)]
+    questions = small_frame(spark, numbered, "key int, asked timestamp, id int")
+    joined = series.as_of_join(questions, history, ["key"], "asked", "time", tie_break=["id"], cuts=cuts)
     assert_rows(joined.select("key", "asked", "found.*"), [(*probe, *newest(*probe)) for probe in probes])
 
 
 @pytest.mark.parametrize("hours", [1, 3])
-def test_rolling_statistics(spark, points, hours):
+def test_rolling_statistics(spark, points, hours, cuts):
     readings = [(key, time, index % 17 / 4) for key, time, index, _ in points]
     expected = []
     for key, end in {reading[:2] for reading in readings}:
         span = [value for k, time, value in readings if k == key and end - timedelta(hours=hours) < time <= end]
         expected.append((key, end, len(span), min(span), max(span), fmean(span)))
     rows = small_frame(spark, readings, "key int, time timestamp, value double")
-    assert_rows(series.rolling_statistics(rows, ["key"], "time", "value", hours), expected)
+    assert_rows(series.rolling_statistics(rows, ["key"], "time", "value", hours, cuts), expected)
 
 
 @pytest.mark.parametrize("busiest", [1, 10])
