@@ -19,7 +19,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obslake.llm.texts import slices, split_words, with_kernel
+from obslake.llm.texts import places_in, slices, split_words, with_kernel
 from obslake.llm.word_counts import END, WORD_SLICE_BYTES
 from obslake.sources.shipping import ship_with_tasks
 
@@ -143,18 +143,26 @@ def adapt(model: PieceModel, counts: DataFrame, passes: int = ADAPTATION_PASSES)
     return model
 
 
-def with_lattice_score(documents: DataFrame, model: PieceModel) -> DataFrame:
+def with_lattice_score(documents: DataFrame, model: PieceModel, frequent: pa.Table | None = None) -> DataFrame:
     """Add ``score``, the log10 probability of ``text`` summed over all segmentations, without a shuffle.
 
     A-Z count as lower case, and any white space as one space. An empty text has the probability of the end piece.
+    The lattices of the ``frequent`` words, from :func:`~obslake.llm.word_counts.most_frequent`, are summed once rather
+    than in every task. That saves time and changes no score.
     """
-    return with_kernel(documents, partial(_score, model), "score double", slice_bytes=WORD_SLICE_BYTES)
+    known = pa.array([], pa.string()) if frequent is None else frequent["word"].combine_chunks()
+    score = partial(_score, model, known, model.word_scores(known))
+    return with_kernel(documents, score, "score double", slice_bytes=WORD_SLICE_BYTES)
 
 
-def _score(model: PieceModel, texts: pa.Array) -> Iterator[tuple[float]]:
+def _score(model: PieceModel, known: pa.Array, known_scores: np.ndarray, texts: pa.Array) -> Iterator[tuple[float]]:
     words, owners = split_words(texts)
     encoded = words.dictionary_encode()
-    sums = np.bincount(owners, model.word_scores(encoded.dictionary)[encoded.indices.to_numpy()], len(texts))
+    places = places_in(known, encoded.dictionary)
+    scores = np.empty(len(places))
+    scores[places >= 0] = known_scores[places[places >= 0]]
+    scores[places < 0] = model.word_scores(encoded.dictionary.filter(places < 0))
+    sums = np.bincount(owners, scores[encoded.indices.to_numpy()], len(texts))
     return zip((sums + model.log_probabilities[model.end]) / math.log(10))
 
 

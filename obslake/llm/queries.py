@@ -21,7 +21,7 @@ from obslake.llm.neighbours import nearest_neighbours
 from obslake.llm.personal_data import find_personal_data
 from obslake.llm.sharding import assign_shards
 from obslake.llm.simhash import group_near_duplicates
-from obslake.llm.word_counts import add_one_scores, count_words
+from obslake.llm.word_counts import add_one_scores, count_words, most_frequent
 from obslake.sources.tables import table_path
 
 SOURCE_WEIGHTS = repeating_weights([5, 2, 1])
@@ -104,7 +104,8 @@ def language_model_scores(spark: SparkSession, tables: str, vocabulary: str | No
     documents, unseen = read(spark, tables, "documents"), held_out(7, 2)
     counts = count_words(documents, training=~unseen)
     model = adapt(load_vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)), counts)
-    scores = add_one_scores(with_lattice_score(documents, model), counts, keep=["doc_id", "score"])
+    frequent = most_frequent(counts)
+    scores = add_one_scores(with_lattice_score(documents, model, frequent), counts, ["doc_id", "score"], frequent)
     figures = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     return scores.select("doc_id", unseen.alias("held_out"), *figures)
 

@@ -66,6 +66,14 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(present), pc.list_parent_indices(lists).filter(present).to_numpy()
 
 
+def places_in(known: pa.Array, words: pa.Array) -> np.ndarray:
+    """Where each of the distinct ``words`` stands in the long list ``known``, or -1. Only ``words`` are indexed."""
+    found = pc.index_in(known, words).fill_null(-1).to_numpy()
+    places = np.full(len(words), -1)
+    places[found[found >= 0]] = np.flatnonzero(found >= 0)
+    return places
+
+
 def single_spaced(data: bytes) -> bytes:
     """``data`` with exactly one space at each end and between words."""
     data = b" %b " % data

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obslake.llm.texts import slices, split_words, whole_text, with_kernel
+from obslake.llm.texts import places_in, slices, split_words, whole_text, with_kernel
 from obslake.sources.scratch import materialize
 from obslake.sources.shipping import ship_with_tasks
 
@@ -24,7 +25,9 @@ FREQUENT_WORDS = 500_000
 
 # Counting holds less per word, and larger slices hand fewer rows back to Spark.
 _COUNTING_SLICE_BYTES = 4 << 20
-_MAX_FREQUENT_BYTES = 128
+# A longer word is looked up by its digest, after a mark that no word in lower case can hold.
+_MAX_KEY_BYTES = 128
+_DIGEST_MARK = "SHA"
 _LOOKED_UP = "n_tokens bigint, n_known bigint, log_counts double, rare array<string>"
 
 
@@ -41,8 +44,16 @@ def count_words(documents: DataFrame, training: Column | None = None) -> DataFra
     return materialize(counts, "words")
 
 
+def most_frequent(counts: DataFrame, limit: int = FREQUENT_WORDS) -> pa.Table:
+    """``word`` and ``trained`` of at most ``limit`` words seen most. A digest stands for a word of over 128 bytes."""
+    seen = counts.select(F.sum("seen")).first()[0] or 0
+    # This bounds the number of rows that the ranking has to merge.
+    eligible = counts.where(F.col("seen") > max(seen // (32 * limit), 1)).withColumn("word", _key("word"))
+    return eligible.orderBy(F.desc("seen"), "word").limit(limit).select("word", "trained").toArrow()
+
+
 def add_one_scores(
-    documents: DataFrame, counts: DataFrame, keep: Sequence[str] = ("doc_id",), frequent_words: int = FREQUENT_WORDS
+    documents: DataFrame, counts: DataFrame, keep: Sequence[str] = ("doc_id",), frequent: pa.Table | None = None
 ) -> DataFrame:
     """For every row, the columns ``keep`` and the text's probability under the ``trained`` counts, plus one each.
 
@@ -51,21 +62,20 @@ def add_one_scores(
     - ``train_tokens``: the number N of tokens trained on, of which V are distinct.
     - ``base_score``: the sum of ``log10((count + 1) / (N + V + 1))`` over the tokens.
 
-    The counts of at most ``frequent_words`` short words travel with the tasks. All other words are joined exactly,
-    and none of them is frequent enough to overload a task.
+    The counts of the ``frequent`` words, by default those of :func:`most_frequent`, travel with the tasks. All other
+    words are joined exactly, and none of them is frequent enough to overload a task.
     """
-    totals = counts.select(F.sum("seen"), F.sum("trained"), F.count_if(F.col("trained") > 0)).first()
-    seen, trained, distinct = (total or 0 for total in totals)
-    # The first condition bounds the number of rows that the ranking has to merge.
-    eligible = (F.col("seen") > max(seen // (32 * frequent_words), 1)) & (F.octet_length("word") <= _MAX_FREQUENT_BYTES)
-    frequent = counts.where(eligible).orderBy(F.desc("seen"), "word").limit(frequent_words).toArrow()
+    totals = counts.select(F.sum("trained"), F.count_if(F.col("trained") > 0)).first()
+    trained, distinct = (total or 0 for total in totals)
+    frequent = most_frequent(counts) if frequent is None else frequent
 
     look_up = partial(_look_up, frequent["word"].combine_chunks(), frequent["trained"].to_numpy())
     texts = documents.select(F.struct(*keep).alias("kept"), "text")
     rows = with_kernel(texts, look_up, _LOOKED_UP, slice_bytes=WORD_SLICE_BYTES).drop("text")
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "tokens")
 
-    rare = rows.select("row", F.explode("rare").alias("word")).join(counts.where("trained > 0"), "word")
+    known = counts.where("trained > 0").withColumn("word", _key("word"))
+    rare = rows.select("row", F.explode("rare").alias("word")).join(known, "word")
     rare = rare.groupBy("row").agg(F.count("*").alias("rare_known"), F.expr("sum(log10(trained + 1)) AS rare_counts"))
     log_counts = F.col("log_counts") + F.nvl("rare_counts", F.lit(0))
     result = (
@@ -93,18 +103,32 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _key(word: str) -> Column:
+    digest = F.concat(F.lit(_DIGEST_MARK), F.sha2(word, 256))
+    return F.when(F.octet_length(word) > _MAX_KEY_BYTES, digest).otherwise(F.col(word))
+
+
+def _keys(words: pa.Array) -> pa.Array:
+    """:func:`_key` inside a task."""
+    long = pc.greater(pc.binary_length(words), _MAX_KEY_BYTES)
+    digests = [_DIGEST_MARK + sha256(word.encode()).hexdigest() for word in words.filter(long).to_pylist()]
+    return pc.replace_with_mask(words, long, pa.array(digests, words.type))
+
+
 def _look_up(frequent: pa.Array, trained: np.ndarray, texts: pa.Array) -> pa.StructArray:
     words, owners = split_words(texts)
-    tokens = pa.concat_arrays([words, pa.array([END] * len(texts), words.type)])
+    tokens = pa.concat_arrays([words, pa.array([END] * len(texts), words.type)]).dictionary_encode()
     owners = np.concatenate([owners, np.arange(len(texts))])
-    places = pc.index_in(tokens, frequent).fill_null(-1).to_numpy()
+    keys, codes = _keys(tokens.dictionary), tokens.indices.to_numpy()
+    places = places_in(frequent, keys)[codes]
     counts, counted_owners = trained[places[places >= 0]], owners[places >= 0]
     rare = np.flatnonzero(places < 0)
     rare = rare[np.argsort(owners[rare], kind="stable")]
+    rare_starts = np.searchsorted(owners[rare], np.arange(len(texts) + 1))
     columns = {
         "n_tokens": np.bincount(owners),
         "n_known": np.bincount(counted_owners[counts > 0], minlength=len(texts)),
         "log_counts": np.bincount(counted_owners, np.log10(counts + 1), len(texts)),
-        "rare": pa.ListArray.from_arrays(np.searchsorted(owners[rare], np.arange(len(texts) + 1)), tokens.take(rare)),
+        "rare": pa.ListArray.from_arrays(rare_starts, keys.take(codes[rare])),
     }
     return pa.record_batch(columns).to_struct_array()

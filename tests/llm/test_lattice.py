@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from obslake.llm import queries
 from obslake.llm.lattice import END_PIECE, PieceModel, adapt, load_vocabulary, with_lattice_score
-from obslake.llm.word_counts import add_one_scores, count_words
+from obslake.llm.word_counts import add_one_scores, count_words, most_frequent
 from obslake.sources.tables import small_frame
 from tests.llm.corpus import by_id, plain_words, run_statement, stored, texts_table, with_clashes
 from tests.support import assert_rows, physical_plan, rows_of
@@ -96,6 +96,20 @@ def test_the_word_baseline_matches_its_statement(spark, corpus):
 def test_repeated_rows_count_twice_however_words_are_looked_up(spark, frequent_words):
     rows = [(1, "a B"), (1, "a B"), (None, "a new"), (2, None)]
     documents = with_clashes(small_frame(spark, rows, "doc_id bigint, text string"))
-    scores = add_one_scores(documents, count_words(documents, F.col("doc_id") > 0), frequent_words=frequent_words)
+    counts = count_words(documents, F.col("doc_id") > 0)
+    scores = add_one_scores(documents, counts, frequent=most_frequent(counts, frequent_words))
     twice = [(1, 3, 3, 7, math.log10(3 * 3 * 4 / 11**3))] * 2
     assert_rows(scores, [*twice, (None, 3, 2, 7, math.log10(3 * 4 / 11**3)), (2, 1, 1, 7, math.log10(4 / 11))])
+
+
+def test_a_long_frequent_word_travels_with_the_tasks_and_changes_no_score(spark, model):
+    hot, rare = "é" * 5_000, "é" * 5_001
+    documents = texts_table(spark, [f"{hot} {hot} a", f"{hot} {rare} {hot} a", None])
+    counts = count_words(documents)
+    frequent = most_frequent(counts)
+    assert frequent["trained"].to_pylist() == [4, 3, 2] and frequent.nbytes < 200
+
+    products = [(0, 4, 5 * 5 * 3 * 4), (1, 5, 5 * 2 * 5 * 3 * 4), (2, 1, 4)]
+    expected = [(number, tokens, tokens, 10, math.log10(product / 15**tokens)) for number, tokens, product in products]
+    assert_rows(add_one_scores(documents, counts, frequent=frequent), expected)
+    assert_rows(with_lattice_score(documents, model, frequent), rows_of(with_lattice_score(documents, model)))
