@@ -2,6 +2,7 @@
 
 import math
 import os
+import struct
 import zlib
 from collections import Counter
 
@@ -49,6 +50,23 @@ def test_the_score_sums_over_all_segmentations(spark, model, probabilities):
         assert row["score"] == pytest.approx(math.log10(expected))
 
 
+def test_the_scores_of_a_unigram_vocabulary_are_used_as_they_are(tmp_path):
+    def record(piece: str, probability: float, kind: int = 1) -> bytes:
+        """A piece in SentencePiece's file format: its text, its score and its kind, of which 2 is the unknown."""
+        text = piece.encode()
+        fields = struct.pack(f"<BB{len(text)}sBfBB", 0x0A, len(text), text, 0x15, math.log(probability), 0x18, kind)
+        return bytes([0x0A, len(fields)]) + fields
+
+    # This vocabulary is made up for the test.
+    given = {"▁": 0.4, "a": 0.3, "▁a": 0.2, "aa": 0.1}
+    file = tmp_path / "unigram.model"
+    file.write_bytes(record("<unk>", 1, kind=2) + b"".join(record(*piece) for piece in given.items()))
+    # The end and the 249 bytes that are neither white space nor listed weigh as much as the rarest piece.
+    total = 1 + 250 * 0.1
+    expected = 0.4 * 0.3 * 0.3 / total**3 + (0.2 * 0.3 + 0.4 * 0.1) / total**2
+    assert load_vocabulary(str(file)).word_scores(pa.array(["aa"]))[0] == pytest.approx(math.log(expected), abs=1e-5)
+
+
 @pytest.mark.parametrize("length", [1, 127, 128, 129, 50_000])
 def test_words_of_any_length_are_exact(length):
     model = PieceModel({END_PIECE: 1, b" ": 3, b"a": 8, b"aa": 4})
