@@ -18,8 +18,10 @@ from obslake.sources.scratch import materialize
 def nearest_conditions(targets: DataFrame, observations: DataFrame, km: float = 25) -> DataFrame:
     """For every target, the latest observation of the nearest reporting location within ``km``, or nulls."""
     current = materialize(latest_per_key(located(observations).where(on_globe())), "conditions")
-    cards = nearest_site(targets.where(on_globe()), current, km)
-    return targets.join(cards, list(LOCATION), "left").selectExpr(
+    placed, unplaced = targets.where(on_globe()), targets.where(~on_globe())
+    # Targets without coordinates bypass the join, in which they would all meet in one task.
+    cards = placed.join(nearest_site(placed, current, km), list(LOCATION), "left")
+    return cards.unionByName(unplaced, allowMissingColumns=True).selectExpr(
         "target_id",
         *(f"{site} AS {name}" for site, name in zip(SITE, LOCATION)),
         "distance_km",
@@ -58,7 +60,8 @@ def location_groups(observations: DataFrame, km: float = 25) -> DataFrame:
     cliques = points.groupBy("clique").agg(F.min(F.struct(*LOCATION)).alias("first"), F.count("*").alias("members"))
     cliques = materialize(with_group(cliques, points, km), "cliques")
     groups = cliques.groupBy("group").agg(F.min("first").alias("leader"), F.sum("members").alias("group_size"))
-    facts = cliques.join(groups, "group").select("clique", "members", "leader", "group_size")
+    facts = attach_facts(cliques.select("clique", "members", "group"), groups, ["group"], weight="group_size")
+    facts = materialize(facts.drop("group"), "groups")
     return attach_facts(points, facts, ["clique"], weight="members").selectExpr(
         *LOCATION, "leader.latitude AS group_latitude", "leader.longitude AS group_longitude", "group_size"
     )

@@ -9,7 +9,9 @@ from obslake.functions.times import epoch_hour, hour_start
 from obslake.operators.bursts import burst_cuts
 from obslake.operators.responses import decode_responses, distinct_polls
 from obslake.operators.series import collapse_runs, with_neighbours, with_position
+from obslake.operators.skew import attach_facts
 from obslake.schema import LOCATION
+from obslake.sources.scratch import materialize
 
 TARGET = ["target_id"]
 POLL = ["poll_id"]
@@ -84,15 +86,16 @@ def missed_polls(targets: DataFrame, responses: DataFrame) -> DataFrame:
 def outages(targets: DataFrame, responses: DataFrame) -> DataFrame:
     """Per endpoint, each run of hours in which more than half of its polls failed, and the targets it hit."""
     endpoints = targets.where("base_url IS NOT NULL").select("target_id", "base_url")
-    hourly = _hourly_polls(responses).join(endpoints, TARGET)
+    hourly = materialize(_hourly_polls(responses).join(endpoints, TARGET), "hourly-polls")
     bad_hours = (
         hourly.groupBy("base_url", "hour")
-        .agg(F.expr("2 * sum(failures) > sum(polls)").alias("is_bad"))
+        .agg(F.expr("2 * sum(failures) > sum(polls)").alias("is_bad"), F.count("*").alias("targets"))
         .where("is_bad")
         .withColumn("outage", F.col("hour") - F.row_number().over(Window.partitionBy("base_url").orderBy("hour")))
     )
     return (
-        hourly.join(bad_hours, ["base_url", "hour"])
+        attach_facts(hourly, bad_hours, ["base_url", "hour"], weight="targets")
+        .where("is_bad")
         .groupBy("base_url", "outage")
         .agg(
             hour_start(F.min("hour")).alias("started_at"),
