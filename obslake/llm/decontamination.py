@@ -2,14 +2,20 @@
 
 Both sides are normalised alike: A-Z become lower case, and a word is a run of digits, ASCII letters and non-ASCII
 characters. So changes of case, punctuation or spacing do not hide a passage.
+
+An item's ten-word windows overlap, and would put each of its words into the automaton ten times. The automaton
+holds the item in pieces of five words instead, cut so that every window contains a whole one. Where the scan meets a
+piece, the few windows around it are checked exactly. An item shorter than a window is a single piece.
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import islice
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +27,11 @@ from obslake.sources.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 WINDOW_WORDS = 10
-# A state takes some 60 bytes, in every Python process of the job.
-MAX_STATES = 3_000_000
+# The memory for one scan, in every Python process of the job. It holds about 400,000 words of items.
+MAX_SCANNER_BYTES = 256 << 20
 
+# What a state of the automaton takes, and what a window and an item's id take besides their characters.
+_STATE_BYTES, _WINDOW_BYTES, _ID_BYTES = 80, 160, 16
 _SPANS = "array<struct<start: bigint, end: bigint, first_word: bigint, words: bigint>>"
 _FINDINGS = f"n_words bigint, n_hit bigint, item_ids array<string>, spans {_SPANS}"
 
@@ -31,12 +39,53 @@ _NORMAL_BYTE = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for by
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 
 
+class _Scanner:
+    """An automaton that maps pieces of items to their number of words, and the ids of each window's items."""
+
+    def __init__(self, window_words: int):
+        self.window_words = window_words
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        self.item_ids: dict[str, list[str]] = {}
+        self.size_bytes = 0
+
+    def add(self, window: str, piece: str, item_id: str | None) -> None:
+        """Take up a window, with the piece that will reveal it."""
+        if self.automaton.add_word(piece, piece.count(" ") - 1):
+            self.size_bytes += _STATE_BYTES * len(piece)
+        if window not in self.item_ids:
+            self.item_ids[window] = []
+            self.size_bytes += _WINDOW_BYTES + len(window)
+        if item_id is not None:
+            self.item_ids[window].append(item_id)
+            self.size_bytes += _ID_BYTES + len(item_id)
+
+    def finish(self) -> "_Scanner":
+        """Link the automaton's states, after which it can scan."""
+        self.automaton.make_automaton()
+        return self
+
+    def occurrences(self, normal: str) -> Iterator[tuple[int, int, str]]:
+        """The windows in a normalised text, each with the numbers of its first word and of the word after it."""
+        spaces = None
+        for end, length in self.automaton.iter(normal) if self.item_ids else ():
+            if spaces is None:
+                spaces = memoryview(np.flatnonzero(np.frombuffer(normal.encode("latin-1"), np.uint8) == 0x20))
+            after = bisect_left(spaces, end)
+            places = [(after - length, after)]
+            if length == _piece_words(self.window_words):
+                stops = range(max(after, self.window_words), min(after - length + self.window_words + 1, len(spaces)))
+                places += [(stop - self.window_words, stop) for stop in stops]
+            for start, stop in places:
+                if (window := normal[spaces[start] : spaces[stop] + 1]) in self.item_ids:
+                    yield start, stop, window
+
+
 def find_benchmark_text(
     documents: DataFrame,
     benchmark: DataFrame,
     item_columns: Sequence[str] = ("text",),
     window_words: int = WINDOW_WORDS,
-    max_states: int = MAX_STATES,
+    max_bytes: int = MAX_SCANNER_BYTES,
 ) -> DataFrame:
     """Mark the words of each document that lie inside an occurrence of a benchmark window.
 
@@ -48,15 +97,17 @@ def find_benchmark_text(
       words too, but is not listed.
     - ``spans``: each run of marked words, with its ``start`` and exclusive ``end`` in code points of the original.
 
-    The windows make one automaton, and each text is scanned once, without a shuffle. If they could need more than
-    ``max_states`` states, they are worked off in several scans with the same result. Each further scan stores the
-    documents once, so raise the bound as far as memory allows.
+    The items make one automaton, and each text is scanned once, without a shuffle. Items that need more memory than
+    ``max_bytes`` are worked off in several scans with the same result. Each further scan stores the documents once,
+    so raise the bound as far as memory allows.
     """
+    if window_words < 1:
+        raise ValueError("a window needs at least one word")
     nothing = {"item_ids": F.array().cast("array<string>"), "spans": F.array().cast(_SPANS)}
     scanned = documents.withColumns(nothing)
-    for number, automaton in enumerate(_automata(_windows(benchmark, item_columns, window_words), max_states)):
+    for number, scanner in enumerate(_scanners(benchmark, item_columns, window_words, max_bytes)):
         earlier = materialize(scanned, "scan") if number else scanned
-        scanned = with_kernel(earlier, partial(_scan_texts, automaton), _FINDINGS, *map(F.col, nothing))
+        scanned = with_kernel(earlier, partial(_scan_texts, scanner), _FINDINGS, *map(F.col, nothing))
     return scanned
 
 
@@ -71,47 +122,50 @@ def _normalise(text: str) -> str:
     return single_spaced(text.encode().translate(_NORMAL_BYTE)).decode("latin-1")
 
 
-def _windows(benchmark: DataFrame, columns: Sequence[str], window_words: int) -> Iterator[tuple[str, str | None]]:
+def _piece_words(window_words: int) -> int:
+    return (window_words + 1) // 2
+
+
+def _windows(text: str, window_words: int) -> Iterator[tuple[str, str]]:
+    """Each window of an item with the piece inside it. Pieces start so often that no window falls between two."""
+    words, piece_words = _normalise(text).split(" ")[1:-1], _piece_words(window_words)
+
+    def phrase(start: int, length: int) -> str:
+        return f" {' '.join(words[start : start + length])} "
+
+    if 0 < len(words) < window_words:
+        yield phrase(0, len(words)), phrase(0, len(words))
+    stride = window_words - piece_words + 1
+    for start in range(len(words) - window_words + 1):
+        yield phrase(start, window_words), phrase(start + -start % stride, piece_words)
+
+
+def _scanners(benchmark: DataFrame, columns: Sequence[str], window_words: int, max_bytes: int) -> Iterator[_Scanner]:
+    """At least one scanner. Together they hold every window."""
     texts = F.explode(F.array(*map(whole_text, columns)))
+    scanner = _Scanner(window_words)
     for item_id, text in benchmark.select(F.col("item_id").cast("string"), texts).toLocalIterator():
-        words = _normalise(text).split(" ")[1:-1]
-        for start in range(max(len(words) - window_words + 1, 1) if words else 0):
-            yield f" {' '.join(words[start : start + window_words])} ", item_id
-
-
-def _automata(windows: Iterator[tuple[str, str | None]], max_states: int) -> Iterator[ahocorasick.Automaton]:
-    """At least one automaton. Each maps a window to its number of words and the ids of its items."""
-    automaton, states = ahocorasick.Automaton(), 0
-    for window, item_id in windows:
-        if not automaton.exists(window):
-            if states and states + len(window) > max_states:
-                automaton.make_automaton()
-                yield automaton
-                automaton, states = ahocorasick.Automaton(), 0
-            automaton.add_word(window, (window.count(" ") - 1, set()))
-            states += len(window)
-        if item_id is not None:
-            automaton.get(window)[1].add(item_id)
-    automaton.make_automaton()
-    yield automaton
+        for window, piece in _windows(text, window_words):
+            if scanner.size_bytes > max_bytes:
+                yield scanner.finish()
+                scanner = _Scanner(window_words)
+            scanner.add(window, piece, item_id)
+    yield scanner.finish()
 
 
-def _scan_texts(automaton: ahocorasick.Automaton, *columns: pa.Array) -> Iterator[tuple]:
-    return map(partial(_scan, automaton), *(column.to_pylist() for column in columns))
+def _scan_texts(scanner: _Scanner, *columns: pa.Array) -> Iterator[tuple]:
+    return map(partial(_scan, scanner), *(column.to_pylist() for column in columns))
 
 
-def _scan(automaton: ahocorasick.Automaton, text: str, earlier_ids: list[str], earlier_spans: list[dict]) -> tuple:
+def _scan(scanner: _Scanner, text: str, earlier_ids: list[str], earlier_spans: list[dict]) -> tuple:
     normal = _normalise(text)
-    marks, item_ids = bytearray(normal.count(" ") - 1), set(earlier_ids)
+    marks, windows = bytearray(normal.count(" ") - 1), set()
     for span in earlier_spans:
         marks[span["first_word"] : span["first_word"] + span["words"]] = b"\1" * span["words"]
-
-    position = words_passed = 0
-    for end, (length, ids) in automaton.iter(normal) if len(automaton) else ():
-        words_passed += normal.count(" ", position, end)
-        position = end
-        marks[words_passed - length : words_passed] = b"\1" * length
-        item_ids |= ids
+    for start, stop, window in scanner.occurrences(normal):
+        marks[start:stop] = b"\1" * (stop - start)
+        windows.add(window)
+    item_ids = set(earlier_ids).union(*map(scanner.item_ids.get, windows))
     return len(marks), marks.count(1), sorted(item_ids), list(_spans(text, marks)) if 1 in marks else []
 
 

@@ -7,7 +7,7 @@ import pytest
 from obslake.llm import queries
 from obslake.llm.decontamination import drop_contaminated, find_benchmark_text
 from obslake.sources.tables import small_frame
-from tests.llm.corpus import by_id, run_statement, stored, texts_table, with_clashes
+from tests.llm.corpus import by_id, prose, run_statement, stored, texts_table, with_clashes
 from tests.support import assert_rows, physical_plan, rows_of
 
 
@@ -29,17 +29,35 @@ def test_spans_point_into_the_original_text(spark):
     assert (found["n_words"], found["n_hit"], found["item_ids"]) == (9, 5, ["q1"])
 
 
-@pytest.mark.parametrize("max_states", [10**6, 150])
-def test_overlapping_windows_are_found_in_one_scan_or_several(spark, max_states):
+@pytest.mark.parametrize("max_bytes", [10**6, 3000])
+def test_overlapping_windows_are_found_in_one_scan_or_several(spark, max_bytes):
     draw = random.Random(1)
     documents = texts_table(spark, [" ".join(draw.choices(["a", "ab"], k=draw.randint(0, 200))) for _ in range(40)])
     benchmark = items(spark, *((number, "-".join(draw.choices(["A", "AB"], k=number))) for number in range(7, 15)))
     views = {"documents": documents.toArrow(), "benchmark": benchmark.toArrow()}
     expected = run_statement(queries.statement("benchmark_contamination"), **views).select(range(4))
-    found = find_benchmark_text(documents, benchmark, max_states=max_states)
+    found = find_benchmark_text(documents, benchmark, max_bytes=max_bytes)
     assert_rows(found.selectExpr("doc_id", "n_words", "n_hit", "size(item_ids)"), rows_of(expected))
 
 
+@pytest.mark.parametrize("window_words", [1, 2, 3, 10, 13])
+def test_a_window_is_found_wherever_it_starts_and_one_word_less_is_not(spark, window_words):
+    words = [f"w{number}" for number in range(40)]
+    quotes = [words[start : start + length] for start in range(40) for length in (window_words - 1, window_words)]
+    texts = [" ".join([*around, *quote, *around]) for quote in quotes for around in ([], ["other"])]
+    found = find_benchmark_text(texts_table(spark, texts), items(spark, (1, " ".join(words))), ["text"], window_words)
+    hits = [window_words if len(quote) == window_words else 0 for quote in quotes for _ in range(2)]
+    assert_rows(found.select("doc_id", "n_hit"), list(enumerate(hits)))
+
+
+def test_thousands_of_items_take_a_single_scan(spark):
+    questions = [f"Which of the following is {prose(seed, 70)}" for seed in range(4000)]
+    documents = texts_table(spark, [questions[-1], "Which of the following is no question of any benchmark at all?"])
+    found = find_benchmark_text(documents, items(spark, *enumerate(questions)))
+    assert not found.inputFiles(), "no copy of the documents was stored"
+    assert [(row["n_hit"], row["item_ids"]) for _, row in sorted(by_id(found).items())] == [(75, ["3999"]), (0, [])]
+
+
 def test_clean_rows_stay_unchanged_and_are_not_shuffled(spark):
     rows = [(1, "clean"), (1, "clean"), (None, None), (2, "the secret answer")]
     documents = with_clashes(small_frame(spark, rows, "doc_id bigint, text string"))
