@@ -1,13 +1,20 @@
-"""Nearest neighbours by Euclidean distance, with a vantage-point tree (Yianilos, 1993) in each shard."""
+"""Nearest neighbours by Euclidean distance, with a vantage-point tree in each shard.
+
+A tree over a sample cuts the space into regions, and a region is one shard or, if crowded, several. A query first
+searches one shard of its own region. Its k-th neighbour there is the one to beat: the query goes on only to the
+regions that could hold a nearer one, and their shards return only such.
+"""
 
 import math
-from typing import NamedTuple
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from obslake.llm.vantage_tree import Branch, VantageTree
 from obslake.sources.scratch import materialize
 from obslake.sources.shipping import ship_with_tasks
 
@@ -16,21 +23,13 @@ ship_with_tasks(__name__)
 RELAXATION = 1.5
 # Components per shard, and per block of queries: 32 MB of doubles.
 SHARD_VALUES = 1 << 22
+# The regions are fitted on a sample of at most this many components. Every vector is then placed in one of them.
+MAX_SAMPLE_VALUES = 1 << 23
+# This bounds the two tables that are broadcast, which have one number per region.
+MAX_REGIONS = 4096
 
-_MIN_SHARDS = 16
-_LEAF_ROWS = 128
-_QUERIES_PER_STEP = 2048
-# Distances are screened by matrix product, whose relative error is far below this, and then computed exactly.
-_ROUNDING = 1e-9
-
-
-class _Branch(NamedTuple):
-    """The points ``order[start:stop]``. Each of the ``children`` lies between two distances from ``vantage``."""
-
-    start: int
-    stop: int
-    vantage: np.ndarray | None = None
-    children: tuple[tuple[float, float, "_Branch"], ...] = ()
+_MIN_REGIONS = 16
+_SAMPLE_PER_REGION = 64
 
 
 def nearest_neighbours(
@@ -47,25 +46,33 @@ def nearest_neighbours(
     nor do vectors that are null, zero or hold a null or non-finite component. Of several vectors with one id, the
     one that sorts first counts.
 
-    A branch is skipped when ``relaxation`` times its least possible distance exceeds the k-th distance so far. So 1 is
-    an exact search, and no score is more than ``relaxation`` times the true one of its rank. Every block of queries
-    meets every shard, and both hold about ``shard_values`` components at most, even if many vectors are equal.
+    A region or branch is skipped when ``relaxation`` times its least possible distance exceeds the k-th distance so
+    far. So 1 is an exact search, and no score is more than ``relaxation`` times the true one of its rank. Queries meet
+    a shard in blocks, and both hold about ``shard_values`` components at most, even if many vectors are equal.
     """
     if k < 1 or relaxation < 1:
         raise ValueError("k and relaxation must be at least 1")
-    vectors, queries = materialize(_usable(vectors), "vectors"), materialize(_usable(queries), "queries")
-    shards, blocks = max(_parts(vectors, shard_values), _MIN_SHARDS), _parts(queries, shard_values)
-    stored = vectors.withColumn("shard", _one_of(shards)).withColumn("block", _each_of(blocks))
-    asked = queries.withColumn("block", _one_of(blocks)).withColumn("shard", _each_of(shards))
+    totals = vectors.select(F.count("embedding"), F.sum(F.array_size("embedding"))).first()
+    rows, values = (total or 1 for total in totals)
+    # An average region fills half a shard, so that only a crowded one needs several.
+    width, regions = math.ceil(values / rows), max(math.ceil(2 * values / shard_values), _MIN_REGIONS)
+    route = partial(_with_region, _fit_regions(_usable(vectors), rows, width, regions), width)
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard, block, k, relaxation)
+    placed = materialize(route(_usable(vectors)), "vectors")
+    shards = _parts_per_region(placed, F.col("length"), 2 * values / regions, "shards")
+    stored = placed.join(shards, "region").withColumn("shard", _one_of("shards"))
+    search = partial(_search, stored, k, relaxation, shard_values)
 
-    keys = ("length", "shard", "block")
-    found = stored.groupBy(*keys).cogroup(asked.groupBy(*keys))
-    found = found.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    at_home = route(_usable(queries)).join(shards, "region", "left").withColumn("shard", _one_of("shards"))
+    at_home = materialize(at_home, "queries")
+    unbounded = at_home.withColumns({"last_id": F.lit(None).cast("long"), "last_score": F.lit(None).cast("double")})
+    first = materialize(_best(search(unbounded), k), "neighbours")
+
+    last = first.where(F.col("rank") == k).select("query_id", "vec_id", "score").toDF("vec_id", "last_id", "last_score")
+    bounded = at_home.select("vec_id", "embedding", "length", F.struct("region", "shard").alias("home"))
+    away = route(bounded.join(last, "vec_id", "left"), reach=F.col("last_score") / relaxation)
+    away = away.join(shards, "region").withColumn("shard", _each_of("shards"))
+    return _best(first.drop("rank").union(search(away.where(F.struct("region", "shard") != F.col("home")))), k)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -75,108 +82,82 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return marked.select(F.nvl(F.avg(F.nvl("hit", F.lit(0))), F.lit(1.0))).first()[0]
 
 
-class VantageTree:
-    """A tree over the vectors of one shard. Many queries descend it together."""
-
-    def __init__(self, ids: np.ndarray, points: np.ndarray):
-        self._ids, self._points, self._order = ids, points, np.argsort(ids)
-        self._root = self._grow(0, len(ids))
-        self.comparisons = 0
-
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float) -> tuple[np.ndarray, ...]:
-        """The ids and distances of each query's nearest points, nearest first. Unused places have a NaN distance."""
-        ids, distances = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), np.nan)
-        home = np.zeros(len(queries), np.int64)
-
-        def scan(leaf: _Branch, asking: np.ndarray) -> None:
-            best = self._merge_leaf(leaf, query_ids[asking], queries[asking], ids[asking], distances[asking])
-            ids[asking], distances[asking] = best
-
-        def descend(branch: _Branch, asking: np.ndarray) -> None:
-            """Give each query a first bound from the one leaf that it falls into."""
-            if not branch.children:
-                home[asking] = branch.start
-                return scan(branch, asking)
-            (_, inner_reach, inner), (_, _, outer) = branch.children
-            inside = _distances(queries[asking], branch.vantage) <= inner_reach
-            for child, theirs in ((inner, asking[inside]), (outer, asking[~inside])):
-                if len(theirs):
-                    descend(child, theirs)
-
-        def visit(branch: _Branch, asking: np.ndarray) -> None:
-            if not branch.children:
-                return scan(branch, asking[home[asking] != branch.start])
-            from_vantage = _distances(queries[asking], branch.vantage)
-            for nearest, farthest, child in branch.children:
-                least = np.maximum(nearest - from_vantage, from_vantage - farthest)
-                least -= _ROUNDING * (farthest + from_vantage)
-                theirs = asking[~(relaxation * least > distances[asking, -1])]
-                if len(theirs):
-                    visit(child, theirs)
-
-        for asking in np.array_split(np.arange(len(queries)), math.ceil(len(queries) / _QUERIES_PER_STEP)):
-            descend(self._root, asking)
-            visit(self._root, asking)
-        return ids, distances
-
-    def _grow(self, start: int, stop: int) -> _Branch:
-        """Halve the points by their distance to one far out. Ties are halved too, so the tree stays balanced."""
-        if stop - start <= _LEAF_ROWS:
-            return _Branch(start, stop)
-        members = self._order[start:stop]
-        vantage = self._points[members[-1]]
-        distances = _distances(self._points[members], vantage)
-        members[:] = members[np.argsort(distances, kind="stable")]
-        distances.sort()
-        halves = ((0, len(members) // 2), (len(members) // 2, len(members)))
-        children = tuple(
-            (distances[low], distances[high - 1], self._grow(start + low, start + high)) for low, high in halves
-        )
-        return _Branch(start, stop, vantage, children)
-
-    def _merge_leaf(
-        self, leaf: _Branch, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, distances: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The queries' best ``ids`` and ``distances``, improved by the points of a leaf."""
-        members, k = self._order[leaf.start : leaf.stop], ids.shape[1]
-        points, point_ids = self._points[members], self._ids[members]
-        self.comparisons += len(queries) * len(points)
-
-        norms = np.square(queries).sum(axis=1)[:, None] + np.square(points).sum(axis=1)
-        others = query_ids[:, None] != point_ids
-        squares = np.where(others, norms - 2 * queries @ points.T, np.inf)
-        at_most = np.hstack([np.square(distances), squares + _ROUNDING * norms])
-        limit = np.partition(at_most, k - 1, axis=1)[:, k - 1, None]
-        rows, columns = np.nonzero(others & ~(squares - _ROUNDING * norms > limit))
-
-        exact = np.full(squares.shape, np.nan)
-        for start in range(0, len(rows), _QUERIES_PER_STEP):
-            some = slice(start, start + _QUERIES_PER_STEP)
-            exact[rows[some], columns[some]] = _distances(queries[rows[some]], points[columns[some]])
-        changed = np.unique(rows)
-        merged_ids = np.hstack([ids[changed], np.broadcast_to(point_ids, (len(changed), len(points)))])
-        merged = np.hstack([distances[changed], exact[changed]])
-        best = np.lexsort((merged_ids, merged))[:, :k]
-        ids[changed], distances[changed] = np.take_along_axis(merged_ids, best, 1), np.take_along_axis(merged, best, 1)
-        return ids, distances
+def _fit_regions(vectors: DataFrame, rows: int, width: int, regions: int) -> Branch:
+    """The root of a tree over a fixed pseudo-random sample. Its leaves are the regions."""
+    wanted = max(min(min(regions, MAX_REGIONS) * _SAMPLE_PER_REGION, MAX_SAMPLE_VALUES // width), 1)
+    draw = F.xxhash64("vec_id")
+    # Thinning first keeps the ranking from merging a whole sample of every partition.
+    thinned = vectors.where(F.pmod(draw, F.lit(rows)) < wanted).select("vec_id", _position(width))
+    sample = thinned.orderBy(draw).limit(wanted).toArrow()
+    points = _matrix(sample["position"].combine_chunks(), width)
+    return VantageTree(sample["vec_id"].to_numpy(), points, _SAMPLE_PER_REGION).root
+
+
+def _position(width: int) -> Column:
+    """The vector cut or padded to ``width``, so that one tree places all lengths. This lengthens no distance."""
+    padded = F.concat(F.col("embedding").cast("array<double>"), F.array_repeat(F.lit(0.0), width - F.col("length")))
+    return F.slice(padded, 1, width).alias("position")
+
+
+def _with_region(root: Branch, width: int, vectors: DataFrame, reach: Column | None = None) -> DataFrame:
+    """Each row with its own ``region``, or once with every region within its ``reach``. Null reaches all."""
+    columns, own_only = vectors.columns, reach is None
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            reaches = None if own_only else batch["reach"].fill_null(math.nan).to_numpy()
+            for leaf, rows in root.leaves_near(_matrix(batch["position"], width), np.arange(len(batch)), reaches):
+                yield batch.select(columns).take(rows).append_column("region", pa.repeat(leaf.start, len(rows)))
+
+    located = vectors.select("*", _position(width), *([] if own_only else [reach.alias("reach")]))
+    return located.mapInArrow(route, vectors.withColumn("region", F.lit(None).cast("long")).schema)
+
+
+def _search(stored: DataFrame, k: int, relaxation: float, block_values: int, asked: DataFrame) -> DataFrame:
+    """What each row of ``asked`` finds in the shard that it names. A region that nobody asks is not shuffled."""
+    blocks = _parts_per_region(asked, F.col("length") / F.col("shards"), block_values, "blocks")
+    stored = stored.join(blocks, "region").withColumn("block", _each_of("blocks"))
+    asked = asked.join(blocks, "region").withColumn("block", _one_of("blocks"))
+
+    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+        return _search_shard(shard, block, k, relaxation)
+
+    keys = ("length", "region", "shard", "block")
+    shard_groups = stored.select(*keys, "vec_id", "embedding").groupBy(*keys)
+    block_groups = asked.select(*keys, "vec_id", "embedding", "last_id", "last_score").groupBy(*keys)
+    return shard_groups.cogroup(block_groups).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
 
 
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, relaxation: float) -> pa.Table:
-    query_ids = block["vec_id"].to_numpy()
+    query_ids, last_ids = block["vec_id"].to_numpy(), block["last_id"].fill_null(0).to_numpy()
+    last_scores = block["last_score"].fill_null(math.nan).to_numpy()
     ids, distances = np.zeros((len(block), 0), np.int64), np.zeros((len(block), 0))
     if len(shard) and len(block):
-        tree = VantageTree(shard["vec_id"].to_numpy(), _matrix(shard))
-        ids, distances = tree.search(query_ids, _matrix(block), k, relaxation)
-    rows, places = np.nonzero(~np.isnan(distances))
+        length = shard["length"][0].as_py()
+        points, queries = (_matrix(side["embedding"].combine_chunks(), length) for side in (shard, block))
+        # Ties go to the smaller id, so among equal vectors only the first k, besides the query itself, can be found.
+        tree = VantageTree(*_first_copies(shard["vec_id"].to_numpy(), points, k + 1))
+        ids, distances = tree.search(query_ids, queries, k, relaxation, (last_ids, last_scores))
+    unused = np.isnan(distances) | (ids == last_ids[:, None]) & (distances == last_scores[:, None])
+    rows, places = np.nonzero(~unused)
     return pa.table({"query_id": query_ids[rows], "vec_id": ids[rows, places], "score": distances[rows, places]})
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
+def _first_copies(ids: np.ndarray, points: np.ndarray, copies: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of each distinct point, the ``copies`` with the smallest ids."""
+    groups = np.unique_inverse(points.view(f"V{points[0].nbytes}").ravel()).inverse_indices
+    order = np.lexsort((ids, groups))
+    kept = order[np.arange(len(ids)) - np.searchsorted(groups[order], groups[order]) < copies]
+    return ids[kept], points[kept]
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.square(left - right).sum(axis=-1))
+def _matrix(vectors: pa.ListArray, length: int) -> np.ndarray:
+    return vectors.flatten().to_numpy().astype(np.float64).reshape(-1, length)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -189,13 +170,14 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return first.withColumn("length", F.size("embedding"))
 
 
-def _parts(vectors: DataFrame, values_per_part: int) -> int:
-    return math.ceil((vectors.select(F.sum("length")).first()[0] or 1) / values_per_part)
+def _parts_per_region(rows: DataFrame, values: Column, values_per_part: float, name: str) -> DataFrame:
+    return F.broadcast(rows.groupBy("region").agg(F.ceil(F.sum(values) / values_per_part).alias(name)))
 
 
-def _one_of(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+def _one_of(parts: str) -> Column:
+    """The name goes into the hash, so that the queries of one shard spread over all its blocks."""
+    return F.pmod(F.xxhash64("vec_id", F.lit(parts)), parts)
 
 
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _each_of(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))

@@ -5,8 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from obslake.llm import queries
-from obslake.llm.neighbours import RELAXATION, VantageTree, nearest_neighbours, recall
+from obslake.llm import neighbours, queries
+from obslake.llm.neighbours import RELAXATION, nearest_neighbours, recall
+from obslake.llm.vantage_tree import VantageTree
 from obslake.sources.tables import small_frame
 from tests.llm.corpus import stored, with_clashes
 from tests.support import assert_rows
@@ -44,12 +45,40 @@ def test_a_factor_of_one_is_exact_among_ties_and_copies(spark):
     assert_rows(found, brute_force(dict(enumerate(points.tolist()))))
 
 
-def test_every_block_of_queries_meets_every_shard(spark):
+def test_shards_smaller_than_the_answer_and_many_blocks_lose_nothing(spark):
     vectors = dict(zip(range(0, 6000, 50), np.random.default_rng(3).normal(size=(120, 4)).tolist()))
     table = vectors_table(spark, vectors.items())
     assert_rows(nearest_neighbours(table, table.where("vec_id % 100 = 0"), shard_values=80), brute_force(vectors))
 
 
+def test_queries_skip_far_shards_and_get_back_only_better_neighbours(spark, monkeypatch):
+    search, traffic = neighbours._search, []
+
+    def counted(*arguments):
+        found = search(*arguments)
+        traffic.append((arguments[-1].count(), found.count()))
+        return found
+
+    monkeypatch.setattr(neighbours, "_search", counted)
+    vectors, n_queries = dict(enumerate(np.random.default_rng(5).normal(size=(12_800, 3)).tolist())), 128
+    table = vectors_table(spark, vectors.items())
+    found = nearest_neighbours(table, table.where("vec_id % 100 = 0"), relaxation=1, shard_values=600)
+    assert_rows(found, brute_force(vectors))
+    (first_visits, _), (further_visits, further_answers) = traffic
+    assert first_visits == n_queries and further_visits < 10 * n_queries, "of more than 64 shards"
+    assert further_answers < 20 * n_queries
+
+
+def test_vectors_of_other_lengths_and_far_queries_find_their_neighbours(spark):
+    draw = np.random.default_rng(6)
+    short = dict(enumerate(draw.normal(size=(1500, 2)).tolist()))
+    long = dict(enumerate(draw.normal(size=(1500, 5)).tolist(), 2000))
+    far = {-100: [1e6, -1e6]}
+    table = vectors_table(spark, (short | long).items())
+    asked = table.where("vec_id % 100 = 0").union(vectors_table(spark, far.items()))
+    assert_rows(nearest_neighbours(table, asked, relaxation=1), brute_force(far | short) + brute_force(long))
+
+
 def test_relaxation_trades_comparisons_for_bounded_error():
     points, ids = np.random.default_rng(4).normal(size=(30_000, 6)), np.arange(30_000)
     results, work = {}, []
