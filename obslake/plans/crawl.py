@@ -17,7 +17,7 @@ from obslake.operators.schemas import (
 )
 from obslake.schema import DATE_PARTS, PROCESSED, RAW
 from obslake.sources import catalog, zones
-from obslake.sources.scratch import materialize
+from obslake.sources.scratch import cached, materialize
 from obslake.sources.tables import SCHEMAS
 from obslake.sources.versioned import VersionedTable
 
@@ -45,7 +45,8 @@ def crawl_raw(
     to compare with, if that is kept elsewhere. Unlike a table's, it may have names that differ only in case.
     """
     days = days if days is None else zones.existing_days(spark, path, days)
-    inferred = infer_json_schema(zones.read_raw_bodies(spark, path, days))
+    with cached(zones.list_days(spark, path, days)) as listing:
+        inferred = infer_json_schema(zones.read_raw_bodies(spark, path, days, listing))
     log.info("crawled %d records of %s and skipped %d", inferred.records, path, inferred.skipped)
     return catalog_raw(spark, database, path, inferred.schema, days, known)._replace(skipped_records=inferred.skipped)
 

@@ -15,7 +15,7 @@ from obslake.operators.records import flatten, observations_or_rejects, split_ou
 from obslake.plans.crawl import crawl_raw
 from obslake.schema import DATE_PARTS, RAW, WEATHER, FieldMapping
 from obslake.sources import catalog, zones
-from obslake.sources.scratch import stored
+from obslake.sources.scratch import cached, stored
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +43,8 @@ def transform_table(
     try:
         if entry.get("provider", "").lower() == "json" and entry.get("partition_columns") == list(DATE_PARTS):
             days = [day for (day,) in spark.sql(f"SHOW PARTITIONS {catalog.quote_name(source)}").collect()]
-            _append_objects(zones.read_raw_bodies(spark, entry["location"], days), target_path, mapping)
+            with cached(zones.list_days(spark, entry["location"], days)) as listing:
+                _append_objects(zones.read_raw_bodies(spark, entry["location"], days, listing), target_path, mapping)
         else:
             _append(flatten(raw, mapping, keep=[part for part in DATE_PARTS if part in raw.columns]), target_path)
     finally:

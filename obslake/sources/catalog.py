@@ -13,6 +13,8 @@ from obslake.schema import DATE_PARTS, dated
 from obslake.sources import files
 from obslake.sources.zones import RAW_FILE_OPTIONS
 
+_GATHER_FILE_COUNTS = "spark.sql.hive.gatherFastStats"
+
 
 def database_name(project: str) -> str:
     """The catalog database of a project: ``demo-weather`` gives ``demo_weather_lake``."""
@@ -75,7 +77,7 @@ def register_table(
         # The catalog cannot alter nested fields or types.
         replace_entry(spark, table, lambda new: _create_table(spark, new, path, file_format, columns, by_day))
     elif by_day and days is None:
-        spark.catalog.recoverPartitions(table)
+        _recover_partitions(spark, table)
     elif by_day and days:
         spark.sql(f"ALTER TABLE {quote_name(table)} ADD IF NOT EXISTS {' '.join(map(_partition_clause, days))}")
     open_table(spark, table)
@@ -138,13 +140,13 @@ def notice_new_files(spark: SparkSession, database: str, path: str) -> None:
     if table.removeprefix(f"{database}.").isidentifier() and spark.catalog.tableExists(table):
         entry = describe_table(spark, table)
         if entry.get("location") == files.qualify(spark, path) and entry.get("partition_columns"):
-            spark.catalog.recoverPartitions(table)
+            _recover_partitions(spark, table)
         spark.catalog.refreshTable(table)
 
 
 def discover_partitions(spark: SparkSession, table: str) -> DataFrame:
     """Register the date folders that the table does not know yet, and return all its partitions."""
-    spark.catalog.recoverPartitions(table)
+    _recover_partitions(spark, table)
     return list_partitions(spark, table)
 
 
@@ -181,7 +183,17 @@ def _create_table(
         clauses.append(f"PARTITIONED BY ({', '.join(DATE_PARTS)})")
     spark.sql(" ".join([*clauses, f"LOCATION {quote_text(files.qualify(spark, path))}"]))
     if by_day:
+        _recover_partitions(spark, table)
+
+
+def _recover_partitions(spark: SparkSession, table: str) -> None:
+    """Register the date folders without counting their files, for which Spark would hold a day's whole listing."""
+    before = spark.conf.get(_GATHER_FILE_COUNTS)
+    spark.conf.set(_GATHER_FILE_COUNTS, False)
+    try:
         spark.catalog.recoverPartitions(table)
+    finally:
+        spark.conf.set(_GATHER_FILE_COUNTS, before)
 
 
 def _drop_entry(spark: SparkSession, table: str) -> None:

@@ -1,5 +1,6 @@
-"""Single files as seen from the executors: their names and sizes, their Parquet footers, and writing them."""
+"""Single files as seen from the executors: their names and sizes, their Parquet footers, reading and writing."""
 
+import re
 from collections.abc import Iterator, Sequence
 from functools import partial
 from pathlib import PurePosixPath
@@ -35,10 +36,14 @@ _FOOTER = pa.schema(
         "stored_types": pa.map_(pa.string(), pa.string()),
     }
 )
+_CONTENT = pa.schema({"object_key": pa.string(), "source_file": pa.string(), "body": pa.binary()})
 
 # Zone, year, month, day. Down to this level folders are dealt out anew, so that days are listed in parallel.
 _DAY_LEVEL = 4
 _ENTRIES_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 4 * 2**20
+# What Spark escapes in ``_metadata.file_path``.
+_NOT_IN_URI = re.compile(r'[\x00-\x1f\x7f-\x9f\s"#%<>?\[\\\]^`{|}]')
 
 
 def list_objects(spark: SparkSession, root: str, prefix: str = "", within: Sequence[str] = ("",)) -> DataFrame:
@@ -65,6 +70,17 @@ def parquet_footers(spark: SparkSession, path: str) -> DataFrame:
     return names.mapInArrow(_read_footers, from_arrow_schema(_FOOTER))
 
 
+def read_listed(listing: DataFrame, root: str) -> DataFrame:
+    """``object_key``, ``source_file`` and the whole ``body`` of each listed file, read by the task that has its key.
+
+    Files named ``*.gz``, ``*.bz2`` or ``*.zst`` are decompressed.
+    """
+    spark = listing.sparkSession
+    read = partial(_read_files, _uri(spark, root), files.qualify(spark, root))
+    contents = listing.select("object_key").mapInArrow(read, from_arrow_schema(_CONTENT))
+    return contents.withColumn("body", F.col("body").cast("string"))
+
+
 def write_objects(objects: DataFrame, root: str) -> None:
     """Write each ``body``, byte for byte, as the file ``root/object_key``. Spark's writers would add a line break."""
     written = objects.select("object_key", F.col("body").cast("binary"))
@@ -111,6 +127,22 @@ def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_pylist(footers, _FOOTER)
 
 
+def _read_files(root_uri: str, root_name: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, root = _open_store(root_uri)
+    for batch in batches:
+        contents, size = [], 0
+        for key in batch["object_key"].to_pylist():
+            with store.open_input_stream(f"{root}/{key}") as file:
+                body = file.read()
+            source_file = _NOT_IN_URI.sub(lambda match: quote(match[0]), f"{root_name}/{key}")
+            contents.append({"object_key": key, "source_file": source_file, "body": body})
+            size += len(body)
+            if size >= _BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(contents, _CONTENT)
+                contents, size = [], 0
+        yield pa.RecordBatch.from_pylist(contents, _CONTENT)
+
+
 def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, root = _open_store(root_uri)
     for batch in batches:

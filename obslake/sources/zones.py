@@ -17,7 +17,7 @@ from obslake.functions.documents import one_line
 from obslake.functions.layout import DAY_FOLDER_GLOB, day_folder, folder_parts, own_day_folder
 from obslake.schema import DATE_PARTS, PROCESSED, RAW, dated
 from obslake.sources import files
-from obslake.sources.listing import list_objects
+from obslake.sources.listing import list_objects, read_listed
 from obslake.sources.tables import file_stream_options, small_frame, written_since
 
 WriteMode = Literal["append", "replace_days", "create"]
@@ -32,6 +32,11 @@ RAW_FILE_OPTIONS = {
 }
 
 _PACKED_NAME = r"\Apart-|\.(jsonl|ndjson)(\.\w+)?\z"
+# Compressions that only Spark's reader can tell by their name and undo.
+_SPARK_CODEC_NAME = r"\.(deflate|snappy|lz4|(?i:gzip|zstd))\z"
+# Hadoop's name for a file while it is being uploaded.
+_UNFINISHED_SUFFIX = "._COPYING_"
+_FILES_PER_TASK = 50_000
 _BODIES = dated(T.StructType().add("body", "string"))
 _TRACED_BODIES = T.StructType([*_BODIES, T.StructField("source_file", T.StringType())])
 
@@ -107,20 +112,22 @@ def read_raw_bodies(
 ) -> DataFrame:
     """Every raw record unparsed: ``body``, the date parts and ``source_file``. An empty file is an empty record.
 
-    A caller that has the zone's :func:`list_days` can pass it as ``listing``.
+    Spark's reader keeps an entry in the driver for every file of the folders that it is given, which a zone with one
+    file per poll outgrows. So such files are listed and read on the executors, and Spark gets only the packed ones.
+
+    The zone is listed up to three times, unless the caller has cached its :func:`list_days` and passes ``listing``.
     """
     days = existing_days(spark, path, days)
     listing = list_days(spark, path, days) if listing is None else listing.where(F.col("day_folder").isin(days))
-    return read_filled_files(spark, path, days).unionByName(empty_records(listing, path))
+    return _read_listed_records(listing, path).unionByName(empty_records(listing, path))
 
 
 def read_filled_files(spark: SparkSession, path: str, days: Days | None = None, since: int | None = None) -> DataFrame:
-    """:func:`read_raw_bodies` without the empty files, and with ``since`` without those written before that moment."""
-    folders = day_folders(spark, path, days)
-    if not folders:
-        return small_frame(spark, [], _TRACED_BODIES)
-    reader = spark.read.schema(_BODIES).options(basePath=path, **RAW_FILE_OPTIONS)
-    return _framed(*(reader.text(folders, wholetext=whole).where(written_since(since)) for whole in (False, True)))
+    """:func:`read_raw_bodies` without the empty files, and with ``since`` without those written before that moment.
+
+    This is a plain scan: filters on the date parts prune it, and the driver holds the listing of ``days``.
+    """
+    return _scan(spark, path, day_folders(spark, path, days), since)
 
 
 def empty_records(listing: DataFrame, path: str) -> DataFrame:
@@ -199,6 +206,33 @@ def _refuse_hidden_rows(spark: SparkSession, path: str, by_day: bool) -> None:
         raise LakeError(f"{path} is laid out {'without' if by_day else 'in'} date folders; mixing both would hide rows")
 
 
+def _read_listed_records(listing: DataFrame, path: str) -> DataFrame:
+    """The records of the filled files. The driver learns only the days, and the packed files among single ones."""
+    spark, name = listing.sparkSession, F.substring_index("object_key", "/", -1)
+    finished = listing.where(~name.endswith(_UNFINISHED_SUFFIX))
+    scanned = name.rlike(_PACKED_NAME) | name.rlike(_SPARK_CODEC_NAME)
+    singles = F.count_if(~scanned)
+    keys = F.when(singles == 0, F.array("day_folder")).otherwise(F.collect_list(F.when(scanned, F.col("object_key"))))
+    days = finished.groupBy("day_folder").agg(singles.alias("singles"), keys.alias("to_scan")).collect()
+
+    zone = files.qualify(spark, path)
+    records = _scan(spark, path, sorted(f"{zone}/{key}" for day in days for key in day.to_scan))
+    if counts := {day.day_folder: day.singles for day in days if day.singles}:
+        tasks = max(spark.sparkContext.defaultParallelism, sum(counts.values()) // _FILES_PER_TASK)
+        rest = finished.where(~scanned & (F.col("size_bytes") > 0) & F.col("day_folder").isin(*counts))
+        contents = read_listed(rest.repartition(tasks, "object_key"), path).withColumns(folder_parts("object_key"))
+        records = records.unionByName(contents.drop("object_key"))
+    return records
+
+
+def _scan(spark: SparkSession, zone: str, paths: list[str], since: int | None = None) -> DataFrame:
+    """Read files or folders of a zone with Spark's reader. The ``paths`` are taken as they are, not as globs."""
+    if not paths:
+        return small_frame(spark, [], _TRACED_BODIES)
+    reader = spark.read.schema(_BODIES).options(basePath=zone, __globPaths__=False, **RAW_FILE_OPTIONS)
+    return _framed(*(reader.text(paths, wholetext=whole).where(written_since(since)) for whole in (False, True)))
+
+
 def _framed(by_line: DataFrame, by_file: DataFrame) -> DataFrame:
     """Take each file from the scan that suits it. Spark applies these filters to the listing, so it is opened once."""
     packed = F.col("_metadata.file_name").rlike(_PACKED_NAME)

@@ -134,3 +134,12 @@ def test_partition_sync_keeps_vanished_days_and_settles(spark, tmp_path, caplog)
     assert_rows(again.select("year", "state"), [("2020", "vanished"), ("2026", "known")])
     assert known.version() == settled and "raw/year=2020" in caplog.text
     assert_rows(known.read(), [("raw", "2020", "01", "01"), ("raw", "2026", "1", "06")])
+
+
+def test_finding_partitions_does_not_count_their_files(spark, tmp_path, database):
+    land_file(tmp_path / "raw", 6, "a.json", record())
+    name = crawl.crawl_raw(spark, database, str(tmp_path / "raw")).table
+    assert_rows(catalog.discover_partitions(spark, name), [("2026", "01", "06")])
+    entry = spark.sql(f"DESCRIBE EXTENDED {name} PARTITION (year = '2026', month = '01', day = '06')").collect()
+    assert "numFiles" not in str(entry)
+    assert spark.conf.get("spark.sql.hive.gatherFastStats") == "true"

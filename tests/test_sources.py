@@ -1,5 +1,8 @@
 """Zones, versioned tables, listings and working space."""
 
+import bz2
+import gzip
+import zlib
 from datetime import date
 from itertools import permutations
 from pathlib import Path
@@ -15,7 +18,7 @@ from obslake.sources import files, scratch, warehouse, zones
 from obslake.sources.listing import list_objects
 from obslake.sources.tables import small_frame
 from obslake.sources.versioned import VersionedTable, utc_day
-from tests.support import assert_rows, at, crash_in, data_files, land_file, record, table
+from tests.support import assert_rows, at, crash_in, data_files, land_file, record, rows_of, table
 
 
 def by_day(spark, *rows):
@@ -91,6 +94,46 @@ def test_one_file_per_poll_is_read_whole_even_if_empty(spark, tmp_path):
     )
 
 
+def test_single_objects_stay_out_of_the_file_index(spark, tmp_path):
+    for poll in range(40):
+        land_file(tmp_path, 6, f"{poll}.json", "{", f'"poll": {poll}}}')
+    land_file(tmp_path, 6, "beside.jsonl", record(), record())
+    land_file(tmp_path, 7, "alone.jsonl", record())
+    bodies = zones.read_raw_bodies(spark, str(tmp_path))
+    assert {name.rpartition("/")[2] for name in bodies.inputFiles()} == {"beside.jsonl", "alone.jsonl"}
+    singles = [("06", f'{{\n"poll": {poll}}}') for poll in range(40)]
+    assert_rows(bodies.select("day", "body"), [*singles, ("06", record()), ("06", record()), ("07", record())])
+
+
+def test_listed_files_give_the_records_of_a_plain_scan(spark, tmp_path):
+    zone, lines = tmp_path / "my lake", b"{\r\n}\n"
+    # Names and contents, the damaged ones too, are made up for this test.
+    contents = {
+        "10:00:00+00:00 [a]{b} 50%20 #?°.json": lines,
+        "10:00:00+00:00 [a]{b} 50%20 #?°.jsonl": lines,
+        "far/below/deep.json": lines,
+        "far/below/part-0": lines,
+        "marked.json": b"\xef\xbb\xbf{}",
+        "latin.json": b'"\xb0C"',
+        "long.json": b" " * 5_000_000,
+        "a.json.gz": gzip.compress(lines),
+        "a.json.bz2": bz2.compress(lines),
+        "a.json.deflate": zlib.compress(lines),
+        "a.jsonl.gz": gzip.compress(lines),
+        "a.json._COPYING_": b"{",
+        "_hidden.json": lines,
+    }
+    for name, content in contents.items():
+        file = zone / "year=2026/month=01/day=06" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(content)
+    listed, scanned = (
+        rows_of(read(spark, str(zone)).selectExpr("source_file", "md5(body)", "year", "month", "day"))
+        for read in (zones.read_raw_bodies, zones.read_filled_files)
+    )
+    assert listed == scanned and len(listed) == 14
+
+
 def test_an_empty_zone_differs_from_a_missing_one(spark, tmp_path):
     assert zones.read_raw_bodies(spark, str(tmp_path)).isEmpty()
     with pytest.raises(FileNotFoundError):
