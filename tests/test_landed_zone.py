@@ -10,7 +10,7 @@ from obslake.plans.ingest import land_responses
 from obslake.queries import expand_shared
 from obslake.sources import zones
 from obslake.streaming.lake import transform_new_files
-from tests.support import assert_rows, at, rows_of, run_sql, table
+from tests.support import assert_rows, at, land_file, record, rows_of, run_sql, table
 
 # A made-up answer with a quoted number, polled twice.
 POLLS = [(poll_id, 1, at(days=6), 200, 5, b'{"latitude": "55",\n "longitude": 55}') for poll_id in (1, 2)]
@@ -60,3 +60,15 @@ def test_the_bulk_transform_adds_the_same_values_visibly_to_a_dated_zone(spark,
     assert_rows(spark.table(name), before + objects + POLLED)
     skipped = spark.read.parquet(*map(str, Path(root, "processed/_skipped").glob("*.parquet")))
     assert_rows(skipped.select("body"), landed("body", "reason = 'malformed_json'"))
+
+
+def test_no_step_of_the_crawl_and_transform_indexes_single_objects(spark, tmp_path, database):
+    polls = 300
+    for poll in range(polls):
+        land_file(tmp_path / "raw", 6, f"{poll}.json", record(temperature=poll))
+    land_file(tmp_path / "raw", 6, "packed.jsonl", record(temperature=-1), record(temperature=-2))
+    indexed_files = getattr(spark._jvm, "org.apache.spark.metrics.source.HiveCatalogMetrics").METRIC_FILES_DISCOVERED()
+    before = indexed_files.getCount()
+    processed = transform.crawl_and_transform(spark, str(tmp_path), database, str(tmp_path / "processed"))
+    assert_rows(processed.select("temperature_c"), [(float(value),) for value in range(-2, polls)])
+    assert indexed_files.getCount() - before < polls
