@@ -1,5 +1,7 @@
 """Single files as seen from the executors: their names and sizes, their Parquet footers, reading and writing."""
 
+import errno
+import os
 import re
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -42,6 +44,9 @@ _CONTENT = pa.schema({"object_key": pa.string(), "source_file": pa.string(), "bo
 _DAY_LEVEL = 4
 _ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 4 * 2**20
+_HIDDEN_KEY = re.compile(r"(?:\A|/)[_.]")
+# A file that went while its folder was being listed, or a link that leads nowhere.
+_NOT_THERE = (errno.ENOENT, errno.ENOTDIR, errno.ELOOP)
 # What Spark escapes in ``_metadata.file_path``.
 _NOT_IN_URI = re.compile(r'[\x00-\x1f\x7f-\x9f\s"#%<>?\[\\\]^`{|}]')
 
@@ -51,7 +56,8 @@ def list_objects(spark: SparkSession, root: str, prefix: str = "", within: Seque
 
     Keys, and the folders to search ``within``, are relative to ``root``. No file is opened, and hidden files such
     as ``_SUCCESS`` are left out. Spark's ``binaryFile`` source would miss empty files, and would hold the whole
-    listing in one process.
+    listing in one process. Here a task holds one batch of a local or mounted folder, however many files that has.
+    Of other stores it holds a folder at a time, because PyArrow offers their listings only whole.
     """
     root_uri = _uri(spark, root)
     schema = from_arrow_schema(_ENTRY)
@@ -105,17 +111,37 @@ def _open_folders(
         yield batch.filter(pa.compute.invert(batch["is_folder"])).cast(_ENTRY)
         for folder in batch.filter(batch["is_folder"])["object_key"].to_pylist():
             entries = []
-            for info in store.get_file_info(pa.fs.FileSelector(root + folder, recursive=recursive)):
-                key = info.path.removeprefix(root)
-                wanted = key.startswith(prefix) or (not info.is_file and prefix.startswith(f"{key}/"))
-                if wanted and not any(name.startswith(("_", ".")) for name in key.split("/")):
-                    entries.append(dict(zip(_ENTRY.names, (key, info.size, info.mtime, not info.is_file))))
+            for path, size, modified_ns, is_file in _walk(store, root + folder, recursive):
+                key = path.removeprefix(root)
+                wanted = key.startswith(prefix) or (not is_file and prefix.startswith(f"{key}/"))
+                if wanted and not _HIDDEN_KEY.search(key):
+                    landed_at = None if modified_ns is None else modified_ns // 1_000
+                    entries.append(dict(zip(_ENTRY.names, (key, size, landed_at, not is_file))))
                 if len(entries) == _ENTRIES_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(entries, _ENTRY)
                     entries = []
             yield pa.RecordBatch.from_pylist(entries, _ENTRY)
 
 
+def _walk(store: pa.fs.FileSystem, folder: str, recursive: bool) -> Iterator[tuple[str, int | None, int | None, bool]]:
+    """Each entry's path, size, time of change in nanoseconds and whether it is a file; one by one where possible."""
+    if not isinstance(store, pa.fs.LocalFileSystem):
+        for info in store.get_file_info(pa.fs.FileSelector(folder, recursive=recursive)):
+            yield info.path, info.size, info.mtime_ns, info.is_file
+        return
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            try:
+                status = entry.stat()
+            except OSError as failure:
+                if failure.errno not in _NOT_THERE:
+                    raise
+                continue
+            yield entry.path, status.st_size, status.st_mtime_ns, entry.is_file()
+            if recursive and entry.is_dir():
+                yield from _walk(store, entry.path, recursive)
+
+
 def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         footers = []

@@ -2,6 +2,7 @@
 
 import bz2
 import gzip
+import tracemalloc
 import zlib
 from datetime import date
 from itertools import permutations
@@ -9,12 +10,14 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
+import pyarrow as pa
+import pyarrow.fs
 import pytest
 
 from obslake.errors import LakeError
 from obslake.reports.zones import inventory
 from obslake.schema import PROCESSED, dated
-from obslake.sources import files, scratch, warehouse, zones
+from obslake.sources import files, listing, scratch, warehouse, zones
 from obslake.sources.listing import list_objects
 from obslake.sources.tables import small_frame
 from obslake.sources.versioned import VersionedTable, utc_day
@@ -165,6 +168,46 @@ def test_inventory_of_a_real_folder(spark, tmp_path):
     assert list_objects(spark, str(root)).where("landed_at <= current_timestamp()").count() == 6
 
 
+def listed_by_one_task(folder):
+    start = pa.RecordBatch.from_pylist([{"object_key": "", "is_folder": True}], listing._ENTRY)
+    return listing._open_folders(folder.as_uri(), "", True, iter([start]))
+
+
+def test_listing_a_larger_folder_takes_no_more_memory(tmp_path, monkeypatch):
+    monkeypatch.setattr(listing, "_ENTRIES_PER_BATCH", 100)
+
+    def peak_bytes(count):
+        for poll in range(count):
+            (tmp_path / f"{poll}.json").touch()
+        tracemalloc.start()
+        try:
+            assert sum(map(len, listed_by_one_task(tmp_path))) == count
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    # The first run also pays for imports.
+    _, small, large = map(peak_bytes, (500, 500, 10_000))
+    assert large < 2 * small
+
+
+def test_a_mounted_folder_is_listed_like_any_other_store(tmp_path, monkeypatch):
+    for name in ("10:00:00+00:00 °.json", "_SUCCESS", ".a.crc"):
+        land_file(tmp_path / "raw", 6, name, record())
+    land_file(tmp_path / "raw/_temporary", 6, "a.json")
+    for name, target in {"linked": "raw", "broken": "nowhere", "loop": "loop"}.items():
+        (tmp_path / name).symlink_to(tmp_path / target)
+
+    def listed_files():
+        return [row for row in rows_of(pa.Table.from_batches(listed_by_one_task(tmp_path))) if not row[-1]]
+
+    mounted = listed_files()
+    other_store = pa.fs.SubTreeFileSystem(str(tmp_path.parent), pa.fs.LocalFileSystem())
+    monkeypatch.setattr(listing, "_open_store", lambda _: (other_store, tmp_path.name))
+    assert mounted == listed_files() and len(mounted) == 2
+    assert all(time == other_store.get_file_info(f"{tmp_path.name}/{key}").mtime for key, _, time, _ in mounted)
+
+
 @pytest.fixture
 def versioned(spark, tmp_path):
     stored = VersionedTable(spark, str(tmp_path), "time timestamp, value int", utc_day("time"))
