@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from obslake.functions.times import day_fraction, hour_start, hours_of_day_seen, utc_date
 from obslake.models.linear import fit_linear, fit_logistic, solar_harmonics
-from obslake.operators.observations import hourly_temperatures, temperature_readings
+from obslake.operators.observations import HOURLY_SERIES, hourly_temperatures, temperature_readings
 from obslake.schema import LOCATION
 from obslake.sources.scratch import materialize
 
@@ -111,8 +111,8 @@ def _hourly_cases(observations: DataFrame) -> DataFrame:
 
     A change is split into an ordinary ``step`` and, beyond that, a jolt.
     """
-    by_hour = Window.partitionBy(*LOCATION).orderBy("hour")
-    earlier_days = Window.partitionBy(*LOCATION, "hour_of_day").orderBy("hour").rowsBetween(-30, -1)
+    by_hour = Window.partitionBy(*HOURLY_SERIES).orderBy("hour")
+    earlier_days = Window.partitionBy(*HOURLY_SERIES, "hour_of_day").orderBy("hour").rowsBetween(-30, -1)
 
     def hours_ago(hours: int, value: str) -> Column:
         is_that_hour = F.lag("hour", hours).over(by_hour) == F.col("hour") - hours

@@ -1,5 +1,7 @@
 """The cleaned and condensed views of the warehouse that reports and models start from."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,14 @@ from obslake.functions.readings import all_present, is_plausible
 from obslake.functions.times import epoch_hour, utc_date
 from obslake.schema import LOCATION, OBSERVATION
 
+# A location as the key of a window over hourly rows. For the doubles alone, Spark would shuffle the rows again.
+HOURLY_SERIES = ("location_hash", *LOCATION)
+
+_ROWS_PER_TASK = 400_000
+_MOST_SHARES = 256
+_SAMPLE_ROWS = 8_000
+_FREQUENT_IN_SAMPLE = 8
+
 
 def located(observations: DataFrame) -> DataFrame:
     """The rows that say when and where they were observed, copies included."""
@@ -15,18 +25,34 @@ def located(observations: DataFrame) -> DataFrame:
 
 def temperature_readings(observations: DataFrame) -> DataFrame:
     """The different located rows with a plausible temperature. Copies collapse before they are shuffled."""
-    return located(observations).where(is_plausible("temperature_c")).distinct()
+    return _with_temperature(observations).distinct()
 
 
 def hourly_temperatures(observations: DataFrame) -> DataFrame:
     """``readings`` and their mean ``temperature_c`` per location and epoch ``hour``.
 
-    However busy a location is, it has one row per hour here, so a window over its rows is safe.
+    However busy a location is, it has one row per hour here, so a window over its rows is safe. The result is
+    partitioned by its ``location_hash``, over as many tasks as the input calls for, and windows by ``HOURLY_SERIES``
+    stay in those tasks. ``observations`` is counted and sampled, so pass a stored table rather than a costly view.
     """
+    count = observations.count()
+    tasks = max(observations.sparkSession.sparkContext.defaultParallelism, math.ceil(count / _ROWS_PER_TASK))
+    # A busy hour is summed in shares, by many tasks. Copies have the same share, and collapse in it.
+    keys = {"hour": epoch_hour("ingested_at"), "share": F.pmod(F.xxhash64(*OBSERVATION), min(tasks, _MOST_SHARES))}
+    shares = (
+        _collapse_frequent_rows(_with_temperature(observations), count)
+        .withColumns(keys)
+        .repartition(tasks, *LOCATION, *keys)
+        .distinct()
+        .groupBy(*LOCATION, *keys)
+        .agg(F.count("*").alias("readings"), F.sum("temperature_c").alias("total_c"))
+    )
     return (
-        temperature_readings(observations)
-        .groupBy(*LOCATION, epoch_hour("ingested_at").alias("hour"))
-        .agg(F.count("*").alias("readings"), F.avg("temperature_c").alias("temperature_c"))
+        shares.withColumn("location_hash", F.hash(*LOCATION))
+        .repartition(tasks, "location_hash")
+        .groupBy(*HOURLY_SERIES, "hour")
+        .agg(F.sum("readings").alias("readings"), (F.sum("total_c") / F.sum("readings")).alias("temperature_c"))
+        .select(*LOCATION, "hour", "readings", "temperature_c", "location_hash")
     )
 
 
@@ -41,3 +67,20 @@ def daily_temperatures(observations: DataFrame) -> DataFrame:
             F.max("temperature_c").alias("max_c"),
         )
     )
+
+
+def _with_temperature(observations: DataFrame) -> DataFrame:
+    return located(observations).where(is_plausible("temperature_c"))
+
+
+def _collapse_frequent_rows(rows: DataFrame, count: int) -> DataFrame:
+    """Keep one of each row whose copies are about a thousandth of ``count`` or more, and would crowd one task.
+
+    A bounded sample finds them. All other rows keep their copies, so the reading tasks need not remember them.
+    """
+    digest = F.xxhash64(*rows.columns)
+    sample = rows.sample(_SAMPLE_ROWS / max(count, _SAMPLE_ROWS), seed=0).groupBy(digest).count()
+    frequent = [found for found, _ in sample.where(F.col("count") >= _FREQUENT_IN_SAMPLE).collect()]
+    if not frequent:
+        return rows
+    return rows.where(~digest.isin(frequent)).union(rows.where(digest.isin(frequent)).distinct())

@@ -7,7 +7,13 @@ from obslake.functions.geo import on_globe
 from obslake.functions.readings import is_plausible, plausible
 from obslake.functions.times import hour_start, hours_of_day_seen, utc_date
 from obslake.operators.bursts import burst_cuts
-from obslake.operators.observations import daily_temperatures, hourly_temperatures, located, temperature_readings
+from obslake.operators.observations import (
+    HOURLY_SERIES,
+    daily_temperatures,
+    hourly_temperatures,
+    located,
+    temperature_readings,
+)
 from obslake.operators.series import rolling_statistics
 from obslake.schema import LOCATION
 
@@ -35,7 +41,7 @@ def daily_summary(observations: DataFrame) -> DataFrame:
 
 def filled_hourly_series(observations: DataFrame, max_gap_hours: int = 6) -> DataFrame:
     """Hourly mean temperatures, with gaps of up to ``max_gap_hours`` bridged by a straight line."""
-    in_order = Window.partitionBy(*LOCATION).orderBy("hour")
+    in_order = Window.partitionBy(*HOURLY_SERIES).orderBy("hour")
     return (
         hourly_temperatures(observations)
         .withColumns(
@@ -111,7 +117,7 @@ def hourly_anomalies(
     observations: DataFrame, max_z: float = 3, min_days: int = 10, min_deviation_c: float = 0.01
 ) -> DataFrame:
     """Hourly means more than ``max_z`` standard deviations from the location's normal at that hour of the day."""
-    same_hour = Window.partitionBy(*LOCATION, "hour_of_day")
+    same_hour = Window.partitionBy(*HOURLY_SERIES, "hour_of_day")
     has_normal = (F.col("days") >= min_days) & (F.col("deviation") >= min_deviation_c)
     return (
         hourly_temperatures(observations)

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from obslake.functions.layout import filed_under
-from obslake.operators import records, series
+from obslake.models import temperature
+from obslake.operators import observations, records, series
 from obslake.operators.skew import attach_facts
 from obslake.queries import all_queries
+from obslake.reports import weather
 from obslake.sources import zones
 from obslake.sources.tables import read_table
-from tests.support import land_file, physical_plan, record, rows_of
+from tests.support import assert_rows, land_file, physical_plan, record, rows_of
 
 # The most shuffles that each query may take.
 SHUFFLES = {
@@ -130,6 +132,40 @@ def test_a_burst_is_spread_over_the_tasks(spark, fixed_plans):
     assert min(shares(frozenset())) > 0.99 and max(shares(None)) < 1 / 4
 
 
+def test_more_locations_give_hourly_series_more_tasks_not_larger_ones(spark, fixed_plans, monkeypatch):
+    monkeypatch.setattr(observations, "_ROWS_PER_TASK", 2_000, raising=False)
+    count = 2_000 * 4 * max(8, spark.sparkContext.defaultParallelism)
+    readings = made_up_readings(spark, count, "timestamp_seconds(id % 10 * 3600)", latitude="id DIV 10 / 1e4")
+    for build in (temperature._hourly_cases, weather.filled_hourly_series):
+        assert share_of_busiest_task(build(readings)) * count < 2 * 2_000
+
+
+def test_a_busy_hour_is_averaged_over_its_different_readings(spark):
+    burst = made_up_readings(spark, 7_000, "timestamp_micros(id)", latitude="0")
+    copies = burst.where("temperature_c = 0").withColumns({"latitude": F.lit(-0.0), "temperature_c": F.lit(-0.0)})
+    hourly = observations.hourly_temperatures(burst.union(copies))
+    assert_rows(hourly.select("latitude", "hour", "readings", "temperature_c"), [(0.0, 0, 7_000, 3.0)])
+
+
+def test_a_large_group_of_copies_collapses_before_the_hours_are_dealt_out(spark):
+    different = made_up_readings(spark, 14_000, "timestamp_micros(id)", latitude="0")
+    copies = made_up_readings(spark, 7_000, "timestamp_micros(0)", latitude="0").withColumn("temperature_c", F.lit(0.0))
+    readings = different.union(copies)
+    assert observations._collapse_frequent_rows(readings, 21_000).count() == 14_000
+    assert_rows(observations.hourly_temperatures(readings).select("readings", "temperature_c"), [(14_000, 3.0)])
+
+
+def made_up_readings(spark, count, time, latitude):
+    return spark.range(count).selectExpr(
+        f"{time} AS ingested_at",
+        f"double({latitude}) AS latitude",
+        "2D AS longitude",
+        "double(id % 7) AS temperature_c",
+        "double('nan') AS wind_speed_kmh",
+        "double(NULL) AS humidity_pct",
+    )
+
+
 def share_of_busiest_task(result):
     # Hashing all columns keeps Spark from pruning the steps under test.
     tasks = result.select(F.spark_partition_id().alias("task"), F.hash(*result.columns).alias("hash"))
