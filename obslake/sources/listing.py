@@ -4,6 +4,7 @@ import errno
 import os
 import re
 from collections.abc import Iterator, Sequence
+from datetime import UTC, datetime
 from functools import partial
 from pathlib import PurePosixPath
 from urllib.parse import quote
@@ -111,11 +112,10 @@ def _open_folders(
         yield batch.filter(pa.compute.invert(batch["is_folder"])).cast(_ENTRY)
         for folder in batch.filter(batch["is_folder"])["object_key"].to_pylist():
             entries = []
-            for path, size, modified_ns, is_file in _walk(store, root + folder, recursive):
+            for path, size, landed_at, is_file in _walk(store, root + folder, recursive):
                 key = path.removeprefix(root)
                 wanted = key.startswith(prefix) or (not is_file and prefix.startswith(f"{key}/"))
                 if wanted and not _HIDDEN_KEY.search(key):
-                    landed_at = None if modified_ns is None else modified_ns // 1_000
                     entries.append(dict(zip(_ENTRY.names, (key, size, landed_at, not is_file))))
                 if len(entries) == _ENTRIES_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(entries, _ENTRY)
@@ -123,11 +123,11 @@ def _open_folders(
             yield pa.RecordBatch.from_pylist(entries, _ENTRY)
 
 
-def _walk(store: pa.fs.FileSystem, folder: str, recursive: bool) -> Iterator[tuple[str, int | None, int | None, bool]]:
-    """Each entry's path, size, time of change in nanoseconds and whether it is a file; one by one where possible."""
+def _walk(store: pa.fs.FileSystem, folder: str, recursive: bool) -> Iterator[tuple]:
+    """Each entry's path, size, time of change and whether it is a file; one by one where possible."""
     if not isinstance(store, pa.fs.LocalFileSystem):
         for info in store.get_file_info(pa.fs.FileSelector(folder, recursive=recursive)):
-            yield info.path, info.size, info.mtime_ns, info.is_file
+            yield info.path, info.size, info.mtime, info.is_file
         return
     with os.scandir(folder) as entries:
         for entry in entries:
@@ -137,7 +137,7 @@ def _walk(store: pa.fs.FileSystem, folder: str, recursive: bool) -> Iterator[tup
                 if failure.errno not in _NOT_THERE:
                     raise
                 continue
-            yield entry.path, status.st_size, status.st_mtime_ns, entry.is_file()
+            yield entry.path, status.st_size, datetime.fromtimestamp(status.st_mtime_ns / 1e9, UTC), entry.is_file()
             if recursive and entry.is_dir():
                 yield from _walk(store, entry.path, recursive)
 
