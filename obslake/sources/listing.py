@@ -1,11 +1,14 @@
 """Single files as seen from the executors: their names and sizes, their Parquet footers, reading and writing."""
 
+import codecs
 import errno
+import io
 import os
 import re
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
+from itertools import chain
 from pathlib import PurePosixPath
 from urllib.parse import quote
 
@@ -13,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute
 import pyarrow.fs
 import pyarrow.parquet
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
@@ -77,15 +80,16 @@ def parquet_footers(spark: SparkSession, path: str) -> DataFrame:
     return names.mapInArrow(_read_footers, from_arrow_schema(_FOOTER))
 
 
-def read_listed(listing: DataFrame, root: str) -> DataFrame:
+def read_listed(listing: DataFrame, root: str, by_line: Column | bool = False) -> DataFrame:
     """``object_key``, ``source_file`` and the whole ``body`` of each listed file, read by the task that has its key.
 
-    Files named ``*.gz``, ``*.bz2`` or ``*.zst`` are decompressed.
+    A file for which ``by_line`` holds gives a row per line instead, and is never held whole. Files named ``*.gz``,
+    ``*.bz2`` or ``*.zst`` are decompressed.
     """
     spark = listing.sparkSession
     read = partial(_read_files, _uri(spark, root), files.qualify(spark, root))
-    contents = listing.select("object_key").mapInArrow(read, from_arrow_schema(_CONTENT))
-    return contents.withColumn("body", F.col("body").cast("string"))
+    wanted = listing.select("object_key", F.lit(by_line).alias("by_line"))
+    return wanted.mapInArrow(read, from_arrow_schema(_CONTENT)).withColumn("body", F.col("body").cast("string"))
 
 
 def write_objects(objects: DataFrame, root: str) -> None:
@@ -157,18 +161,25 @@ def _read_files(root_uri: str, root_name: str, batches: Iterator[pa.RecordBatch]
     store, root = _open_store(root_uri)
     for batch in batches:
         contents, size = [], 0
-        for key in batch["object_key"].to_pylist():
-            with store.open_input_stream(f"{root}/{key}") as file:
-                body = file.read()
+        for key, by_line in zip(*batch.to_pydict().values()):
             source_file = _NOT_IN_URI.sub(lambda match: quote(match[0]), f"{root_name}/{key}")
-            contents.append({"object_key": key, "source_file": source_file, "body": body})
-            size += len(body)
-            if size >= _BYTES_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(contents, _CONTENT)
-                contents, size = [], 0
+            with store.open_input_stream(f"{root}/{key}") as file:
+                for body in _lines(file) if by_line else [file.read()]:
+                    contents.append({"object_key": key, "source_file": source_file, "body": body})
+                    size += len(key) + len(source_file) + len(body)
+                    if size >= _BYTES_PER_BATCH:
+                        yield pa.RecordBatch.from_pylist(contents, _CONTENT)
+                        contents, size = [], 0
         yield pa.RecordBatch.from_pylist(contents, _CONTENT)
 
 
+def _lines(file: pa.NativeFile) -> Iterator[bytes]:
+    """Lines end at LF, CR or CRLF, and a leading byte order mark is dropped, as in a scan. Latin-1 alters no byte."""
+    lines = (line.encode("latin-1") for line in io.TextIOWrapper(file, "latin-1"))
+    first = next(lines, b"").removeprefix(codecs.BOM_UTF8)
+    return (line.removesuffix(b"\n") for line in chain([first], lines) if line)
+
+
 def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, root = _open_store(root_uri)
     for batch in batches:

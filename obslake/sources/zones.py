@@ -36,7 +36,11 @@ _PACKED_NAME = r"\Apart-|\.(jsonl|ndjson)(\.\w+)?\z"
 _SPARK_CODEC_NAME = r"\.(deflate|snappy|lz4|(?i:gzip|zstd))\z"
 # Hadoop's name for a file while it is being uploaded.
 _UNFINISHED_SUFFIX = "._COPYING_"
+# Among more packed files than this, only those that are worth splitting get an entry in the driver.
+_FEW_PACKED_FILES = 1_000
+_SPLITTABLE_BYTES = 32 * 2**20
 _FILES_PER_TASK = 50_000
+_BYTES_PER_TASK = 128 * 2**20
 _BODIES = dated(T.StructType().add("body", "string"))
 _TRACED_BODIES = T.StructType([*_BODIES, T.StructField("source_file", T.StringType())])
 
@@ -112,10 +116,10 @@ def read_raw_bodies(
 ) -> DataFrame:
     """Every raw record unparsed: ``body``, the date parts and ``source_file``. An empty file is an empty record.
 
-    Spark's reader keeps an entry in the driver for every file of the folders that it is given, which a zone with one
-    file per poll outgrows. So such files are listed and read on the executors, and Spark gets only the packed ones.
+    Spark's reader keeps an entry in the driver for every file that it is given, which a zone of small files outgrows.
+    So it gets only packed files, and of very many only the large ones. The others are listed and read on the executors.
 
-    The zone is listed up to three times, unless the caller has cached its :func:`list_days` and passes ``listing``.
+    The zone is listed up to four times, unless the caller has cached its :func:`list_days` and passes ``listing``.
     """
     days = existing_days(spark, path, days)
     listing = list_days(spark, path, days) if listing is None else listing.where(F.col("day_folder").isin(days))
@@ -207,20 +211,31 @@ def _refuse_hidden_rows(spark: SparkSession, path: str, by_day: bool) -> None:
 
 
 def _read_listed_records(listing: DataFrame, path: str) -> DataFrame:
-    """The records of the filled files. The driver learns only the days, and the packed files among single ones."""
+    """The records of the filled files. The driver learns only the days, and the files that it has to scan."""
     spark, name = listing.sparkSession, F.substring_index("object_key", "/", -1)
-    finished = listing.where(~name.endswith(_UNFINISHED_SUFFIX))
-    scanned = name.rlike(_PACKED_NAME) | name.rlike(_SPARK_CODEC_NAME)
-    singles = F.count_if(~scanned)
-    keys = F.when(singles == 0, F.array("day_folder")).otherwise(F.collect_list(F.when(scanned, F.col("object_key"))))
-    days = finished.groupBy("day_folder").agg(singles.alias("singles"), keys.alias("to_scan")).collect()
+    needs_scan = name.rlike(_SPARK_CODEC_NAME) | (name.rlike(_PACKED_NAME) & (F.col("size_bytes") >= _SPLITTABLE_BYTES))
+    kind = F.when(needs_scan, "needs_scan").when(name.rlike(_PACKED_NAME), "packed").otherwise("single")
+    finished = listing.where(~name.endswith(_UNFINISHED_SUFFIX)).withColumn("kind", kind)
+    totals = F.count("*").alias("files"), F.sum("size_bytes").alias("size_bytes")
+    groups = finished.groupBy("day_folder", "kind").agg(*totals).collect()
+
+    few_packed = sum(group.files for group in groups if group.kind == "packed") <= _FEW_PACKED_FILES
+    scanned = ["needs_scan", "packed"] if few_packed else ["needs_scan"]
+    others = [group for group in groups if group.kind not in scanned]
+    days = {group.day_folder for group in groups if group.kind in scanned}
+    mixed_days = days & {group.day_folder for group in others}
+    keys = days - mixed_days
+    if mixed_days:
+        chosen = finished.where(F.col("kind").isin(scanned) & F.col("day_folder").isin(mixed_days))
+        keys |= {key for (key,) in chosen.select("object_key").collect()}
 
     zone = files.qualify(spark, path)
-    records = _scan(spark, path, sorted(f"{zone}/{key}" for day in days for key in day.to_scan))
-    if counts := {day.day_folder: day.singles for day in days if day.singles}:
-        tasks = max(spark.sparkContext.defaultParallelism, sum(counts.values()) // _FILES_PER_TASK)
-        rest = finished.where(~scanned & (F.col("size_bytes") > 0) & F.col("day_folder").isin(*counts))
-        contents = read_listed(rest.repartition(tasks, "object_key"), path).withColumns(folder_parts("object_key"))
+    records = _scan(spark, path, sorted(f"{zone}/{key}" for key in keys))
+    if others:
+        load = sum(group.files / _FILES_PER_TASK + group.size_bytes / _BYTES_PER_TASK for group in others)
+        rest = finished.where(~F.col("kind").isin(scanned) & (F.col("size_bytes") > 0))
+        rest = rest.repartition(max(spark.sparkContext.defaultParallelism, int(load)), "object_key")
+        contents = read_listed(rest, path, by_line=F.col("kind") == "packed").withColumns(folder_parts("object_key"))
         records = records.unionByName(contents.drop("object_key"))
     return records
 

@@ -72,3 +72,16 @@ def test_no_step_of_the_crawl_and_transform_indexes_single_objects(spark, tmp_pa
     processed = transform.crawl_and_transform(spark, str(tmp_path), database, str(tmp_path / "processed"))
     assert_rows(processed.select("temperature_c"), [(float(value),) for value in range(-2, polls)])
     assert indexed_files.getCount() - before < polls
+
+
+@pytest.mark.parametrize("day_of_single", [6, 7], ids=["in_one_folder", "in_two_folders"])
+def test_no_step_of_the_crawl_and_transform_indexes_many_small_packed_files(spark, tmp_path, database, day_of_single):
+    batches = 1_200
+    for batch in range(batches):
+        land_file(tmp_path / "raw", 6, f"{batch}.jsonl", record(temperature=batch), record(temperature=batches + batch))
+    land_file(tmp_path / "raw", day_of_single, "single.json", record(temperature=-1))
+    indexed_files = getattr(spark._jvm, "org.apache.spark.metrics.source.HiveCatalogMetrics").METRIC_FILES_DISCOVERED()
+    before = indexed_files.getCount()
+    processed = transform.crawl_and_transform(spark, str(tmp_path), database, str(tmp_path / "processed"))
+    assert_rows(processed.select("temperature_c"), [(float(value),) for value in range(-1, 2 * batches)])
+    assert indexed_files.getCount() - before < batches

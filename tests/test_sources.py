@@ -137,6 +137,42 @@ def test_listed_files_give_the_records_of_a_plain_scan(spark, tmp_path):
     assert listed == scanned and len(listed) == 14
 
 
+def test_of_many_packed_files_only_large_ones_are_indexed_and_all_read_as_in_a_scan(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(zones, "_FEW_PACKED_FILES", 3)
+    monkeypatch.setattr(zones, "_SPLITTABLE_BYTES", 100_000)
+    zone, lines, mark = tmp_path / "my lake", b"1\r\n2\r3\n\n4", b"\xef\xbb\xbf"
+    # Names and contents, the damaged ones too, are made up for this test.
+    contents = {
+        "06/10:00:00+00:00 [a]{b} 50%20 #?°.jsonl": lines,
+        "06/far/below/part-0": lines + b"\r",
+        "06/marked.ndjson": mark + b"{}\n" + mark + b"{}\n",
+        "06/only_mark.jsonl": mark,
+        "06/blank.jsonl": mark + b"\n",
+        "06/empty.jsonl": b"",
+        "06/latin.jsonl": b'"\xb0C\x85\x0b\x0c\x1c\x00\xe2\x80\xa8"',
+        "06/chunked.jsonl": b"1\r\n" * 10_000,
+        "06/large.jsonl": b" " * 100_000 + lines,
+        "06/single.json": lines,
+        "06/a.jsonl.deflate": zlib.compress(lines),
+        "07/long.jsonl.gz": gzip.compress(b" " * 5_000_000 + lines),
+        "07/appended.jsonl.gz": gzip.compress(b"1\n") + gzip.compress(b"2\n"),
+        "07/empty.jsonl.gz": gzip.compress(b""),
+        "07/a.jsonl.bz2": bz2.compress(lines),
+        "07/part-1._COPYING_": b"{",
+        "08/alone.jsonl": b" " * 100_000 + lines,
+    }
+    for name, content in contents.items():
+        file = zone / f"year=2026/month=01/day={name}"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(content)
+    listed, scanned = (read(spark, str(zone)) for read in (zones.read_raw_bodies, zones.read_filled_files))
+    indexed = {name.rpartition("/")[2] for name in listed.inputFiles()}
+    assert indexed == {"large.jsonl", "alone.jsonl", "a.jsonl.deflate"}
+    columns = ["source_file", "md5(body)", "year", "month", "day"]
+    found = rows_of(listed.selectExpr(*columns))
+    assert found == rows_of(scanned.selectExpr(*columns)) and len(found) == 10_042
+
+
 def test_an_empty_zone_differs_from_a_missing_one(spark, tmp_path):
     assert zones.read_raw_bodies(spark, str(tmp_path)).isEmpty()
     with pytest.raises(FileNotFoundError):
